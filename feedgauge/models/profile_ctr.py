@@ -20,8 +20,9 @@ _INPUTS = ("age", *_CATEGORIES)
 _CATEGORY_SLOTS = 256
 # A category's effect is halved if only this many users have it.
 _PRIOR_USERS = 50
-# Age counts in years from here. A missing age lies here too, and has a category of its own.
+# Age counts in years from the centre. A missing or impossible age lies there too, in a category of its own.
 _CENTRAL_AGE = 30
+_POSSIBLE_AGES = (1, 120)
 
 
 def profiled_viewers(events: DataFrame, seed: int, folds: int = FOLDS) -> DataFrame:
@@ -81,9 +82,8 @@ def explained_variance(predictions: DataFrame) -> DataFrame:
 
 
 def _with_features(profiles: DataFrame) -> DataFrame:
-    inputs = profiles.withColumns(
-        {"years": F.coalesce(F.col("age").cast("double") - _CENTRAL_AGE, F.lit(0.0)), "no_age": F.isnull("age")}
-    )
+    years = F.when(F.col("age").between(*_POSSIBLE_AGES), F.col("age") - _CENTRAL_AGE)
+    inputs = profiles.withColumns({"years": F.coalesce(years, F.lit(0)), "no_age": years.isNull()})
     categories = [*_CATEGORIES, "no_age"]
     hasher = FeatureHasher(
         inputCols=categories, categoricalCols=categories, numFeatures=_CATEGORY_SLOTS, outputCol="categories"

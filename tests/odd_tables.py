@@ -24,7 +24,7 @@ SCHEMAS = {
 }
 
 _ROBOT = 7
-_USERS = [None, 0, -1, -(2**63), 2**63 - 1, *range(1, 90)]
+_USERS = [None, 0, -1, -(2**63), 2**63 - 1, *range(1, 120)]
 _ATTRIBUTES = {
     "gender": [0, 0, 1, 1, 2, None],
     "age": [20, 20, 31, 45, 0, -1, 2**31 - 1, None],
@@ -117,7 +117,7 @@ def write_empty_tables(folder: Path) -> str:
 
 
 def _log(rng: random.Random, size: int, own_fields) -> list[dict]:
-    starts = {user: rng.choice([0, 0, 16, 29, 29, rng.choice(_DAYS), rng.choice(_DAYS)]) for user in _USERS}
+    starts = {user: rng.choice([0, 0, 0, 0, 16, 29, 29, rng.choice(_DAYS), rng.choice(_DAYS)]) for user in _USERS}
     profiles = {user: {name: rng.choice(values) for name, values in _ATTRIBUTES.items()} for user in _USERS}
     rows = []
     while len(rows) < size:
@@ -138,7 +138,7 @@ def _log(rng: random.Random, size: int, own_fields) -> list[dict]:
 def _moment(rng: random.Random) -> datetime:
     if rng.random() < 0.08:
         return at(rng.choice(_BOUNDARIES)) + timedelta(microseconds=rng.choice([-1, 0, 0, 1]))
-    day = _FIRST_DAY + timedelta(days=rng.choice([*_DAYS, *[16, 17, 20, 22, 29, 46, 47] * 4]))
+    day = _FIRST_DAY + timedelta(days=rng.choice([*_DAYS, *[9, 12, 15, 16, 17, 20, 22, 29, 46, 47] * 4]))
     quarter = rng.choice([0, rng.randrange(96), rng.randrange(96), rng.randrange(68, 73)])
     return day + timedelta(minutes=15 * quarter, seconds=rng.choice([0, 0, 0.25, 300, 899]))
 
