@@ -69,7 +69,7 @@ def overall_ctr() -> Column:
     return F.try_divide(F.sum("likes"), F.sum("views"))
 
 
-def round_half_even(value: Column, digits: int) -> Column:
+def round_half_even(value: Column, digits: Column | int) -> Column:
     """Round the scaled double half to even.
 
     Spark's ``bround`` works on the decimal text instead, and so differs from numeric libraries on

@@ -1,16 +1,33 @@
-"""Number formats of reports and alerts."""
+"""Number formats of reports and alerts. Halves are rounded to even, and null is written ``n/a``."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedgauge.functions.measures import round_half_even
+
 NOT_AVAILABLE = "n/a"
 
 
-def formatted(value: Column, pattern: Column | str) -> Column:
-    """`value` in a printf `pattern`, or ``n/a`` for null."""
-    return F.when(value.isNull(), NOT_AVAILABLE).otherwise(F.printf(F.lit(pattern), value))
+def whole_number(value: Column) -> Column:
+    """A count held in a double, such as ``170``."""
+    return _formatted(value, "%.0f")
+
+
+def two_decimals(value: Column) -> Column:
+    """A ratio such as ``3.69``."""
+    return _formatted(round_half_even(value, 2), "%.2f")
+
+
+def two_significant_digits(value: Column) -> Column:
+    """A ratio that may be small, such as ``0.21`` or ``0.0034``."""
+    places = 1 - F.coalesce(F.floor(F.log10(F.abs(value))), F.lit(0))
+    return _formatted(round_half_even(value, places), "%.2g")
 
 
 def signed_percent(percent: Column) -> Column:
-    """A percentage such as ``+4.20%``, or ``n/a`` for null."""
-    return formatted(percent, "%+.2f%%")
+    """A change such as ``+4.20%``."""
+    return _formatted(round_half_even(percent, 2), "%+.2f%%")
+
+
+def _formatted(value: Column, pattern: str) -> Column:
+    return F.when(value.isNull(), NOT_AVAILABLE).otherwise(F.format_string(pattern, value))

@@ -1,6 +1,6 @@
 """Watch the quarter-hour series: check them, keep them stored, and replay past checks."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,10 @@ from feedgauge.sources.logs import Source, read_feed, read_job_runs, read_messag
 SERIES = Layout("day date, service string, metric string, t15 timestamp, value bigint", partition_by="day")
 
 ALERT_CHARTS = Layout(
-    "service string, metric string, alert_t15 timestamp, t15 timestamp, value bigint, "
+    "day date, service string, metric string, alert_t15 timestamp, t15 timestamp, value bigint, "
     "low double, up double, is_alert boolean",
     key=("service", "metric", "alert_t15", "t15"),
+    partition_by="day",
 )
 
 
@@ -46,7 +47,8 @@ def check_anomalies(
     logs = [watched_period(log, as_of) for log in (read_feed(spark, feed), read_messages(spark, messages))]
     points = gapless_series(*logs, until=as_of) if fill_gaps else watched_series(*logs)
     scored = checkpoint(detector.score(points, centered=True))
-    open_table(spark, charts, ALERT_CHARTS).append_missing(alert_charts(scored))
+    chart_points = alert_charts(scored).withColumn("day", utc_day("alert_t15"))
+    open_table(spark, charts, ALERT_CHARTS).append_missing(chart_points, _watched_days(as_of))
     alerts = alert_messages(latest_alerts(scored), links)
     Outbox(spark, outbox, ANOMALY_ALERT).publish(alerts)
     return alerts.select(*ALERT_COLUMNS, F.col("text").alias("message"))
@@ -74,9 +76,8 @@ def refresh_series(
         watched_period(visible_at(log, as_of), as_of)
         for log in (read_feed(spark, feed), read_messages(spark, messages))
     ]
-    today = as_utc(as_of).date()
     table = open_table(spark, target, SERIES)
-    table.replace_partitions(_by_day(watched_series(*logs)), covering=[today - DAY, today])
+    table.replace_partitions(_by_day(watched_series(*logs)), covering=_watched_days(as_of))
     return table.read().select(*POINT_COLUMNS)
 
 
@@ -98,5 +99,10 @@ def replay_anomaly_checks(
     return box.details(alerts.drop("change_pct").schema)
 
 
+def _watched_days(as_of: datetime) -> list[date]:
+    today = as_utc(as_of).date()
+    return [today - DAY, today]
+
+
 def _by_day(points: DataFrame) -> DataFrame:
     return points.withColumn("day", utc_day("t15"))

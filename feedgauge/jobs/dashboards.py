@@ -6,15 +6,17 @@ Each refresh stores its panels in the folder `output`, replacing those of the re
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedgauge.functions.dates import ALL_DAYS, DAY, DateRange
 from feedgauge.operators import audience, feed_panels, today
 from feedgauge.operators.selection import NO_FILTER, EventFilter, on_days
 from feedgauge.runtime import cached
-from feedgauge.sinks.tables import Layout, open_table, store_all
+from feedgauge.sinks.snapshots import SnapshotTable
+from feedgauge.sinks.tables import Layout, store_all
 from feedgauge.sources.logs import Source, read_feed, read_messages
 
-AUDIENCE_SKETCHES = Layout("service string, day date, sketch binary", partition_by="day")
+AUDIENCE_SKETCHES = Layout("service string, day date, sketch binary")
 
 
 def refresh_feed_dashboard(
@@ -72,12 +74,15 @@ def update_trailing_audiences(
 ) -> DataFrame:
     """Estimate each day's DAU and its trailing 7-day and 30-day audiences, from stored daily sketches.
 
-    Only new days are sketched, and the `late_days` before the last stored one, which late events may
-    have changed. Older events are not read again.
+    The sketches are kept in the folder `target`. Only new days are sketched, and the `late_days` before the
+    last stored one, which late events may have changed. Older events are not read again.
     """
     feed, messages = read_feed(spark, feed), read_messages(spark, messages)
-    table = open_table(spark, target, AUDIENCE_SKETCHES)
-    stored = table.partitions()
-    days = DateRange(first=max(stored) - late_days * DAY) if stored else ALL_DAYS
-    table.replace_partitions(audience.daily_sketches(on_days(feed, days), on_days(messages, days)))
+    table = SnapshotTable(spark, target, AUDIENCE_SKETCHES)
+    kept, days = table.read(), ALL_DAYS
+    # An event dated in the future must not make the days before it look finished.
+    if last_stored := kept.where(F.col("day") <= F.current_date()).agg(F.max("day")).first()[0]:
+        days = DateRange(first=last_stored - late_days * DAY)
+        kept = kept.where(F.col("day") < days.first)
+    table.commit(kept.unionByName(audience.daily_sketches(on_days(feed, days), on_days(messages, days))))
     return audience.trailing_audiences(table.read())

@@ -18,6 +18,7 @@ from feedgauge.sources.logs import Source, read_feed, read_job_runs
 REPORT_CHARTS = Layout(
     "report_day date, metric string, day date, day_label string, value double",
     key=("report_day", "metric", "day"),
+    partition_by="report_day",
 )
 
 
@@ -30,7 +31,7 @@ def publish_kpi_report(spark: SparkSession, *, feed: Source, outbox: str, charts
     days = DateRange.before(as_of, REPORT_DAYS)
     kpis = checkpoint(daily_kpis(on_days(read_feed(spark, feed), days)))
     trend = kpi_trend(kpis).withColumn("report_day", F.lit(days.last))
-    open_table(spark, charts, REPORT_CHARTS).append_missing(trend)
+    open_table(spark, charts, REPORT_CHARTS).append_missing(trend, [days.last])
     lines = report_lines(kpis, days.last)
     Outbox(spark, outbox, KPI_REPORT).publish(report_messages(lines))
     return lines

@@ -18,6 +18,8 @@ from feedgauge.runtime import checkpoint
 
 
 class Camp(NamedTuple):
+    """A share of a group's users who like posts at one rate."""
+
     user_share: float
     like_rate: float
 

@@ -20,8 +20,10 @@ _INPUTS = ("age", *_CATEGORIES)
 _CATEGORY_SLOTS = 256
 # A category's effect is halved if only this many users have it.
 _PRIOR_USERS = 50
-# Age counts in years from the centre. A missing or impossible age lies there too, in a category of its own.
+# Age enters as a line through the central age, and as bands that let the line bend. A missing or impossible
+# age lies at the centre, in a band of its own.
 _CENTRAL_AGE = 30
+_YEARS_PER_BAND = 5
 _POSSIBLE_AGES = (1, 120)
 
 
@@ -83,8 +85,9 @@ def explained_variance(predictions: DataFrame) -> DataFrame:
 
 def _with_features(profiles: DataFrame) -> DataFrame:
     years = F.when(F.col("age").between(*_POSSIBLE_AGES), F.col("age") - _CENTRAL_AGE)
-    inputs = profiles.withColumns({"years": F.coalesce(years, F.lit(0)), "no_age": years.isNull()})
-    categories = [*_CATEGORIES, "no_age"]
+    band = F.coalesce(F.floor(years / _YEARS_PER_BAND).cast("string"), F.lit("unknown"))
+    inputs = profiles.withColumns({"years": F.coalesce(years, F.lit(0)), "age_band": band})
+    categories = [*_CATEGORIES, "age_band"]
     hasher = FeatureHasher(
         inputCols=categories, categoricalCols=categories, numFeatures=_CATEGORY_SLOTS, outputCol="categories"
     )

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.dates import DAY, DateRange, utc_day
-from feedgauge.functions.measures import events, likes, sums, views
+from feedgauge.functions.measures import events, likes, sums
 from feedgauge.operators.profiles import latest
 from feedgauge.operators.reshape import with_placeholders
-from feedgauge.operators.selection import known_users, on_days
+from feedgauge.operators.selection import in_days, known_users, on_days
 
 RETURN_DAYS = 7
 
 _CATEGORIES = ("source", "gender", "os", "country")
-_VOLUMES = ("events", "views", "likes")
+_VOLUMES = ("events", "likes")
 # Hashing keeps the model this small, however many spellings the log has, and takes unseen ones.
 _CATEGORY_SLOTS = 256
 # The precision of a normal prior on each coefficient; it matters only for small cohorts.
@@ -28,24 +28,27 @@ def first_days(feed: DataFrame, starts: DateRange, return_days: int = RETURN_DAY
     ``returned``, which says that they came back within `return_days`, is the only column that
     depends on later events.
     """
-    known = known_users(feed).withColumn("day", utc_day())
-    history = on_days(known, DateRange(last=starts.last and starts.last + return_days * DAY))
+    history = known_users(on_days(feed, DateRange(last=starts.last and starts.last + return_days * DAY)))
+    # On the other days only presence matters, so their attributes are not shuffled.
+    may_be_start = in_days(history, starts)
+    days = (
+        history.groupBy(
+            "user_id",
+            utc_day().alias("day"),
+            may_be_start.alias("may_be_start"),
+            *[F.when(may_be_start, F.col(name)).alias(name) for name in _CATEGORIES],
+        )
+        .agg(events(), likes(), F.max("time").alias("time"))
+        .repartition("user_id")
+        .groupBy("user_id", "day", "may_be_start")
+        .agg(*sums(*_VOLUMES), latest("time", _CATEGORIES))
+    )
     journey = Window.partitionBy("user_id").orderBy("day")
     returned = (F.datediff(F.lead("day").over(journey), "day") <= return_days).eqNullSafe(True)
-    starters = (
-        history.select("user_id", "day")
-        .distinct()
-        .withColumns({"visit": F.row_number().over(journey), "returned": returned})
-        .where(F.col("visit") == 1)
-    )
     return (
-        on_days(known, starts)
-        .groupBy("user_id", "day", *_CATEGORIES)
-        .agg(events(), views(), likes(), F.max("time").alias("time"))
-        .join(starters, ["user_id", "day"])
-        .groupBy("user_id", F.col("day").alias("start_date"), "returned")
-        .agg(*sums(*_VOLUMES), latest("time", _CATEGORIES))
-        .select("user_id", "start_date", "returned", *_VOLUMES, *[f"latest.{name}" for name in _CATEGORIES])
+        days.withColumns({"is_first": F.lag("day").over(journey).isNull(), "returned": returned})
+        .where(F.col("is_first") & F.col("may_be_start"))
+        .select("user_id", F.col("day").alias("start_date"), "returned", *_VOLUMES, "latest.*")
     )
 
 

@@ -1,5 +1,6 @@
 """Find abnormal points in time series with a smoothed interquartile band."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -49,38 +50,23 @@ class Detector:
         ``low`` and ``up``, ``is_out``, ``is_alert`` and ``is_latest``. The two modes agree on the
         latest point.
         """
-        series = _in_time_order(keys)
+        band = F.col("band")
         return (
-            _with_history(points, series, [self.window])
-            .withColumn("band", self._band(series, centered))
+            _with_history(points, keys, [self.window])
+            .withColumn("sums", _quartile_sums(keys, self.window, centered))
+            .withColumn("band", _band("sums", self.factor))
             .select(
                 *points.columns,
                 "previous",
                 "change_pct",
                 f"{_quartiles_name(self.window)}.*",
                 "band.*",
-                _is_outside(F.col("band")).alias("is_out"),
-                self._alerts(F.col("band")).alias("is_alert"),
+                _is_outside(band).alias("is_out"),
+                _alerts(band, self.min_change).alias("is_alert"),
                 "is_latest",
             )
         )
 
-    def _band(self, series: WindowSpec, centered: bool) -> Column:
-        quartiles = F.col(_quartiles_name(self.window))
-        margin = (quartiles["q75"] - quartiles["q25"]) * self.factor
-        reach = self.window // 2
-        neighbours = series.rowsBetween(-reach, reach if centered else 0)
-        return F.struct(
-            F.avg(quartiles["q25"] - margin).over(neighbours).alias("low"),
-            F.avg(quartiles["q75"] + margin).over(neighbours).alias("up"),
-        )
-
-    def _alerts(self, band: Column) -> Column:
-        # Multiplied out, so that a rise from zero counts as a change.
-        value, previous = F.col("value"), F.col("previous")
-        jumped = F.abs(value - previous) * 100 > F.abs(previous) * self.min_change
-        return _is_outside(band) & jumped.eqNullSafe(True)
-
 
 DEFAULT_DETECTOR = Detector()
 
@@ -99,12 +85,12 @@ def alert_charts(scored: DataFrame) -> DataFrame:
 
 def anomaly_history(points: DataFrame, detector: Detector = DEFAULT_DETECTOR) -> DataFrame:
     """The points of the watched series that alert live, in hindsight, or both."""
-    series = _in_time_order(SERIES_KEYS)
     modes = {"live_alert": False, "centered_alert": True}
+    sums = {name: _quartile_sums(SERIES_KEYS, detector.window, centered) for name, centered in modes.items()}
     return (
-        _with_history(points, series, [detector.window])
-        .withColumns({name: detector._band(series, centered) for name, centered in modes.items()})
-        .withColumns({name: detector._alerts(F.col(name)) for name in modes})
+        _with_history(points, SERIES_KEYS, [detector.window])
+        .withColumns(sums)
+        .withColumns({name: _alerts(_band(name, detector.factor), detector.min_change) for name in modes})
         .where(F.col("live_alert") | F.col("centered_alert"))
         .select(*POINT_COLUMNS, "previous", "change_pct", *modes)
     )
@@ -122,30 +108,24 @@ def detector_grid(
 def sweep(points: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """Per watched series and detector: the points judged live, the alerts, and the days with one.
 
-    The series are sorted once, and detectors share the quartiles and bands that they have in common.
+    The series are sorted once, and detectors with the same window share its quartiles.
     """
-    series = _in_time_order(SERIES_KEYS)
-    shapes = sorted({(detector.factor, detector.window) for detector in detectors})
-    bands = {f"band_{index}": Detector(*shape)._band(series, False) for index, shape in enumerate(shapes)}
-    verdicts = []
-    for detector in detectors:
-        band = F.col(f"band_{shapes.index((detector.factor, detector.window))}")
-        verdicts.append(
-            {
-                "factor": float(detector.factor),
-                "n": detector.window,
-                "min_change": detector.min_change,
-                "has_band": band["low"].isNotNull(),
-                "is_alert": detector._alerts(band),
-            }
-        )
+    thresholds = defaultdict(list)
+    for detector in dict.fromkeys(detectors):
+        thresholds[detector.window].append([float(detector.factor), float(detector.min_change)])
+    windows = [{"n": n, "sums": F.col(f"sums_{n}"), "thresholds": pairs} for n, pairs in thresholds.items()]
+    factor, min_change = F.col("threshold")[0], F.col("threshold")[1].cast("int")
+    # The series are small enough for Spark to merge into one task, but each point is much work.
+    spread = points.repartition(points.sparkSession.sparkContext.defaultParallelism, *SERIES_KEYS)
     return (
-        _with_history(points, series, sorted({window for _, window in shapes}))
-        .withColumns(bands)
-        .select(*SERIES_KEYS, utc_day("t15").alias("day"), variant_rows(verdicts))
-        .groupBy(*SERIES_KEYS, "factor", "n", "min_change")
+        _with_history(spread, SERIES_KEYS, list(thresholds))
+        .withColumns({f"sums_{n}": _quartile_sums(SERIES_KEYS, n, centered=False) for n in thresholds})
+        .select(*SERIES_KEYS, utc_day("t15").alias("day"), "value", "previous", variant_rows(windows))
+        .withColumn("threshold", F.explode("thresholds"))
+        .withColumn("is_alert", _alerts(_band("sums", factor), min_change))
+        .groupBy(*SERIES_KEYS, factor.alias("factor"), "n", min_change.alias("min_change"))
         .agg(
-            F.count_if("has_band").alias("scored"),
+            F.count("sums.q25").alias("scored"),
             F.count_if("is_alert").alias("alerts"),
             F.count_distinct(F.when(F.col("is_alert"), F.col("day"))).alias("alert_days"),
         )
@@ -188,8 +168,9 @@ def _quartiles_name(window: int) -> str:
     return f"quartiles_{window}"
 
 
-def _with_history(points: DataFrame, series: WindowSpec, windows: Sequence[int]) -> DataFrame:
+def _with_history(points: DataFrame, keys: Sequence[str], windows: Sequence[int]) -> DataFrame:
     """Add what each point is compared with: the previous value, and quartiles for each window."""
+    series = _in_time_order(keys)
     earlier = F.array([F.lag("value", steps).over(series) for steps in range(1, max(windows) + 1)])
     previous = F.col("earlier")[0]
     columns = {
@@ -218,5 +199,30 @@ def _interpolated(ordered: Column, position: float) -> Column:
     return below + (ordered[index + 1] - below) * fraction if fraction else below
 
 
+def _quartile_sums(keys: Sequence[str], window: int, centered: bool) -> Column:
+    """The sums and the number of the quartiles that a point's band averages."""
+    name, reach = _quartiles_name(window), window // 2
+    neighbours = _in_time_order(keys).rowsBetween(-reach, reach if centered else 0)
+    return F.struct(
+        F.sum(f"{name}.q25").over(neighbours).alias("q25"),
+        F.sum(f"{name}.q75").over(neighbours).alias("q75"),
+        F.count(f"{name}.q25").over(neighbours).alias("count"),
+    )
+
+
+def _band(sums: str, factor: Column | float) -> Column:
+    # Dividing last keeps the arithmetic exact for a value that lies right on the band.
+    q25, q75, count = (F.col(f"{sums}.{field}") for field in ("q25", "q75", "count"))
+    margin = (q75 - q25) * factor
+    return F.struct(F.try_divide(q25 - margin, count).alias("low"), F.try_divide(q75 + margin, count).alias("up"))
+
+
 def _is_outside(band: Column) -> Column:
     return (~F.col("value").between(band["low"], band["up"])).eqNullSafe(True)
+
+
+def _alerts(band: Column, min_change: Column | int) -> Column:
+    # Multiplied out, so that a rise from zero counts as a change.
+    value, previous = F.col("value"), F.col("previous")
+    jumped = F.abs(value - previous) * 100 > F.abs(previous) * min_change
+    return _is_outside(band) & jumped.eqNullSafe(True)

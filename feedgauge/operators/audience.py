@@ -90,6 +90,21 @@ def service_user_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def overlap_counts() -> list[Column]:
+    """Aggregates over rows of ``user_id``, ``in_feed`` and ``in_messenger``: the size of each audience."""
+    known = F.col("user_id").isNotNull()
+    in_feed, in_messenger = known & F.col("in_feed"), known & F.col("in_messenger")
+    audiences = {
+        "feed_users": in_feed,
+        "messenger_users": in_messenger,
+        "both_users": in_feed & in_messenger,
+        "feed_only": in_feed & ~in_messenger,
+        "messenger_only": in_messenger & ~in_feed,
+        "any_users": known,
+    }
+    return [F.count_if(member).alias(name) for name, member in audiences.items()]
+
+
 def service_overlap(activity: DataFrame, grains: Sequence[str] = CALENDAR_GRAINS) -> DataFrame:
     """Per period, the users of each service, of both, of only one and of any, from `service_user_days`."""
     return (
@@ -97,13 +112,13 @@ def service_overlap(activity: DataFrame, grains: Sequence[str] = CALENDAR_GRAINS
         .groupBy("grain", "period_start", "user_id")
         .agg(F.bool_or("in_feed").alias("in_feed"), F.bool_or("in_messenger").alias("in_messenger"))
         .groupBy("grain", "period_start")
-        .agg(*_overlap_counts())
+        .agg(*overlap_counts())
     )
 
 
 def daily_service_totals(activity: DataFrame) -> DataFrame:
     """Each day's audiences and its views, likes and messages, from `service_user_days`."""
-    return activity.groupBy("day").agg(*_overlap_counts(), *sums(*COUNTS)).drop("feed_only", "messenger_only")
+    return activity.groupBy("day").agg(*overlap_counts(), *sums(*COUNTS)).drop("feed_only", "messenger_only")
 
 
 def activity_intensity(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -162,17 +177,3 @@ def trailing_audiences(sketches: DataFrame, spans: Mapping[str, int] = TRAILING_
 def _by_user(days: DataFrame) -> DataFrame:
     """Bring each user's days together, so that all grains are counted after one shuffle."""
     return days.repartition("user_id")
-
-
-def _overlap_counts() -> list[Column]:
-    known = F.col("user_id").isNotNull()
-    in_feed, in_messenger = known & F.col("in_feed"), known & F.col("in_messenger")
-    audiences = {
-        "feed_users": in_feed,
-        "messenger_users": in_messenger,
-        "both_users": in_feed & in_messenger,
-        "feed_only": in_feed & ~in_messenger,
-        "messenger_only": in_messenger & ~in_feed,
-        "any_users": known,
-    }
-    return [F.count_if(member).alias(name) for name, member in audiences.items()]

@@ -41,11 +41,9 @@ def histogram(samples: DataFrame, metrics: Sequence[str], groups: Sequence[int],
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     values = samples.where(F.col("metric").isin(*metrics) & F.col("exp_group").isin(*groups) & value.isNotNull())
     extremes = values.groupBy("metric").agg(F.min(value).alias("low"), F.max(value).alias("high"))
-    bins_below = F.coalesce(F.floor(F.try_divide((value - low) * bins, high - low)), F.lit(0))
+    bins_below = F.coalesce(F.try_divide((value - low) * bins, high - low), F.lit(0))
     # One row per metric.
-    binned = values.join(F.broadcast(extremes), "metric").withColumn(
-        "bin", F.least(bins_below + 1, F.lit(bins)).cast("int")
-    )
+    binned = values.join(F.broadcast(extremes), "metric").select("*", _bin_number(bins_below, bins))
     all_bins = extremes.withColumn("exp_group", F.explode(F.lit(list(groups)))).withColumn(
         "bin", F.explode(F.sequence(F.lit(1), F.lit(bins)))
     )
@@ -92,8 +90,8 @@ def bootstrap_histograms(differences: DataFrame, groups: Groups, bins: int = BIN
 
 def p_value_histogram(p_values: DataFrame, tests: int, bins: int = BINS) -> DataFrame:
     """Count p-values in equal bins from 0 to 1, beside the count ``expected`` if they are uniform."""
-    defined = p_values.where(F.col("p_value").isNotNull())
-    binned = defined.select("p_value", F.least(F.floor(F.col("p_value") * bins) + 1, F.lit(bins)).cast("int").alias("bin"))
+    p_value = F.col("p_value")
+    binned = p_values.where(p_value.isNotNull()).select(p_value, _bin_number(p_value * bins, bins))
     return (
         with_placeholders(binned, [{"bin": number} for number in range(1, bins + 1)])
         .groupBy("bin")
@@ -167,3 +165,7 @@ def daily_ctr_quantiles(
         F.count("*").alias("users"),
         *[estimates[index].alias(f"q{percent}") for index, percent in enumerate(percentiles)],
     )
+
+
+def _bin_number(bins_below: Column, bins: int) -> Column:
+    return F.least(F.floor(bins_below) + 1, F.lit(bins)).cast("int").alias("bin")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.dates import CALENDAR_GRAINS, HOUR, interval_start, midnight, period_start, utc_day
+from feedgauge.functions.dates import CALENDAR_GRAINS, HOUR, day_bit, interval_start, midnight, period_start, utc_day
 from feedgauge.functions.measures import VIEW, ctr, events, likes, sums, users, views
 from feedgauge.operators.profiles import latest_profiles
 from feedgauge.operators.ranking import top_rows
@@ -36,7 +36,7 @@ def headline(activity: DataFrame, dimensions: Sequence[str] = FILTER_DIMENSIONS)
     """
     # A user's days are packed into a bit set per month, so the cube multiplies far fewer rows.
     months = activity.groupBy("user_id", F.trunc("day", "month").alias("month"), *dimensions).agg(
-        F.bit_or(F.expr("shiftleft(1L, dayofmonth(day))")).alias("days"), *sums(*_VOLUMES)
+        F.bit_or(day_bit(F.col("day"))).alias("days"), *sums(*_VOLUMES)
     )
     flags = [f"by_{name}" for name in dimensions]
     for name, flag in zip(dimensions, flags, strict=True):

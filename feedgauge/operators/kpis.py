@@ -1,5 +1,6 @@
 """The feed's daily KPIs, their comparison with earlier days, and the report made of them."""
 
+from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.dates import utc_day
 from feedgauge.functions.measures import ctr, estimated_distinct, likes, round_half_even, views
-from feedgauge.functions.text import formatted, signed_percent
+from feedgauge.functions.text import signed_percent, two_decimals, two_significant_digits, whole_number
 from feedgauge.operators.reshape import with_placeholders
 
 # A report covers its day and the seven before, to reach the same weekday a week earlier.
@@ -16,18 +17,20 @@ REPORT_DAYS = 8
 
 
 class ReportLine(NamedTuple):
+    """How the report shows one metric."""
+
     title: str
-    pattern: str
+    format: Callable[[Column], Column]
 
 
 # The lines of the report, in order.
 REPORT_LINES = {
-    "dau": ReportLine("DAU", "%.0f"),
-    "views": ReportLine("Views", "%.0f"),
-    "likes": ReportLine("Likes", "%.0f"),
-    "ctr": ReportLine("CTR", "%.2g"),
-    "likes_per_user": ReportLine("Likes per user", "%.2f"),
-    "likes_per_post": ReportLine("Likes per post", "%.2f"),
+    "dau": ReportLine("DAU", whole_number),
+    "views": ReportLine("Views", whole_number),
+    "likes": ReportLine("Likes", whole_number),
+    "ctr": ReportLine("CTR", two_significant_digits),
+    "likes_per_user": ReportLine("Likes per user", two_decimals),
+    "likes_per_post": ReportLine("Likes per post", two_decimals),
 }
 
 _KPIS = ("posts", "views", "likes", "ctr", "dau")
@@ -76,11 +79,13 @@ def report_lines(kpis: DataFrame, day: date) -> DataFrame:
     """The six lines of the report on `day`, with their figures, even if the day has no events."""
     with_day = with_placeholders(kpis, [{"day": day}]).groupBy("day").agg(*[F.max(k).alias(k) for k in _KPIS])
     line_no = F.array_position(F.lit(list(REPORT_LINES)), F.col("metric")).cast("int")
-    titles, patterns = (F.element_at(F.lit(list(part)), line_no) for part in zip(*REPORT_LINES.values()))
+    figures = [
+        F.when(F.col("metric") == metric, F.concat(F.lit(f"{shown.title}: "), shown.format(F.col("value"))))
+        for metric, shown in REPORT_LINES.items()
+    ]
     line = F.format_string(
-        "%s: %s (%s on the day before, %s on the week before)",
-        titles,
-        formatted(F.col("value"), patterns),
+        "%s (%s on the day before, %s on the week before)",
+        F.coalesce(*figures),
         signed_percent(F.col("vs_day") * 100),
         signed_percent(F.col("vs_week") * 100),
     )

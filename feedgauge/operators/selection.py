@@ -33,9 +33,14 @@ def in_span(log: DataFrame, start: datetime | None, end: datetime | None) -> Col
     return condition
 
 
+def in_days(log: DataFrame, days: DateRange) -> Column:
+    """Whether an event of `log` happened on one of a range of UTC days."""
+    return in_span(log, days.first and as_utc(days.first), days.last and as_utc(days.last + DAY))
+
+
 def on_days(log: DataFrame, days: DateRange) -> DataFrame:
     """The events of a range of UTC days."""
-    return log.where(in_span(log, days.first and as_utc(days.first), days.last and as_utc(days.last + DAY)))
+    return log.where(in_days(log, days))
 
 
 def strictly_between(log: DataFrame, after: datetime, before: datetime) -> DataFrame:

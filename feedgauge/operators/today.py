@@ -8,7 +8,16 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.dates import DAY, QUARTER_HOUR, as_utc, clock_label, floor_time, interval_at, seconds_in, utc_day
+from feedgauge.functions.dates import (
+    DAY,
+    QUARTER_HOUR,
+    as_utc,
+    clock_label,
+    floor_time,
+    interval_at,
+    seconds_in,
+    utc_day,
+)
 from feedgauge.functions.measures import ctr, events, likes, posts, sums, users, views
 from feedgauge.operators.reshape import variant_rows
 from feedgauge.operators.selection import in_span

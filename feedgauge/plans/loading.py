@@ -13,17 +13,18 @@ from feedgauge.plans.defaults import DELIVERY_CUTOFFS
 from feedgauge.runtime import run_folder
 from feedgauge.sources.sql import run_sql
 
+# Days are counted from the epoch, so that they are UTC days in a session of any time zone.
 SOURCE_ACTIVITY_BY_OS = """
-SELECT service, event_date AS day, os, count(*) AS events, count(DISTINCT user_id) AS users
+SELECT service, date_from_unix_date(int(floor(unix_seconds(time) / 86400))) AS day, os,
+       count(*) AS events, count(DISTINCT user_id) AS users
 FROM (
-    SELECT 'feed' AS service, time, event_date, user_id, os, source FROM feed_actions
+    SELECT 'feed' AS service, time, user_id, os, source FROM feed_actions
     UNION ALL
-    SELECT 'messenger', time, event_date, user_id, os, source FROM message_actions
+    SELECT 'messenger', time, user_id, os, source FROM message_actions
 )
-WHERE source = :source AND event_date BETWEEN :start AND :end
-  -- The same days again, in a form that skips row groups in a log that is not laid out by date.
-  AND time >= timestamp_seconds(86400L * unix_date(:start))
-  AND time < timestamp_seconds(86400L * (unix_date(:end) + 1))
+WHERE source = :source
+  AND time >= timestamp_seconds(86400L * unix_date(date(:start)))
+  AND time < timestamp_seconds(86400L * (unix_date(date(:end)) + 1))
 GROUP BY ALL
 """
 CAMPAIGN_WEEK = {"start": date(2023, 6, 12), "end": date(2023, 6, 18), "source": "ads"}

@@ -21,13 +21,15 @@ from feedgauge.streaming.queries import finish
 from feedgauge.streaming.replay import DELIVERIES, deliver
 from feedgauge.streaming.series import POINT_SCHEMA, read_points, series_folders, start_series
 
+_SERIES_COLUMNS = ("time", "ingested_at", "user_id", "action", "receiver_id")
+
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
     """Load the feed exports as they land, and return the tally of lines per file and status."""
     folder = run_folder(spark, "live-ingest")
     places = {name: f"{folder}/{name}" for name in ("target", "quarantine", "tally", "state")}
     lines = read_lines(spark, Dataset(spark, data_dir).path("feed_lines"))
-    for inboxes in deliver({"lines": lines}, folder, deliveries, order="line_id"):
+    for inboxes in deliver({"lines": lines}, lines.columns, folder, deliveries, order="line_id"):
         finish(start_feed_ingest(spark, **inboxes, **places))
     return SnapshotTable(spark, places["tally"], FILE_TALLY).read()
 
@@ -36,7 +38,7 @@ def stream_interval_metrics(spark: SparkSession, data_dir: str, *, deliveries: i
     """The five watched series, with each quarter hour emitted once, when it closes."""
     folder = run_folder(spark, "live-series")
     series = f"{folder}/series"
-    for inboxes in deliver(Dataset(spark, data_dir).logs(), folder, deliveries):
+    for inboxes in deliver(Dataset(spark, data_dir).logs(), _SERIES_COLUMNS, folder, deliveries):
         finish(*start_series(spark, **inboxes, target=series, state=f"{folder}/state"))
     return read_points(spark, series_folders(series))
 
@@ -45,7 +47,7 @@ def stream_alerts(spark: SparkSession, data_dir: str, *, deliveries: int = DELIV
     """The alerts published, each once, as the quarter hours of both streams close."""
     folder = run_folder(spark, "live-alerts")
     series, outbox = f"{folder}/series", f"{folder}/outbox"
-    for inboxes in deliver(Dataset(spark, data_dir).logs(), folder, deliveries):
+    for inboxes in deliver(Dataset(spark, data_dir).logs(), _SERIES_COLUMNS, folder, deliveries):
         finish(*start_series(spark, **inboxes, target=series, state=f"{folder}/series_state"))
         finish(start_alerts(spark, series=series, outbox=outbox, state=f"{folder}/state", links=DASHBOARD_LINKS))
     return Outbox(spark, outbox, ANOMALY_ALERT).details(f"{POINT_SCHEMA}, previous bigint, low double, up double")
@@ -55,7 +57,8 @@ def stream_today_totals(spark: SparkSession, data_dir: str, *, deliveries: int =
     """Each day's running views, likes, CTR and estimated users and posts, in total and by source."""
     folder = run_folder(spark, "live-totals")
     target, state = f"{folder}/totals", f"{folder}/state"
-    for inboxes in deliver({"feed": Dataset(spark, data_dir).feed()}, folder, deliveries):
+    logs = {"feed": Dataset(spark, data_dir).feed()}
+    for inboxes in deliver(logs, ("time", "user_id", "post_id", "action", "source"), folder, deliveries):
         finish(summaries.start_day_totals(spark, **inboxes, target=target, state=state))
     return SnapshotTable(spark, target, summaries.DAY_TOTALS).read()
 
@@ -64,7 +67,7 @@ def stream_service_audience(spark: SparkSession, data_dir: str, *, deliveries: i
     """Each day's users of the feed only, the messenger only and both, counted live."""
     folder = run_folder(spark, "live-audience")
     target, state = f"{folder}/audience", f"{folder}/state"
-    for inboxes in deliver(Dataset(spark, data_dir).logs(), folder, deliveries):
+    for inboxes in deliver(Dataset(spark, data_dir).logs(), ("time", "user_id"), folder, deliveries):
         finish(summaries.start_service_audience(spark, **inboxes, target=target, state=state))
     return SnapshotTable(spark, target, summaries.SERVICE_AUDIENCE).read()
 
@@ -75,7 +78,8 @@ def stream_experiment_summary(
     """Each experiment group's users, CTR and spread of user CTR, updated as events arrive."""
     folder = run_folder(spark, "live-experiment")
     target, state = f"{folder}/summary", f"{folder}/state"
-    for inboxes in deliver({"feed": Dataset(spark, data_dir).feed()}, folder, deliveries):
+    logs = {"feed": Dataset(spark, data_dir).feed()}
+    for inboxes in deliver(logs, ("time", "user_id", "action", "exp_group"), folder, deliveries):
         finish(summaries.start_experiment_summary(spark, **inboxes, target=target, state=state, days=days))
     return SnapshotTable(spark, target, summaries.EXPERIMENT_SUMMARY).read()
 
@@ -84,6 +88,7 @@ def stream_new_users(spark: SparkSession, data_dir: str, *, deliveries: int = DE
     """New users per day and source and those back the next day, corrected as late events arrive."""
     folder = run_folder(spark, "live-new-users")
     target, state = f"{folder}/cohorts", f"{folder}/state"
-    for inboxes in deliver({"feed": Dataset(spark, data_dir).feed()}, folder, deliveries):
+    logs = {"feed": Dataset(spark, data_dir).feed()}
+    for inboxes in deliver(logs, ("time", "user_id", "source"), folder, deliveries):
         finish(summaries.start_new_users(spark, **inboxes, target=target, state=state))
     return SnapshotTable(spark, target, summaries.NEW_USERS).read()

@@ -1,25 +1,27 @@
-"""The outbox: reports and alerts waiting for a chat bot or a mailer to deliver them."""
+"""The outbox: a folder of reports and alerts that wait for a chat bot or a mailer to deliver them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedgauge.functions.dates import period_start, utc_day
 from feedgauge.sinks.tables import Layout, open_table
 
-OUTBOX = Layout(
-    "kind string, dedup_key string, event_time timestamp, text string, details string",
-    key=("kind", "dedup_key"),
+MESSAGES = Layout(
+    "dedup_key string, event_time timestamp, text string, details string, month date",
+    key=("dedup_key",),
+    partition_by="month",
 )
 
-_ENVELOPE = ("dedup_key", "event_time", "text")
-
 
 class Outbox:
-    """The messages of one `kind` in an outbox table. A message, once there, never changes."""
+    """The messages of one `kind` in an outbox. A message, once there, never changes.
+
+    Each kind has its own subfolder, so jobs that publish different kinds can run at the same time.
+    """
 
-    def __init__(self, spark: SparkSession, target: str, kind: str):
-        self.table = open_table(spark, target, OUTBOX)
-        self.kind = kind
+    def __init__(self, spark: SparkSession, folder: str, kind: str):
+        self._table = open_table(spark, f"{folder}/kind={kind}", MESSAGES)
 
     def publish(self, messages: DataFrame) -> None:
         """Add the messages that are not there yet.
@@ -27,14 +29,16 @@ class Outbox:
         `messages` has one row per ``dedup_key``, with ``event_time`` and ``text``. Its other
         columns are the figures behind the text, and are kept as JSON in ``details``.
         """
-        figures = [name for name in messages.columns if name not in _ENVELOPE]
+        figures = [name for name in messages.columns if name not in self._table.schema.names]
         details = F.to_json(F.struct(*figures), {"timeZone": "UTC"})
-        self.table.append_missing(messages.withColumns({"kind": F.lit(self.kind), "details": details}))
-
-    def messages(self) -> DataFrame:
-        """The published messages."""
-        return self.table.read().where(F.col("kind") == self.kind)
+        month = period_start(utc_day("event_time"), "month")
+        self._table.append_missing(messages.withColumns({"details": details, "month": month}))
 
     def details(self, schema: StructType | str) -> DataFrame:
         """The figures behind the published messages, as columns of `schema`."""
-        return self.messages().select(F.from_json("details", schema).alias("figures")).select("figures.*")
+        return self._table.read().select(F.from_json("details", schema).alias("figures")).select("figures.*")
+
+
+def read_outbox(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages of every ``kind``, for whatever delivers them."""
+    return spark.read.schema(f"{MESSAGES.columns}, kind string").parquet(folder)

@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 # The two services, as reports name them.
 FEED = "feed"
 MESSENGER = "messenger"
+SERVICES = (FEED, MESSENGER)
 
 # Older messenger exports and tables misspell the receiver column.
 MISSPELT_RECEIVER = "reciever_id"

@@ -5,22 +5,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgauge.functions.dates import as_utc, utc_day
-from feedgauge.sources.logs import EVENT_DATE, Source, read_feed, read_messages
+from feedgauge.functions.dates import as_utc
+from feedgauge.sources.logs import Source, read_feed, read_messages
 
 FEED_VIEW = "feed_actions"
 MESSAGE_VIEW = "message_actions"
 
 
 def register_logs(spark: SparkSession, feed: Source, messages: Source) -> None:
-    """Offer the checked logs as the temporary views ``feed_actions`` and ``message_actions``.
-
-    Both also have ``event_date``, the UTC date of ``time``. Unlike ``to_date(time)`` it does not
-    depend on the session's time zone, and it skips partitions where a log is laid out by it.
-    """
-    for view, log in ((FEED_VIEW, read_feed(spark, feed)), (MESSAGE_VIEW, read_messages(spark, messages))):
-        dated = log if EVENT_DATE in log.columns else log.withColumn(EVENT_DATE, utc_day())
-        dated.createOrReplaceTempView(view)
+    """Offer the checked logs as the temporary views ``feed_actions`` and ``message_actions``."""
+    read_feed(spark, feed).createOrReplaceTempView(FEED_VIEW)
+    read_messages(spark, messages).createOrReplaceTempView(MESSAGE_VIEW)
 
 
 def run_sql(

@@ -12,9 +12,10 @@ from feedgauge.operators.notifications import ANOMALY_ALERT, SILENCE_ALERT, Link
 from feedgauge.operators.ranking import top_rows
 from feedgauge.operators.reshape import variant_rows
 from feedgauge.operators.selection import both_logs
-from feedgauge.operators.series import POINT_COLUMNS, SERIES_KEYS, WATCHED_METRICS
+from feedgauge.operators.series import POINT_COLUMNS, SERIES_KEYS
 from feedgauge.sinks.outbox import Outbox
 from feedgauge.sources.logs import Source, stream_feed, stream_messages
+from feedgauge.sources.schemas import SERVICES
 from feedgauge.streaming.queries import start
 from feedgauge.streaming.series import GRACE, closing_quarter_hours, read_points, series_folders, start_points, timely
 
@@ -60,7 +61,7 @@ def start_heartbeats(
     """
     if clock is None:
         clock = spark.readStream.format("rate").load().select(F.col("timestamp").alias("time"))
-    ticks = clock.select("time", variant_rows({"service": service, "value": 0} for service in WATCHED_METRICS))
+    ticks = clock.select("time", variant_rows({"service": service, "value": 0} for service in SERVICES))
     events = timely(both_logs(stream_feed(spark, feed), stream_messages(spark, messages)), grace)
     beats, window = closing_quarter_hours(events.select("time", "service", F.lit(1).alias("value")).union(ticks), grace)
     points = (

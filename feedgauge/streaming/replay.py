@@ -1,6 +1,6 @@
 """Feed stored tables to a streaming job in their order of arrival, to rebuild or rehearse its state."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,18 +12,27 @@ DELIVERIES = 3
 
 
 def deliver(
-    tables: Mapping[str, DataFrame], folder: str, count: int = DELIVERIES, order: str = "ingested_at"
+    tables: Mapping[str, DataFrame],
+    columns: Collection[str],
+    folder: str,
+    count: int = DELIVERIES,
+    order: str = "ingested_at",
 ) -> Iterator[dict[str, str]]:
-    """Copy the tables, unchanged, into inboxes under `folder`, in `count` deliveries.
+    """Copy every row of the tables into inboxes under `folder`, in `count` deliveries.
 
     After each delivery it yields every table's inbox, by name, for the job to catch up on. Deliveries are
     equal spans of `order`, a non-null timestamp or integer column, cut at the same points in all tables.
+    Only the `columns` that the job reads are copied.
     """
     inboxes = {name: f"{folder}/inbox/{name}" for name in tables}
     positions = reduce(DataFrame.union, [table.select(order) for table in tables.values()])
-    for is_due in _spans(positions, order, count):
-        copies = [partial(tables[name].where(is_due).write.parquet, inboxes[name], "append") for name in tables]
-        run_together(positions.sparkSession, *copies)
+
+    def copy(name: str, is_due: Column) -> None:
+        needed = [column for column in tables[name].columns if column in columns]
+        tables[name].where(is_due).select(needed).write.parquet(inboxes[name], mode="append")
+
+    for span in _spans(positions, order, count):
+        run_together(positions.sparkSession, *[partial(copy, name, span) for name in tables])
         yield inboxes
 
 

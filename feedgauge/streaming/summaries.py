@@ -10,16 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedgauge.functions.dates import DAY, DateRange, interval_number, utc_day
+from feedgauge.functions.dates import DAY, DateRange, day_bit, interval_number, period_start, utc_day
 from feedgauge.functions.measures import ctr, estimated_distinct, likes, views
-from feedgauge.operators.audience import ANY_SERVICE
+from feedgauge.operators.audience import overlap_counts
 from feedgauge.operators.experiments.units import experiment_events, group_moments, user_ctr
 from feedgauge.operators.selection import both_logs, known_users
 from feedgauge.operators.today import TOTAL_KEYS, with_source_total
 from feedgauge.sinks.snapshots import SnapshotTable
 from feedgauge.sinks.tables import Layout
 from feedgauge.sources.logs import Source, stream_feed, stream_messages
-from feedgauge.sources.schemas import FEED, MESSENGER
+from feedgauge.sources.schemas import FEED, MESSENGER, SERVICES
 from feedgauge.streaming.queries import start_summary
 
 DAY_TOTALS = Layout(
@@ -40,10 +40,11 @@ def start_day_totals(
 
     The state is two counts and two sketches per day and source.
     """
+    users, posts = estimated_distinct("user_id"), estimated_distinct("post_id")
     totals = (
         with_source_total(stream_feed(spark, feed))
         .groupBy(utc_day().alias("day"), *TOTAL_KEYS)
-        .agg(views(), likes(), estimated_distinct("user_id").alias("users"), estimated_distinct("post_id").alias("posts"))
+        .agg(views(), likes(), users.alias("users"), posts.alias("posts"))
     )
     table = SnapshotTable(spark, target, DAY_TOTALS)
     return start_summary(totals, lambda rows: rows.select("*", ctr()), table, state, every)
@@ -54,25 +55,15 @@ def start_service_audience(
 ) -> StreamingQuery:
     """Keep each day's exact number of users of the feed only, the messenger only, and both.
 
-    The users of each service and of any service only ever grow, so they are counted as they are first seen,
-    and the overlap follows from the three counts. The state is a key per day, user and count.
+    The state is one row per user and active month, with a bit set of days for each service.
     """
-    audience = F.explode(F.array("service", F.lit(ANY_SERVICE))).alias("audience")
-    sizes = (
+    day = utc_day()
+    months = (
         known_users(both_logs(stream_feed(spark, feed), stream_messages(spark, messages)))
-        .select(utc_day().alias("day"), "user_id", audience)
-        .dropDuplicates()
-        .groupBy("day")
-        .agg(*[F.count_if(F.col("audience") == name).alias(f"{name}_users") for name in (FEED, MESSENGER, ANY_SERVICE)])
+        .groupBy("user_id", period_start(day, "month").alias("month"))
+        .agg(*[F.bit_or(F.when(F.col("service") == name, day_bit(day)).otherwise(0)).alias(name) for name in SERVICES])
     )
-    in_feed, in_messenger, in_any = F.col("feed_users"), F.col("messenger_users"), F.col("any_users")
-    overlap = {
-        "feed_only": in_any - in_messenger,
-        "messenger_only": in_any - in_feed,
-        "both_users": in_feed + in_messenger - in_any,
-    }
-    table = SnapshotTable(spark, target, SERVICE_AUDIENCE)
-    return start_summary(sizes, lambda rows: rows.withColumns(overlap), table, state, every)
+    return start_summary(months, _daily_overlap, SnapshotTable(spark, target, SERVICE_AUDIENCE), state, every)
 
 
 def start_experiment_summary(
@@ -111,6 +102,17 @@ def start_new_users(
     return start_summary(users, _cohorts, SnapshotTable(spark, target, NEW_USERS), state, every)
 
 
+def _daily_overlap(months: DataFrame) -> DataFrame:
+    in_feed, in_messenger = (F.getbit(name, F.col("offset")) == 1 for name in (FEED, MESSENGER))
+    return (
+        months.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(30))))
+        .withColumns({"in_feed": in_feed, "in_messenger": in_messenger})
+        .where(in_feed | in_messenger)
+        .groupBy(F.date_add("month", "offset").alias("day"))
+        .agg(*overlap_counts())
+    )
+
+
 def _cohorts(users: DataFrame) -> DataFrame:
     return users.groupBy(utc_day("first.time").alias("start_date"), F.col("first.source").alias("source")).agg(
         F.count("*").alias("new_users"), F.count_if("came_next_day").alias("next_day_users")

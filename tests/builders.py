@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedgauge.functions.dates import as_utc
+from feedgauge.functions.dates import QUARTER_HOUR, as_utc
 from feedgauge.sources import schemas
 
 _PROFILE = {"gender": 0, "age": 20, "country": "Aland", "city": "Aton", "os": "iOS", "source": "organic"}
@@ -35,6 +35,11 @@ def message(time: str | datetime, user_id: int | None = 1, receiver_id: int | No
     return _event(time, user_id, {"receiver_id": receiver_id, **fields})
 
 
+def views_per_interval(start: datetime, counts: Iterable[int]) -> list[dict]:
+    """One user's views, so many in each quarter hour from `start`."""
+    return [view(start + step * QUARTER_HOUR) for step, count in enumerate(counts) for _ in range(count)]
+
+
 def arrow_table(rows: Iterable[Mapping | Sequence], schema: StructType) -> pa.Table:
     records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))

@@ -9,8 +9,9 @@ from feedgauge.operators.series import feed_intervals
 from feedgauge.plans import anomalies
 from feedgauge.plans.anomalies_sql import LATEST_ALERTS, REPLAYED_ALERTS
 from feedgauge.plans.dataset import Dataset
+from feedgauge.sinks.outbox import read_outbox
 from feedgauge.streaming.series import POINT_SCHEMA
-from tests.builders import at, message, view
+from tests.builders import at, message, view, views_per_interval
 from tests.compare import assert_matches_sql, rows_of
 
 START = at("2023-07-01 10:00")
@@ -22,10 +23,6 @@ def series(build, values):
     return build.table(points, POINT_SCHEMA)
 
 
-def views_per_interval(counts):
-    return [view(START + step * QUARTER_HOUR) for step, count in enumerate(counts) for _ in range(count)]
-
-
 @pytest.mark.parametrize(
     ("values", "verdict"),
     [
@@ -58,13 +55,13 @@ def test_each_silence_is_reported_once(build):
 
 
 def test_intervals_can_have_another_length(build):
-    hours = feed_intervals(build.feed(views_per_interval([1, 2, 0, 3, 4])), every=HOUR)
+    hours = feed_intervals(build.feed(views_per_interval(START, [1, 2, 0, 3, 4])), every=HOUR)
     assert rows_of(hours.select("hm", "views")) == [("10:00", 6), ("11:00", 4)]
 
 
 def test_an_alert_is_published_once_with_its_chart(spark, build, tmp_path):
     job = {
-        "feed": build.feed(views_per_interval([*[4] * 11, 9])),
+        "feed": build.feed(views_per_interval(START, [*[4] * 11, 9])),
         "messages": build.messages(),
         "outbox": f"{tmp_path}/outbox",
         "charts": f"{tmp_path}/charts",
@@ -78,7 +75,7 @@ def test_an_alert_is_published_once_with_its_chart(spark, build, tmp_path):
         "Anomaly in the feed: views is 9 in the interval from 2023-07-01 12:45 UTC. "
         "Change from the interval before: +125.00%.\nDetails: https://example.com/feed?zoom=100%"
     )
-    published = spark.read.parquet(job["outbox"]).select("dedup_key", "text")
+    published = read_outbox(spark, job["outbox"]).select("dedup_key", "text")
     assert rows_of(published) == [("feed/views/2023-07-01 12:45", alert.message)]
     chart = spark.read.parquet(job["charts"]).groupBy("metric", "is_alert").count()
     assert rows_of(chart) == [("views", False, 11), ("views", True, 1)]
@@ -86,7 +83,7 @@ def test_an_alert_is_published_once_with_its_chart(spark, build, tmp_path):
 
 @pytest.mark.parametrize(("fill_gaps", "alerting"), [(False, []), (True, [("users", 0), ("views", 0)])])
 def test_a_full_outage_alerts_only_if_gaps_are_filled(spark, build, tmp_path, fill_gaps, alerting):
-    logs = {"feed": build.feed(views_per_interval([4] * 11)), "messages": build.messages()}
+    logs = {"feed": build.feed(views_per_interval(START, [4] * 11)), "messages": build.messages()}
     targets = {"outbox": f"{tmp_path}/outbox", "charts": f"{tmp_path}/charts"}
     alerts = check_anomalies(spark, **logs, **targets, as_of=at("2023-07-01 13:01"), fill_gaps=fill_gaps)
     assert rows_of(alerts.select("metric", "value")) == alerting
@@ -98,7 +95,7 @@ def test_a_check_publishes_the_latest_alerts(spark, request, tmp_path, tables):
     alerts = anomalies.anomaly_alert_run(spark, folder, output=str(tmp_path))
     assert_matches_sql(alerts.drop("message"), LATEST_ALERTS, folder)
     preview = anomalies.alert_messages(spark, folder)
-    assert rows_of(spark.read.parquet(f"{tmp_path}/outbox").select(preview.columns)) == rows_of(preview)
+    assert rows_of(read_outbox(spark, f"{tmp_path}/outbox").select(preview.columns)) == rows_of(preview)
 
 
 def test_a_refresh_takes_in_late_events_of_yesterday_and_today_only(spark, build, tmp_path):

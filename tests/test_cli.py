@@ -25,7 +25,8 @@ def test_every_job_has_help(job, capsys):
 
 
 def test_settings_are_given_option_by_option(spark, feed, tmp_path, capsys):
-    run(spark, f"refresh-today-dashboard --feed {feed} --output {tmp_path} --as-of 2023-07-01T12:00 --only-countries A B")
+    options = "--as-of 2023-07-01T12:00 --only-countries A B"
+    run(spark, f"refresh-today-dashboard --feed {feed} --output {tmp_path} {options}")
     assert rows_of(spark.read.parquet(f"{tmp_path}/totals").select("users")) == [(3,), (3,)]
     assert "organic" in capsys.readouterr().out
 

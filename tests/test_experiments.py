@@ -39,7 +39,9 @@ def test_mann_whitney_counts_pairs(build):
 
 
 @pytest.mark.parametrize("test", [significance.welch_test, significance.mann_whitney_test])
-@pytest.mark.parametrize("samples", [{1: [(1, 10)] * 77, 2: [(3, 30)] * 91}, {1: TWO_SAMPLES[1]}], ids=["constant", "one-sided"])
+@pytest.mark.parametrize(
+    "samples", [{1: [(1, 10)] * 77, 2: [(3, 30)] * 91}, {1: TWO_SAMPLES[1]}], ids=["constant", "one-sided"]
+)
 def test_undefined_tests_have_no_verdict(build, test, samples):
     result = test(build.units(samples).repartition(7), *GROUPS.sides("ctr")).first()
     assert (result.p_value, result.rejected) == (None, None)

@@ -58,9 +58,18 @@ def test_distinct_estimates_ignore_order_repeats_and_partitioning(spark):
     assert len(ids.agg(measures.id_sketch("id")).first()[0]) <= 8 * 2**measures.SKETCH_SIZE_BITS + 64
 
 
-def test_missing_numbers_are_spelt_out(spark):
-    changes = [text.signed_percent(F.lit(value).cast("double")) for value in (4.2, -0.004, None)]
-    assert evaluate(spark, *changes) == ["+4.20%", "-0.00%", "n/a"]
+@pytest.mark.parametrize(
+    ("style", "expected"),
+    [
+        (text.whole_number, ["0", "0", "0", "12", "n/a"]),
+        (text.two_decimals, ["0.00", "0.00", "0.12", "12.38", "n/a"]),
+        (text.two_significant_digits, ["0.0", "0.0034", "0.12", "12", "n/a"]),
+        (text.signed_percent, ["+0.00%", "+0.00%", "+0.12%", "+12.38%", "n/a"]),
+    ],
+)
+def test_number_formats(spark, style, expected):
+    values = (0, 0.00341, 0.125, 12.375, None)
+    assert evaluate(spark, *[style(F.lit(value).cast("double")) for value in values]) == expected
 
 
 def test_times_before_the_epoch_are_floored(spark):

@@ -18,7 +18,6 @@ from feedgauge.plans import (
     kpis_sql,
     loading,
     loading_sql,
-    models,
     retention,
     retention_sql,
     slices,

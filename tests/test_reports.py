@@ -5,6 +5,7 @@ import pytest
 from feedgauge.jobs.reports import publish_kpi_report, replay_kpi_reports
 from feedgauge.plans import kpis
 from feedgauge.plans.kpis_sql import KPI_CHANGES, KPI_TREND
+from feedgauge.sinks.outbox import read_outbox
 from feedgauge.sources.schemas import JOB_RUNS, SchemaError
 from tests.builders import at, like, view
 from tests.compare import assert_matches_sql, rows_of
@@ -31,7 +32,7 @@ def test_a_retry_leaves_the_published_report_as_it_was(spark, build, targets):
 
     publish_kpi_report(spark, feed=build.feed([*events, view("2023-06-30", 3)]), **targets)
 
-    assert rows_of(spark.read.parquet(targets["outbox"]).select("dedup_key", "text")) == [("2023-06-30", REPORT)]
+    assert rows_of(read_outbox(spark, targets["outbox"]).select("dedup_key", "text")) == [("2023-06-30", REPORT)]
     assert rows_of(spark.read.parquet(targets["charts"])) == charts
 
 
@@ -48,7 +49,7 @@ def test_the_report_holds_the_days_figures_and_charts(spark, request, tmp_path,
     assert_matches_sql(lines.drop("line_no", "line"), f"FROM ({KPI_CHANGES}) WHERE day = '2023-06-30'", folder)
     charts = spark.read.parquet(f"{tmp_path}/report_charts")
     assert_matches_sql(charts.select("day", "day_label", "metric", "value"), KPI_TREND, folder)
-    assert spark.read.parquet(f"{tmp_path}/outbox").first().text == kpis.kpi_report(spark, folder).first().text
+    assert read_outbox(spark, f"{tmp_path}/outbox").first().text == kpis.kpi_report(spark, folder).first().text
 
 
 def test_a_day_without_events_still_has_six_lines(spark, empty_dir):
@@ -59,11 +60,11 @@ def test_a_day_without_events_still_has_six_lines(spark, empty_dir):
 
 def test_a_resumed_report_replay_keeps_what_it_published(spark, build, tmp_path):
     runs = [(1, "kpi_report", at("2023-06-30 11:00")), (2, "kpi_report", at("2023-07-01 11:00"))]
-    outbox = str(tmp_path)
-    replay_kpi_reports(spark, feed=build.feed([view("2023-06-29")]), job_runs=build.table(runs[:1], JOB_RUNS), outbox=outbox)
+    events, outbox = [view("2023-06-29"), view("2023-06-29", 2)], str(tmp_path)
 
-    feed = build.feed([view("2023-06-29"), view("2023-06-29", 2)])
-    reports = replay_kpi_reports(spark, feed=feed, job_runs=build.table(runs, JOB_RUNS), outbox=outbox)
+    for known in (1, 2):
+        inputs = {"feed": build.feed(events[:known]), "job_runs": build.table(runs[:known], JOB_RUNS)}
+        reports = replay_kpi_reports(spark, **inputs, outbox=outbox)
 
     assert rows_of(reports.select("run_id", "views", "missed_views")) == [(1, 1, 1), (2, 0, 0)]
-    assert spark.read.parquet(outbox).count() == 2
+    assert read_outbox(spark, outbox).count() == 2

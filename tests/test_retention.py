@@ -62,7 +62,8 @@ def test_a_local_outage_is_traced_to_its_city(build):
     losses = investigations.drop_breakdown(feed, day, ["city"], baseline_days=2)
     absent = investigations.missing_users(feed, build.messages([message("2024-01-03", 5, 2)]), day)
 
-    assert rows_of(losses.select("loss_rank", "dimension_value", "loss")) == [(1, "Dark", 2), (2, "Lit", 1), (2, None, 1)]
+    ranking = losses.select("loss_rank", "dimension_value", "loss")
+    assert rows_of(ranking) == [(1, "Dark", 2), (2, "Lit", 1), (2, None, 1)]
     assert rows_of(absent.select("user_id", "city_silent", "came_back")) == [
         (1, True, True),
         (2, True, False),

@@ -4,7 +4,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from feedgauge.sinks.outbox import Outbox
+from feedgauge.sinks.outbox import Outbox, read_outbox
 from feedgauge.sinks.snapshots import SnapshotTable
 from feedgauge.sinks.tables import Layout, open_table
 from feedgauge.sources.schemas import SchemaError
@@ -69,14 +69,16 @@ def test_a_snapshot_table_shows_its_last_complete_version(spark, build, tmp_path
     assert len(list(tmp_path.iterdir())) == 3
 
 
-def test_the_outbox_publishes_each_key_of_a_kind_once(spark, build, target):
+def test_the_outbox_publishes_each_key_of_a_kind_once(spark, build, tmp_path):
+    folder = str(tmp_path)
+
     def publish(kind, text, figure):
         columns = "dedup_key string, event_time timestamp, text string, figure double"
-        Outbox(spark, target, kind).publish(build.table([("key", at("2023-07-01"), text, figure)], columns))
+        Outbox(spark, folder, kind).publish(build.table([("key", at("2023-07-01"), text, figure)], columns))
 
     publish("alert", "first", 1 / 3)
     publish("alert", "second", 2.0)
     publish("report", "third", 3.0)
-    alerts = Outbox(spark, target, "alert")
-    assert rows_of(alerts.table.read().select("kind", "text")) == [("alert", "first"), ("report", "third")]
-    assert rows_of(alerts.details("figure double")) == [(1 / 3,)]
+    assert rows_of(read_outbox(spark, folder).select("kind", "text")) == [("alert", "first"), ("report", "third")]
+    assert rows_of(Outbox(spark, folder, "alert").details("figure double")) == [(1 / 3,)]
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2

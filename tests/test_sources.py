@@ -77,7 +77,7 @@ def test_sql_parameters_are_only_values(spark, build):
         spark,
         feed=feed,
         messages=build.messages(),
-        statement="SELECT user_id, event_date FROM feed_actions WHERE source = :source AND time >= :since",
+        statement="SELECT user_id, date(time) FROM feed_actions WHERE source = :source AND time >= :since",
         parameters={"source": attack, "since": datetime(2023, 6, 30)},
     )
     assert rows_of(result) == [(2, date(2023, 6, 30))]

@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from feedgauge.functions.dates import QUARTER_HOUR
+from feedgauge.sinks.outbox import read_outbox
 from feedgauge.sinks.snapshots import SnapshotTable
 from feedgauge.sinks.tables import Table
 from feedgauge.sources.logs import open_stream
@@ -15,7 +16,7 @@ from feedgauge.streaming.alerts import start_alerts, start_heartbeats, start_sil
 from feedgauge.streaming.ingest import FILE_TALLY, start_feed_ingest
 from feedgauge.streaming.queries import finish
 from feedgauge.streaming.series import read_points, series_folders, start_series
-from tests.builders import at, land, message, view
+from tests.builders import at, land, message, view, views_per_interval
 from tests.compare import rows_of
 
 START = at("2023-07-01 10:00")
@@ -62,15 +63,15 @@ def test_a_point_appears_once_when_its_own_log_has_moved_on(spark, deliver, plac
 
     assert users_after(feed=[view(START, 1), view("2023-07-01 10:29:59", 1)], messages=[message(START)]) == []
     in_time, too_late = ({"ingested_at": f"2023-07-01 {clock}"} for clock in ("10:29:59", "10:30"))
-    closing = [view(START, 1, **in_time), view(START, 2, **in_time), view(START, 3, **too_late), view("2023-07-01 10:30")]
-    assert users_after(feed=closing) == [("feed", START, 2)]
+    stragglers = [view(START, 1, **in_time), view(START, 2, **in_time), view(START, 3, **too_late)]
+    assert users_after(feed=[*stragglers, view("2023-07-01 10:30")]) == [("feed", START, 2)]
 
 
 def test_alerts_keep_their_history_and_are_not_repeated_after_a_crash(spark, deliver, tmp_path, monkeypatch):
     series, outbox = f"{tmp_path}/series", f"{tmp_path}/outbox"
 
     def run(counts, first_step):
-        feed = [view(START + step * QUARTER_HOUR) for step, count in enumerate(counts, first_step) for _ in range(count)]
+        feed = views_per_interval(START + first_step * QUARTER_HOUR, counts)
         finish(*start_series(spark, **deliver(feed), target=series, state=f"{tmp_path}/series_state"))
         finish(start_alerts(spark, series=series, outbox=outbox, state=f"{tmp_path}/state"))
 
@@ -80,7 +81,7 @@ def test_alerts_keep_their_history_and_are_not_repeated_after_a_crash(spark, del
         run([9, 9, 9], first_step=11)
     finish(start_alerts(spark, series=series, outbox=outbox, state=f"{tmp_path}/state"))
 
-    assert rows_of(spark.read.parquet(outbox).select("dedup_key")) == [("feed/views/2023-07-01 12:45",)]
+    assert rows_of(read_outbox(spark, outbox).select("dedup_key")) == [("feed/views/2023-07-01 12:45",)]
 
 
 def test_the_clock_alone_raises_a_silence_alert(spark, deliver, tmp_path):
@@ -92,7 +93,7 @@ def test_the_clock_alone_raises_a_silence_alert(spark, deliver, tmp_path):
         clock = open_stream(spark, folder, ticks)
         finish(start_heartbeats(spark, **logs, target=beats, state=f"{tmp_path}/beat_state", clock=clock))
         finish(start_silence_alerts(spark, heartbeats=beats, outbox=outbox, state=f"{tmp_path}/state"))
-        return [row.text for row in spark.read.parquet(outbox).collect()]
+        return [row.text for row in read_outbox(spark, outbox).collect()]
 
     assert messages_after(range(4)) == []
     assert messages_after(range(4, 12)) == [
