@@ -1,8 +1,8 @@
 """The shape of an experiment's metrics: the data of histograms, box plots and scatter plots."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.dates import utc_day
@@ -18,7 +18,7 @@ from feedgauge.operators.experiments.units import (
 )
 from feedgauge.operators.joins import lookup_join
 from feedgauge.operators.ranking import quantile, rank_values
-from feedgauge.operators.reshape import by_segment, with_placeholders
+from feedgauge.operators.reshape import by_segment, variant_rows, with_placeholders
 from feedgauge.operators.selection import known_users
 from feedgauge.runtime import checkpoint
 
@@ -32,19 +32,20 @@ _WHISKER_REACH = 1.5
 _FENCE_TOLERANCE = 1e-12
 
 
-def histogram(samples: DataFrame, metrics: Sequence[str], groups: Sequence[int], bins: int = BINS) -> DataFrame:
+def histogram(samples: DataFrame, groups: Mapping[str, Sequence[int]], bins: int = BINS) -> DataFrame:
     """Count rows of ``metric``, ``exp_group`` and ``value`` in equal bins, which a metric's groups share.
 
-    Each of the `metrics` that has values gets a row for every group and bin. Its greatest value is in
-    the last bin, unless all its values are equal, which puts them in the first.
+    `groups` names the metrics to count and the groups of each. A metric that has values gets a row for every
+    group and bin. Its greatest value is in the last bin, unless all are equal, which puts them in the first.
     """
     value, low, high = F.col("value"), F.col("low"), F.col("high")
-    values = samples.where(F.col("metric").isin(*metrics) & F.col("exp_group").isin(*groups) & value.isNotNull())
+    own_groups = F.coalesce(*[F.when(F.col("metric") == metric, F.lit(list(groups[metric]))) for metric in groups])
+    values = samples.where(F.array_contains(own_groups, F.col("exp_group")) & value.isNotNull())
     extremes = values.groupBy("metric").agg(F.min(value).alias("low"), F.max(value).alias("high"))
     bins_below = F.coalesce(F.try_divide((value - low) * bins, high - low), F.lit(0))
     # One row per metric.
     binned = values.join(F.broadcast(extremes), "metric").select("*", _bin_number(bins_below, bins))
-    all_bins = extremes.withColumn("exp_group", F.explode(F.lit(list(groups)))).withColumn(
+    all_bins = extremes.withColumn("exp_group", F.explode(own_groups)).withColumn(
         "bin", F.explode(F.sequence(F.lit(1), F.lit(bins)))
     )
     return (
@@ -71,21 +72,17 @@ def metric_histograms(units: DataFrame, groups: Groups, bins: int = BINS) -> Dat
         .unpivot("exp_group", per_user, "metric", "value")
         .unionByName(bucket_ctr(units).unpivot("exp_group", "bucket_ctr", "metric", "value"))
     )
-    return histogram(samples, [*per_user, "bucket_ctr"], groups, bins)
+    return histogram(samples, dict.fromkeys([*per_user, "bucket_ctr"], groups), bins)
 
 
 def bootstrap_histograms(differences: DataFrame, groups: Groups, bins: int = BINS) -> DataFrame:
     """`histogram` of each group's replicated ``ctr``, and of the ``difference`` under the treatment group."""
-
-    def sample(metric: str, group: int, column: str) -> DataFrame:
-        labels = F.lit(metric).alias("metric"), F.lit(group).alias("exp_group")
-        return differences.select(*labels, F.col(column).alias("value"))
-
-    replicates = sample("ctr", groups.control, "ctr_a").union(sample("ctr", groups.treatment, "ctr_b"))
-    difference = sample("difference", groups.treatment, "difference")
-    return histogram(replicates, ["ctr"], groups, bins).union(
-        histogram(difference, ["difference"], [groups.treatment], bins)
-    )
+    samples = [
+        {"metric": "ctr", "exp_group": groups.control, "value": F.col("ctr_a")},
+        {"metric": "ctr", "exp_group": groups.treatment, "value": F.col("ctr_b")},
+        {"metric": "difference", "exp_group": groups.treatment, "value": F.col("difference")},
+    ]
+    return histogram(differences.select(variant_rows(samples)), {"ctr": groups, "difference": [groups.treatment]}, bins)
 
 
 def p_value_histogram(p_values: DataFrame, tests: int, bins: int = BINS) -> DataFrame:

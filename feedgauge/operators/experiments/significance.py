@@ -7,12 +7,12 @@ are two-sided. A test that is undefined has null for its p-value and for ``rejec
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.measures import sums
 from feedgauge.functions.probability import normal_upper_tail, student_two_sided
-from feedgauge.operators.ranking import rank_values
+from feedgauge.operators.ranking import value_block
 from feedgauge.operators.reshape import Variant, variant_rows
 
 ALPHA = 0.05
@@ -89,15 +89,18 @@ def mann_whitney_test(
     )
     n_a, n_b = F.col("n_a").cast("double"), F.col("n_b").cast("double")
     size, pairs = n_a + n_b, n_a * n_b
+    # Pairs within a block of values are counted in parallel; those across blocks follow from block totals.
+    b_up_to_here = F.sum("n_b").over(Window.partitionBy(*by, "block").orderBy("value"))
+    counts = sums("n_a", "n_b", "ties", "distinct_values")
     totals = (
-        rank_values(frequencies, by, "value", "n_b")
-        .groupBy(*by)
-        .agg(
-            *sums("n_a", "n_b"),
-            F.coalesce(F.sum(n_a * (F.col("before") + n_b / 2)), F.lit(0.0)).alias("u_a"),
-            F.sum(size**3 - size).alias("ties"),
-            F.count("value").alias("distinct_values"),
+        frequencies.withColumn("block", value_block("value"))
+        .withColumns(
+            {"u_a": n_a * (b_up_to_here - n_b / 2), "ties": size**3 - size, "distinct_values": present.cast("int")}
         )
+        .groupBy(*by, "block")
+        .agg(*counts, *sums("u_a"))
+        .groupBy(*by)
+        .agg(*counts, _u_of_blocks().alias("u_a"))
     )
     variance = pairs / 12 * (size + 1 - F.try_divide("ties", size * (size - 1)))
     z = F.try_divide(F.abs(F.col("u_a") - pairs / 2) - 0.5, F.sqrt(variance))
@@ -107,6 +110,17 @@ def mann_whitney_test(
     return tested.drop("ties", "distinct_values")
 
 
+def _u_of_blocks() -> Column:
+    """Aggregate: each block's own U, plus its a values paired with the b values of all lower blocks."""
+
+    def add(below: Column, block: Column) -> Column:
+        u_a = below["u_a"] + block["u_a"] + block["n_a"] * below["n_b"]
+        return F.struct(u_a.alias("u_a"), (below["n_b"] + block["n_b"]).alias("n_b"))
+
+    blocks = F.sort_array(F.collect_list(F.struct("block", "n_a", "n_b", "u_a")))
+    return F.aggregate(blocks, F.struct(F.lit(0.0).alias("u_a"), F.lit(0.0).alias("n_b")), add)["u_a"]
+
+
 def _variance(sample: Column) -> Column:
     # Merging partial results can leave a tiny variance where all values are equal.
     is_constant = (F.count(sample) > 1) & (F.min(sample) == F.max(sample))

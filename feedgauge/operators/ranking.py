@@ -17,6 +17,17 @@ _BLOCKS_PER_DOUBLING = 128
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
+def value_block(value: str) -> Column:
+    """A block number that rises with a numeric `value`, and needs no look at the data.
+
+    Values between a millionth and a million fall into about 5,000 blocks.
+    """
+    number = F.col(value).cast("double")
+    # Doubles are at least 2^-1074, so the shifted logarithm is positive and the sign orders the rest.
+    magnitude = F.floor((F.log2(F.abs(number)) + 1075) * _BLOCKS_PER_DOUBLING)
+    return F.when(number > 0, magnitude).when(number < 0, -magnitude).when(number == 0, 0)
+
+
 def running_totals(
     rows: DataFrame, by: Sequence[str], block: Column, order: str, weight: Column
 ) -> DataFrame:
@@ -51,11 +62,7 @@ def rank_values(counts: DataFrame, by: Sequence[str], value: str, weight: str) -
     `counts` has one row per group and distinct value, and `weight` says how often the value occurs.
     However many rows tie, they are therefore a single row here.
     """
-    number = F.col(value).cast("double")
-    # Doubles are at least 2^-1074, so the shifted logarithm is positive and the sign orders the rest.
-    magnitude = F.floor((F.log2(F.abs(number)) + 1075) * _BLOCKS_PER_DOUBLING)
-    block = F.when(number > 0, magnitude).when(number < 0, -magnitude).when(number == 0, 0)
-    return running_totals(counts, by, block, value, F.col(weight))
+    return running_totals(counts, by, value_block(value), value, F.col(weight))
 
 
 def quantile(value: str, probability: float) -> Column:
