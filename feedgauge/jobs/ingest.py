@@ -55,8 +55,10 @@ class LineLoader:
 
     def load(self, lines: DataFrame, before_storing: Callable[[DataFrame], None] | None = None) -> None:
         """Store the lines that are new. `before_storing` is first shown their file and ``status``."""
-        with cached(self.export.parse(lines.distinct()).withColumn(EVENT_DATE, utc_day())) as parsed:
-            is_accepted = F.col("status") == ACCEPTED
+        is_accepted = F.col("status") == ACCEPTED
+        # Only the quarantine needs the raw text.
+        columns = {EVENT_DATE: utc_day(), "line": F.when(~is_accepted, F.col("line"))}
+        with cached(self.export.parse(lines.distinct()).withColumns(columns)) as parsed:
             # A line that comes again has the same date, so the rest of the table need not be read.
             days = [day for (day,) in parsed.where(is_accepted).select(EVENT_DATE).distinct().collect()]
             accepted = self.events.missing(parsed.where(is_accepted), days)

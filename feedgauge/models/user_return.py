@@ -39,7 +39,6 @@ def first_days(feed: DataFrame, starts: DateRange, return_days: int = RETURN_DAY
             *[F.when(may_be_start, F.col(name)).alias(name) for name in _CATEGORIES],
         )
         .agg(events(), likes(), F.max("time").alias("time"))
-        .repartition("user_id")
         .groupBy("user_id", "day", "may_be_start")
         .agg(*sums(*_VOLUMES), latest("time", _CATEGORIES))
     )

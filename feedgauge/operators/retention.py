@@ -24,15 +24,18 @@ def cohort_activity(
     A user's cohort is their first day in the whole log, under any source. They are active in a
     source on the days when they have an event from it.
     """
-    compared_source = F.when(F.col("source").isin(*sources), F.col("source")).alias("source")
+    # Of the days before the first cohort, all that matters is who was there, so they are folded into one.
+    earlier = as_of - (lookback + 1) * DAY
+    day = F.greatest(utc_day(), F.lit(earlier))
+    source = F.when((day > earlier) & F.col("source").isin(*sources), F.col("source"))
     user_days = (
         known_users(on_days(feed, DateRange(last=as_of)))
-        .select("user_id", utc_day().alias("activity_date"), compared_source)
+        .select("user_id", day.alias("activity_date"), source.alias("source"))
         .distinct()
     )
     return (
         user_days.withColumn("start_date", F.min("activity_date").over(Window.partitionBy("user_id")))
-        .where((F.col("start_date") >= as_of - lookback * DAY) & F.col("source").isNotNull())
+        .where((F.col("start_date") > earlier) & F.col("source").isNotNull())
         .groupBy("source", "start_date", "activity_date")
         .agg(F.count("*").alias("active_users"))
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +35,9 @@ def in_span(log: DataFrame, start: datetime | None, end: datetime | None) -> Col
 
 def in_days(log: DataFrame, days: DateRange) -> Column:
     """Whether an event of `log` happened on one of a range of UTC days."""
-    return in_span(log, days.first and as_utc(days.first), days.last and as_utc(days.last + DAY))
+    start = None if days.first is None else as_utc(days.first)
+    end = None if days.last in (None, date.max) else as_utc(days.last + DAY)
+    return in_span(log, start, end)
 
 
 def on_days(log: DataFrame, days: DateRange) -> DataFrame:

@@ -59,7 +59,8 @@ class Table(ABC):
         rows = self._load().select(self.schema.names)
         if partitions is None:
             return rows
-        return rows.where(F.col(self.layout.partition_by).isin(list(partitions)))
+        # As text, because a date object would reach the JVM through a calendar that lacks some old days.
+        return rows.where(F.col(self.layout.partition_by).isin([str(partition) for partition in partitions]))
 
     def partitions(self, among: Collection[Partition] | None = None) -> set[Partition]:
         """The partitions that hold rows."""

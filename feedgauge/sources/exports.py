@@ -126,12 +126,15 @@ def _judge(
     requirements: Mapping[str, Column],
 ) -> DataFrame:
     """Type the field `texts`, name the first requirement that a line fails, and blank such lines."""
-    typed = lines.withColumns({field.name: _typed(texts[field.name], field.dataType) for field in schema})
+    # Each text is used several times below; as a column of its own it is extracted only once.
+    extracted = lines.withColumns({f"{name}_text": text for name, text in texts.items()})
+    text_of = {name: F.col(f"{name}_text") for name in texts}
+    typed = extracted.withColumns({field.name: _typed(text_of[field.name], field.dataType) for field in schema})
     numbers = [field.name for field in schema if isinstance(field.dataType, IntegralType)]
     must_hold = {
         "bad_shape": well_formed,
         "bad_time": F.col("time").isNotNull(),
-        "bad_number": ~reduce(or_, [texts[name].isNotNull() & F.col(name).isNull() for name in numbers]),
+        "bad_number": ~reduce(or_, [text_of[name].isNotNull() & F.col(name).isNull() for name in numbers]),
         "no_user": F.col("user_id").isNotNull(),
         **requirements,
     }

@@ -86,6 +86,8 @@ _ODD_TIMES = [
     "2023-06-30 10:00:00.5",
     "2023-06-30 10:00:00\n",
     "1969-12-31 23:59:59",
+    "1582-10-10 00:00:00",
+    "9999-12-30 23:59:59",
     "0000-00-00 00:00:00",
     "",
 ]

@@ -119,7 +119,7 @@ def test_linearization_detects_what_the_test_on_user_ctr_misses(build):
 
 def test_new_results_replace_only_their_own_experiments(spark, build, tmp_path):
     def evaluate(experiment_ids, users):
-        register = build.table([(one, date(2023, 6, 1), None, 1, 2) for one in experiment_ids], EXPERIMENTS)
+        register = build.table([(one, date.min, date.max, 1, 2) for one in experiment_ids], EXPERIMENTS)
         feed = build.feed([view("2023-06-02", user) for user in range(users)])
         return evaluate_register(spark, feed=feed, experiments=register, target=str(tmp_path))
 

@@ -11,7 +11,7 @@ from feedgauge.jobs.slices import (
     load_daily_slices,
     sync_database_slices,
 )
-from feedgauge.operators.slices import SliceRules, slice_report
+from feedgauge.operators.slices import LOSSLESS, STANDARD, SliceRules, slice_report
 from feedgauge.sinks.tables import Table, open_table
 from feedgauge.sources.database import Database
 from tests.builders import like, message, view
@@ -75,6 +75,19 @@ def test_a_rerun_replaces_its_day_and_no_other(spark, build, tmp_path):
     assert sorted((tmp_path / "event_date=2023-06-29").iterdir()) == other_files
 
 
+@pytest.mark.parametrize("rules", [STANDARD, LOSSLESS], ids=["standard", "lossless"])
+def test_with_stored_profiles_a_load_needs_no_old_events(spark, build, tmp_path, rules):
+    old = view("2023-06-01", 3, **{**CAT, "age": 29})
+    late = view("2023-06-02", 1, **{**ANN, "os": None}, ingested_at="2023-06-30 08:00")
+    job = {"target": f"{tmp_path}/slices", "state": f"{tmp_path}/state", "rules": rules}
+    load_daily_slices(spark, **logs(build, "2023-06-29", extra_feed=[old]), **job, as_of=DAY)
+
+    loaded = load_daily_slices(spark, **logs(build, "2023-06-30", extra_feed=[late]), **job, as_of=NEXT_DAY)
+
+    whole = logs(build, "2023-06-29", "2023-06-30", extra_feed=[old, late])
+    assert_same_rows(loaded, slice_report(**whole, days=DateRange(DAY, DAY), rules=rules))
+
+
 def test_a_stopped_backfill_goes_on_with_the_missing_days(spark, build, tmp_path, monkeypatch):
     inputs = logs(build, *[f"2023-06-{day}" for day in (20, 21, 22, 23, 25)])
     job = {**inputs, "target": str(tmp_path), "days": DateRange(first=date(2023, 6, 21)), "days_per_commit": 2}
