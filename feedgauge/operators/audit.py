@@ -4,11 +4,12 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedgauge.functions.dates import QUARTER_HOUR, seconds_in, utc_day
 from feedgauge.functions.measures import LIKE, VIEW
 from feedgauge.operators.selection import both_logs
-from feedgauge.sources.schemas import FEED, FEED_EVENT, PROFILE_COLUMNS
+from feedgauge.sources.schemas import FEED_EVENT, MESSAGE_EVENT, PROFILE_COLUMNS
 
 _MICROS = 1_000_000
 
@@ -20,23 +21,24 @@ def audit_logs(feed: DataFrame, messages: DataFrame, late_after: timedelta = QUA
     profile attribute. ``repeated_rows`` are the extra copies of rows that are equal in all but
     ``ingested_at``. ``late_rows`` arrived more than `late_after` after they happened.
     """
-    delay = F.unix_micros("ingested_at") - F.unix_micros("time")
-    distinct_events = (
-        both_logs(feed, messages)
-        .groupBy("service", "receiver_id", *FEED_EVENT.names)
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_if(delay > seconds_in(late_after) * _MICROS).alias("late_rows"),
-            F.max(delay).alias("delay"),
-        )
+    days = both_logs(
+        _audit(feed, FEED_EVENT, F.col("action").isin(VIEW, LIKE), late_after),
+        _audit(messages, MESSAGE_EVENT, F.col("receiver_id").isNotNull(), late_after),
     )
-    usable = F.when(F.col("service") == FEED, F.col("action").isin(VIEW, LIKE).eqNullSafe(True)).otherwise(
-        F.col("receiver_id").isNotNull()
+    return days.select("service", *days.drop("service").columns)
+
+
+def _audit(log: DataFrame, event: StructType, usable: Column, late_after: timedelta) -> DataFrame:
+    delay = F.unix_micros("ingested_at") - F.unix_micros("time")
+    distinct_events = log.groupBy(event.names).agg(
+        F.count("*").alias("copies"),
+        F.count_if(delay > seconds_in(late_after) * _MICROS).alias("late_rows"),
+        F.max(delay).alias("delay"),
     )
-    return distinct_events.groupBy("service", utc_day().alias("day")).agg(
+    return distinct_events.groupBy(utc_day().alias("day")).agg(
         F.sum("copies").alias("row_count"),
         _rows_where(F.isnull("user_id")).alias("null_user_rows"),
-        _rows_where(~usable).alias("unusable_rows"),
+        _rows_where(~usable.eqNullSafe(True)).alias("unusable_rows"),
         _rows_where(F.greatest(*map(F.isnull, PROFILE_COLUMNS))).alias("incomplete_rows"),
         F.sum(F.col("copies") - 1).alias("repeated_rows"),
         F.sum("late_rows").alias("late_rows"),

@@ -104,7 +104,7 @@ def demographics(activity: DataFrame) -> DataFrame:
 
     Each user counts once, under their latest profile. Raw events serve as well as `daily_activity`.
     """
-    profiles = latest_profiles(activity, DEMOGRAPHIC_DIMENSIONS).withColumns(
+    profiles = latest_profiles([activity], DEMOGRAPHIC_DIMENSIONS).withColumns(
         {"all": F.lit(None), "years": F.col("age")}
     )
     segments = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.dates import ALL_DAYS, DateRange, as_utc
 from feedgauge.jobs.slices import backfill_slices, correct_slices, load_daily_slices
 from feedgauge.operators import slices
-from feedgauge.operators.selection import both_logs, ingested
+from feedgauge.operators.selection import ingested
 from feedgauge.plans.dataset import Dataset
 from feedgauge.plans.defaults import TODAY
 from feedgauge.runtime import run_folder
@@ -54,7 +54,7 @@ def message_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_day_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed and messenger measures per user, day and profile: the rows that the slice report sums."""
     logs = Dataset(spark, data_dir).logs()
-    profiles = slices.report_profiles(both_logs(**logs))
+    profiles = slices.report_profiles(**logs)
     return slices.user_day_activity(slices.profiled_user_days(**logs, profiles=profiles))
 
 
