@@ -1,4 +1,4 @@
-"""The command line: one command per job, with an option for each of the job's arguments.
+"""The command line: one command per job and per analysis, with an option for each of its arguments.
 
 An argument that is a group of settings gets an option per setting, such as ``--detector-factor``.
 Options can also be read from a file, one per line, with ``@file``; this keeps passwords out of the
@@ -8,14 +8,17 @@ process list.
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Mapping, Sequence
+import logging
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import is_dataclass
 from datetime import date, datetime, timedelta
+from importlib import import_module
 from types import NoneType, UnionType
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedgauge import plans
 from feedgauge.functions.dates import DateRange
 from feedgauge.jobs import (
     alerts,
@@ -110,35 +113,44 @@ _READERS = {
 }
 
 
+def analyses() -> list[Callable[..., DataFrame]]:
+    """The ready-made analyses: the public functions of each area's module in `plans`."""
+    modules = [import_module(f"{plans.__name__}.{area}") for area in plans.AREAS]
+    return [
+        function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    ]
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="feedgauge", description=__doc__, fromfile_prefix_chars="@")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
-        description = inspect.getdoc(job)
-        command = commands.add_parser(
-            job.__name__.replace("_", "-"),
-            help=description.splitlines()[0],
-            description=description,
-            argument_default=argparse.SUPPRESS,
-        )
-        command.set_defaults(job=job)
-        _add_options(command, job)
+    parser.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder, as Parquet")
+    jobs = parser.add_subparsers(required=True, metavar="JOB")
+    _add_commands(jobs.add_parser, JOBS)
+    analysis = jobs.add_parser("analysis", help="Run a ready-made analysis of a folder of tables.")
+    _add_commands(analysis.add_subparsers(required=True, metavar="NAME").add_parser, analyses())
     return parser
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run the chosen job. A batch job shows the start of its result; a streaming job runs to its end."""
-    result = options.job(spark, **_arguments(options.job, vars(options)))
-    if isinstance(result, DataFrame):
-        result.show(truncate=False)
-    else:
+    """Run the chosen command. A result is saved or its first rows are shown; a stream runs to its end."""
+    result = options.function(spark, **_arguments(options.function, vars(options)))
+    if not isinstance(result, DataFrame):
         finish(*(result if isinstance(result, list) else [result]))
+    elif options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show(truncate=False)
 
 
 def main() -> None:
-    """Run the job that the process's arguments name."""
+    """Run the command that the process's arguments name."""
     options = build_parser().parse_args()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     with build_session() as spark:
         try:
             run(spark, options)
@@ -146,6 +158,19 @@ def main() -> None:
             raise SystemExit(str(error)) from error
 
 
+def _add_commands(add_parser: Callable[..., argparse.ArgumentParser], functions: Iterable[Callable]) -> None:
+    for function in functions:
+        description = inspect.getdoc(function)
+        command = add_parser(
+            function.__name__.replace("_", "-"),
+            help=description.splitlines()[0].replace("%", "%%"),
+            description=description,
+            argument_default=argparse.SUPPRESS,
+        )
+        command.set_defaults(function=function)
+        _add_options(command, function)
+
+
 def _parameters(target: Callable) -> list[tuple[str, type, bool]]:
     """The name and type of each parameter that text can express, and whether it is required."""
     hints = get_type_hints(target)

@@ -1,5 +1,6 @@
 """Load text exports into typed event tables, setting aside the lines that break the schema."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from feedgauge.sources.exports import ACCEPTED, parse_feed_lines, parse_message_
 from feedgauge.sources.logs import EVENT_DATE, Source
 from feedgauge.sources.schemas import FEED_EVENT, MESSAGE_EVENT
 
+logger = logging.getLogger(__name__)
+
 _LINE_KEY = ("line_id", "file_name")
 
 QUARANTINE = Layout("line_id bigint, file_name string, line string, reason string", key=_LINE_KEY)
@@ -59,9 +62,11 @@ class LineLoader:
         # Only the quarantine needs the raw text.
         columns = {EVENT_DATE: utc_day(), "line": F.when(~is_accepted, F.col("line"))}
         with cached(self.export.parse(lines.distinct()).withColumns(columns)) as parsed:
+            lines_per_day = dict(parsed.groupBy(EVENT_DATE).count().collect())
+            broken = lines_per_day.pop(None, 0)
+            logger.info("Read %d good lines and %d broken ones.", sum(lines_per_day.values()), broken)
             # A line that comes again has the same date, so the rest of the table need not be read.
-            days = [day for (day,) in parsed.where(is_accepted).select(EVENT_DATE).distinct().collect()]
-            accepted = self.events.missing(parsed.where(is_accepted), days)
+            accepted = self.events.missing(parsed.where(is_accepted), lines_per_day.keys())
             rejected = self.quarantine.missing(parsed.where(~is_accepted))
             if before_storing:
                 before_storing(accepted.unionByName(rejected).select(*_LINE_KEY, "status"))

@@ -1,5 +1,6 @@
 """Maintain the user table that the logs lack."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 from itertools import pairwise
@@ -12,6 +13,8 @@ from feedgauge.sinks.snapshots import SnapshotTable
 from feedgauge.sinks.tables import Layout
 from feedgauge.sources.logs import Source, read_feed, read_messages
 
+logger = logging.getLogger(__name__)
+
 USERS = Layout(
     "user_id bigint, first_seen timestamp, last_seen timestamp, feed_events bigint, message_events bigint, "
     "gender int, age int, country string, city string, os string, source string"
@@ -29,7 +32,9 @@ def apply_delivery(spark: SparkSession, *, feed: Source, messages: Source, targe
     applied = table.version()
     if number > applied + 1:
         raise ValueError(f"Delivery {applied + 1} must be applied to {target} before delivery {number}.")
-    if number == applied + 1:
+    if number <= applied:
+        logger.info("Delivery %d is already in %s.", number, target)
+    else:
         table.commit(merge_sightings(table.read().unionByName(sightings)))
     return table.read()
 

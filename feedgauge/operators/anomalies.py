@@ -4,7 +4,6 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -96,15 +95,6 @@ def anomaly_history(points: DataFrame, detector: Detector = DEFAULT_DETECTOR) ->
     )
 
 
-def detector_grid(
-    factors: Sequence[float] = (1.5, 2.5, 4.0),
-    windows: Sequence[int] = (5, 7, 11),
-    min_changes: Sequence[int] = (0, 25, 50),
-) -> list[Detector]:
-    """Every combination of the given settings."""
-    return [Detector(*setting) for setting in product(factors, windows, min_changes)]
-
-
 def sweep(points: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """Per watched series and detector: the points judged live, the alerts, and the days with one.
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.dates import DateRange, utc_day
@@ -27,7 +27,7 @@ from feedgauge.operators.experiments.units import (
     with_smoothed_ctr,
 )
 from feedgauge.operators.joins import lookup_join
-from feedgauge.operators.reshape import by_segment, variant_rows, with_placeholders
+from feedgauge.operators.reshape import by_segment, fill_steps, variant_rows, with_placeholders
 
 SEGMENT_DIMENSIONS = ("gender", "age", "os", "country", "source")
 
@@ -123,25 +123,25 @@ def segment_tests(
 
 def cumulative_tests(feed: DataFrame, days: DateRange, groups: Groups, alpha: float = ALPHA) -> DataFrame:
     """The test on linearized likes as it stood after each of the `days`, at the CTR of all groups so far."""
-    events = experiment_events(feed, days).withColumn("day", utc_day())
-    from_then_on = F.explode(F.sequence("day", F.lit(days.last)))
+    events = experiment_events(feed, days).withColumn("day", F.unix_date(utc_day()))
+    last_day = F.unix_date(F.lit(days.last))
     baselines = (
         events.groupBy("day")
         .agg(likes(), views())
-        .withColumn("day", from_then_on)
+        .withColumn("day", F.explode(F.sequence("day", last_day)))
         .groupBy("day")
         .agg(overall_ctr().alias("baseline"))
     )
+    unit = ["exp_group", "user_id"]
+    so_far = Window.partitionBy(unit).orderBy("day")
+    totals = user_ctr(events.where(F.col("exp_group").isin(*groups)), by=["day"]).withColumns(
+        {name: F.sum(name).over(so_far) for name in ("likes", "views")}
+    )
     values = (
-        user_ctr(events.where(F.col("exp_group").isin(*groups)), by=["day"])
-        # With a user's days in one partition, the totals to date need no further shuffle.
-        .repartition("user_id")
-        .withColumn("day", from_then_on)
-        .groupBy("day", "exp_group", "user_id")
-        .agg(*sums("likes", "views"))
+        fill_steps(totals, unit, "day", last=last_day)
         # One row per day of the experiment.
         .join(F.broadcast(baselines), "day")
-        .select("day", "exp_group", linearized(F.col("baseline")).alias("value"))
+        .select(F.date_from_unix_date("day").alias("day"), "exp_group", linearized(F.col("baseline")).alias("value"))
     )
     every_day = with_placeholders(values, [{"day": day} for day in days.dates()])
     return welch_test(every_day, *groups.sides("value"), by=["day"], alpha=alpha)

@@ -1,10 +1,13 @@
 """Joins in which null is a value, and in which one key may hold most of the rows."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 # The largest lookup table that is broadcast, measured as JSON text.
 BROADCAST_LIMIT_SETTING = "spark.feedgauge.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -39,6 +42,7 @@ def lookup_join(
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= broadcast_limit(rows):
         return join_matching_nulls(rows, F.broadcast(lookup), keys, how, where)
+    logger.info("A lookup of %d bytes is too large to broadcast; salting the join on %s.", size, list(keys))
     salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return join_matching_nulls(salted, copies.hint("merge"), [*keys, "salt"], how, where).drop("salt")

@@ -7,3 +7,6 @@ uses a new folder under ``spark.checkpoint.dir``.
 Beside each module lies one ending in ``_sql`` that states the same results in plain DuckDB SQL, with no
 regard for scale. The tests hold the plans to those statements.
 """
+
+# The modules that hold plans.
+AREAS = ("loading", "slices", "kpis", "anomalies", "experiments", "models", "retention", "dashboards", "streams")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,10 +119,17 @@ def segment_alerts(
     return scored.where("is_alert").select(*points.columns, "previous", "low", "up")
 
 
-def detector_sweep(spark: SparkSession, data_dir: str, *, detectors: Sequence[Detector] = ()) -> DataFrame:
-    """How many alerts each of the `detectors`, by default a grid of 27, would have raised."""
-    points = series.watched_series(**Dataset(spark, data_dir).logs())
-    return anomalies.sweep(points, detectors or anomalies.detector_grid())
+def detector_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    factors: Sequence[float] = (1.5, 2.5, 4.0),
+    windows: Sequence[int] = (5, 7, 11),
+    min_changes: Sequence[int] = (0, 25, 50),
+) -> DataFrame:
+    """How many alerts each combination of the detector's settings would have raised over the whole history."""
+    detectors = [Detector(*setting) for setting in product(factors, windows, min_changes)]
+    return anomalies.sweep(series.watched_series(**Dataset(spark, data_dir).logs()), detectors)
 
 
 def _scored(spark: SparkSession, data_dir: str, as_of: datetime, detector: Detector) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,7 +56,7 @@ class Table(ABC):
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows stored now, in all partitions or in the given ones."""
-        rows = self._load().select(self.schema.names)
+        rows = self._load(partitions).select(self.schema.names)
         if partitions is None:
             return rows
         # As text, because a date object would reach the JVM through a calendar that lacks some old days.
@@ -115,27 +115,46 @@ class Table(ABC):
         """Create the table, or check that the existing one has the declared columns."""
 
     @abstractmethod
-    def _load(self) -> DataFrame: ...
+    def _load(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The stored rows of at least the given partitions."""
 
     @abstractmethod
-    def _append(self, rows: DataFrame) -> None: ...
+    def _append(self, rows: DataFrame) -> None:
+        """Add arranged rows."""
 
     @abstractmethod
-    def _overwrite_partitions(self, rows: DataFrame) -> None: ...
+    def _overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in arranged rows."""
 
     @abstractmethod
-    def _empty_partition(self, partition: Partition) -> None: ...
+    def _empty_partition(self, partition: Partition) -> None:
+        """Leave a partition without rows."""
 
 
 class FolderTable(Table):
     """A folder of Parquet files."""
 
     def create_if_missing(self) -> None:
-        if not files.make_folder(self.spark, self.location) and not self._load().isEmpty():
-            self._check(self.spark.read.parquet(self.location))
-
-    def _load(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.location)
+        if not files.make_folder(self.spark, self.location):
+            sample = max(self._partition_folders().values(), default=self.location)
+            if not self._reader().schema(self.schema).parquet(sample).isEmpty():
+                self._check(self._reader().parquet(sample))
+
+    def _load(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        folders = [self.location]
+        if partitions is not None:
+            # Spark would list every file of the table before it pruned any.
+            stored = self._partition_folders()
+            folders = [stored[name] for name in map(str, partitions) if name in stored]
+        return self._reader().schema(self.schema).parquet(*folders) if folders else self._no_rows()
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.option("basePath", self.location)
+
+    def _partition_folders(self) -> dict[str, str]:
+        """Each partition's folder, by the text of its value."""
+        names = files.names_matching(self.spark, f"{self.location}/*=*")
+        return {name.partition("=")[2]: f"{self.location}/{name}" for name in names}
 
     def _append(self, rows: DataFrame) -> None:
         rows.write.parquet(self.location, mode="append", partitionBy=self._partition_columns)
@@ -158,7 +177,7 @@ class CatalogTable(Table):
         else:
             self._no_rows().write.saveAsTable(self.location, "parquet", "ignore", self._partition_columns)
 
-    def _load(self) -> DataFrame:
+    def _load(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         self.spark.catalog.refreshTable(self.location)
         return self.spark.table(self.location)
 

@@ -16,12 +16,25 @@ def feed(tmp_path):
     return land(tmp_path / "feed", events, FEED_LOG)
 
 
-@pytest.mark.parametrize("job", cli.JOBS, ids=lambda job: job.__name__)
-def test_every_job_has_help(job, capsys):
-    with pytest.raises(SystemExit) as stop:
-        cli.build_parser().parse_args([job.__name__.replace("_", "-"), "--help"])
-    assert stop.value.code == 0
-    assert job.__doc__.split()[0] in capsys.readouterr().out
+@pytest.mark.parametrize(("prefix", "functions"), [([], cli.JOBS), (["analysis"], cli.analyses())])
+def test_every_command_is_listed_and_has_help(prefix, functions, capsys):
+    parser = cli.build_parser()
+
+    def help_of(*command):
+        with pytest.raises(SystemExit, match="0"):
+            parser.parse_args([*prefix, *command, "--help"])
+        return capsys.readouterr().out
+
+    listing = help_of()
+    for function in functions:
+        name = function.__name__.replace("_", "-")
+        assert name in listing
+        assert function.__doc__.split()[0] in help_of(name)
+
+
+def test_an_analysis_can_be_saved(spark, odd_dir, tmp_path):
+    run(spark, f"--save {tmp_path}/tests analysis linearized-test --data-dir {odd_dir} --pairs 1,2 3,4")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/tests").select("group_a", "group_b")) == [(1, 2), (3, 4)]
 
 
 def test_settings_are_given_option_by_option(spark, feed, tmp_path, capsys):
