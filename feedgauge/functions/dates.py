@@ -95,11 +95,6 @@ def minute_label(time: Column | str) -> Column:
     return F.concat_ws(" ", utc_day(time).cast("string"), clock_label(time))
 
 
-def day_bit(day: Column) -> Column:
-    """A long with one bit set for the day of the month, from bit 0. Combined, they pack a month's days."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(day) - 1)
-
-
 def period_start(day: Column, grain: str) -> Column:
     """The first date of the day's period. Weeks start on Monday, and the total has no start."""
     match grain:

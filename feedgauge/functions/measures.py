@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 VIEW = "view"
 LIKE = "like"
 
+# The feed's measures that can be added up.
+VOLUMES = ("events", "views", "likes")
+
 # A sketch keeps at most 2^14 hashes (128 KiB). It is exact up to that many ids, and has a
 # standard error of 0.8% beyond.
 SKETCH_SIZE_BITS = 14

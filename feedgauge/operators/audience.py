@@ -43,6 +43,8 @@ def audience_flow(activity: DataFrame, grains: Sequence[str] = ("day", "week"))
     returned (back after a gap). Churned users were active in the period just before but not in this
     one. Every period from the first to the last has a row, even if nobody was active.
     """
+    if not set(grains) <= set(_DAYS_PER_PERIOD):
+        raise ValueError(f"The audience flow is by day or by week, got {list(grains)}.")
     step = F.coalesce(*[F.when(F.col("grain") == grain, _DAYS_PER_PERIOD[grain]) for grain in grains])
     periods = (
         by_grain(_by_user(known_users(activity).select("user_id", "day").distinct()), grains)

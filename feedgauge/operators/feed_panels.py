@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.dates import CALENDAR_GRAINS, HOUR, day_bit, interval_start, midnight, period_start, utc_day
-from feedgauge.functions.measures import VIEW, ctr, events, likes, sums, users, views
+from feedgauge.functions.bits import day_bit
+from feedgauge.functions.dates import CALENDAR_GRAINS, HOUR, interval_start, midnight, period_start, utc_day
+from feedgauge.functions.measures import VIEW, VOLUMES, ctr, events, likes, sums, users, views
 from feedgauge.operators.profiles import latest_profiles
 from feedgauge.operators.ranking import top_rows
 from feedgauge.operators.reshape import by_grain, by_segment, variant_rows
@@ -18,8 +19,6 @@ FILTER_DIMENSIONS = ("country", "gender", "os")
 DEMOGRAPHIC_DIMENSIONS = ("gender", "age", "country", "os")
 ENGAGEMENT_GRAINS = ("hour", *CALENDAR_GRAINS)
 
-_VOLUMES = ("events", "views", "likes")
-
 
 def daily_activity(feed: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     """Events, views, likes and the latest ``time`` per day, user (null included) and `attributes`."""
@@ -36,7 +35,7 @@ def headline(activity: DataFrame, dimensions: Sequence[str] = FILTER_DIMENSIONS)
     """
     # A user's days are packed into a bit set per month, so the cube multiplies far fewer rows.
     months = activity.groupBy("user_id", F.trunc("day", "month").alias("month"), *dimensions).agg(
-        F.bit_or(day_bit(F.col("day"))).alias("days"), *sums(*_VOLUMES)
+        F.bit_or(day_bit("day")).alias("days"), *sums(*VOLUMES)
     )
     flags = [f"by_{name}" for name in dimensions]
     for name, flag in zip(dimensions, flags, strict=True):
@@ -46,10 +45,10 @@ def headline(activity: DataFrame, dimensions: Sequence[str] = FILTER_DIMENSIONS)
     day_count = activity.agg(F.count_distinct("day")).scalar()
     return (
         months.groupBy(*flags, *dimensions, "user_id", "month")
-        .agg(F.bit_or("days").alias("days"), *sums(*_VOLUMES))
+        .agg(F.bit_or("days").alias("days"), *sums(*VOLUMES))
         .groupBy(*flags, *dimensions)
-        .agg(*sums(*_VOLUMES), users(), user_days.alias("user_days"))
-        .select(*flags, *dimensions, *_VOLUMES, ctr(), "users", (F.col("user_days") / day_count).alias("mean_dau"))
+        .agg(*sums(*VOLUMES), users(), user_days.alias("user_days"))
+        .select(*flags, *dimensions, *VOLUMES, ctr(), "users", (F.col("user_days") / day_count).alias("mean_dau"))
     )
 
 
@@ -91,11 +90,13 @@ def traffic_sources(activity: DataFrame, grains: Sequence[str] = CALENDAR_GRAINS
     """Users, their share, volumes and CTR per period and source. A user counts in each source used."""
     period = ("grain", "period_start")
     user_share = F.try_divide("users", F.sum("users").over(Window.partitionBy(*period)))
+    days = activity.groupBy("day", "user_id", "source").agg(*sums(*VOLUMES))
     return (
-        by_grain(activity, grains)
+        # With a user's days in one partition, all grains are counted after one shuffle.
+        by_grain(days.repartition("user_id", "source"), grains)
         .groupBy(*period, "source")
-        .agg(users(), *sums(*_VOLUMES))
-        .select(*period, "source", "users", user_share.alias("user_share"), *_VOLUMES, ctr())
+        .agg(users(), *sums(*VOLUMES))
+        .select(*period, "source", "users", user_share.alias("user_share"), *VOLUMES, ctr())
     )
 
 

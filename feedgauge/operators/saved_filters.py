@@ -1,20 +1,22 @@
-"""Evaluate all saved dashboard filters in one pass over the feed.
+"""Evaluate all saved dashboard filters at once, in two passes over the feed.
 
-Testing every event against every filter would be a nested loop. But a filter restricts one of only
-sixteen subsets of four fields, its shape. For a given shape, matching is an equi-join on the event
-with its other fields blanked.
+Testing every event against every filter would be a nested loop. But filters can only tell apart events that
+differ in day, country, gender, os or a post that some filter names. The first pass finds these cells, and
+filters are matched to the cells. The second pass counts distinct users and posts: each event looks up the bit
+set of its cell's filters, so an id is shuffled once per 64 filters and not once per filter.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.functions.bits import WORD_BITS, bit, has_bit
 from feedgauge.functions.dates import utc_day
-from feedgauge.functions.measures import ctr, events, likes, sums, views
+from feedgauge.functions.measures import VOLUMES, ctr, events, likes, sums, views
 from feedgauge.operators.joins import lookup_join
+from feedgauge.runtime import checkpoint
 
-# Bit i of a shape is set if field i is restricted.
 _FIELDS = ("country", "gender", "os", "named_post")
-_VOLUMES = ("events", "views", "likes")
+_CELL = ("day", *_FIELDS)
 
 
 def saved_filter_totals(feed: DataFrame, filters: DataFrame) -> DataFrame:
@@ -23,49 +25,54 @@ def saved_filter_totals(feed: DataFrame, filters: DataFrame) -> DataFrame:
     A null field or an empty list of countries restricts nothing. A null in an event fails a
     restriction on it. A filter that matches nothing has a row of zeros.
     """
-    rules = _rules(filters)
-    shapes = sorted(row.shape for row in rules.select("shape").distinct().collect())
-    probes = (
-        _cells(feed, rules)
-        .withColumn("shape", F.explode(F.lit(shapes).cast("array<int>")))
-        .withColumns(
-            {name: F.when(F.getbit("shape", F.lit(bit)) == 1, F.col(name)) for bit, name in enumerate(_FIELDS)}
-        )
-    )
-    day = F.col("day")
-    in_dates = day.between(F.coalesce("start_date", day), F.coalesce("end_date", day))
+    named_posts = filters.select("post_id", F.col("post_id").alias("named_post")).dropna().distinct()
+    located = lookup_join(feed, named_posts, ["post_id"], "left").withColumn("day", utc_day())
+    matches = checkpoint(_match(located.groupBy(*_CELL).agg(events(), views(), likes()), _rules(filters)))
     return (
-        lookup_join(probes, rules, ["shape", *_FIELDS], where=in_dates)
+        matches.unionByName(_distinct_ids(located, matches), allowMissingColumns=True)
         .unionByName(filters.select("filter_id"), allowMissingColumns=True)
-        .groupBy("filter_id", "user_id", "post_id")
-        .agg(*sums(*_VOLUMES))
         .groupBy("filter_id")
-        .agg(*sums(*_VOLUMES), F.count("user_id").alias("users"), F.count("post_id").alias("posts"))
+        .agg(*sums(*VOLUMES, "users", "posts"))
         .select("*", ctr())
     )
 
 
 def _rules(filters: DataFrame) -> DataFrame:
-    """One row per filter and country that it accepts, with null in the fields that it leaves open."""
+    """One row per filter and country that it accepts. Its ``pattern`` has null in the fields left open."""
     lists_countries = F.coalesce(F.array_size("countries"), F.lit(0)) > 0
-    shape = sum(F.col(name).isNotNull().cast("int") * 2**bit for bit, name in enumerate(_FIELDS))
     return (
         filters.withColumn("country", F.explode_outer(F.array_distinct("countries")))
         .where(~lists_countries | F.col("country").isNotNull())
         .withColumnRenamed("post_id", "named_post")
-        .select("filter_id", shape.alias("shape"), *_FIELDS, "start_date", "end_date")
+        .select("filter_id", F.struct(*_FIELDS).alias("pattern"), "start_date", "end_date")
     )
 
 
-def _cells(feed: DataFrame, rules: DataFrame) -> DataFrame:
-    """Reduce the feed to what filters can tell apart: once per user, and once per post with volumes."""
-    named_posts = rules.select(F.col("named_post").alias("post_id"), "named_post").dropna().distinct()
-    cell = ["day", *_FIELDS]
-    per_post = F.grouping("post_id") == 0
-    volumes = [F.when(per_post, count).alias(name) for name, count in zip(_VOLUMES, (events(), views(), likes()))]
+def _match(cells: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each cell once per filter that it meets.
+
+    A cell fits at most sixteen patterns, those with any of its fields left open, so this is an equi-join.
+    """
+    for name in _FIELDS:
+        cells = cells.withColumn(f"asked_{name}", F.explode(F.array_distinct(F.array(name, F.lit(None)))))
+    patterns = cells.withColumn("pattern", F.struct([F.col(f"asked_{name}").alias(name) for name in _FIELDS]))
+    in_dates = F.col("day").between(F.coalesce("start_date", "day"), F.coalesce("end_date", "day"))
+    return lookup_join(patterns, rules, ["pattern"], where=in_dates).select("filter_id", *_CELL, *VOLUMES)
+
+
+def _distinct_ids(located: DataFrame, matches: DataFrame) -> DataFrame:
+    """Rows whose ``users`` and ``posts`` add up, per ``filter_id``, to the filter's distinct ones."""
+    place = F.pmod("filter_id", F.lit(WORD_BITS))
+    cell_filters = matches.groupBy(*_CELL, (F.col("filter_id") - place).alias("first_id")).agg(
+        F.bit_or(bit(place)).alias("filters")
+    )
     return (
-        lookup_join(feed, named_posts, ["post_id"], "left")
-        .withColumn("day", utc_day())
-        .groupingSets([[*cell, "user_id"], [*cell, "post_id"]], *cell, "user_id", "post_id")
-        .agg(*volumes)
+        lookup_join(located.select(*_CELL, "user_id", "post_id"), cell_filters, _CELL)
+        .groupingSets([["first_id", "user_id"], ["first_id", "post_id"]], "first_id", "user_id", "post_id")
+        .agg(F.bit_or("filters").alias("filters"))
+        .groupBy("first_id", "filters")
+        .agg(F.count("user_id").alias("users"), F.count("post_id").alias("posts"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+        .where(has_bit("filters", "place"))
+        .select((F.col("first_id") + F.col("place")).alias("filter_id"), "users", "posts")
     )

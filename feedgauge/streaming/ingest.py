@@ -1,6 +1,7 @@
 """Load feed exports continuously as they land."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,13 +44,20 @@ def start_feed_ingest(
     counts = SnapshotTable(spark, tally, FILE_TALLY)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        # A batch is counted before it is stored, and its number becomes the tally's version. If storing
-        # fails halfway, the replay finds the batch counted and only stores the rest.
-        def count(new_lines: DataFrame) -> None:
-            if counts.version() <= batch_id:
-                added = new_lines.select("file_name", "status", F.lit(1).alias("line_count"))
-                counts.commit(counts.read().union(added).groupBy("file_name", "status").agg(*sums("line_count")))
-
-        loader.load(number_lines(batch) if text_files else batch, before_storing=count)
+        loader.load(number_lines(batch) if text_files else batch, before_storing=partial(_count, counts, batch_id))
 
     return start(stream.writeStream.foreachBatch(load), state, every)
+
+
+def _count(tally: SnapshotTable, batch_id: int, new_lines: DataFrame) -> None:
+    """Add a batch's new lines to the tally, whose version is the number of batches counted.
+
+    A batch is counted before it is stored. If storing fails halfway, the replay finds the batch counted and only
+    stores the rest.
+    """
+    counted = tally.version()
+    if counted == batch_id:
+        added = new_lines.select("file_name", "status", F.lit(1).alias("line_count"))
+        tally.commit(tally.read().union(added).groupBy("file_name", "status").agg(*sums("line_count")))
+    elif counted != batch_id + 1:
+        raise RuntimeError(f"The tally in {tally.folder} has {counted} batches, but the stream is at {batch_id}.")

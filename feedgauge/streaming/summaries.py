@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedgauge.functions.dates import DAY, DateRange, day_bit, interval_number, period_start, utc_day
+from feedgauge.functions.bits import day_bit, has_bit
+from feedgauge.functions.dates import DAY, DateRange, interval_number, period_start, utc_day
 from feedgauge.functions.measures import ctr, estimated_distinct, likes, views
 from feedgauge.operators.audience import overlap_counts
 from feedgauge.operators.experiments.units import experiment_events, group_moments, user_ctr
@@ -103,7 +104,7 @@ def start_new_users(
 
 
 def _daily_overlap(months: DataFrame) -> DataFrame:
-    in_feed, in_messenger = (F.getbit(name, F.col("offset")) == 1 for name in (FEED, MESSENGER))
+    in_feed, in_messenger = has_bit(FEED, "offset"), has_bit(MESSENGER, "offset")
     return (
         months.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(30))))
         .withColumns({"in_feed": in_feed, "in_messenger": in_messenger})

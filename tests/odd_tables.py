@@ -71,6 +71,7 @@ _FILTERS = [
     (7, None, 0, None, None, None, 2**63 - 1),
     (8, None, None, None, date(2023, 6, 2), date(2023, 6, 1), None),
     (9, None, None, None, None, None, 404),
+    *[(filter_id, None, filter_id % 3, None, None, None, None) for filter_id in (-(2**63), -1, 63, 64, 2**63 - 1)],
 ]
 
 _FEED_FIELDS = ["2023-06-30 10:00:00", "5", "6", "view", "1", "30", " Aland", '"Aton"', "iOS", "ads", "2"]

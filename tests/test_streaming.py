@@ -160,6 +160,16 @@ def test_each_line_is_stored_and_counted_once_across_a_crash(spark, places, tmp_
     assert rows_of(spark.read.parquet(job["quarantine"]).select("line_id")) == [(2,)]
 
 
+def test_a_tally_from_another_stream_is_refused(spark, places, tmp_path):
+    job = places("lines", "target", "quarantine", "tally", "state")
+    land(tmp_path / "lines", [(1, "a", GOOD_LINE)], EXPORT_LINES)
+    tally = SnapshotTable(spark, job["tally"], FILE_TALLY)
+    for _ in range(2):
+        tally.commit(tally.read())
+    with pytest.raises(StreamingQueryException, match="has 2 batches"):
+        finish(start_feed_ingest(spark, **job))
+
+
 def test_export_files_are_loaded_as_they_land(spark, places, tmp_path):
     job = places("lines", "target", "quarantine", "tally", "state")
     (tmp_path / "lines").mkdir()
