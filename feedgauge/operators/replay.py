@@ -19,7 +19,7 @@ from feedgauge.functions.dates import (
 from feedgauge.functions.measures import LIKE, VIEW, likes, messages_sent, sums, views
 from feedgauge.operators.anomalies import DEFAULT_DETECTOR, Detector
 from feedgauge.operators.joins import lookup_join
-from feedgauge.operators.selection import both_logs, known_users
+from feedgauge.operators.selection import both_logs
 from feedgauge.operators.series import COUNTS, METRICS, SERIES_KEYS, as_points
 
 # The jobs, as the scheduler names them.
@@ -43,7 +43,7 @@ def replay_alerts(
     runs = job_runs.where(F.col("job") == ALERT_JOB).select(
         "run_id", "started_at", _slot("started_at").alias("slot")
     )
-    revisions = _revisions(_increments(both_logs(feed, messages), runs), detector.memory + 1)
+    revisions = _revisions(_increments(_sightings(both_logs(feed, messages), runs)), detector.memory + 1)
     seen = (
         revisions.withColumn("slot", F.explode(F.sequence(_slot("valid_from"), _slot("valid_until"))))
         .join(runs, "slot")
@@ -93,39 +93,49 @@ def _slot(time: Column | str) -> Column:
     return interval_number(time, QUARTER_HOUR)
 
 
-def _increments(events: DataFrame, runs: DataFrame) -> DataFrame:
-    """How much each interval's metrics grow at each ``seen_at``, for the runs of each ``run_day``."""
-    closes = interval_at(_slot("time") + 1, QUARTER_HOUR)
-    arrivals = events.withColumn("arrival", F.greatest("ingested_at", closes))
-    # An arrival moves forward to the next start of a run or of a quarter hour. No run can tell the
-    # difference, and the schedule then bounds the revisions, however many events are late.
+def _sightings(events: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add each event's ``t15`` and the `_SEEN` moments: once it has arrived and its interval has closed.
+
+    A late arrival is moved forward to the next start of a run or of a quarter hour. No run can tell the
+    difference, and the schedule then bounds the number of revisions, however many events are late.
+    """
+    closes, arrival = interval_at(_slot("time") + 1, QUARTER_HOUR), F.col("arrival")
+    arrivals = events.withColumn("arrival", F.greatest("ingested_at", closes)).withColumn("slot", _slot(arrival))
     starts = runs.groupBy("slot").agg(F.collect_set("started_at").alias("starts"))
-    arrival = F.col("arrival")
     next_run = F.array_min(F.filter("starts", lambda start: start >= arrival))
-    seen_at = F.when(arrival == closes, closes).otherwise(
-        F.coalesce(next_run, interval_at(F.col("slot") + 1, QUARTER_HOUR))
-    )
-    # The next day's runs start just after this day's midnight, and so miss events exactly on it.
+    next_slot = interval_at(F.col("slot") + 1, QUARTER_HOUR)
+    seen_at = F.when(arrival == closes, closes).otherwise(F.coalesce(next_run, next_slot))
+    # The next day's runs look back to just after this day's midnight, and so miss events exactly on it.
     after_midnight = F.col("time") > interval_start("time", DAY)
-    sightings = (
-        lookup_join(arrivals.withColumn("slot", _slot("arrival")), starts, ["slot"], "left")
+    return (
+        lookup_join(arrivals, starts, ["slot"], "left")
         .withColumns({"t15": interval_start(), "seen_same_day": seen_at})
         .withColumn("seen_next_day", F.when(after_midnight, F.col("seen_same_day")))
     )
-    counts = sightings.groupBy("service", "t15", *_SEEN).agg(views(), likes(), messages_sent())
-    new_users = (
-        known_users(sightings)
-        .groupBy("service", "t15", "user_id")
-        .agg(*[F.min(name).alias(name) for name in _SEEN], F.lit(1).alias("users"))
-    )
+
+
+def _increments(sightings: DataFrame) -> DataFrame:
+    """How much each interval's metrics grow at each ``seen_at``, for the runs of each ``run_day``.
+
+    An event adds to the counts when it is seen, and a user to the users when their first event is.
+    """
+    interval = ["service", "t15"]
+    per_moment = F.grouping("seen") == 0
+    counts = dict(zip(COUNTS, (views(), likes(), messages_sent()), strict=True))
     run_day = F.date_add(utc_day("t15"), F.col("days_later"))
     return (
-        counts.unionByName(new_users, allowMissingColumns=True)
-        .select("*", F.posexplode(F.array(*_SEEN)).alias("days_later", "seen_at"))
+        sightings.withColumn("seen", F.struct(*_SEEN))
+        .groupingSets([[*interval, "seen"], [*interval, "user_id"]], *interval, "seen", "user_id")
+        .agg(
+            F.array([F.min(name) for name in _SEEN]).alias("first_seen"),
+            F.col("user_id").isNotNull().cast("int").alias("users"),
+            *[F.when(per_moment, count).alias(name) for name, count in counts.items()],
+        )
+        .select("*", F.posexplode("first_seen").alias("days_later", "seen_at"))
         .where(utc_day("seen_at") <= run_day)
         .withColumns({"run_day": run_day, "seen_at": F.greatest("seen_at", midnight(run_day))})
         .groupBy("service", "run_day", "t15", "seen_at")
-        .agg(*sums("users", *COUNTS))
+        .agg(*sums(*METRICS))
     )
 
 
@@ -136,7 +146,8 @@ def _revisions(increments: DataFrame, points_needed: int) -> DataFrame:
     to about that many intervals and not to all that it could see.
     """
     interval = Window.partitionBy("service", "run_day", "t15").orderBy("seen_at")
-    revised = increments.select(
+    # One shuffle serves all the windows below.
+    revised = increments.repartition("service", "run_day").select(
         "service",
         "run_day",
         "t15",

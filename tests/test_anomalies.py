@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 from feedgauge.functions.dates import HOUR, QUARTER_HOUR
 from feedgauge.jobs.alerts import check_anomalies, load_series, refresh_series, replay_anomaly_checks
 from feedgauge.operators.anomalies import Detector, silences
+from feedgauge.operators.replay import replay_alerts
 from feedgauge.operators.series import feed_intervals
 from feedgauge.plans import anomalies
 from feedgauge.plans.anomalies_sql import LATEST_ALERTS, REPLAYED_ALERTS
 from feedgauge.plans.dataset import Dataset
 from feedgauge.sinks.outbox import read_outbox
+from feedgauge.sources.schemas import JOB_RUNS
 from feedgauge.streaming.series import POINT_SCHEMA
 from tests.builders import at, message, view, views_per_interval
 from tests.compare import assert_matches_sql, rows_of
@@ -114,6 +116,23 @@ def test_a_refresh_takes_in_late_events_of_yesterday_and_today_only(spark, build
         ]
 
 
+def test_a_replayed_run_sees_only_what_had_arrived_by_its_start(build):
+    spike = [view(START + 7 * QUARTER_HOUR, ingested_at=f"2023-07-01 12:{minute}") for minute in ("05", "06")]
+    feed = build.feed(views_per_interval(START, [2] * 8) + spike)
+    starts = ["12:04:59", "12:05", "12:05", "12:20"]
+    runs = build.table([(-n, "anomaly_check", at(f"2023-07-01 {clock}")) for n, clock in enumerate(starts)], JOB_RUNS)
+    alerts = replay_alerts(feed, build.messages(), runs)
+    assert rows_of(alerts.select("metric", "run_id", "value")) == [("views", -2, 3)]
+
+
+@pytest.mark.parametrize(("started_at", "alerts"), [("2023-07-01 23:59", 1), ("2023-07-02 00:00", 0)])
+def test_a_replayed_run_does_not_see_events_on_yesterdays_midnight(build, started_at, alerts):
+    # Without its first point, the series is one short of a band.
+    feed = build.feed(views_per_interval(at("2023-07-01"), [*[2] * 7, 9]))
+    runs = build.table([(1, "anomaly_check", at(started_at))], JOB_RUNS)
+    assert replay_alerts(feed, build.messages(), runs).count() == alerts
+
+
 def test_a_resumed_alert_replay_publishes_nothing_twice(spark, odd_dir, tmp_path):
     job = {**Dataset(spark, odd_dir).logs(), "outbox": str(tmp_path)}
     runs = spark.read.parquet(f"{odd_dir}/job_runs.parquet")
