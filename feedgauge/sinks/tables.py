@@ -3,8 +3,11 @@
 A table expects one writer at a time.
 """
 
+import re
+import secrets
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -16,11 +19,12 @@ from pyspark.sql.types import StructType
 from feedgauge.runtime import checkpoint, run_together
 from feedgauge.sinks import files
 from feedgauge.sources.logs import is_path
-from feedgauge.sources.schemas import conform
+from feedgauge.sources.schemas import SchemaError, conform
 
 Partition = date | int
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_JOB_ATTEMPT = "mapreduce.job.application.attempt.id"
 
 
 @dataclass(frozen=True)
@@ -107,12 +111,16 @@ class Table(ABC):
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
 
-    def _check(self, stored: DataFrame) -> None:
+    def _check(self, stored: DataFrame, partition_columns: list[str]) -> None:
         conform(stored, self.schema, f"table {self.location}")
+        # Replacing a partition of a table that is laid out otherwise would replace far more.
+        if partition_columns != self._partition_columns:
+            expected = self.layout.partition_by or "nothing"
+            raise SchemaError(f"The table {self.location} must be partitioned by {expected}.")
 
     @abstractmethod
     def create_if_missing(self) -> None:
-        """Create the table, or check that the existing one has the declared columns."""
+        """Create the table, or check that the existing one has the declared layout."""
 
     @abstractmethod
     def _load(self, partitions: Collection[Partition] | None = None) -> DataFrame:
@@ -138,7 +146,7 @@ class FolderTable(Table):
         if not files.make_folder(self.spark, self.location):
             sample = max(self._partition_folders().values(), default=self.location)
             if not self._reader().schema(self.schema).parquet(sample).isEmpty():
-                self._check(self._reader().parquet(sample))
+                self._check(self._reader().parquet(sample), re.findall(r"/(\w+)=", sample[len(self.location) :]))
 
     def _load(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         folders = [self.location]
@@ -157,7 +165,7 @@ class FolderTable(Table):
         return {name.partition("=")[2]: f"{self.location}/{name}" for name in names}
 
     def _append(self, rows: DataFrame) -> None:
-        rows.write.parquet(self.location, mode="append", partitionBy=self._partition_columns)
+        rows.write.options(**_new_attempt()).parquet(self.location, mode="append", partitionBy=self._partition_columns)
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
@@ -173,7 +181,8 @@ class CatalogTable(Table):
 
     def create_if_missing(self) -> None:
         if self.spark.catalog.tableExists(self.location):
-            self._check(self._load())
+            columns = self.spark.catalog.listColumns(self.location)
+            self._check(self._load(), [column.name for column in columns if column.isPartition])
         else:
             self._no_rows().write.saveAsTable(self.location, "parquet", "ignore", self._partition_columns)
 
@@ -182,17 +191,12 @@ class CatalogTable(Table):
         return self.spark.table(self.location)
 
     def _append(self, rows: DataFrame) -> None:
-        self._insert(rows, overwrite=False)
+        with _settings(rows.sparkSession, _new_attempt()):
+            self._insert(rows, overwrite=False)
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
-        # insertInto takes the overwrite mode from the session only.
-        settings = rows.sparkSession.conf
-        previous = settings.get(_OVERWRITE_MODE)
-        settings.set(_OVERWRITE_MODE, "dynamic")
-        try:
+        with _settings(rows.sparkSession, {_OVERWRITE_MODE: "dynamic"}):
             self._insert(rows, overwrite=True)
-        finally:
-            settings.set(_OVERWRITE_MODE, previous)
 
     def _empty_partition(self, partition: Partition) -> None:
         self.spark.sql(
@@ -222,3 +226,27 @@ def store_all(spark: SparkSession, tables: Mapping[str, DataFrame], output: str)
     """`store` several independent tables side by side."""
     stored = run_together(spark, *[partial(store, rows, output, name) for name, rows in tables.items()])
     return dict(zip(tables, stored, strict=True))
+
+
+def _new_attempt() -> dict[str, str]:
+    """A setting that gives a write its own staging folder.
+
+    By default all appends to a table stage in the same one, and would commit the files of a job that was killed.
+    """
+    return {_JOB_ATTEMPT: str(secrets.randbits(31))}
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session for the length of the block, since ``insertInto`` ignores a writer's options."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

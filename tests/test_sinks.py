@@ -58,6 +58,25 @@ def test_a_table_of_something_else_is_refused(spark, build, target):
         open_table(spark, target, LAYOUT)
 
 
+def test_a_table_with_another_layout_is_refused(spark, build, target):
+    open_table(spark, target, Layout(LAYOUT.columns)).append(build.table([(MON, "a", 1)], LAYOUT.columns))
+    with pytest.raises(SchemaError, match="must be partitioned by day"):
+        open_table(spark, target, LAYOUT)
+
+
+def test_what_a_killed_append_left_behind_is_not_committed_later(spark, build, target):
+    table = open_table(spark, target, LAYOUT)
+    table.append(build.table([(MON, "a", 1)], LAYOUT.columns))
+    folder = table.read().inputFiles()[0].partition("/day=")[0]
+    rows = build.table([(MON, "b", 2)], LAYOUT.columns)
+    # Where a finished task's files wait for their job to commit.
+    rows.write.partitionBy("day").parquet(f"{folder}/_temporary/0/task_202306260000_0001_m_000000")
+
+    table.append_missing(rows)
+
+    assert rows_of(table.read()) == [(MON, "a", 1), (MON, "b", 2)]
+
+
 def test_a_snapshot_table_shows_its_last_complete_version(spark, build, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), LAYOUT)
     assert (table.version(), table.read().count()) == (0, 0)
