@@ -6,8 +6,7 @@ A table expects one writer at a time.
 import re
 import secrets
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedgauge.runtime import checkpoint, run_together
+from feedgauge.runtime import checkpoint, run_together, session_settings
 from feedgauge.sinks import files
 from feedgauge.sources.logs import is_path
 from feedgauge.sources.schemas import SchemaError, conform
@@ -177,7 +176,7 @@ class FolderTable(Table):
 
 
 class CatalogTable(Table):
-    """A table of the session's catalog."""
+    """A table of the session's catalog. Inserts take their options from the session, not from the writer."""
 
     def create_if_missing(self) -> None:
         if self.spark.catalog.tableExists(self.location):
@@ -191,11 +190,11 @@ class CatalogTable(Table):
         return self.spark.table(self.location)
 
     def _append(self, rows: DataFrame) -> None:
-        with _settings(rows.sparkSession, _new_attempt()):
+        with session_settings(rows.sparkSession, _new_attempt()):
             self._insert(rows, overwrite=False)
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
-        with _settings(rows.sparkSession, {_OVERWRITE_MODE: "dynamic"}):
+        with session_settings(rows.sparkSession, {_OVERWRITE_MODE: "dynamic"}):
             self._insert(rows, overwrite=True)
 
     def _empty_partition(self, partition: Partition) -> None:
@@ -234,19 +233,3 @@ def _new_attempt() -> dict[str, str]:
     By default all appends to a table stage in the same one, and would commit the files of a job that was killed.
     """
     return {_JOB_ATTEMPT: str(secrets.randbits(31))}
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change the session for the length of the block, since ``insertInto`` ignores a writer's options."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

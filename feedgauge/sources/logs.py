@@ -13,8 +13,6 @@ Source = DataFrame | str
 # A log may be laid out by the UTC date of its events. Date filters then skip whole partitions.
 EVENT_DATE = "event_date"
 
-_OPTIONAL_IN_LOGS = ("ingested_at", EVENT_DATE)
-
 
 def is_path(location: str) -> bool:
     """Whether `location` is a path. A path has a slash; anything else names a catalog table."""
@@ -77,4 +75,6 @@ def stream_messages(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _conform_log(rows: DataFrame, schema: StructType, name: str) -> DataFrame:
-    return conform(rows, StructType([*schema, StructField(EVENT_DATE, DateType())]), name, _OPTIONAL_IN_LOGS)
+    if (EVENT_DATE, "date") in rows.dtypes:
+        schema = StructType([*schema, StructField(EVENT_DATE, DateType())])
+    return conform(rows, schema, name, optional=["ingested_at"])

@@ -115,4 +115,4 @@ def _watch(
         messages = judge(history.union(new_points))
         outbox.publish(messages.join(firsts, keys).where(is_new).drop("first_new"))
 
-    return start(read_points(spark, folders, streaming=True).writeStream.foreachBatch(publish), state, every)
+    return start(spark, read_points(spark, folders, streaming=True).writeStream.foreachBatch(publish), state, every)

@@ -46,7 +46,7 @@ def start_feed_ingest(
     def load(batch: DataFrame, batch_id: int) -> None:
         loader.load(number_lines(batch) if text_files else batch, before_storing=partial(_count, counts, batch_id))
 
-    return start(stream.writeStream.foreachBatch(load), state, every)
+    return start(spark, stream.writeStream.foreachBatch(load), state, every)
 
 
 def _count(tally: SnapshotTable, batch_id: int, new_lines: DataFrame) -> None:

@@ -3,17 +3,27 @@
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedgauge.functions.dates import seconds_in
+from feedgauge.runtime import session_settings
+from feedgauge.sinks import files
 from feedgauge.sinks.snapshots import SnapshotTable
 
+# On plain files, Spark's default way of committing state starts several processes for every file.
+_PLAIN_FILE_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 
-def start(writer: DataStreamWriter, state: str, every: timedelta | None) -> StreamingQuery:
+
+def start(spark: SparkSession, writer: DataStreamWriter, state: str, every: timedelta | None) -> StreamingQuery:
     """Start a query that keeps running with a trigger `every` so often, or that ends once caught up."""
     trigger = {"processingTime": f"{seconds_in(every)} seconds"} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", state).trigger(**trigger).start()
+    with session_settings(spark, _PLAIN_FILE_SETTINGS if files.is_local(spark, state) else {}):
+        return writer.option("checkpointLocation", state).trigger(**trigger).start()
 
 
 def start_summary(
@@ -30,7 +40,7 @@ def start_summary(
     that is replayed after a failure only writes the same rows again.
     """
     writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.commit(summarize(rows)))
-    return start(writer, state, every)
+    return start(totals.sparkSession, writer, state, every)
 
 
 def finish(*queries: StreamingQuery) -> None:

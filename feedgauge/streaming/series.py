@@ -57,7 +57,7 @@ def closed_points(events: DataFrame, service: str, grace: timedelta = GRACE) ->
 
 def start_points(points: DataFrame, folder: str, state: str, every: timedelta | None) -> StreamingQuery:
     """Add a stream of points to `folder`, each exactly once."""
-    return start(points.writeStream.format("parquet").option("path", folder), state, every)
+    return start(points.sparkSession, points.writeStream.format("parquet").option("path", folder), state, every)
 
 
 def start_series(
