@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from feedgauge import cli
@@ -32,6 +34,11 @@ def test_every_command_is_listed_and_has_help(prefix, functions, capsys):
         assert function.__doc__.split()[0] in help_of(name)
 
 
+def test_the_catalogue_lists_every_analysis(pytestconfig):
+    catalogue = (pytestconfig.rootpath / "docs" / "analyses.md").read_text()
+    assert re.findall(r"(?m)^\| `(\w+)`", catalogue) == [analysis.__name__ for analysis in cli.analyses()]
+
+
 def test_an_analysis_can_be_saved(spark, odd_dir, tmp_path):
     run(spark, f"--save {tmp_path}/tests analysis linearized-test --data-dir {odd_dir} --pairs 1,2 3,4")
     assert rows_of(spark.read.parquet(f"{tmp_path}/tests").select("group_a", "group_b")) == [(1, 2), (3, 4)]
