@@ -19,7 +19,7 @@ logger = logging.getLogger(__name__)
 
 _LINE_KEY = ("line_id", "file_name")
 
-QUARANTINE = Layout("line_id bigint, file_name string, line string, reason string", key=_LINE_KEY)
+QUARANTINE = Layout("line_id bigint, file_name string, line string, reason string", key=_LINE_KEY, is_large=True)
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class ExportFormat:
             f"{self.event.toDDL()}, ingested_at timestamp, line_id bigint, file_name string, {EVENT_DATE} date",
             key=_LINE_KEY,
             partition_by=EVENT_DATE,
-            large_partitions=True,
+            is_large=True,
         )
 
 
@@ -58,16 +58,10 @@ class LineLoader:
 
     def load(self, lines: DataFrame, before_storing: Callable[[DataFrame], None] | None = None) -> None:
         """Store the lines that are new. `before_storing` is first shown their file and ``status``."""
-        is_accepted = F.col("status") == ACCEPTED
         # Only the quarantine needs the raw text.
-        columns = {EVENT_DATE: utc_day(), "line": F.when(~is_accepted, F.col("line"))}
+        columns = {EVENT_DATE: utc_day(), "line": F.when(F.col("status") != ACCEPTED, F.col("line"))}
         with cached(self.export.parse(lines.distinct()).withColumns(columns)) as parsed:
-            lines_per_day = dict(parsed.groupBy(EVENT_DATE).count().collect())
-            broken = lines_per_day.pop(None, 0)
-            logger.info("Read %d good lines and %d broken ones.", sum(lines_per_day.values()), broken)
-            # A line that comes again has the same date, so the rest of the table need not be read.
-            accepted = self.events.missing(parsed.where(is_accepted), lines_per_day.keys())
-            rejected = self.quarantine.missing(parsed.where(~is_accepted))
+            accepted, rejected = self._new_lines(parsed)
             if before_storing:
                 before_storing(accepted.unionByName(rejected).select(*_LINE_KEY, "status"))
             run_together(
@@ -82,6 +76,26 @@ class LineLoader:
         rejected = self.quarantine.read().select("line_id", F.col("reason").alias("status"))
         return accepted.unionByName(rejected, allowMissingColumns=True)
 
+    def _new_lines(self, parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The accepted and the rejected lines that are not stored yet.
+
+        A line that comes again has the same date and file name, so most of the two tables need not be read.
+        """
+        is_accepted = F.col("status") == ACCEPTED
+        good, broken, days, first_file, last_file = parsed.agg(
+            F.count_if(is_accepted),
+            F.count_if(~is_accepted),
+            F.collect_set(EVENT_DATE),
+            F.min("file_name"),
+            F.max("file_name"),
+        ).first()
+        logger.info("Read %d good lines and %d broken ones.", good, broken)
+        same_files = F.col("file_name").between(first_file, last_file)
+        return (
+            self.events.missing(parsed.where(is_accepted), partitions=days, where=same_files),
+            self.quarantine.missing(parsed.where(~is_accepted), where=same_files),
+        )
+
 
 def ingest_feed(
     spark: SparkSession, *, lines: Source, target: str, quarantine: str, text_files: bool = False

@@ -47,14 +47,17 @@ def fill_steps(
     step: Column | int = 1,
     last: Column | None = None,
     zero: Sequence[str] = (),
+    longest_gap: int | None = None,
 ) -> DataFrame:
     """Give each key a row at every `step` of the integer `position`, from its first row to `last`.
 
     A missing row, marked ``is_gap``, repeats the row before it, with 0 in the `zero` columns.
-    Without `last`, a key ends at its last row.
+    Without `last`, a key ends at its last row. With `longest_gap`, only so many rows of each gap are made.
     """
     following = F.lead(position).over(Window.partitionBy(*keys).orderBy(position))
     end = F.coalesce(following - step, F.col(position) if last is None else last)
+    if longest_gap is not None:
+        end = F.least(end, F.col(position) + step * longest_gap)
     positions = F.explode(F.sequence(position, "fill_end", F.lit(step).cast("int")))
     is_gap = F.col("filled") != F.col(position)
     return (

@@ -55,15 +55,20 @@ def watched_series(feed: DataFrame, messages: DataFrame, every: timedelta = QUAR
 
 
 def gapless_series(
-    feed: DataFrame, messages: DataFrame, every: timedelta = QUARTER_HOUR, until: datetime | None = None
+    feed: DataFrame,
+    messages: DataFrame,
+    every: timedelta = QUARTER_HOUR,
+    until: datetime | None = None,
+    longest_gap: int | None = None,
 ) -> DataFrame:
     """`watched_series` with a zero, marked ``is_empty``, in every gap, so that outages can be seen.
 
     A series ends with its last event or, if that is later, with the last interval closed by `until`.
+    With `longest_gap`, a gap gets no more zeros than that.
     """
     numbered = _service_intervals(feed, messages, every).withColumn("step", interval_number("t15", every))
     last = F.greatest("step", interval_number(F.lit(as_utc(until)), every) - 1) if until else None
-    filled = fill_steps(numbered, ["service"], "step", last=last, zero=METRICS).withColumns(
+    filled = fill_steps(numbered, ["service"], "step", last=last, zero=METRICS, longest_gap=longest_gap).withColumns(
         {"t15": interval_at(F.col("step"), every), "is_empty": F.col("is_gap")}
     )
     return as_points(filled, "is_empty")

@@ -102,7 +102,10 @@ def anomaly_history(spark: SparkSession, data_dir: str, *, detector: Detector =
 
 def outage_alerts(spark: SparkSession, data_dir: str, *, detector: Detector = DEFAULT_DETECTOR) -> DataFrame:
     """The alerts of the whole history if empty quarter hours count as zero, which reveals full outages."""
-    scored = detector.score(series.gapless_series(**Dataset(spark, data_dir).logs()))
+    # Once the detector remembers nothing but zeros, further zeros neither alert nor change a later verdict. Leaving
+    # them out keeps one event with an absurd date from costing millions of points.
+    points = series.gapless_series(**Dataset(spark, data_dir).logs(), longest_gap=detector.memory)
+    scored = detector.score(points)
     return scored.where("is_alert").select(*series.POINT_COLUMNS, "previous", "low", "up", "is_empty")
 
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,13 +34,13 @@ class Layout:
         columns: Names and types, as in ``CREATE TABLE``.
         key: Non-null columns that identify a row, for tables that use `Table.append_missing`.
         partition_by: The non-null date or integer column by which the table is laid out.
-        large_partitions: Whether a partition can be too large for one task to write.
+        is_large: Whether one write to a partition can be too much for one task.
     """
 
     columns: str
     key: tuple[str, ...] = ()
     partition_by: str | None = None
-    large_partitions: bool = False
+    is_large: bool = False
 
     @property
     def schema(self) -> StructType:
@@ -73,10 +73,12 @@ class Table(ABC):
         """Add all the rows."""
         self._append(self._arranged(rows))
 
-    def missing(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The rows whose key is not stored yet. `partitions` says where their keys could be."""
-        key = list(self.layout.key)
-        return rows.join(self.read(partitions).select(key), key, "left_anti")
+    def missing(
+        self, rows: DataFrame, partitions: Collection[Partition] | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The rows whose key is not stored yet. `partitions` and `where` say which stored rows could have it."""
+        key, stored = list(self.layout.key), self.read(partitions)
+        return rows.join((stored if where is None else stored.where(where)).select(key), key, "left_anti")
 
     def append_missing(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
         """Add the rows whose key is not stored yet. Stored rows never change."""
@@ -101,7 +103,7 @@ class Table(ABC):
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's types, spread so that each partition gets few, well-sized files."""
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-        if self.layout.large_partitions:
+        if self.layout.is_large:
             return typed.hint("rebalance", *self._partition_columns)
         if self._partition_columns:
             return typed.repartition(self.spark.sparkContext.defaultParallelism, *self._partition_columns)

@@ -11,9 +11,9 @@ from feedgauge.plans import anomalies
 from feedgauge.plans.anomalies_sql import LATEST_ALERTS, REPLAYED_ALERTS
 from feedgauge.plans.dataset import Dataset
 from feedgauge.sinks.outbox import read_outbox
-from feedgauge.sources.schemas import JOB_RUNS
+from feedgauge.sources.schemas import FEED_LOG, JOB_RUNS, MESSAGE_LOG
 from feedgauge.streaming.series import POINT_SCHEMA
-from tests.builders import at, message, view, views_per_interval
+from tests.builders import at, land, message, view, views_per_interval
 from tests.compare import assert_matches_sql, rows_of
 
 START = at("2023-07-01 10:00")
@@ -91,6 +91,16 @@ def test_a_full_outage_alerts_only_if_gaps_are_filled(spark, build, tmp_path, fi
     assert rows_of(alerts.select("metric", "value")) == alerting
 
 
+def test_an_absurd_date_costs_the_outage_check_nothing(spark, tmp_path):
+    land(tmp_path / "feed_actions.parquet", [*views_per_interval(START, [4] * 11), view("9000-01-01")], FEED_LOG)
+    land(tmp_path / "message_actions.parquet", [], MESSAGE_LOG)
+    alerts = anomalies.outage_alerts(spark, str(tmp_path)).where("metric = 'views'")
+    assert rows_of(alerts.select("t15", "value", "up", "is_empty")) == [
+        (START + 11 * QUARTER_HOUR, 0, 4.0, True),
+        (at("9000-01-01"), 1, 0.0, False),
+    ]
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
 def test_a_check_publishes_the_latest_alerts(spark, request, tmp_path, tables):
     folder = request.getfixturevalue(tables)
