@@ -24,14 +24,20 @@ def anomaly_alert_run(
     links: Links = DASHBOARD_LINKS,
     output: str | None = None,
 ) -> DataFrame:
-    """Publish an alert for each watched series whose last closed quarter hour is abnormal."""
+    """Check the quarter hour that has just ended, and put an alert in the outbox for each series that jumped.
+
+    Scheduled every 15 minutes, it tells the team of an incident while it is still going on.
+    """
     output = output or run_folder(spark, "anomaly-check")
     targets = {"outbox": f"{output}/outbox", "charts": f"{output}/alert_charts"}
     return check_anomalies(spark, **Dataset(spark, data_dir).logs(), **targets, as_of=as_of, links=links)
 
 
 def alert_outbox_replay(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Replay every scheduled check on the events that it could see, publishing each alert once."""
+    """Reconstruct the alerts that the scheduler's past checks raised, and which run raised each first.
+
+    Each run sees only what had arrived by its start, so missed slots, retries and late events show their effect.
+    """
     data = Dataset(spark, data_dir)
     outbox = f"{output or run_folder(spark, 'alert-replay')}/outbox"
     return replay_anomaly_checks(spark, **data.logs(), job_runs=data.path("job_runs"), outbox=outbox)
@@ -45,7 +51,10 @@ def refresh_interval_metrics(
     as_of: datetime = CHECK_TIME,
     output: str | None = None,
 ) -> DataFrame:
-    """Load the series table at `loaded_at`, refresh yesterday and today at `as_of`, and return the table."""
+    """The stored series after a first load at `loaded_at` and a refresh of the last two days at `as_of`.
+
+    Refreshing lets late events correct recent points without recomputing the history.
+    """
     target = f"{output or run_folder(spark, 'series')}/series"
     logs = Dataset(spark, data_dir).logs()
     load_series(spark, **logs, target=target, as_of=loaded_at)
@@ -53,19 +62,22 @@ def refresh_interval_metrics(
 
 
 def feed_interval_metrics(spark: SparkSession, data_dir: str, *, as_of: datetime = CHECK_TIME) -> DataFrame:
-    """Feed users, views, likes and CTR per closed quarter hour since yesterday's midnight."""
+    """The feed as a check sees it: users, views, likes and CTR in each finished quarter hour of two days."""
     return series.feed_intervals(series.watched_period(Dataset(spark, data_dir).feed(), as_of))
 
 
 def message_interval_metrics(spark: SparkSession, data_dir: str, *, as_of: datetime = CHECK_TIME) -> DataFrame:
-    """Senders and messages per closed quarter hour since yesterday's midnight."""
+    """The messenger as a check sees it: senders and messages in each finished quarter hour of two days."""
     return series.message_intervals(series.watched_period(Dataset(spark, data_dir).messages(), as_of))
 
 
 def iqr_anomalies(
     spark: SparkSession, data_dir: str, *, as_of: datetime = CHECK_TIME, detector: Detector = DEFAULT_DETECTOR
 ) -> DataFrame:
-    """Every point since yesterday's midnight with its band and verdict in hindsight: the alert charts."""
+    """The detector's working for every point of yesterday and today: quartiles, band, change and verdict.
+
+    Plot it to see why a point did or did not alert.
+    """
     return _scored(spark, data_dir, as_of, detector).select(
         *series.POINT_COLUMNS,
         "q25",
@@ -96,12 +108,18 @@ def alert_messages(
 
 
 def anomaly_history(spark: SparkSession, data_dir: str, *, detector: Detector = DEFAULT_DETECTOR) -> DataFrame:
-    """Every anomaly of the whole history, and whether a live check, hindsight or both flag it."""
+    """All past points that look abnormal, judged both as they came and with the points after them known.
+
+    Where the two verdicts differ, a live alert was a false alarm or an incident was missed.
+    """
     return anomalies.anomaly_history(series.watched_series(**Dataset(spark, data_dir).logs()), detector)
 
 
 def outage_alerts(spark: SparkSession, data_dir: str, *, detector: Detector = DEFAULT_DETECTOR) -> DataFrame:
-    """The alerts of the whole history if empty quarter hours count as zero, which reveals full outages."""
+    """All past alerts, had quarter hours without any event counted as zero.
+
+    A service that is down writes no events, so the ordinary series simply has no point to alert on.
+    """
     # Once the detector remembers nothing but zeros, further zeros neither alert nor change a later verdict. Leaving
     # them out keeps one event with an absurd date from costing millions of points.
     points = series.gapless_series(**Dataset(spark, data_dir).logs(), longest_gap=detector.memory)
@@ -116,7 +134,10 @@ def segment_alerts(
     dimensions: Sequence[str] = anomalies.SEGMENT_DIMENSIONS,
     detector: Detector = DEFAULT_DETECTOR,
 ) -> DataFrame:
-    """Alerts on the audience of each country, city, os and source: incidents that the totals hide."""
+    """All past alerts on the number of users in a single country, city, os or source.
+
+    A city going dark barely moves the total, but stands out in its own series.
+    """
     points = anomalies.segment_series(Dataset(spark, data_dir).feed(), dimensions)
     scored = detector.score(points, anomalies.SEGMENT_KEYS)
     return scored.where("is_alert").select(*points.columns, "previous", "low", "up")
@@ -130,7 +151,10 @@ def detector_sweep(
     windows: Sequence[int] = (5, 7, 11),
     min_changes: Sequence[int] = (0, 25, 50),
 ) -> DataFrame:
-    """How many alerts each combination of the detector's settings would have raised over the whole history."""
+    """How noisy each combination of the detector's settings would have been on the history.
+
+    Use it to choose settings that raise no more alerts than the team can read.
+    """
     detectors = [Detector(*setting) for setting in product(factors, windows, min_changes)]
     return anomalies.sweep(series.watched_series(**Dataset(spark, data_dir).logs()), detectors)
 

@@ -18,7 +18,10 @@ from feedgauge.sources.logs import read_saved_filters
 def feed_dashboard_refresh(
     spark: SparkSession, data_dir: str, *, only: EventFilter = NO_FILTER, output: str | None = None
 ) -> DataFrame:
-    """Refresh the feed dashboard, and return its headline for every country, gender and os filter."""
+    """Rebuild the main dashboard's tables, and return its headline under every setting of the filters.
+
+    Distinct users cannot be added up, so each combination of country, gender and os is counted ahead of time.
+    """
     feed, output = Dataset(spark, data_dir).feed(), output or run_folder(spark, "feed-dashboard")
     return jobs.refresh_feed_dashboard(spark, feed=feed, output=output, only=only)
 
@@ -31,55 +34,61 @@ def today_dashboard_refresh(
     only: EventFilter = NO_FILTER,
     output: str | None = None,
 ) -> DataFrame:
-    """Refresh the operational dashboard: today so far, beside yesterday and a week ago."""
+    """Rebuild the operational dashboard's tables, and return today's totals with two days to compare.
+
+    Yesterday and last week are cut at the same time of day, so that the comparison is fair.
+    """
     feed, output = Dataset(spark, data_dir).feed(), output or run_folder(spark, "today-dashboard")
     return jobs.refresh_today_dashboard(spark, feed=feed, output=output, as_of=as_of, only=only)
 
 
 def service_dashboard_refresh(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Refresh the feed and messenger dashboard: each day's audiences, views, likes and messages."""
+    """Rebuild the tables of the dashboard on both services, and return its daily audiences and volumes."""
     output = output or run_folder(spark, "service-dashboard")
     return jobs.refresh_service_dashboard(spark, **Dataset(spark, data_dir).logs(), output=output)
 
 
 def engagement_series(spark: SparkSession, data_dir: str, *, only: EventFilter = NO_FILTER) -> DataFrame:
-    """Views, likes and CTR by hour, day, week and month, and in total."""
+    """The engagement panel: views, likes and CTR at every grain from the hour to all time."""
     return feed_panels.engagement(_feed(spark, data_dir, only))
 
 
 def active_users(spark: SparkSession, data_dir: str, *, only: EventFilter = NO_FILTER) -> DataFrame:
-    """The feed's exact daily, weekly, monthly and all-time users."""
+    """The audience panel: the feed's DAU, WAU, MAU and all-time users, counted exactly."""
     return audience.active_users(audience.user_days(_feed(spark, data_dir, only)))
 
 
 def active_users_approx(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Estimated DAU and trailing 7-day and 30-day audiences, from a stored sketch per service and day."""
+    """Rolling 1-day, 7-day and 30-day audiences of each service and of both, estimated from stored sketches.
+
+    Exact rolling counts would read a month of events for every day.
+    """
     target = f"{output or run_folder(spark, 'audience-sketches')}/sketches"
     return jobs.update_trailing_audiences(spark, **Dataset(spark, data_dir).logs(), target=target)
 
 
 def weekday_activity(spark: SparkSession, data_dir: str, *, only: EventFilter = NO_FILTER) -> DataFrame:
-    """Events, users and mean daily audience by day of the week."""
+    """The feed's weekly rhythm: its events and audience on each day of the week."""
     return feed_panels.weekdays(feed_panels.daily_activity(_feed(spark, data_dir, only)))
 
 
 def traffic_sources(spark: SparkSession, data_dir: str, *, only: EventFilter = NO_FILTER) -> DataFrame:
-    """Users, their share, events and CTR by traffic source, over time and in total."""
+    """The acquisition panel: how much audience and engagement each traffic source brings, per period."""
     return feed_panels.traffic_sources(feed_panels.daily_activity(_feed(spark, data_dir, only), ["source"]))
 
 
 def demographics(spark: SparkSession, data_dir: str, *, only: EventFilter = NO_FILTER) -> DataFrame:
-    """Users and their mean age by gender, age, country and os, counting each user once."""
+    """Who the feed's users are, each counted once under their latest gender, age, country and os."""
     return feed_panels.demographics(_feed(spark, data_dir, only))
 
 
 def top_posts(spark: SparkSession, data_dir: str, *, count: int = 10, only: EventFilter = NO_FILTER) -> DataFrame:
-    """Each day's most viewed posts, with likes, viewers and CTR."""
+    """The posts that drew the most views each day, with their likes, distinct viewers and CTR."""
     return feed_panels.top_posts(_feed(spark, data_dir, only), count)
 
 
 def filter_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures of every saved dashboard filter."""
+    """What each saved dashboard filter would show: its events, views, likes, users, posts and CTR."""
     data = Dataset(spark, data_dir)
     return saved_filter_totals(data.feed(), read_saved_filters(spark, data.path("dashboard_filters")))
 
@@ -87,7 +96,7 @@ def filter_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def today_totals(
     spark: SparkSession, data_dir: str, *, as_of: datetime = DASHBOARD_TIME, only: EventFilter = NO_FILTER
 ) -> DataFrame:
-    """Today's figures so far, in total and by source, without reading the days that they are compared with."""
+    """Today's figures so far, in total and by source, from today's events alone."""
     feed = on_days(_feed(spark, data_dir, only), DateRange(first=as_utc(as_of).date()))
     return today.period_totals(today.compared_periods(feed, as_of)).drop("period")
 
@@ -95,22 +104,25 @@ def today_totals(
 def intraday_comparison(
     spark: SparkSession, data_dir: str, *, as_of: datetime = DASHBOARD_TIME, only: EventFilter = NO_FILTER
 ) -> DataFrame:
-    """Today's events per quarter hour beside yesterday's and last week's, all cut at the same time."""
+    """Whether today is on pace: events per quarter hour and so far, for today, yesterday and a week ago."""
     return today.intraday_comparison(today.compared_periods(_feed(spark, data_dir, only), as_of), as_of)
 
 
 def service_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The overlap of the two services' audiences by day, week and month, and in total."""
+    """How many users use the feed, the messenger, both or just one, at each calendar grain."""
     return audience.service_overlap(audience.service_user_days(**Dataset(spark, data_dir).logs()))
 
 
 def activity_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's views, likes and messages."""
+    """Each day's volume of views, likes and messages."""
     return audience.activity_intensity(**Dataset(spark, data_dir).logs())
 
 
 def typical_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and median views, likes and messages of an active user's day."""
+    """How much an active user views, likes and writes in a day, by mean and by median.
+
+    Robots inflate the mean but not the median.
+    """
     return audience.typical_user_day(audience.service_user_days(**Dataset(spark, data_dir).logs()))
 
 

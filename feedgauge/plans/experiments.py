@@ -31,13 +31,19 @@ def split_groups(
     group_count: int = assignment.GROUP_COUNT,
     output: str | None = None,
 ) -> DataFrame:
-    """Split a week's users into groups by salted hash, store the assignment and count each group."""
+    """Assign a week's users to experiment groups, store the assignment, and return the groups' sizes.
+
+    The group is a hash of id and salt, so any service can work it out for itself.
+    """
     feed, output = Dataset(spark, data_dir).feed(), output or run_folder(spark, "split")
     return jobs.split_users(spark, feed=feed, output=output, days=days, salt=salt, group_count=group_count)
 
 
 def group_balance(spark: SparkSession, data_dir: str, *, days: DateRange = TEST_WEEK) -> DataFrame:
-    """Whether the five groups are equally large, and how many users are in more than one."""
+    """Test whether the experiment groups have equal sizes, and count the users who leak between them.
+
+    Unequal or overlapping groups mean a faulty split, which voids any test on them.
+    """
     return assignment.group_balance(on_days(Dataset(spark, data_dir).feed(), days))
 
 
@@ -50,7 +56,7 @@ def group_sample(
     size: int = resampling.SAMPLE_SIZE,
     seed: int = SEED,
 ) -> DataFrame:
-    """A random sample of exactly `size` viewers from each group."""
+    """A reproducible random sample of `size` viewers from each group, for a closer look."""
     return resampling.sample_units(user_ctr(spark, data_dir, days=days, groups=groups), seed, size)
 
 
@@ -64,7 +70,7 @@ def aa_pvalues(
     tests: int = resampling.AA_TESTS,
     seed: int = SEED,
 ) -> DataFrame:
-    """The sample moments and the p-value of each A/A test between two untreated groups."""
+    """Each single test of the A/A check: the means and variances of its two samples, and its p-value."""
     table = checkpoint(user_ctr(spark, data_dir, days=days, groups=groups))
     return resampling.aa_tests(table, groups, resampling.aa_population(table, groups, sample_size), seed, tests)
 
@@ -80,7 +86,10 @@ def aa_false_positive_rate(
     seed: int = SEED,
     output: str | None = None,
 ) -> DataFrame:
-    """How often A/A tests between two untreated groups find a significant difference in CTR."""
+    """The share of tests that tell apart two groups that were treated alike.
+
+    Run it before an experiment: much more than 5% means that the split or the test cannot be trusted.
+    """
     feed, output = Dataset(spark, data_dir).feed(), output or run_folder(spark, "split-check")
     return jobs.check_split(
         spark, feed=feed, output=output, days=days, groups=groups, seed=seed, sample_size=sample_size, tests=tests
@@ -90,12 +99,12 @@ def aa_false_positive_rate(
 def user_ctr(
     spark: SparkSession, data_dir: str, *, days: DateRange = TEST_WEEK, groups: Sequence[int] | None = None
 ) -> DataFrame:
-    """The unit table: likes, views and CTR per group and user, in the given groups or in all."""
+    """Each user's likes, views and CTR within their experiment group; every test starts from these units."""
     return units.user_ctr(units.experiment_events(Dataset(spark, data_dir).feed(), days, groups))
 
 
 def group_summary(spark: SparkSession, data_dir: str, *, days: DateRange = TEST_WEEK) -> DataFrame:
-    """Each group's users, overall CTR, and mean and median user CTR."""
+    """A first look at an experiment: each group's size, overall CTR, and mean and median user CTR."""
     return units.group_summary(user_ctr(spark, data_dir, days=days))
 
 
@@ -108,7 +117,7 @@ def ab_scorecard(
     seed: int = SEED,
     output: str | None = None,
 ) -> DataFrame:
-    """Six tests of the CTR difference between control and treatment, side by side."""
+    """Judge an experiment by six methods at once, since each is blind to some kind of change."""
     feed, output = Dataset(spark, data_dir).feed(), output or run_folder(spark, "scorecard")
     return jobs.score_experiment(spark, feed=feed, output=output, days=days, groups=groups, seed=seed)
 
@@ -116,14 +125,17 @@ def ab_scorecard(
 def welch_ttest(
     spark: SparkSession, data_dir: str, *, days: DateRange = TEST_WEEK, groups: Groups = TEST_GROUPS
 ) -> DataFrame:
-    """Welch's t-test of user CTR between control and treatment."""
+    """Test whether mean user CTR differs between two groups, without assuming equal variances."""
     return significance.welch_test(user_ctr(spark, data_dir, days=days, groups=groups), *groups.sides("ctr"))
 
 
 def mann_whitney(
     spark: SparkSession, data_dir: str, *, days: DateRange = TEST_WEEK, groups: Groups = TEST_GROUPS
 ) -> DataFrame:
-    """The Mann-Whitney rank test of user CTR, for distributions that a t-test misjudges."""
+    """Test whether one group's user CTRs tend to rank above the other's.
+
+    It can see a change of shape that leaves the mean where it was.
+    """
     table = user_ctr(spark, data_dir, days=days, groups=groups)
     return significance.mann_whitney_test(table, *groups.sides("ctr"))
 
@@ -131,35 +143,44 @@ def mann_whitney(
 def smoothed_ctr(
     spark: SparkSession, data_dir: str, *, days: DateRange = TEST_WEEK, groups: Groups = TEST_GROUPS
 ) -> DataFrame:
-    """Each user's CTR smoothed towards their group's, so that users with few views add less noise."""
+    """Each user's CTR, drawn towards their group's in proportion to how little they viewed.
+
+    One like on one view should not count as a CTR of 100%.
+    """
     return units.with_smoothed_ctr(user_ctr(spark, data_dir, days=days, groups=groups), groups).drop("ctr")
 
 
 def smoothed_ctr_test(
     spark: SparkSession, data_dir: str, *, days: DateRange = TEST_WEEK, groups: Groups = TEST_GROUPS
 ) -> DataFrame:
-    """Welch's test on smoothed CTR, on each group's own users and on all users under each prior."""
+    """Test whether mean smoothed CTR differs, and show how much of that the smoothing alone explains."""
     return comparisons.smoothed_tests(user_ctr(spark, data_dir, days=days, groups=groups), groups)
 
 
 def bucket_ctr(
     spark: SparkSession, data_dir: str, *, days: DateRange = TEST_WEEK, groups: Groups = TEST_GROUPS
 ) -> DataFrame:
-    """Each group's users hashed into 50 buckets, with every bucket's overall CTR."""
+    """The overall CTR of 50 hash buckets of users in each group.
+
+    Buckets turn a group's one ratio into a sample of nearly normal values.
+    """
     return units.bucket_ctr(user_ctr(spark, data_dir, days=days, groups=groups))
 
 
 def bucket_tests(
     spark: SparkSession, data_dir: str, *, days: DateRange = TEST_WEEK, groups: Groups = TEST_GROUPS
 ) -> DataFrame:
-    """Welch and Mann-Whitney tests on the bucket CTRs of control and treatment."""
+    """Test whether the groups' overall CTRs differ, by comparing their buckets by mean and by rank."""
     return comparisons.bucket_tests(bucket_ctr(spark, data_dir, days=days, groups=groups), groups)
 
 
 def linearized_likes(
     spark: SparkSession, data_dir: str, *, days: DateRange = TEST_WEEK, control: int = TEST_GROUPS.control
 ) -> DataFrame:
-    """Each user's likes beyond those expected at the pooled CTR, and at the control group's."""
+    """How many more likes each user gave than the CTR of all users, or of the control group, predicts.
+
+    Unlike user CTR, this weighs users by their activity, as overall CTR does.
+    """
     table = user_ctr(spark, data_dir, days=days)
     baselines = {"linearized_pooled": None, "linearized_control": control}
     return table.drop("ctr").withColumns(
@@ -175,7 +196,7 @@ def linearized_test(
     pairs: Sequence[Groups] = (TEST_GROUPS, SECOND_TEST_GROUPS),
     baseline_group: int | None = None,
 ) -> DataFrame:
-    """Welch's test on linearized likes for each pair of groups; more sensitive than that on user CTR."""
+    """Test each pair of groups on linearized likes, which detects smaller effects than user CTR does."""
     return comparisons.linearized_tests(user_ctr(spark, data_dir, days=days), pairs, baseline_group)
 
 
@@ -187,7 +208,7 @@ def poisson_bootstrap(
     groups: Groups = TEST_GROUPS,
     seed: int = SEED,
 ) -> DataFrame:
-    """2,000 Poisson bootstrap replicates of each group's overall CTR."""
+    """Resample each group's users 2,000 times, to show how much its overall CTR could vary by chance."""
     return resampling.poisson_bootstrap(user_ctr(spark, data_dir, days=days, groups=groups), seed)
 
 
@@ -213,13 +234,19 @@ def bootstrap_difference(
     seed: int = SEED,
     output: str | None = None,
 ) -> DataFrame:
-    """The 95% bootstrap interval of the difference in overall CTR, and whether it covers zero."""
+    """How much the treatment changed overall CTR, with a 95% interval from resampling.
+
+    It gives the size of the effect, which a p-value does not.
+    """
     feed, output = Dataset(spark, data_dir).feed(), output or run_folder(spark, "bootstrap")
     return jobs.bootstrap_experiment(spark, feed=feed, output=output, days=days, groups=groups, seed=seed)
 
 
 def experiment_batch_tests(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Test every registered experiment on user CTR and on linearized likes."""
+    """Test all the experiments in the register at once, each on user CTR and on linearized likes.
+
+    One pass over the feed serves them all, however their periods overlap.
+    """
     data = Dataset(spark, data_dir)
     target = f"{output or run_folder(spark, 'experiment-results')}/results"
     return jobs.evaluate_register(spark, feed=data.feed(), experiments=data.path("experiments"), target=target)
@@ -228,28 +255,34 @@ def experiment_batch_tests(spark: SparkSession, data_dir: str, *, output: str |
 def segment_ab_tests(
     spark: SparkSession, data_dir: str, *, days: DateRange = TEST_WEEK, groups: Groups = TEST_GROUPS
 ) -> DataFrame:
-    """Test the CTR difference within every gender, age, os, country and source."""
+    """Repeat the test on user CTR inside each gender, age, os, country and source.
+
+    An effect that averages out may be a gain for some users and a loss for others.
+    """
     return comparisons.segment_tests(units.experiment_events(Dataset(spark, data_dir).feed(), days, groups), groups)
 
 
 def cumulative_ab_test(
     spark: SparkSession, data_dir: str, *, days: DateRange = TEST_WEEK, groups: Groups = TEST_GROUPS
 ) -> DataFrame:
-    """The test on linearized likes as it stood after each day of the experiment."""
+    """The verdict on linearized likes that the experiment would have got if stopped after each day.
+
+    An effect that fades over the days is likely novelty.
+    """
     return comparisons.cumulative_tests(Dataset(spark, data_dir).feed(), days, groups)
 
 
 def metric_histogram(
     spark: SparkSession, data_dir: str, *, days: DateRange = TEST_WEEK, groups: Groups = TEST_GROUPS
 ) -> DataFrame:
-    """Histograms of the raw, smoothed, linearized and bucket metrics, on edges that both groups share."""
+    """Twenty-bin histograms of four CTR metrics, with both groups on the same bins so that they can be overlaid."""
     return distributions.metric_histograms(checkpoint(user_ctr(spark, data_dir, days=days)), groups)
 
 
 def ctr_by_profile(
     spark: SparkSession, data_dir: str, *, days: DateRange = TEST_WEEK, group: int = TEST_GROUPS.treatment
 ) -> DataFrame:
-    """Each treated user's CTR beside every gender, age, country and os that they ever showed."""
+    """The treated users' CTRs joined to their profiles, as a start for asking who reacted how."""
     feed = Dataset(spark, data_dir).feed()
     return distributions.ctr_by_profile(units.user_ctr(units.experiment_events(feed, days, [group])), feed)
 
@@ -257,17 +290,17 @@ def ctr_by_profile(
 def segment_box_stats(
     spark: SparkSession, data_dir: str, *, days: DateRange = TEST_WEEK, group: int = TEST_GROUPS.treatment
 ) -> DataFrame:
-    """Box-plot figures of treated users' CTR by country, os and gender."""
+    """The quartiles, whiskers and outliers of treated users' CTR in each country, os and gender."""
     return distributions.box_stats(ctr_by_profile(spark, data_dir, days=days, group=group), "ctr")
 
 
 def ctr_by_age_gender(
     spark: SparkSession, data_dir: str, *, days: DateRange = TEST_WEEK, group: int = TEST_GROUPS.treatment
 ) -> DataFrame:
-    """Treated users' CTR by age and gender: a scatter plot as a table."""
+    """The mean and range of treated users' CTR at each age, for each gender."""
     return distributions.ctr_by_age_gender(ctr_by_profile(spark, data_dir, days=days, group=group))
 
 
 def ctr_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of user CTR for every day and experiment group."""
+    """Five estimated quantiles of user CTR per day and group, to see when a distribution changed shape."""
     return distributions.daily_ctr_quantiles(Dataset(spark, data_dir).feed())

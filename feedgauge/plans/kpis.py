@@ -17,7 +17,11 @@ from feedgauge.runtime import run_folder
 def daily_kpi_report(
     spark: SparkSession, data_dir: str, *, as_of: date = TODAY, output: str | None = None
 ) -> DataFrame:
-    """Publish yesterday's six feed metrics against the day and the week before, and return the lines."""
+    """Put the morning report on yesterday's feed into the outbox, and return its six lines.
+
+    Each metric comes with its change on the day and on the week, so the team sees at a glance whether the day was
+    unusual.
+    """
     output = output or run_folder(spark, "kpi-report")
     feed = Dataset(spark, data_dir).feed()
     return publish_kpi_report(
@@ -26,20 +30,23 @@ def daily_kpi_report(
 
 
 def report_outbox_replay(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Replay the scheduled reports, one per day, and show how much late data each missed."""
+    """Reconstruct what each past morning report said, and by how much it fell short of the final figures.
+
+    It tells whether the report runs late enough to have most of its day's events.
+    """
     data = Dataset(spark, data_dir)
     outbox = f"{output or run_folder(spark, 'report-replay')}/outbox"
     return replay_kpi_reports(spark, feed=data.feed(), job_runs=data.path("job_runs"), outbox=outbox)
 
 
 def kpi_report(spark: SparkSession, data_dir: str, *, as_of: date = TODAY) -> DataFrame:
-    """Preview the text of the daily report without publishing it."""
+    """Preview the text of the morning report without publishing it."""
     lines = kpis.report_lines(_report_kpis(spark, data_dir, as_of), as_of - DAY)
     return report_messages(lines).select("day", "text")
 
 
 def daily_kpis(spark: SparkSession, data_dir: str, *, as_of: date = TODAY) -> DataFrame:
-    """The exact KPIs of the report's eight days, with the labels that its charts show."""
+    """Posts, views, likes, CTR and DAU of the report's eight days, counted exactly and labelled for charts."""
     return kpis.with_chart_labels(_report_kpis(spark, data_dir, as_of))
 
 
@@ -49,12 +56,18 @@ def kpi_trend(spark: SparkSession, data_dir: str, *, as_of: date = TODAY) -> Dat
 
 
 def daily_kpis_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The KPIs of every day, with estimated numbers of users and posts."""
+    """The feed's KPIs for all days, with users and posts estimated from sketches.
+
+    No ids are shuffled, which makes a long history affordable.
+    """
     return kpis.daily_kpis(Dataset(spark, data_dir).feed(), approximate=True)
 
 
 def kpi_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report's six metrics for every day, each against one and seven days earlier."""
+    """What the morning report would say about each day: six metrics and their daily and weekly changes.
+
+    It shows how large a change is normal.
+    """
     return kpis.compare_kpis(kpis.daily_kpis(Dataset(spark, data_dir).feed()))
 
 

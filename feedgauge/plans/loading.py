@@ -31,14 +31,22 @@ CAMPAIGN_WEEK = {"start": date(2023, 6, 12), "end": date(2023, 6, 18), "source":
 
 
 def feed_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Load the tab-separated feed exports, and return each line's status and typed event."""
+    """Load the feed's tab-separated exports, and tell what became of each line.
+
+    Collectors cut lines off and send some twice. Good lines become typed events, once each, and the rest go to a
+    quarantine with the reason.
+    """
     output = output or run_folder(spark, "feed-ingest")
     lines = Dataset(spark, data_dir).path("feed_lines")
     return ingest_feed(spark, lines=lines, target=f"{output}/feed", quarantine=f"{output}/feed_quarantine")
 
 
 def message_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Load the JSON message exports, and return each line's status and typed event."""
+    """Load the messenger's JSON exports, and tell what became of each line.
+
+    Clients differ in how they spell the receiver and quote numbers. All such forms are accepted; lines that still
+    do not fit go to a quarantine with the reason.
+    """
     output = output or run_folder(spark, "message-ingest")
     lines = Dataset(spark, data_dir).path("message_lines")
     return ingest_messages(
@@ -47,7 +55,10 @@ def message_ingest(spark: SparkSession, data_dir: str, *, output: str | None = N
 
 
 def event_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each log's missing ids, unusable events, incomplete profiles, repeats and late rows per day."""
+    """A daily health check of both logs: how many rows are anonymous, unusable, incomplete, repeated or late.
+
+    Look here first when a report moves, to rule out a fault in collection.
+    """
     return audit_logs(**Dataset(spark, data_dir).logs())
 
 
@@ -58,7 +69,10 @@ def user_profile_upsert(
     cutoffs: Sequence[datetime | None] = DELIVERY_CUTOFFS,
     output: str | None = None,
 ) -> DataFrame:
-    """Build the user table delivery by delivery: first and last visit, event counts and latest profile."""
+    """Build a table with one row per user, merging in the logs one delivery at a time.
+
+    It answers who a user is now, and when they were first and last seen, without a scan of the logs.
+    """
     target = f"{output or run_folder(spark, 'user-table')}/users"
     return upsert_profiles(spark, **Dataset(spark, data_dir).logs(), target=target, cutoffs=cutoffs)
 
@@ -70,5 +84,8 @@ def sql_extract(
     statement: str = SOURCE_ACTIVITY_BY_OS,
     parameters: Mapping[str, object] = CAMPAIGN_WEEK,
 ) -> DataFrame:
-    """Run SQL with named parameters on the logs; by default, the campaign week's ad traffic by os."""
+    """Answer a one-off question in SQL; by default, how ad traffic split by os in the campaign's week.
+
+    The statement sees both logs as views, and its named parameters are bound as values.
+    """
     return run_sql(spark, **Dataset(spark, data_dir).logs(), statement=statement, parameters=parameters)

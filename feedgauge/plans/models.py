@@ -15,7 +15,10 @@ from feedgauge.runtime import run_folder
 def ctr_mode_mixture(
     spark: SparkSession, data_dir: str, *, days: DateRange = TEST_WEEK, groups: Groups = TEST_GROUPS
 ) -> DataFrame:
-    """Two camps with their own like rates, fitted to each group, to show how polarized it is."""
+    """Describe each group as two camps of users, each with its size and its like rate.
+
+    Rates far apart mean that the treatment pleased some users and put others off.
+    """
     return fit_camps(user_ctr(spark, data_dir, days=days, groups=groups), groups)
 
 
@@ -28,7 +31,10 @@ def ctr_profile_model(
     seed: int = SEED,
     output: str | None = None,
 ) -> DataFrame:
-    """Each treated user's CTR beside that predicted from their profile by a model that never saw them."""
+    """Each treated user's CTR beside what their profile predicts, by a model that never saw them.
+
+    The stored share of variance explained says whether profiles account for who liked the treatment.
+    """
     feed, output = Dataset(spark, data_dir).feed(), output or run_folder(spark, "profile-model")
     return explain_ctr(spark, feed=feed, output=output, days=days, group=group, seed=seed)
 
@@ -41,7 +47,10 @@ def new_user_return_model(
     scored: DateRange = SCORED_STARTS,
     output: str | None = None,
 ) -> DataFrame:
-    """New users' chance of coming back within a week, by a stored model of earlier cohorts."""
+    """Each new user's chance of coming back within a week, from their first day alone.
+
+    The mean over a campaign's users rates it the next morning, and not a week later.
+    """
     feed, models = Dataset(spark, data_dir).feed(), output or run_folder(spark, "return-model")
     train_return_model(spark, feed=feed, models=models, days=training)
     return score_new_users(spark, feed=feed, models=models, days=scored)

@@ -17,28 +17,28 @@ from feedgauge.runtime import run_folder
 def cohort_activity(
     spark: SparkSession, data_dir: str, *, as_of: date = TODAY, lookback: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """The active users of each recent daily cohort, per source and day."""
+    """How many users of each recent daily cohort were active on each day, per source."""
     return retention.cohort_activity(Dataset(spark, data_dir).feed(), as_of, lookback)
 
 
 def retention_rates(
     spark: SparkSession, data_dir: str, *, as_of: date = TODAY, lookback: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """Daily cohort retention of organic and ad traffic: active users and their share of day 1."""
+    """The retention curves of recent daily cohorts, for organic users and for those from ads."""
     return retention.retention_rates(cohort_activity(spark, data_dir, as_of=as_of, lookback=lookback))
 
 
 def retention_matrix(
     spark: SparkSession, data_dir: str, *, as_of: date = TODAY, lookback: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """The retention heatmaps as wide tables of counts and of rounded rates."""
+    """The retention curves with a column per day of use, as counts and as rates, ready for a heatmap."""
     return retention.retention_matrix(retention_rates(spark, data_dir, as_of=as_of, lookback=lookback), lookback + 1)
 
 
 def retention_gap_by_cohort(
     spark: SparkSession, data_dir: str, *, as_of: date = TODAY, lookback: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """Each cohort's mean lead of organic over ad retention, in percentage points."""
+    """By how many percentage points each cohort's organic users outlast its ad users, on average."""
     return retention.gap_by_cohort(retention_rates(spark, data_dir, as_of=as_of, lookback=lookback))
 
 
@@ -50,37 +50,43 @@ def retention_gap_overall(
     lookback: int = LOOKBACK_DAYS,
     output: str | None = None,
 ) -> DataFrame:
-    """By how many percentage points organic users are retained better than ad users."""
+    """One figure for the quality of paid traffic: how far its retention trails that of organic users.
+
+    The cohort tables behind the figure are stored.
+    """
     feed, output = Dataset(spark, data_dir).feed(), output or run_folder(spark, "retention")
     return study_retention(spark, feed=feed, output=output, as_of=as_of, lookback=lookback)
 
 
 def weekly_service_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the feed and the messenger keep their users, by weekly cohorts."""
+    """Weekly retention curves of the feed and of the messenger, to see which holds its users better."""
     return retention.weekly_service_retention(**Dataset(spark, data_dir).logs())
 
 
 def audience_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's and week's new, retained and churned users."""
+    """How many users each day and week gained, kept and lost, which a steady total can hide."""
     return _audience_flow(spark, data_dir).drop("active_users", "returned_users")
 
 
 def audience_composition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's and week's active users, split into new, retained and returned."""
+    """What each day's and week's audience consists of: first-timers, regulars and users back after a gap."""
     return _audience_flow(spark, data_dir).drop("churned_users", "churn_rate")
 
 
 def campaign_cohort_quality(
     spark: SparkSession, data_dir: str, *, day: date = CAMPAIGN_DAY, source: str = ADS
 ) -> DataFrame:
-    """The retention curve of a campaign's users beside that of the source's other users."""
+    """Whether a campaign's users stayed: their retention day by day, beside that of the source's other users.
+
+    A campaign that brings many users who leave at once was not worth its price.
+    """
     return investigations.campaign_retention(Dataset(spark, data_dir).feed(), day, source)
 
 
 def campaign_active_days(
     spark: SparkSession, data_dir: str, *, day: date = CAMPAIGN_DAY, source: str = ADS
 ) -> DataFrame:
-    """On how many days of their first two weeks a campaign's users were active, against other users."""
+    """The distribution of active days in users' first fortnight, for a campaign and for everyone else."""
     return investigations.campaign_active_days(Dataset(spark, data_dir).feed(), day, source)
 
 
@@ -92,14 +98,20 @@ def audience_drop_breakdown(
     dimensions: Sequence[str] = DROP_DIMENSIONS,
     baseline_days: int = BASELINE_DAYS,
 ) -> DataFrame:
-    """Segments ranked by the users that they lost on the day of a drop."""
+    """Where a day's missing audience went: each segment's loss of users against the days before, ranked.
+
+    A loss that sits in a few cities or one os points to the cause.
+    """
     return investigations.drop_breakdown(Dataset(spark, data_dir).feed(), day, dimensions, baseline_days)
 
 
 def audience_drop_users(
     spark: SparkSession, data_dir: str, *, day: date = DROP_DAY, baseline_days: int = BASELINE_DAYS
 ) -> DataFrame:
-    """The recent users who stayed away on the day of a drop, and whether their whole city did."""
+    """The users behind a drop: active in the days before, absent on the day, with their last whereabouts.
+
+    If their whole city was silent and they came back, they probably could not connect.
+    """
     return investigations.missing_users(**Dataset(spark, data_dir).logs(), day=day, baseline_days=baseline_days)
 
 

@@ -17,7 +17,10 @@ from feedgauge.runtime import run_folder
 def daily_slices_load(
     spark: SparkSession, data_dir: str, *, as_of: date = TODAY, output: str | None = None
 ) -> DataFrame:
-    """Load yesterday's totals by os, gender and age into the slice table, and return them."""
+    """Add yesterday to the slice table, which sums activity per os, gender and age, and return that day.
+
+    This is the nightly load. Analysts query the small table in place of the logs.
+    """
     target = f"{output or run_folder(spark, 'daily-slices')}/slices"
     return load_daily_slices(spark, **Dataset(spark, data_dir).logs(), target=target, as_of=as_of)
 
@@ -25,7 +28,10 @@ def daily_slices_load(
 def daily_slices_backfill(
     spark: SparkSession, data_dir: str, *, days: DateRange = ALL_DAYS, output: str | None = None
 ) -> DataFrame:
-    """Fill the slice table for the whole history, and return it."""
+    """Add every missing day to the slice table, and return the table.
+
+    Use it to set the table up, or after nightly loads were missed.
+    """
     target = f"{output or run_folder(spark, 'slice-backfill')}/slices"
     return backfill_slices(spark, **Dataset(spark, data_dir).logs(), target=target, days=days)
 
@@ -33,7 +39,10 @@ def daily_slices_backfill(
 def daily_slices_late_correction(
     spark: SparkSession, data_dir: str, *, loaded_on: date = TODAY, output: str | None = None
 ) -> DataFrame:
-    """List the past slices that change when a table loaded as `loaded_on` began gets the later arrivals."""
+    """Show which already loaded slices turn out wrong once late events are taken in.
+
+    The table is loaded from what had arrived when `loaded_on` began, and then corrected from the whole logs.
+    """
     target = f"{output or run_folder(spark, 'slice-correction')}/slices"
     logs = Dataset(spark, data_dir).logs()
     early = {name: ingested(log, before=as_utc(loaded_on)) for name, log in logs.items()}
@@ -42,32 +51,44 @@ def daily_slices_late_correction(
 
 
 def feed_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's views and likes per day."""
+    """Each user's views and likes per day: the feed's half of the slice report."""
     return slices.feed_user_days(Dataset(spark, data_dir).feed())
 
 
 def message_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's messages and contacts per day in both directions, one-way users included."""
+    """How many messages each user sent and got per day, and with how many people.
+
+    Unlike the standard slice report, it keeps users whose messages went only one way.
+    """
     return slices.message_user_days(Dataset(spark, data_dir).messages())
 
 
 def user_day_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed and messenger measures per user, day and profile: the rows that the slice report sums."""
+    """The rows that the slice report sums: both services' measures per user, day and profile.
+
+    Use it to trace a surprising slice back to its users.
+    """
     logs = Dataset(spark, data_dir).logs()
     profiles = slices.report_profiles(**logs)
     return slices.user_day_activity(slices.profiled_user_days(**logs, profiles=profiles))
 
 
 def dimension_slices(spark: SparkSession, data_dir: str, *, days: DateRange = ALL_DAYS) -> DataFrame:
-    """The slice report of any days, without storing it."""
+    """The slice report of any days, computed on the spot and not stored."""
     return slices.slice_report(**Dataset(spark, data_dir).logs(), days=days)
 
 
 def dimension_slices_lossless(spark: SparkSession, data_dir: str, *, days: DateRange = ALL_DAYS) -> DataFrame:
-    """Slices whose totals match the logs: one latest profile per user, and one-way messaging kept."""
+    """The slice report under rules that count each event of a known user exactly once.
+
+    Use it where slices must add up to other reports' totals.
+    """
     return slices.slice_report(**Dataset(spark, data_dir).logs(), days=days, rules=slices.LOSSLESS)
 
 
 def slices_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how many logged events the slice report drops and how many it counts more than once."""
+    """Account for each day's difference between the standard slice report and the logs.
+
+    The report leaves some events out and repeats others, and the two errors can hide each other.
+    """
     return slices.reconcile(**Dataset(spark, data_dir).logs())

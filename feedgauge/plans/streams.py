@@ -25,7 +25,10 @@ _SERIES_COLUMNS = ("time", "ingested_at", "user_id", "action", "receiver_id")
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
-    """Load the feed exports as they land, and return the tally of lines per file and status."""
+    """Load feed exports while they arrive, and return how many lines of each file had each status.
+
+    The tally shows at once when a collector starts sending broken lines.
+    """
     folder = run_folder(spark, "live-ingest")
     places = {name: f"{folder}/{name}" for name in ("target", "quarantine", "tally", "state")}
     lines = read_lines(spark, Dataset(spark, data_dir).path("feed_lines"))
@@ -35,7 +38,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, *, deliveries: int =
 
 
 def stream_interval_metrics(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
-    """The five watched series, with each quarter hour emitted once, when it closes."""
+    """The watched series as a stream produces them: each point once, when its quarter hour can no longer change."""
     folder = run_folder(spark, "live-series")
     series = f"{folder}/series"
     for inboxes in deliver(Dataset(spark, data_dir).logs(), _SERIES_COLUMNS, folder, deliveries):
@@ -44,7 +47,7 @@ def stream_interval_metrics(spark: SparkSession, data_dir: str, *, deliveries: i
 
 
 def stream_alerts(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
-    """The alerts published, each once, as the quarter hours of both streams close."""
+    """The alerts that a stream raises on its closed points, with no scheduler and no rereading of the logs."""
     folder = run_folder(spark, "live-alerts")
     series, outbox = f"{folder}/series", f"{folder}/outbox"
     for inboxes in deliver(Dataset(spark, data_dir).logs(), _SERIES_COLUMNS, folder, deliveries):
@@ -54,7 +57,10 @@ def stream_alerts(spark: SparkSession, data_dir: str, *, deliveries: int = DELIV
 
 
 def stream_today_totals(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
-    """Each day's running views, likes, CTR and estimated users and posts, in total and by source."""
+    """The operational dashboard's totals per day and source, kept current as events arrive.
+
+    Users and posts are estimated, so the state does not grow with them.
+    """
     folder = run_folder(spark, "live-totals")
     target, state = f"{folder}/totals", f"{folder}/state"
     logs = {"feed": Dataset(spark, data_dir).feed()}
@@ -64,7 +70,7 @@ def stream_today_totals(spark: SparkSession, data_dir: str, *, deliveries: int =
 
 
 def stream_service_audience(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
-    """Each day's users of the feed only, the messenger only and both, counted live."""
+    """The daily overlap of the two services' audiences, kept current as events arrive."""
     folder = run_folder(spark, "live-audience")
     target, state = f"{folder}/audience", f"{folder}/state"
     for inboxes in deliver(Dataset(spark, data_dir).logs(), ("time", "user_id"), folder, deliveries):
@@ -75,7 +81,10 @@ def stream_service_audience(spark: SparkSession, data_dir: str, *, deliveries: i
 def stream_experiment_summary(
     spark: SparkSession, data_dir: str, *, days: DateRange = TEST_WEEK, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Each experiment group's users, CTR and spread of user CTR, updated as events arrive."""
+    """Each experiment group's size, CTR and variance of user CTR, kept current as events arrive.
+
+    It lets a harmful treatment be noticed before the experiment ends.
+    """
     folder = run_folder(spark, "live-experiment")
     target, state = f"{folder}/summary", f"{folder}/state"
     logs = {"feed": Dataset(spark, data_dir).feed()}
@@ -85,7 +94,10 @@ def stream_experiment_summary(
 
 
 def stream_new_users(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
-    """New users per day and source and those back the next day, corrected as late events arrive."""
+    """Each day's new users per source and their next-day return, kept current as events arrive.
+
+    A late event can reveal that a user started earlier; they then move to that cohort.
+    """
     folder = run_folder(spark, "live-new-users")
     target, state = f"{folder}/cohorts", f"{folder}/state"
     logs = {"feed": Dataset(spark, data_dir).feed()}
