@@ -159,20 +159,17 @@ def trailing_audiences(sketches: DataFrame, spans: Mapping[str, int] = TRAILING_
 
     There is a row for each day on which a service had users, and likewise for ``any`` service.
     """
-    contributions = (
-        sketches.withColumn("service", F.explode(F.array("service", F.lit(ANY_SERVICE))))
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans.values()) - 1))))
-        .withColumn("day", F.date_add("day", "age"))
-    )
-    estimates = []
-    for name, days in spans.items():
-        merged = F.theta_union_agg(F.when(F.col("age") < days, F.col("sketch")), SKETCH_SIZE_BITS)
-        estimates.append(F.theta_sketch_estimate(merged).alias(name))
+    merged = F.theta_union_agg("sketch", SKETCH_SIZE_BITS)
+    in_day_order = Window.partitionBy("service").orderBy(F.unix_date("day"))
+    estimates = [
+        F.theta_sketch_estimate(merged.over(in_day_order.rangeBetween(1 - days, 0))).alias(name)
+        for name, days in spans.items()
+    ]
     return (
-        contributions.groupBy("service", "day")
-        .agg(F.bool_or(F.col("age") == 0).alias("has_users"), *estimates)
-        .where("has_users")
-        .drop("has_users")
+        sketches.withColumn("service", F.explode(F.array("service", F.lit(ANY_SERVICE))))
+        .groupBy("service", "day")
+        .agg(merged.alias("sketch"))
+        .select("service", "day", *estimates)
     )
 
 
