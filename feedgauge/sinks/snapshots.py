@@ -1,7 +1,6 @@
 """A table that is rewritten as a whole, often from its own previous content."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedgauge.sinks import files
 from feedgauge.sinks.tables import Layout
@@ -21,7 +20,7 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, folder: str, layout: Layout):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.schema = layout.schema
+        self.layout = layout
 
     def version(self) -> int:
         """The number of complete versions so far."""
@@ -32,14 +31,13 @@ class SnapshotTable:
         """The rows of the last complete version; none before the first."""
         version = self.version()
         if version == 0:
-            files.make_folder(self.spark, self._slot(version))
-        return self.spark.read.schema(self.schema).parquet(self._slot(version))
+            return self.layout.no_rows(self.spark)
+        return self.spark.read.schema(self.layout.schema).parquet(self._slot(version))
 
     def commit(self, rows: DataFrame) -> None:
         """Store `rows` as the next version. They may be derived from `read`."""
         version = self.version() + 1
-        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-        typed.write.parquet(self._slot(version), mode="overwrite")
+        self.layout.typed(rows).write.parquet(self._slot(version), mode="overwrite")
         files.touch(self.spark, f"{self._slot(version)}/{_MARKER}{version}")
 
     def _slot(self, version: int) -> str:

@@ -3,7 +3,6 @@
 A table expects one writer at a time.
 """
 
-import re
 import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
@@ -46,6 +45,14 @@ class Layout:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of `rows`, matched by name and in the table's types."""
+        return rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+
+    def no_rows(self, spark: SparkSession) -> DataFrame:
+        """The table while it is empty."""
+        return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema])
+
 
 class Table(ABC):
     """A stored table. Rows given to it are matched to its columns by name."""
@@ -102,16 +109,13 @@ class Table(ABC):
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's types, spread so that each partition gets few, well-sized files."""
-        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+        typed = self.layout.typed(rows)
         if self.layout.is_large:
             return typed.hint("rebalance", *self._partition_columns)
         if self._partition_columns:
             return typed.repartition(self.spark.sparkContext.defaultParallelism, *self._partition_columns)
         return typed
 
-    def _no_rows(self) -> DataFrame:
-        return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
-
     def _check(self, stored: DataFrame, partition_columns: list[str]) -> None:
         conform(stored, self.schema, f"table {self.location}")
         # Replacing a partition of a table that is laid out otherwise would replace far more.
@@ -144,10 +148,14 @@ class FolderTable(Table):
     """A folder of Parquet files."""
 
     def create_if_missing(self) -> None:
-        if not files.make_folder(self.spark, self.location):
-            sample = max(self._partition_folders().values(), default=self.location)
-            if not self._reader().schema(self.schema).parquet(sample).isEmpty():
-                self._check(self._reader().parquet(sample), re.findall(r"/(\w+)=", sample[len(self.location) :]))
+        if files.make_folder(self.spark, self.location):
+            return
+        # One partition tells the layout as well as all of them.
+        partitions = self._partition_folders()
+        sample = max(partitions.values(), default=self.location)
+        partition_columns = [sample.rpartition("/")[2].partition("=")[0]] if partitions else []
+        if not self._reader().schema(self.schema).parquet(sample).isEmpty():
+            self._check(self._reader().parquet(sample), partition_columns)
 
     def _load(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         folders = [self.location]
@@ -155,7 +163,7 @@ class FolderTable(Table):
             # Spark would list every file of the table before it pruned any.
             stored = self._partition_folders()
             folders = [stored[name] for name in map(str, partitions) if name in stored]
-        return self._reader().schema(self.schema).parquet(*folders) if folders else self._no_rows()
+        return self._reader().schema(self.schema).parquet(*folders) if folders else self.layout.no_rows(self.spark)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.option("basePath", self.location)
@@ -174,7 +182,8 @@ class FolderTable(Table):
 
     def _empty_partition(self, partition: Partition) -> None:
         column = self.layout.partition_by
-        self._no_rows().drop(column).write.parquet(f"{self.location}/{column}={partition}", mode="overwrite")
+        empty = self.layout.no_rows(self.spark).drop(column)
+        empty.write.parquet(f"{self.location}/{column}={partition}", mode="overwrite")
 
 
 class CatalogTable(Table):
@@ -185,7 +194,8 @@ class CatalogTable(Table):
             columns = self.spark.catalog.listColumns(self.location)
             self._check(self._load(), [column.name for column in columns if column.isPartition])
         else:
-            self._no_rows().write.saveAsTable(self.location, "parquet", "ignore", self._partition_columns)
+            writer = self.layout.no_rows(self.spark).write
+            writer.saveAsTable(self.location, "parquet", mode="ignore", partitionBy=self._partition_columns)
 
     def _load(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         self.spark.catalog.refreshTable(self.location)
