@@ -13,11 +13,22 @@ from feedgauge.operators.ranking import top_rows
 from feedgauge.operators.reshape import variant_rows
 from feedgauge.operators.selection import both_logs
 from feedgauge.operators.series import POINT_COLUMNS, SERIES_KEYS
+from feedgauge.sinks import files
 from feedgauge.sinks.outbox import Outbox
+from feedgauge.sinks.snapshots import SnapshotTable
+from feedgauge.sinks.tables import Layout
 from feedgauge.sources.logs import Source, stream_feed, stream_messages
 from feedgauge.sources.schemas import SERVICES
 from feedgauge.streaming.queries import start
-from feedgauge.streaming.series import GRACE, closing_quarter_hours, read_points, series_folders, start_points, timely
+from feedgauge.streaming.series import (
+    GRACE,
+    POINT_SCHEMA,
+    closing_quarter_hours,
+    read_points,
+    series_folders,
+    start_points,
+    timely,
+)
 
 # How many quarter hours in a row must be empty before a service counts as silent.
 PATIENCE = 2
@@ -102,17 +113,19 @@ def _watch(
 ) -> StreamingQuery:
     """Publish what `judge` says about each new point, given the `memory` points before it.
 
-    The stored points are the history, so it survives a stop, and the outbox ignores a replayed batch.
+    Those points are kept beside the query's progress, so they survive a stop and a batch never reads the whole
+    series. The history's version is the number of batches that are done.
     """
-    keys = list(SERIES_KEYS)
-
-    def publish(new_points: DataFrame, _: int) -> None:
-        # One row per watched series.
-        firsts = F.broadcast(new_points.groupBy(keys).agg(F.min("t15").alias("first_new")))
-        is_new = F.col("t15") >= F.col("first_new")
-        earlier = read_points(new_points.sparkSession, folders).join(firsts, keys).where(~is_new)
-        history = top_rows(earlier, keys, [F.desc("t15")], memory, "age").select(*POINT_COLUMNS)
-        messages = judge(history.union(new_points))
-        outbox.publish(messages.join(firsts, keys).where(is_new).drop("first_new"))
-
-    return start(spark, read_points(spark, folders, streaming=True).writeStream.foreachBatch(publish), state, every)
+    history = SnapshotTable(spark, f"{state}/history", Layout(POINT_SCHEMA))
+
+    def publish(new_points: DataFrame, batch_id: int) -> None:
+        if history.version() <= batch_id:
+            points = history.read().union(new_points)
+            outbox.publish(judge(points).join(new_points, [*SERIES_KEYS, "t15"], "left_semi"))
+            history.commit(top_rows(points, SERIES_KEYS, [F.desc("t15")], memory, "age"))
+
+    # The queries that fill the folders may start later than this one.
+    for folder in folders:
+        files.make_folder(spark, folder)
+    writer = read_points(spark, folders, streaming=True).writeStream.foreachBatch(publish)
+    return start(spark, writer, f"{state}/progress", every)

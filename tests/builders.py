@@ -48,7 +48,9 @@ def arrow_table(rows: Iterable[Mapping | Sequence], schema: StructType) -> pa.Ta
 def land(folder: Path, rows: Iterable[Mapping | Sequence], schema: StructType) -> str:
     """Add the rows to `folder` as a new Parquet file, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, schema), folder / f"{uuid4().hex}.parquet")
+    # Spark ignores hidden files, so a running stream never sees half of one.
+    pq.write_table(arrow_table(rows, schema), folder / ".incoming")
+    (folder / ".incoming").rename(folder / f"{uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -53,6 +53,13 @@ def crash_after(patch, owner, method):
     patch.setattr(owner, method, crashing)
 
 
+def wait_until(condition, query, seconds=300):
+    """Wait for a running query to bring a condition about. Its failure is raised."""
+    deadline = time.monotonic() + seconds
+    while not condition() and time.monotonic() < deadline:
+        query.awaitTermination(1)
+
+
 def test_a_point_appears_once_when_its_own_log_has_moved_on(spark, deliver, places):
     job = places("target", "state")
 
@@ -67,7 +74,8 @@ def test_a_point_appears_once_when_its_own_log_has_moved_on(spark, deliver, plac
     assert users_after(feed=[*stragglers, view("2023-07-01 10:30")]) == [("feed", START, 2)]
 
 
-def test_alerts_keep_their_history_and_are_not_repeated_after_a_crash(spark, deliver, tmp_path, monkeypatch):
+@pytest.mark.parametrize("crash", [(Table, "append"), (SnapshotTable, "commit")], ids=["published", "remembered"])
+def test_alerts_keep_their_history_and_are_not_repeated_after_a_crash(spark, deliver, tmp_path, monkeypatch, crash):
     series, outbox = f"{tmp_path}/series", f"{tmp_path}/outbox"
 
     def run(counts, first_step):
@@ -77,13 +85,28 @@ def test_alerts_keep_their_history_and_are_not_repeated_after_a_crash(spark, del
 
     run([4] * 11, first_step=0)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
-        crash_after(patch, Table, "append")
+        crash_after(patch, *crash)
         run([9, 9, 9], first_step=11)
     finish(start_alerts(spark, series=series, outbox=outbox, state=f"{tmp_path}/state"))
 
     assert rows_of(read_outbox(spark, outbox).select("dedup_key")) == [("feed/views/2023-07-01 12:45",)]
 
 
+def test_alerts_are_published_while_the_streams_keep_running(spark, deliver, tmp_path):
+    series, outbox, every = f"{tmp_path}/series", f"{tmp_path}/outbox", timedelta(seconds=1)
+    watcher = start_alerts(spark, series=series, outbox=outbox, state=f"{tmp_path}/state", every=every)
+    queries = [*start_series(spark, **deliver(), target=series, state=f"{tmp_path}/series_state", every=every), watcher]
+    try:
+        deliver(views_per_interval(START, [*[4] * 11, 9, 9, 9]))
+        wait_until(lambda: not read_outbox(spark, outbox).isEmpty(), watcher)
+        assert rows_of(read_outbox(spark, outbox).select("dedup_key")) == [("feed/views/2023-07-01 12:45",)]
+        assert all(query.isActive for query in queries)
+        watcher.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def test_the_clock_alone_raises_a_silence_alert(spark, deliver, tmp_path):
     logs = deliver(feed=[view(START)] * 3)
     ticks, beats, outbox = StructType([FEED_LOG["time"]]), f"{tmp_path}/beats", f"{tmp_path}/outbox"
@@ -109,9 +132,7 @@ def test_the_wall_clock_moves_the_watermark_of_silent_streams(spark, deliver, pl
         return datetime.now(UTC) - at(watermark or "1970-01-01")
 
     try:
-        deadline = time.monotonic() + 120
-        while lag() > 2 * QUARTER_HOUR and time.monotonic() < deadline:
-            query.awaitTermination(1)
+        wait_until(lambda: lag() <= 2 * QUARTER_HOUR, query)
         assert QUARTER_HOUR <= lag() <= 2 * QUARTER_HOUR
     finally:
         query.stop()
