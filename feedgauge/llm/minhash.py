@@ -90,15 +90,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of several rows with one kept id, the one with the greatest text stays.
     """
     verdicts = near_duplicates(docs, similarity).where(F.col("doc_id").isNotNull())
-    per_id = verdicts.groupBy("doc_id", "kept").count()
-    affected = stored(per_id.where(~F.col("kept") | (F.col("count") > 1)))
-    untouched = docs.join(broadcast_if_small(affected.select("doc_id")), "doc_id", "anti")
-    repeated = affected.where("kept").select("doc_id")
-    if not repeated.isEmpty():
-        rows = docs.join(broadcast_if_small(repeated), "doc_id", "semi")
-        chosen = rows.groupBy("doc_id").agg(F.max_by(F.struct("*"), F.struct("text")).alias("row"))
-        untouched = untouched.union(chosen.select("row.*"))
-    return untouched.to(docs.schema)
+    affected = stored(verdicts.groupBy("doc_id", "kept").count().where(~F.col("kept") | (F.col("count") > 1)))
+    same_id, repeated = docs["doc_id"] == affected["doc_id"], affected.where("kept")
+    untouched = docs.join(broadcast_if_small(affected), same_id, "anti")
+    if repeated.isEmpty():
+        return untouched
+    rows = docs.join(broadcast_if_small(repeated), same_id, "semi")
+    chosen = rows.groupBy("doc_id").agg(F.max_by(F.struct("*"), F.struct("text")).alias("row"))
+    return untouched.union(chosen.select("row.*"))
 
 
 def sketch_texts(texts: DataFrame, similarity: Similarity, keep_sets: bool = False) -> DataFrame:

@@ -30,7 +30,7 @@ def spanning_links(members: DataFrame, matcher: Matcher, block_weight: int) -> D
     crowded = stored(sizes.where((F.col("blocks") > 1) & (F.col("rows") > 2)))
     sized = members.join(broadcast_if_small(crowded), "group", "left")
     anchors = F.least(F.lit(ANCHORS), F.ceil(F.col("rows") / F.col("blocks")))
-    is_anchor = F.ifnull(_draw("anchor", F.col("rows")) < anchors, F.lit(False))
+    is_anchor = F.col("blocks").isNotNull() & (_draw("anchor", F.col("rows")) < anchors)
     own_block = F.array(_draw("block", F.ifnull("blocks", F.lit(1))))
     block = F.explode(F.when(is_anchor, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_block))
     blocks = sized.select(*members.columns, block.alias("tile"), is_anchor.alias("leads"))
@@ -46,7 +46,8 @@ def _unsettled_tiles(members: DataFrame, links: DataFrame, block_weight: int) ->
     """Tiles that hold every pair of a group's members, but for the pairs within its largest connected part."""
     parts = links.groupBy("group", "root").count()
     largest = parts.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
-    settled = links.join(largest, ["group", "root"]).select("group", "id", F.lit(True).alias("settled")).distinct()
+    ends = F.explode(F.array("id", "root")).alias("id")
+    settled = links.join(largest, ["group", "root"]).select("group", ends, F.lit(True).alias("settled")).distinct()
     marked = stored(members.join(settled, ["group", "id"], "left").fillna(False, ["settled"]))
     is_settled, loose, own, other = F.col("settled"), F.col("loose_blocks"), F.col("block"), F.col("other_block")
     counts = marked.groupBy("group").agg(
