@@ -206,7 +206,8 @@ def _verify(tiles: DataFrame, threshold: float) -> DataFrame:
                     roots[start:end] = ids[start + merge_labels(np.arange(end - start), hosts[left], guests[right])]
             yield pa.record_batch({"id": ids, "partners": partners, "root": roots}).filter(pa.array(partners > 0))
 
-    return tiles.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(verify, "id long, partners long, root long")
+    ordered = tiles.repartition(*keys).sortWithinPartitions(*keys, "block")
+    return ordered.mapInArrow(verify, "id long, partners long, root long")
 
 
 def _slices(batches: Batches) -> Iterator[pa.RecordBatch]:
