@@ -125,16 +125,14 @@ def _rightwards(pattern: str, is_valid: Callable[[str], bool] = bool) -> Parser:
 
 
 def _both_ways(belongs: Callable[[str], bool], pattern: str, is_valid: Callable[[str], bool] = bool) -> Parser:
-    """A parser that reads `pattern` from the anchor on, and then takes in the characters before it that belong."""
+    """A parser that takes in the one or more characters before the anchor that belong, and reads `pattern` from there."""
     form = re.compile(pattern)
 
     def parse(text: str, at: int, floor: int) -> tuple[int, int, bool]:
-        if not (match := form.match(text, at)):
-            return at, at, False
-        start = at
-        while start > floor and belongs(text[start - 1]):
+        start, match = at, form.match(text, at)
+        while match and start > floor and belongs(text[start - 1]):
             start -= 1
-        return start, match.end(), is_valid(text[start : match.end()])
+        return (start, match.end(), is_valid(text[start : match.end()])) if start < at else (at, at, False)
 
     return parse
 
@@ -188,17 +186,14 @@ def _after_cue(cues: Sequence[str], value: str, is_valid: Callable[[str], bool])
 
 
 _MAILBOX = frozenset(string.ascii_letters + string.digits + "._%+-")
-_AT_SPELLINGS = ("[at]", "(at)", "{at}", " [at] ", " (at) ", " {at} ")
+_AT_SPELLINGS = ("[at]", "(at)", "{at}", " [at", " (at", " {at")
 _STREET_WORDS = ("Street", "Avenue", "Road", "Boulevard", "Lane", "Drive")
 _STREET_WORD = re.compile(rf" (?:{'|'.join(_STREET_WORDS)})\b")
 _HOUSE = re.compile(r"\b[0-9]{1,5}[A-Za-z]?(?: [A-Z][\w'-]*){1,4}\Z")
 
 # Each kind's anchors and parser.
 KINDS: dict[str, tuple[Sequence[str], Parser]] = {
-    "email": (
-        "@",
-        _both_ways(lambda char: char in _MAILBOX, r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda found: found[0] != "@"),
-    ),
+    "email": ("@", _both_ways(lambda char: char in _MAILBOX, r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")),
     "ip": (string.digits, _rightwards(r"[0-9]++(?:\.[0-9]++){3}", _is_ipv4)),
     "card": (string.digits, _rightwards(r"[0-9](?:[ -]?[0-9])++", _is_card)),
     "phone": ("+", _rightwards(r"\+[0-9][ ().0-9-]+[0-9]", _has_digits(9, 15))),
@@ -208,7 +203,6 @@ KINDS: dict[str, tuple[Sequence[str], Parser]] = {
         _both_ways(
             lambda char: char in _MAILBOX or char.isalnum(),
             r"(?i)(?:@| ?[\[({]at[\])}] ?)[\w-]++(?:(?:\.| ?[\[({]dot[\])}] ?)[\w-]++)++",
-            lambda found: found[0] not in "@ [({",
         ),
     ),
     "login": (("://",), _rightwards(r"://([^\s/@:]{1,128}(?::[^\s/@]{0,256})?)(?=@[\w\[])")),
@@ -230,7 +224,8 @@ KINDS: dict[str, tuple[Sequence[str], Parser]] = {
         ("account", "acct", "konto", "compte", "cuenta"), r"[A-Z]{0,4}[0-9](?:[ -]?[0-9]){5,23}", _has_digits(6, 24)
     ),
     "identity": _after_cue(("ssn", "passport", "licence", "license", "dni"), r"[A-Z0-9][A-Z0-9-]{5,17}", _has_digits(6, 14)),
-    # A card number that stands next to other digits, with which it fails as a whole.
+    # Numbers that stand next to other digits, with which they fail as a whole.
+    "adjoined_phone": ("+", _rightwards(r"\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,4}(?![0-9])", _has_digits(9, 15))),
     "adjoined_card": (
         string.digits,
         _rightwards(r"(?<![\w.])(?:[0-9]{13,19}|[0-9]{4}(?:-[0-9]{4}){3})(?![0-9])", _is_card),
