@@ -2,8 +2,8 @@
 
 A text is predicted bit by bit. Each predictor hashes a number of the preceding bytes and knows, from the whole training
 corpus, the odds of the next bit there. A mixer adds up the predictors' log odds with one of several sets of weights,
-chosen by a gate, and a last stage refines the sum according to its strength. Mixer and refiner learn as they read, and
-begin afresh with every text, so a score depends on neither the order nor the partitioning of the rows.
+chosen by a gate, and an adaptive map refines the sum. Mixer and map learn as they read, and begin afresh with every
+text, so a score depends on neither the order nor the partitioning of the rows.
 """
 
 import math
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.llm.batches import Batches, bounds_of, matrix_column, text_slices, to_matrix
+from feedgauge.llm.batches import Batches, bounds_of, text_slices
 from feedgauge.llm.words import GOLDEN, utf8_texts
 
 # Stands before a text in place of the eight bytes of history. Normalized text has no tabs.
@@ -25,124 +25,127 @@ PADDING = b"\t" * 8
 ODDS_STEP = 1 / 12
 # Added to the counts of both bits.
 PRIOR_COUNT = 0.4
+# The refining map is linear between these log odds, and flat beyond the last.
+KNOTS = (1, 3, 12)
 # The counts of a task travel in this many parts, so that many tasks can add them up.
 COUNT_PARTS = 256
 # So many texts are read side by side.
-COHORT = 128
-
-_NIBBLE_SALT = np.uint64(0xD6E8FEB86659FD93)
+COHORT = 96
 
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The context lengths (`orders`), each hashed to 2^`slot_bits` slots, and how the weights learn.
+    """The lengths of the contexts (`orders`), which are hashed to 2^`slot_bits` slots, and how the weights learn.
 
     They are updated after every `stride` bytes, by at most `mixer_rate` and `refiner_rate`.
     """
 
     orders: Sequence[int] = (1, 2, 3, 5)
-    slot_bits: int = 17
+    slot_bits: int = 19
     stride: int = 64
-    mixer_rate: float = 0.05
+    mixer_rate: float = 0.1
     refiner_rate: float = 0.02
 
     def __post_init__(self) -> None:
-        if len(self.orders) < 3 or not all(0 < short < long <= 8 for short, long in pairwise(self.orders)):
-            raise ValueError("Expected three or more ascending orders between 1 and 8.")
+        if len(self.orders) < 2 or not all(0 < short < long <= 8 for short, long in pairwise(self.orders)):
+            raise ValueError("Expected two or more ascending orders between 1 and 8.")
+        if self.slot_bits < 8 or self.stride < 1:
+            raise ValueError("Expected 8 slot bits or more, and a positive stride.")
 
 
 def learn_odds(training: DataFrame, model: MixingModel = MixingModel()) -> np.ndarray:
-    """The predictors' tables, counted over every byte of every ``text`` in `training`.
+    """The predictors' table, counted over every byte of every ``text`` in `training`.
 
-    Counting goes by half bytes. For each order, slot and half byte, the result packs into 32 bits the log odds with
-    which the slot expects each of its four bits. Its size is fixed by `model`, at 64 bytes for each order and slot.
+    Counting goes by half bytes. For each slot and half byte, the result packs into 32 bits the log odds against each of
+    its four bits. Its size is fixed by `model`, at 64 bytes a slot.
     """
     cells = 16 << model.slot_bits
-    width = len(model.orders) * cells // COUNT_PARTS
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        counts, pending = np.zeros((len(model.orders), cells), np.int32), 0
-        for rows in text_slices(batches, 2**16):
-            stream = np.frombuffer(_stream(_normalized(rows["text"])), np.uint8)
-            history, current = _histories(stream)[: len(stream) - 8], stream[8:]
-            in_text = current != PADDING[0]
-            for table, seen in zip(counts, _cells(history[in_text], current[in_text], model)):
-                np.add.at(table, seen.ravel(), np.int32(1))
-            if (pending := pending + len(stream)) >= 2**29:
+        counts, counted = np.zeros(cells, np.uint32), 0
+        for rows in text_slices(batches, 2**18):
+            counted += _count_cells(counts, rows["text"], model)
+            if counted >= 2**31:
                 yield from _parts(counts)
-                counts, pending = np.zeros_like(counts), 0
+                counts, counted = np.zeros_like(counts), 0
         yield from _parts(counts)
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(to_matrix(rows["counts"], width, np.int32).sum(axis=0, dtype=np.int64) for rows in batches)
+        total = np.zeros(cells // COUNT_PARTS, np.int64)
+        for rows in batches:
+            for used, counts in zip(rows["used"].to_pylist(), rows["counts"].to_pylist()):
+                total[np.unpackbits(np.frombuffer(used, np.uint8)).view(bool)] += np.frombuffer(counts, np.uint32)
         yield pa.record_batch({"part": [key[0].as_py()], "odds": [_packed_odds(total.reshape(-1, 16)).tobytes()]})
 
-    counted = training.select(F.col("text").cast("string")).mapInArrow(count, "part long, counts array<int>")
-    odds = np.zeros((COUNT_PARTS, width), np.uint32)
-    for part, packed in counted.groupBy("part").applyInArrow(add_up, "part long, odds binary").collect():
+    parts = training.select(F.col("text").cast("string")).mapInArrow(count, "part long, used binary, counts binary")
+    odds = np.zeros((COUNT_PARTS, cells // COUNT_PARTS), np.uint32)
+    for part, packed in parts.groupBy("part").applyInArrow(add_up, "part long, odds binary").collect():
         odds[part] = np.frombuffer(packed, np.uint32)
-    return odds.reshape(len(model.orders), cells)
+    return odds.ravel()
 
 
 def text_bits(column: pa.Array, odds: np.ndarray, model: MixingModel) -> tuple[np.ndarray, np.ndarray]:
     """For each text, the bits that the model needs to write it, and its length in bytes once normalized."""
     texts = _normalized(column)
     lengths = np.array([len(text) for text in texts], np.int64)
-    stream = np.frombuffer(_stream(texts) + bytes(model.stride), np.uint8)
-    starts, bits = bounds_of(lengths + len(PADDING)), np.zeros(len(texts))
-    longest_first = np.argsort(-lengths)
-    for cohort in np.split(longest_first, range(COHORT, len(texts), COHORT)):
+    history = _histories(PADDING.join([b"", *texts, bytes(model.stride)]), model.stride + 1)
+    starts, nats = bounds_of(lengths + len(PADDING)), np.zeros(len(texts))
+    for cohort in np.split(np.argsort(-lengths), range(COHORT, len(texts), COHORT)):
         mixer = _Mixer(len(cohort), model)
         for done in range(0, lengths[cohort[0]], model.stride):
-            reading, places = cohort[lengths[cohort] > done], done + np.arange(model.stride)
-            positions = starts[reading, None] + places
-            cells = _cells(_histories(stream)[positions], stream[positions + 8], model)
-            losses = mixer.read(np.stack([table.take(seen) for table, seen in zip(odds, cells)], axis=2))
-            in_text = np.repeat(places < lengths[reading, None], 4, axis=1)
-            bits[reading] += (losses * in_text).sum(axis=1) / math.log(2)
-    return bits, lengths
+            reading = cohort[lengths[cohort] > done]
+            losses = mixer.read(odds.take(_cells(history[starts[reading] + done], model), mode="wrap"))
+            for row in np.flatnonzero(lengths[reading] < done + model.stride):
+                losses[row, 4 * (lengths[reading[row]] - done) :] = 0
+            nats[reading] += losses.sum(axis=1)
+    return nats / math.log(2), lengths
+
+
+class _Weights:
+    """A set of weights for each text, which move down their slopes in steps that shrink as AdaGrad's do."""
+
+    def __init__(self, initial: np.ndarray, texts: int, rate: float) -> None:
+        self.values, self.rate = np.repeat(initial[None].astype(np.float32), texts, axis=0), rate
+        self.squares = np.full_like(self.values, 100)
+
+    def learn(self, slopes: np.ndarray) -> None:
+        texts = len(slopes)
+        self.squares[:texts] += slopes**2
+        self.values[:texts] -= self.rate * slopes / np.sqrt(self.squares[:texts])
 
 
 class _Mixer:
-    """The weights of a cohort of texts, which drop out of it from the last one on.
+    """Mixes for a cohort of texts, which drop out of it from the last one on.
 
-    The gate picks a set of weights by the half of the byte, and by how many of the two longest contexts are known.
-    All log odds are in favour of the bit that really comes. Every step is an odd function of them, so the other bit would
+    The gate picks one of four sets of weights, by the half of the byte and by whether the longest context is known.
+    All log odds are against the bit that really comes. Every step is an odd function of them, so the other bit would
     get the complementary probability.
     """
 
-    GATES = 3
-    STRENGTHS = 8
-
     def __init__(self, texts: int, model: MixingModel) -> None:
-        self.model, inputs = model, len(model.orders)
-        trust_longest_known = 0.3 / inputs + 0.75 * np.eye(inputs, dtype=np.float32)[-self.GATES :]
-        self.weights = np.tile(trust_longest_known, (texts, 2, 1, 1))
-        self.gains = np.ones(texts * self.STRENGTHS, np.float32)
-        self.weight_squares, self.gain_squares = np.full_like(self.weights, 100), np.full_like(self.gains, 100)
+        trust_longest_known = 0.15 / len(model.orders) + 0.85 * np.eye(len(model.orders))[-2:]
+        self.mixing = _Weights(np.stack([trust_longest_known] * 2), texts, model.mixer_rate)
+        self.refining = _Weights(np.eye(len(KNOTS))[-1:], texts, model.refiner_rate)
+        self.knots = np.repeat(np.float32(KNOTS)[:, None], 8 * model.stride, axis=1)
 
     def read(self, packed: np.ndarray) -> np.ndarray:
-        """Take odds by text, half, order and byte; return the loss in nats of each text's bits, and then learn from it."""
-        texts = len(packed)
+        """Take odds by text, half, order and byte. Return each text's losses in nats, four a byte, and learn from them."""
+        texts, bits = len(packed), 4 * packed.shape[3]
         inputs = packed.view(np.int8).astype(np.float32)
-        known = (packed[:, :, -2] != 0).view(np.uint8) + (packed[:, :, -1] != 0)
-        # A byte's gate holds for the four bits of its half.
-        gates = ((known[:, :, None] == np.arange(self.GATES, dtype=np.uint8)[:, None]) * np.uint32(0x01010101)).view(np.uint8)
-        gates = gates.astype(np.float32)
-        mixed = np.einsum("thgb,thgb->thb", (self.weights[:texts] * ODDS_STEP) @ inputs, gates)
-
-        slots = np.minimum(np.abs(mixed), self.STRENGTHS - 1).astype(np.intp)
-        slots += self.STRENGTHS * np.arange(texts)[:, None, None]
-        against = np.exp(np.clip(-mixed * self.gains.take(slots), -30, 30))
-        errors = against / (1 + against)
-
-        weight_slopes = (gates * errors[:, :, None]) @ inputs.swapaxes(2, 3) * ODDS_STEP
-        gain_slopes = np.bincount(slots.ravel(), (errors * mixed).ravel(), len(self.gains))
-        self.weight_squares[:texts] += weight_slopes**2
-        self.gain_squares += gain_slopes**2
-        self.weights[:texts] += self.model.mixer_rate * weight_slopes / np.sqrt(self.weight_squares[:texts])
-        self.gains += self.model.refiner_rate * gain_slopes / np.sqrt(self.gain_squares)
-        return np.log((1 + against[:, 0]) * (1 + against[:, 1]))
+        known = (np.minimum(packed[:, :, -1], 1) * np.uint32(0x01010101)).view(np.uint8).astype(np.float32)
+        by_gate = (self.mixing.values[:texts] * ODDS_STEP) @ inputs
+        mixed = (by_gate[:, :, 0] + known * (by_gate[:, :, 1] - by_gate[:, :, 0])).reshape(texts, -1)
+
+        stretches = np.maximum(np.minimum(mixed[:, None], self.knots), -self.knots)
+        refined = (self.refining.values[:texts] @ stretches).reshape(texts, 2, bits)
+        surprise = 1 + np.exp(refined)
+        errors = 1 - 1 / surprise
+
+        self.refining.learn(errors.reshape(texts, 1, -1) @ stretches.swapaxes(1, 2))
+        self.refining.values.clip(-2, 2, out=self.refining.values)
+        np.subtract(errors, np.multiply(errors, known, out=by_gate[:, :, 1]), out=by_gate[:, :, 0])
+        self.mixing.learn(by_gate @ inputs.swapaxes(2, 3) * ODDS_STEP)
+        return np.log(surprise[:, 0] * surprise[:, 1])
 
 
 def _normalized(column: pa.Array) -> list[bytes]:
@@ -150,39 +153,49 @@ def _normalized(column: pa.Array) -> list[bytes]:
     return [b" ".join(text.lower().split()) + b"\n" for text in utf8_texts(column)]
 
 
-def _stream(texts: list[bytes]) -> bytes:
-    return PADDING.join([b"", *texts])
+def _histories(stream: bytes, width: int) -> np.ndarray:
+    """A view with a row for each position of `stream`: the eight bytes from there, and from the next ones, as numbers."""
+    return np.ndarray((len(stream) - 6 - width, width), ">u8", stream, strides=(1, 1))
 
 
-def _histories(stream: np.ndarray) -> np.ndarray:
-    """The eight bytes from each position on as a number, the latest of them highest."""
-    return np.ndarray(len(stream) - 7, "<u8", stream, strides=(1,))
+def _cells(histories: np.ndarray, model: MixingModel) -> np.ndarray:
+    """The cells, by row, half, order and byte, of the byte that leads from each of the `histories` to the next.
 
-
-def _cells(history: np.ndarray, current: np.ndarray, model: MixingModel) -> Iterator[np.ndarray]:
-    """For each order, the table cells of the `current` bytes, with an axis for their two halves before the last."""
-    high = (current >> 4).astype(np.uint64)
-    halves = np.stack([high, (current & 15).astype(np.uint64)], axis=-2)
-    salts = np.stack([np.zeros_like(high), (high + 1) * _NIBBLE_SALT], axis=-2)
-    for order in model.orders:
-        cells = ((history >> (64 - 8 * order)) * GOLDEN)[..., None, :] + salts
-        cells >>= 64 - model.slot_bits
-        cells <<= 4
-        cells |= halves
-        yield cells.view(np.int64)
+    A context's slot holds the first half of the byte, and that half picks one of the 16 slots before it for the second.
+    """
+    histories = histories.astype(np.uint64)
+    multipliers = GOLDEN << (64 - 8 * np.array(model.orders, np.uint64))
+    slots = histories[:, None, :-1] * multipliers[:, None]
+    slots >>= 64 - model.slot_bits
+    slots <<= 4
+    byte = histories[:, 1:].view(np.int64) & 255
+    return slots.view(np.int64)[:, None] + np.stack([byte >> 4, byte - 256], axis=1)[:, :, None]
+
+
+def _count_cells(counts: np.ndarray, column: pa.Array, model: MixingModel, step: int = 2**13) -> int:
+    """Add every byte of the texts to `counts`, and return a bound on how much any cell has grown."""
+    histories = _histories(PADDING.join([b"", *_normalized(column)]), 1).T
+    for start in range(0, histories.size - 1, step):
+        part = histories[:, start : start + step + 1].astype(np.uint64)
+        cells, padding = _cells(part, model), np.flatnonzero(part[0, 1:] & 255 == PADDING[0])
+        np.add.at(counts, cells.ravel(), np.uint32(1))
+        np.subtract.at(counts, cells[..., padding].ravel(), np.uint32(1))
+    return 2 * len(model.orders) * histories.size
 
 
 def _parts(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for part, values in enumerate(counts.reshape(COUNT_PARTS, 1, -1)):
-        if values.any():
-            yield pa.record_batch({"part": [part], "counts": matrix_column(values)})
+    """Each part of the table as a bitmap of the cells that were ``used``, and their ``counts``."""
+    for part, values in enumerate(counts.reshape(COUNT_PARTS, -1)):
+        if (used := values > 0).any():
+            columns = {"part": part, "used": np.packbits(used).tobytes(), "counts": values[used].tobytes()}
+            yield pa.RecordBatch.from_pylist([columns])
 
 
 def _packed_odds(counts: np.ndarray) -> np.ndarray:
-    """From each slot's counts of the 16 half bytes, the log odds of each one's bits given those before."""
+    """From each slot's counts of the 16 half bytes, the log odds against each one's bits, given those before."""
     odds = np.empty((*counts.shape, 4), np.int8)
     for bit in range(4):
         branches = np.log(counts.reshape(len(counts), 2**bit, 2, -1).sum(axis=3) + PRIOR_COUNT)
-        steps = np.clip(np.rint((branches - branches[:, :, ::-1]) / ODDS_STEP), -127, 127)
+        steps = np.clip(np.rint((branches[:, :, ::-1] - branches) / ODDS_STEP), -127, 127)
         odds[:, :, bit] = np.repeat(steps.reshape(len(counts), -1), 8 >> bit, axis=1)
     return odds

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,14 +45,15 @@ def score_texts(
 
     def score(batches: Batches) -> Iterator[pa.RecordBatch]:
         common_words, log_counts, odds = tables.value
-        for rows in text_slices(batches, 2**22):
+        index = pd.Index(common_words)
+        for rows in text_slices(batches, 2**24):
             bits, n_bytes = text_bits(rows["text"], odds, model)
-            looked_up = _look_up(rows["text"], common_words, log_counts)
-            yield pa.record_batch({"doc_id": rows["doc_id"], "bits": bits, "n_bytes": n_bytes, **looked_up})
+            counted = pa.concat_batches([_look_up(part, index, log_counts) for part in text_slices([rows])])
+            yield counted.append_column("bits", pa.array(bits)).append_column("n_bytes", pa.array(n_bytes))
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    schema = "doc_id long, bits double, n_bytes long, n_words long, common_logs double, rare array<long>"
-    scored = stored(texts.mapInArrow(score, schema).withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
+    schema = "doc_id long, n_words long, n_rare long, common_logs double, rare array<long>, bits double, n_bytes long"
+    scored = stored(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
     rare = (
         scored.select("row", F.explode("rare").alias("word"))
         .join(vocabulary, "word")
@@ -93,16 +95,13 @@ def count_words(docs: DataFrame) -> DataFrame:
     return tallies.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _look_up(texts: pa.Array, common_words: np.ndarray, log_counts: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
-    """Each text's number of words, the sum of `log_counts` over its common ones, and the others."""
-    words = hash_words(utf8_texts(texts))
+def _look_up(rows: pa.RecordBatch, common_words: pd.Index, log_counts: np.ndarray) -> pa.RecordBatch:
+    """Each text's numbers of words, the sum of `log_counts` over its common ones, and the rare ones."""
+    words = hash_words(utf8_texts(rows["text"]))
     hashes, n_words = words.hashes.view(np.int64), np.diff(words.bounds)
-    text = np.repeat(np.arange(len(texts)), n_words)
-    places = np.searchsorted(common_words, hashes)
-    is_common = places < len(common_words)
-    is_common[is_common] = common_words[places[is_common]] == hashes[is_common]
-    return {
-        "n_words": n_words,
-        "common_logs": np.bincount(text[is_common], log_counts[places[is_common]], len(texts)).astype(np.float64),
-        "rare": list_column(hashes[~is_common], np.bincount(text[~is_common], minlength=len(texts))),
-    }
+    text, places = np.repeat(np.arange(len(rows)), n_words), common_words.get_indexer(hashes)
+    is_rare = places < 0
+    n_rare = np.bincount(text[is_rare], minlength=len(rows))
+    common_logs = np.bincount(text[~is_rare], log_counts[places[~is_rare]], len(rows)).astype(np.float64)
+    columns = [rows["doc_id"], n_words, n_rare, common_logs, list_column(hashes[is_rare], n_rare)]
+    return pa.record_batch(columns, ["doc_id", "n_words", "n_rare", "common_logs", "rare"])
