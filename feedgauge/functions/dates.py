@@ -3,6 +3,7 @@
 Everything here is arithmetic on the epoch, so the session's time zone never changes a result.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
@@ -40,6 +41,17 @@ class DateRange:
 ALL_DAYS = DateRange()
 
 
+def stretches(days: Collection[date], longest: int | None = None) -> list[DateRange]:
+    """Group `days` into runs of consecutive ones, optionally of at most `longest` days each."""
+    runs: list[DateRange] = []
+    for day in sorted(days):
+        if runs and day - runs[-1].last == DAY and (day - runs[-1].first).days != longest:
+            runs[-1] = DateRange(runs[-1].first, day)
+        else:
+            runs.append(DateRange(day, day))
+    return runs
+
+
 def as_utc(moment: date | datetime) -> datetime:
     """`moment` as an instant: a date is its midnight, and a time without a zone is in UTC."""
     if not isinstance(moment, datetime):
@@ -47,6 +59,11 @@ def as_utc(moment: date | datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def epoch_microseconds(moment: datetime) -> int:
+    """The microseconds from the start of 1970 to `moment`."""
+    return (as_utc(moment) - _EPOCH) // timedelta(microseconds=1)
+
+
 def floor_time(moment: datetime, every: timedelta) -> datetime:
     """The start of the interval of length `every` that holds `moment`."""
     return _EPOCH + (as_utc(moment) - _EPOCH) // every * every

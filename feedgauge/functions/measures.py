@@ -57,6 +57,11 @@ def id_sketch(ids: Column | str) -> Column:
     return F.theta_sketch_agg(ids, SKETCH_SIZE_BITS)
 
 
+def sketch_union(sketches: Column | str) -> Column:
+    """Aggregate: the `id_sketch` of all the ids that some sketches were made from."""
+    return F.theta_union_agg(sketches, SKETCH_SIZE_BITS)
+
+
 def estimated_distinct(ids: Column | str) -> Column:
     """Aggregate: the estimated number of distinct non-null ids."""
     return F.theta_sketch_estimate(id_sketch(ids))

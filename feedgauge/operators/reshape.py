@@ -39,6 +39,11 @@ def by_grain(rows: DataFrame, grains: Sequence[str]) -> DataFrame:
     return rows.select("*", variant_rows(periods))
 
 
+def negated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`rows` with the sign of every column but the `keys` turned, so that summing takes them back."""
+    return rows.withColumns({name: -F.col(name) for name in rows.columns if name not in keys})
+
+
 def fill_steps(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,5 +1,7 @@
 """The few file system calls that the sinks need, on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,22 @@ def touch(spark: SparkSession, file: str) -> None:
     file_system.create(path).close()
 
 
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Create a small file."""
+    file_system, path = _resolve(spark, file)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, file: str) -> str | None:
+    """The content of a small file, or None if there is no such file."""
+    file_system, path = _resolve(spark, file)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     """The last component of every path that matches a glob `pattern`."""
     file_system, path = _resolve(spark, pattern)

@@ -1,11 +1,15 @@
 """A table that is rewritten as a whole, often from its own previous content."""
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.sinks import files
 from feedgauge.sinks.tables import Layout
 
 _MARKER = "_version-"
+_NOTE = "_note.json"
 # The current version, the one being written, and one more for readers that are still running.
 _SLOTS = 3
 
@@ -14,7 +18,9 @@ class SnapshotTable:
     """Numbered versions of a table, of which readers see the last complete one.
 
     Versions take turns in three subfolders. A marker file, written after the data, completes a
-    version, so a job that stops halfway leaves the previous version in force.
+    version, so a job that stops halfway leaves the previous version in force. A version can carry a
+    note, such as how far its job has read. Several tables change as one if the others are read and
+    committed under the version numbers of the one that is committed last.
     """
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout):
@@ -27,17 +33,23 @@ class SnapshotTable:
         markers = files.names_matching(self.spark, f"{self.folder}/slot-*/{_MARKER}*")
         return max((int(marker.removeprefix(_MARKER)) for marker in markers), default=0)
 
-    def read(self) -> DataFrame:
-        """The rows of the last complete version; none before the first."""
-        version = self.version()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of the last complete version, or of the one before if that is named. Version 0 has none."""
+        version = self.version() if version is None else version
         if version == 0:
             return self.layout.no_rows(self.spark)
         return self.spark.read.schema(self.layout.schema).parquet(self._slot(version))
 
-    def commit(self, rows: DataFrame) -> None:
-        """Store `rows` as the next version. They may be derived from `read`."""
-        version = self.version() + 1
+    def note(self) -> dict:
+        """The note of the last complete version; empty if it has none."""
+        return json.loads(files.read_text(self.spark, f"{self._slot(self.version())}/{_NOTE}") or "{}")
+
+    def commit(self, rows: DataFrame, note: Mapping | None = None, version: int | None = None) -> None:
+        """Store `rows` as the next version, or as the given one. They may be derived from the version before it."""
+        version = version or self.version() + 1
         self.layout.typed(rows).write.parquet(self._slot(version), mode="overwrite")
+        if note:
+            files.write_text(self.spark, f"{self._slot(version)}/{_NOTE}", json.dumps(note))
         files.touch(self.spark, f"{self._slot(version)}/{_MARKER}{version}")
 
     def _slot(self, version: int) -> str:

@@ -104,6 +104,9 @@ class Table(ABC):
                 self._empty_partition(partition)
         self._overwrite_partitions(self._arranged(rows))
 
+    def show_columns(self) -> None:
+        """Let readers who do not know the layout open the table although it has no rows. A catalog does that itself."""
+
     def _partitions_of(self, rows: DataFrame) -> set[Partition]:
         return {row[0] for row in rows.select(self.layout.partition_by).distinct().collect()}
 
@@ -127,6 +130,10 @@ class Table(ABC):
     def create_if_missing(self) -> None:
         """Create the table, or check that the existing one has the declared layout."""
 
+    @abstractmethod
+    def state_folder(self) -> str:
+        """Where the jobs that write the table keep their progress. Readers of the table do not see it."""
+
     @abstractmethod
     def _load(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows of at least the given partitions."""
@@ -157,6 +164,13 @@ class FolderTable(Table):
         if not self._reader().schema(self.schema).parquet(sample).isEmpty():
             self._check(self._reader().parquet(sample), partition_columns)
 
+    def state_folder(self) -> str:
+        return f"{self.location.rstrip('/')}/_state"
+
+    def show_columns(self) -> None:
+        if not self._partition_folders():
+            self._empty_partition(date(1970, 1, 1))
+
     def _load(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         folders = [self.location]
         if partitions is not None:
@@ -197,6 +211,10 @@ class CatalogTable(Table):
             writer = self.layout.no_rows(self.spark).write
             writer.saveAsTable(self.location, "parquet", mode="ignore", partitionBy=self._partition_columns)
 
+    def state_folder(self) -> str:
+        table = self.spark.catalog.getTable(self.location)
+        return f"{self.spark.catalog.getDatabase(table.database).locationUri}/_state/{table.name}"
+
     def _load(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         self.spark.catalog.refreshTable(self.location)
         return self.spark.table(self.location)
