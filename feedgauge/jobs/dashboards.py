@@ -3,12 +3,12 @@
 Each refresh stores its panels in the folder `output`, replacing those of the refresh before.
 """
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from feedgauge.functions.dates import ALL_DAYS, DAY, DateRange
+from feedgauge.functions.dates import ALL_DAYS, DateRange
+from feedgauge.jobs.arrivals import Mark, arrivals
 from feedgauge.operators import audience, feed_panels, today
 from feedgauge.operators.selection import NO_FILTER, EventFilter, on_days
 from feedgauge.runtime import cached
@@ -70,19 +70,19 @@ def refresh_service_dashboard(
 
 
 def update_trailing_audiences(
-    spark: SparkSession, *, feed: Source, messages: Source, target: str, late_days: int = 4
+    spark: SparkSession, *, feed: Source, messages: Source, target: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Estimate each day's DAU and its trailing 7-day and 30-day audiences, from stored daily sketches.
 
-    The sketches are kept in the folder `target`. Only new days are sketched, and the `late_days` before the
-    last stored one, which late events may have changed. Older events are not read again.
+    The sketches are kept in the folder `target`. Each run merges into them the events that have arrived since the last,
+    whatever day those belong to. Merging an event twice changes nothing, so rows that claim to arrive after `as_of`,
+    by default now, are counted but do not move the job's mark.
     """
-    feed, messages = read_feed(spark, feed), read_messages(spark, messages)
     table = SnapshotTable(spark, target, AUDIENCE_SKETCHES)
-    kept, days = table.read(), ALL_DAYS
-    # An event dated in the future must not make the days before it look finished.
-    if last_stored := kept.where(F.col("day") <= F.current_date()).agg(F.max("day")).first()[0]:
-        days = DateRange(first=last_stored - late_days * DAY)
-        kept = kept.where(F.col("day") < days.first)
-    table.commit(kept.unionByName(audience.daily_sketches(on_days(feed, days), on_days(messages, days))))
+    note, unread, marks = table.note(), {}, {}
+    for name, log in {"feed": read_feed(spark, feed), "messages": read_messages(spark, messages)}.items():
+        mark = Mark.noted(note, name)
+        _, marks[name], complete = arrivals(log, mark, before=as_of or datetime.now(UTC))
+        unread[name] = mark.beyond(log, inclusive=True) if complete else log
+    table.commit(audience.merge_sketches(table.read().unionByName(audience.daily_sketches(**unread))), marks)
     return audience.trailing_audiences(table.read())

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.dates import CALENDAR_GRAINS, utc_day
-from feedgauge.functions.measures import SKETCH_SIZE_BITS, id_sketch, likes, messages_sent, sums, users, views
+from feedgauge.functions.measures import id_sketch, likes, messages_sent, sketch_union, sums, users, views
 from feedgauge.operators.ranking import quantile, rank_values
 from feedgauge.operators.reshape import by_grain, fill_steps, with_placeholders
 from feedgauge.operators.selection import both_logs, known_users
@@ -154,23 +154,24 @@ def daily_sketches(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return events.groupBy("service", utc_day().alias("day")).agg(id_sketch("user_id").alias("sketch"))
 
 
+def merge_sketches(sketches: DataFrame) -> DataFrame:
+    """Reduce any number of `daily_sketches` to one per service and day."""
+    return sketches.groupBy("service", "day").agg(sketch_union("sketch").alias("sketch"))
+
+
 def trailing_audiences(sketches: DataFrame, spans: Mapping[str, int] = TRAILING_DAYS) -> DataFrame:
     """Estimate, from `daily_sketches` alone, the users of the trailing `spans` of days.
 
     There is a row for each day on which a service had users, and likewise for ``any`` service.
     """
-    merged = F.theta_union_agg("sketch", SKETCH_SIZE_BITS)
+    merged = sketch_union("sketch")
     in_day_order = Window.partitionBy("service").orderBy(F.unix_date("day"))
     estimates = [
         F.theta_sketch_estimate(merged.over(in_day_order.rangeBetween(1 - days, 0))).alias(name)
         for name, days in spans.items()
     ]
-    return (
-        sketches.withColumn("service", F.explode(F.array("service", F.lit(ANY_SERVICE))))
-        .groupBy("service", "day")
-        .agg(merged.alias("sketch"))
-        .select("service", "day", *estimates)
-    )
+    with_any = sketches.withColumn("service", F.explode(F.array("service", F.lit(ANY_SERVICE))))
+    return merge_sketches(with_any).select("service", "day", *estimates)
 
 
 def _by_user(days: DataFrame) -> DataFrame:

@@ -58,13 +58,15 @@ def active_users(spark: SparkSession, data_dir: str, *, only: EventFilter = NO_F
     return audience.active_users(audience.user_days(_feed(spark, data_dir, only)))
 
 
-def active_users_approx(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def active_users_approx(
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, output: str | None = None
+) -> DataFrame:
     """Rolling 1-day, 7-day and 30-day audiences of each service and of both, estimated from stored sketches.
 
     Exact rolling counts would read a month of events for every day.
     """
     target = f"{output or run_folder(spark, 'audience-sketches')}/sketches"
-    return jobs.update_trailing_audiences(spark, **Dataset(spark, data_dir).logs(), target=target)
+    return jobs.update_trailing_audiences(spark, **Dataset(spark, data_dir).logs(), target=target, as_of=as_of)
 
 
 def weekday_activity(spark: SparkSession, data_dir: str, *, only: EventFilter = NO_FILTER) -> DataFrame:

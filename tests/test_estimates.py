@@ -7,7 +7,7 @@ import pytest
 
 from feedgauge.jobs.dashboards import update_trailing_audiences
 from feedgauge.plans import dashboards, dashboards_sql, experiments, kpis, kpis_sql, streams, streams_sql
-from tests.builders import message, view
+from tests.builders import at, message, view
 from tests.compare import connect, rows_of
 
 TABLES = ["large_dir", "odd_dir", "empty_dir"]
@@ -77,3 +77,24 @@ def test_trailing_audiences_need_no_old_events(spark, build, tmp_path):
         ("feed", 1, 3, 4),
         ("messenger", 1, 1, 1),
     ]
+
+
+@pytest.mark.parametrize("as_of", [None, at("2023-07-03")], ids=["now", "as of"])
+def test_trailing_audiences_take_in_events_however_late_or_misdated(spark, build, tmp_path, as_of):
+    events = [view("2023-06-01", 0), view("2023-06-30", 0), view("2024-06-30", 0)]
+    late = [view("2023-06-01", user, ingested_at="2023-07-01") for user in range(1, 51)]
+    next_day = [view("2023-07-02", user) for user in range(50)]
+
+    def update(feed, target):
+        logs = {"feed": build.feed(feed), "messages": build.messages()}
+        return rows_of(update_trailing_audiences(spark, **logs, target=f"{tmp_path}/{target}", as_of=as_of))
+
+    update(events, "kept")
+    assert update(events + late + next_day, "kept") == update(events + late + next_day, "fresh")
+
+
+def test_trailing_audiences_do_not_read_old_arrivals_again(spark, build, tmp_path):
+    for user in (1, 2):
+        logs = {"feed": build.feed([view("2023-06-29", user), view("2023-06-30", 3)]), "messages": build.messages()}
+        audiences = update_trailing_audiences(spark, **logs, target=str(tmp_path))
+    assert {row.dau for row in audiences.collect()} == {1}
