@@ -19,16 +19,17 @@ def daily_slices_load(
 ) -> DataFrame:
     """Add yesterday to the slice table, which sums activity per os, gender and age, and return that day.
 
-    This is the nightly load. Analysts query the small table in place of the logs.
+    This is the nightly load. Analysts query the small table in place of the logs. With an `output` that is kept, the
+    users' profiles are kept too, and later nights read only new events.
     """
-    target = f"{output or run_folder(spark, 'daily-slices')}/slices"
-    return load_daily_slices(spark, **Dataset(spark, data_dir).logs(), target=target, as_of=as_of)
+    target, state = f"{output or run_folder(spark, 'daily-slices')}/slices", output and f"{output}/state"
+    return load_daily_slices(spark, **Dataset(spark, data_dir).logs(), target=target, as_of=as_of, state=state)
 
 
 def daily_slices_backfill(
     spark: SparkSession, data_dir: str, *, days: DateRange = ALL_DAYS, output: str | None = None
 ) -> DataFrame:
-    """Add every missing day to the slice table, and return the table.
+    """Load all days, or a range of them, into the slice table, and return the table.
 
     Use it to set the table up, or after nightly loads were missed.
     """
@@ -46,7 +47,7 @@ def daily_slices_late_correction(
     target = f"{output or run_folder(spark, 'slice-correction')}/slices"
     logs = Dataset(spark, data_dir).logs()
     early = {name: ingested(log, before=as_utc(loaded_on)) for name, log in logs.items()}
-    backfill_slices(spark, **early, target=target)
+    correct_slices(spark, **early, target=target)
     return correct_slices(spark, **logs, target=target).where(F.col("event_date") < loaded_on)
 
 

@@ -11,11 +11,14 @@ from feedgauge.jobs.slices import (
     load_daily_slices,
     sync_database_slices,
 )
-from feedgauge.operators.slices import LOSSLESS, STANDARD, SliceRules, slice_report
+from feedgauge.operators.selection import on_days
+from feedgauge.operators.slices import LOSSLESS, PROFILE, STANDARD, SliceRules, profile_history, slice_report
+from feedgauge.plans.slices import daily_slices_load
+from feedgauge.plans.slices_sql import YESTERDAYS_SLICES
 from feedgauge.sinks.tables import Table, open_table
-from feedgauge.sources.database import Database
+from feedgauge.sources.database import Database, read_log_table, read_profile_history
 from tests.builders import like, message, view
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 DAY, NEXT_DAY = date(2023, 6, 30), date(2023, 7, 1)
 ANN = {"gender": 0, "age": 20, "os": "iOS"}
@@ -107,6 +110,37 @@ def test_a_stopped_backfill_goes_on_with_the_missing_days(spark, build, tmp_path
     assert first_files < set(tmp_path.rglob("*.parquet"))
 
 
+def test_a_new_backfill_reloads_a_day_that_was_stored_before_it_ended(spark, build, tmp_path):
+    for views in (1, 10):
+        feed = build.feed([view("2023-06-30")] * views)
+        table = backfill_slices(spark, feed=feed, messages=build.messages(), target=str(tmp_path))
+    assert {row.views for row in table.collect()} == {10}
+
+
+def test_the_nightly_analysis_keeps_profiles_with_its_output(spark, odd_dir, tmp_path):
+    assert_matches_sql(daily_slices_load(spark, odd_dir, output=str(tmp_path)), YESTERDAYS_SLICES, odd_dir)
+    assert (tmp_path / "state" / "feed_profiles").exists()
+
+
+@pytest.mark.parametrize("rules", [STANDARD, LOSSLESS], ids=["standard", "lossless"])
+def test_corrections_recompute_only_the_days_of_new_arrivals(spark, build, tmp_path, caplog, rules):
+    (feed, messages), arrival = one_day("2023-06-10"), {"ingested_at": "2023-07-05"}
+    feed, messages = [*feed, view("2023-05-01", 9)], [*messages, message("2023-06-10", 1, 4, **ANN)]
+    late_feed = [view("2023-05-01", 9, **arrival), view("2023-07-01", 3, **{**CAT, "age": 31}, **arrival)]
+    late_messages = [message("2023-07-01", sender, 1, os=None, **arrival) for sender in (2, 4)]
+    complete = {"feed": build.feed(feed + late_feed), "messages": build.messages(messages + late_messages)}
+    job = {"target": str(tmp_path), "rules": rules}
+    correct_slices(spark, feed=build.feed(feed), messages=build.messages(messages), **job)
+
+    with caplog.at_level("INFO", "feedgauge.jobs.slice_state"):
+        correct_slices(spark, **complete, **job)
+        files = set(tmp_path.rglob("*"))
+        assert correct_slices(spark, **complete, **job).isEmpty()
+
+    assert caplog.messages == ["Recomputing the slices of 2 days."] and set(tmp_path.rglob("*")) == files
+    assert_same_rows(open_table(spark, str(tmp_path), SLICES).read(), slice_report(**complete, rules=rules))
+
+
 def test_a_correction_rewrites_only_what_late_events_changed(spark, build, tmp_path):
     target, days = str(tmp_path), ("2023-06-29", "2023-06-30")
     unchanged = [view("2023-06-20", 9, os=None)]
@@ -140,3 +174,18 @@ def test_slices_are_synced_between_two_databases(spark, build):
     assert_same_rows(spark.read.jdbc(target.url, "daily_slices"), slice_report(**inputs))
     tables = spark.read.jdbc(target.url, "sys.systables").where("tabletype = 'T'").select("tablename")
     assert rows_of(tables) == [("DAILY_SLICES",)]
+
+
+def test_a_day_is_spread_over_all_connections_and_profiles_are_grouped_in_the_database(spark, build, capsys):
+    database, day = Database("jdbc:derby:memory:spread;create=true", connections=4), DateRange(DAY, DAY)
+    hours = [view(f"2023-06-30 {hour:02}:00", hour % 8 - 4, os=None if hour % 3 else "iOS") for hour in range(24)]
+    feed = build.feed([view("2022-01-01", None), *hours * 2])
+    feed.write.jdbc(database.url, "feed")
+
+    events = on_days(read_log_table(spark, database, "feed", day), day)
+    profiles = read_profile_history(spark, database, "feed", PROFILE)
+
+    assert rows_of(events.groupBy(F.spark_partition_id()).count()) == [(connection, 12) for connection in range(4)]
+    assert_same_rows(profiles, profile_history(feed).drop("ingested_at"))
+    profiles.explain()
+    assert "Aggregate" not in capsys.readouterr().out
