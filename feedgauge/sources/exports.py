@@ -102,17 +102,20 @@ def parse_message_lines(lines: DataFrame) -> DataFrame:
     Numbers may be quoted, unknown members are ignored, and the misspelt receiver stands in where
     ``receiver_id`` is null.
     """
-    members = ", ".join(f"{name}: string" for name in [*MESSAGE_EVENT.names, MISSPELT_RECEIVER])
-    # from_json ignores whatever follows the first value. Inside a list, trailing text is an error.
-    wrapped = F.concat(F.lit('{"items":['), "line", F.lit(",null]}"))
+    members = ", ".join(f"{name}: string" for name in [*MESSAGE_EVENT.names, MISSPELT_RECEIVER, "guard"])
+    # from_json ignores whatever follows the first value. Inside a list, trailing text is an error. A line could still
+    # close that list or open another, but not forge the guards on either side of it, which hold its own hash.
+    guard = F.concat(F.lit('{"guard":"'), "seal", F.lit('"}'))
+    wrapped = F.concat(F.lit('{"items":['), guard, F.lit(","), "line", F.lit(","), guard, F.lit("]}"))
     parsed = F.from_json(wrapped, f"items array<struct<{members}>>, unparsed string", _STRICT_JSON)
-    event = F.get("parsed.items", 0)
+    before, event, after = (F.get("parsed.items", place) for place in range(3))
+    is_alone = (F.array_size("parsed.items") == 3) & (before.guard == F.col("seal")) & (after.guard == F.col("seal"))
     texts = {name: event[name] for name in MESSAGE_EVENT.names}
     texts["receiver_id"] = F.coalesce(event["receiver_id"], event[MISSPELT_RECEIVER])
     return _judge(
-        lines.withColumn("parsed", parsed),
+        lines.withColumn("seal", F.sha2("line", 256)).withColumn("parsed", parsed),
         MESSAGE_EVENT,
-        well_formed=F.isnull("parsed.unparsed") & (F.array_size("parsed.items") == 2) & event.isNotNull(),
+        well_formed=F.isnull("parsed.unparsed") & is_alone & event.isNotNull(),
         texts=texts,
         requirements={"no_receiver": F.col("receiver_id").isNotNull()},
     )

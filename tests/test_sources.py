@@ -99,6 +99,22 @@ def test_a_feed_line_gets_the_first_status_that_applies(build):
     assert accepted == (5, "ok", at("2023-06-30 10:00"), 5, None, "like", -1, None, ' "A"', *[None] * 4)
 
 
+def test_a_message_line_gets_the_first_status_that_applies(build):
+    # Made-up lines. Several try to break out of the JSON that the parser wraps them in.
+    good = '{"time": "2023-06-30 10:00:00", "user_id": "5", "reciever_id": 6, "guard": "unknown"}'
+    escapes = [f"{good},null]}}", f"{good},null]}} junk", f'null],"items":[{good}', f'null],"items":[{{}},{good}']
+    lines = {
+        "bad_shape": [None, "", "null", f"[{good}]", f"{good},{good}", f'{good},{{}}],"rest":[1', *escapes],
+        "bad_time": ['{"time": "noon", "user_id": "x"}', "{}"],
+        "bad_number": ['{"time": "2023-06-30 10:00:00", "age": 1.5}'],
+        "no_user": ['{"time": "2023-06-30 10:00:00"}'],
+        "no_receiver": ['{"time": "2023-06-30 10:00:00", "user_id": 5, "receiver_id": null}'],
+        "ok": [good, f" {good} "],
+    }
+    parsed = exports.parse_message_lines(build.lines(sum(lines.values(), [])))
+    assert_same_rows(parsed.select("status", "line"), [(status, line) for status in lines for line in lines[status]])
+
+
 def test_equal_lines_of_a_text_file_get_distinct_stable_ids(spark, tmp_path):
     (tmp_path / "first.tsv").write_text("same\n" * 25_001 + "other\n")
     (tmp_path / "second.tsv").write_text("same\n")
