@@ -32,17 +32,23 @@ def broadcast_limit(rows: DataFrame) -> int:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """`join_matching_nulls` of many `rows` with hot keys to a smaller table of unknown size.
 
     The lookup is measured first, which computes it, so it should be cheap or materialized. A small
-    one is broadcast. A large one is copied once per salt, and each key's rows are spread over the salts.
+    one is broadcast. A large one is copied once per salt, and each key's rows are spread over the salts
+    by the columns `salt_by`. Name some if `rows` are wide: by default all are used, and none can be pruned.
     """
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= broadcast_limit(rows):
         return join_matching_nulls(rows, F.broadcast(lookup), keys, how, where)
     logger.info("A lookup of %d bytes is too large to broadcast; salting the join on %s.", size, list(keys))
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+    salted = rows.withColumn("salt", F.pmod(F.hash(*salt_by or rows.columns), F.lit(SALTS)))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return join_matching_nulls(salted, copies.hint("merge"), [*keys, "salt"], how, where).drop("salt")

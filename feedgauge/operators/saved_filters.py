@@ -1,35 +1,43 @@
-"""Evaluate all saved dashboard filters at once, in two passes over the feed.
+"""Evaluate all saved dashboard filters at once, in one pass over the feed.
 
-Testing every event against every filter would be a nested loop. But filters can only tell apart events that
-differ in day, country, gender, os or a post that some filter names. The first pass finds these cells, and
-filters are matched to the cells. The second pass counts distinct users and posts: each event looks up the bit
-set of its cell's filters, so an id is shuffled once per 64 filters and not once per filter.
+Testing every event against every filter would be a nested loop. Instead, each field has a small lookup from a value to
+the bit set of the filters that accept it, and an event meets the filters that are in all of its sets. The lookups are
+made from the filters alone, so they do not grow with the log.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.bits import WORD_BITS, bit, has_bit
-from feedgauge.functions.dates import utc_day
+from feedgauge.functions.dates import DAY, interval_number
 from feedgauge.functions.measures import VOLUMES, ctr, events, likes, sums, views
 from feedgauge.operators.joins import lookup_join
-from feedgauge.runtime import checkpoint
 
-_FIELDS = ("country", "gender", "os", "named_post")
-_CELL = ("day", *_FIELDS)
+FILTERED_COLUMNS = ("time", "country", "gender", "os", "post_id")
+
+_BEFORE_ALL_DAYS = -(2**31)
 
 
 def saved_filter_totals(feed: DataFrame, filters: DataFrame) -> DataFrame:
     """Volumes, distinct users and posts, and CTR of the events that each saved filter matches.
 
     A null field or an empty list of countries restricts nothing. A null in an event fails a
-    restriction on it. A filter that matches nothing has a row of zeros.
+    restriction on it. A filter that matches nothing has a row of zeros. An id is shuffled once per
+    64 filters, with the set of those under which it occurs.
     """
-    named_posts = filters.select("post_id", F.col("post_id").alias("named_post")).dropna().distinct()
-    located = lookup_join(feed, named_posts, ["post_id"], "left").withColumn("day", utc_day())
-    matches = checkpoint(_match(located.groupBy(*_CELL).agg(events(), views(), likes()), _rules(filters)))
+    counted = ("user_id", "post_id", "exact_set")
+    volumes = {name: F.when(F.col("exact_set").isNotNull(), F.col(name)) for name in VOLUMES}
+    per_set = (
+        with_filter_sets(feed, filters)
+        .withColumn("exact_set", F.col("filters"))
+        .groupingSets([["first_id", name] for name in counted], "first_id", *counted)
+        .agg(F.bit_or("filters").alias("filters"), events(), views(), likes())
+        .withColumns(volumes)
+        .groupBy("first_id", "filters")
+        .agg(*sums(*VOLUMES), F.count("user_id").alias("users"), F.count("post_id").alias("posts"))
+    )
     return (
-        matches.unionByName(_distinct_ids(located, matches), allowMissingColumns=True)
+        per_filter(per_set)
         .unionByName(filters.select("filter_id"), allowMissingColumns=True)
         .groupBy("filter_id")
         .agg(*sums(*VOLUMES, "users", "posts"))
@@ -37,42 +45,45 @@ def saved_filter_totals(feed: DataFrame, filters: DataFrame) -> DataFrame:
     )
 
 
-def _rules(filters: DataFrame) -> DataFrame:
-    """One row per filter and country that it accepts. Its ``pattern`` has null in the fields left open."""
-    lists_countries = F.coalesce(F.array_size("countries"), F.lit(0)) > 0
-    return (
-        filters.withColumn("country", F.explode_outer(F.array_distinct("countries")))
-        .where(~lists_countries | F.col("country").isNotNull())
-        .withColumnRenamed("post_id", "named_post")
-        .select("filter_id", F.struct(*_FIELDS).alias("pattern"), "start_date", "end_date")
-    )
+def with_filter_sets(feed: DataFrame, filters: DataFrame) -> DataFrame:
+    """Each event once for every 64 filter ids, from ``first_id`` on, with the set of those ``filters`` that it meets."""
+    place = F.pmod("filter_id", F.lit(WORD_BITS))
+    rules = filters.withColumns({"first_id": F.col("filter_id") - place, "bit": bit(place)})
+    accepted = {
+        "country": F.when(F.array_size("countries") > 0, F.col("countries")),
+        **{name: F.when(F.col(name).isNotNull(), F.array(name)) for name in ("gender", "os", "post_id")},
+    }
+    period, periods = _periods(rules)
+    unrestricted = [
+        F.bit_or(F.when(values.isNull(), F.col("bit")).otherwise(0)).alias(f"any_{name}")
+        for name, values in accepted.items()
+    ]
+    in_force = periods.groupBy("period", "first_id").agg(F.bit_or("bit").alias("filters"), *unrestricted)
+    matched = lookup_join(feed.withColumn("period", period), in_force, ["period"], salt_by=["time"])
+    for name, values in accepted.items():
+        listed = rules.select("first_id", "bit", F.explode(F.array_compact(values)).alias(name))
+        lookup = listed.groupBy("first_id", name).agg(F.bit_or("bit").alias("named"))
+        passed = F.col("filters").bitwiseAND(F.zeroifnull("named").bitwiseOR(F.col(f"any_{name}")))
+        matched = lookup_join(matched, lookup, ["first_id", name], "left", salt_by=["time"])
+        matched = matched.withColumn("filters", passed).drop("named")
+    return matched.where(F.col("filters") != 0).select(*feed.columns, "first_id", "filters")
 
 
-def _match(cells: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each cell once per filter that it meets.
+def per_filter(rows: DataFrame) -> DataFrame:
+    """Each of the rows of `with_filter_sets` once for every ``filter_id`` in its set."""
+    places = rows.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+    members = places.where(has_bit("filters", "place")).withColumn("filter_id", F.col("first_id") + F.col("place"))
+    return members.drop("first_id", "filters", "place")
 
-    A cell fits at most sixteen patterns, those with any of its fields left open, so this is an equi-join.
-    """
-    for name in _FIELDS:
-        cells = cells.withColumn(f"asked_{name}", F.explode(F.array_distinct(F.array(name, F.lit(None)))))
-    patterns = cells.withColumn("pattern", F.struct([F.col(f"asked_{name}").alias(name) for name in _FIELDS]))
-    in_dates = F.col("day").between(F.coalesce("start_date", "day"), F.coalesce("end_date", "day"))
-    return lookup_join(patterns, rules, ["pattern"], where=in_dates).select("filter_id", *_CELL, *VOLUMES)
 
+def _periods(rules: DataFrame) -> tuple[Column, DataFrame]:
+    """Cut the calendar wherever some filter's dates begin or end. Gives an event's period, and each rule's periods.
 
-def _distinct_ids(located: DataFrame, matches: DataFrame) -> DataFrame:
-    """Rows whose ``users`` and ``posts`` add up, per ``filter_id``, to the filter's distinct ones."""
-    place = F.pmod("filter_id", F.lit(WORD_BITS))
-    cell_filters = matches.groupBy(*_CELL, (F.col("filter_id") - place).alias("first_id")).agg(
-        F.bit_or(bit(place)).alias("filters")
-    )
-    return (
-        lookup_join(located.select(*_CELL, "user_id", "post_id"), cell_filters, _CELL)
-        .groupingSets([["first_id", "user_id"], ["first_id", "post_id"]], "first_id", "user_id", "post_id")
-        .agg(F.bit_or("filters").alias("filters"))
-        .groupBy("first_id", "filters")
-        .agg(F.count("user_id").alias("users"), F.count("post_id").alias("posts"))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
-        .where(has_bit("filters", "place"))
-        .select((F.col("first_id") + F.col("place")).alias("filter_id"), "users", "posts")
-    )
+    The cuts are collected: there are at most two for a filter, and one for a day.
+    """
+    first, after = F.ifnull(F.unix_date("start_date"), F.lit(_BEFORE_ALL_DAYS)), F.unix_date("end_date") + 1
+    cuts = {cut for (cut,) in rules.select(F.explode(F.array(first, after))).dropna().distinct().collect()}
+    cuts = sorted(cuts | {_BEFORE_ALL_DAYS}, reverse=True)
+    period = F.coalesce(*(F.when(interval_number("time", DAY) >= cut, cut) for cut in cuts))
+    covered = F.filter(F.lit(cuts), lambda cut: (cut >= first) & (after.isNull() | (cut < after)))
+    return period, rules.withColumn("period", F.explode(covered))

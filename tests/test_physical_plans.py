@@ -76,6 +76,13 @@ def test_each_log_is_scanned_once_and_no_rows_are_paired_up(spark, small_dir, fi
     assert not re.search("NestedLoopJoin|CartesianProduct|EvalPython", text)
 
 
+def test_saved_filters_meet_the_feed_without_shuffling_it(spark, small_dir, final_plan):
+    above, scan = final_plan(dashboards.filter_events(spark, small_dir)).split("feed_actions.parquet")
+    columns = re.findall(r"(\w+):", re.search("ReadSchema: struct<(.*)>", scan)[1])
+    assert set(columns) == {"time", "user_id", "post_id", "action", "gender", "country", "os"}
+    assert "Exchange" not in above.rpartition("partial_bit_or")[2]
+
+
 @pytest.mark.parametrize("plan", [dashboards.top_posts, experiments.group_sample])
 def test_top_rows_are_trimmed_before_the_shuffle(spark, small_dir, final_plan, plan):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(plan(spark, small_dir)))
