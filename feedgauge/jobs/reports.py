@@ -22,14 +22,17 @@ REPORT_CHARTS = Layout(
 )
 
 
-def publish_kpi_report(spark: SparkSession, *, feed: Source, outbox: str, charts: str, as_of: date) -> DataFrame:
+def publish_kpi_report(
+    spark: SparkSession, *, feed: Source, outbox: str, charts: str, as_of: date, approximate: bool = False
+) -> DataFrame:
     """Publish yesterday's six feed metrics as one message, and return its lines.
 
     The eight days behind its charts are stored first, so whoever delivers the message finds them. A day
-    that has been reported is not reported again.
+    that has been reported is not reported again. With `approximate`, users and posts are estimated, and no ids
+    are shuffled.
     """
     days = DateRange.before(as_of, REPORT_DAYS)
-    kpis = checkpoint(daily_kpis(on_days(read_feed(spark, feed), days)))
+    kpis = checkpoint(daily_kpis(on_days(read_feed(spark, feed), days), approximate))
     trend = kpi_trend(kpis).withColumn("report_day", F.lit(days.last))
     open_table(spark, charts, REPORT_CHARTS).append_missing(trend, [days.last])
     lines = report_lines(kpis, days.last)

@@ -15,7 +15,7 @@ from feedgauge.runtime import run_folder
 
 
 def daily_kpi_report(
-    spark: SparkSession, data_dir: str, *, as_of: date = TODAY, output: str | None = None
+    spark: SparkSession, data_dir: str, *, as_of: date = TODAY, approximate: bool = False, output: str | None = None
 ) -> DataFrame:
     """Put the morning report on yesterday's feed into the outbox, and return its six lines.
 
@@ -23,10 +23,8 @@ def daily_kpi_report(
     unusual.
     """
     output = output or run_folder(spark, "kpi-report")
-    feed = Dataset(spark, data_dir).feed()
-    return publish_kpi_report(
-        spark, feed=feed, outbox=f"{output}/outbox", charts=f"{output}/report_charts", as_of=as_of
-    )
+    feed, targets = Dataset(spark, data_dir).feed(), {"outbox": f"{output}/outbox", "charts": f"{output}/report_charts"}
+    return publish_kpi_report(spark, feed=feed, **targets, as_of=as_of, approximate=approximate)
 
 
 def report_outbox_replay(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

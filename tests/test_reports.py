@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedgauge.jobs.reports import publish_kpi_report, replay_kpi_reports
 from feedgauge.plans import kpis
@@ -68,3 +69,9 @@ def test_a_resumed_report_replay_keeps_what_it_published(spark, build, tmp_path)
 
     assert rows_of(reports.select("run_id", "views", "missed_views")) == [(1, 1, 1), (2, 0, 0)]
     assert read_outbox(spark, outbox).count() == 2
+
+
+def test_the_report_can_estimate_its_distinct_counts(spark, build, targets):
+    crowd = build.feed([view("2023-06-30")]).withColumn("user_id", F.explode(F.sequence(F.lit(1), F.lit(100_000))))
+    dau = publish_kpi_report(spark, feed=crowd, **targets, approximate=True).where("metric = 'dau'").first().value
+    assert dau == pytest.approx(100_000, rel=0.03) and dau != 100_000
