@@ -7,6 +7,8 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedgauge.functions.dates import as_utc, epoch_microseconds
+from feedgauge.jobs.arrivals import Mark, arrivals
 from feedgauge.operators.profiles import merge_sightings, profile_sightings
 from feedgauge.operators.selection import ingested
 from feedgauge.sinks.snapshots import SnapshotTable
@@ -44,11 +46,37 @@ def upsert_profiles(
 ) -> DataFrame:
     """Bring the user table up to date from whole logs, cut into deliveries by ``ingested_at``.
 
-    Each of the ascending `cutoffs` ends a delivery; a final None takes all remaining events. To go on
-    later, pass the same cutoffs followed by new ones.
+    Each of the ascending `cutoffs` ends a delivery, and a final None takes all remaining events. Every version of the
+    table notes the last arrival that it holds, and the next delivery starts there, so a later run may repeat the same
+    cutoffs or name only new ones. A new cutoff that the table is already past is refused.
     """
-    feed, messages = read_feed(spark, feed), read_messages(spark, messages)
-    for number, span in enumerate(pairwise([None, *cutoffs]), start=1):
-        delivery = {"feed": ingested(feed, *span), "messages": ingested(messages, *span)}
-        apply_delivery(spark, **delivery, target=target, number=number)
-    return SnapshotTable(spark, target, USERS).read()
+    logs = {"feed": read_feed(spark, feed), "messages": read_messages(spark, messages)}
+    table = SnapshotTable(spark, target, USERS)
+    for cutoff in _open_cutoffs(table, [cutoff and as_utc(cutoff) for cutoff in cutoffs]):
+        note = table.note()
+        found = {name: arrivals(log, Mark.noted(note, name), cutoff) for name, log in logs.items()}
+        ends = sorted({*note.get("cutoffs", ()), *([cutoff.isoformat()] if cutoff else ())})
+        if not all(new.complete for new in found.values()):
+            logger.warning("Events have turned up before the last delivery to %s, so it is built anew.", target)
+            sightings = profile_sightings(*(ingested(log, before=cutoff) for log in logs.values()))
+        elif ends != note.get("cutoffs") or any(new.mark != Mark.noted(note, name) for name, new in found.items()):
+            sightings = table.read().unionByName(profile_sightings(*(new.events for new in found.values())))
+        else:
+            continue
+        table.commit(merge_sightings(sightings), {"cutoffs": ends, **{name: new.mark for name, new in found.items()}})
+    return table.read()
+
+
+def _open_cutoffs(table: SnapshotTable, cutoffs: Sequence[datetime | None]) -> list[datetime | None]:
+    """The `cutoffs` that lie beyond every event in the table. All others must have ended one of its deliveries."""
+    if not all(early and (late is None or early < late) for early, late in pairwise(cutoffs)):
+        raise ValueError(f"Cutoffs must ascend, with None only at the end; got {list(cutoffs)}.")
+    note = table.note()
+    if table.version() and not note:
+        raise ValueError(f"{table.folder} was built from numbered deliveries, so its last arrival is not known.")
+    held = [mark.latest for name in ("feed", "messages") if (mark := Mark.noted(note, name)).latest is not None]
+    passed = [cutoff for cutoff in cutoffs if cutoff and held and epoch_microseconds(cutoff) <= max(held)]
+    for cutoff in passed:
+        if cutoff.isoformat() not in note["cutoffs"]:
+            raise ValueError(f"{table.folder} already holds later events than the cutoff {cutoff}.")
+    return list(cutoffs[len(passed) :])

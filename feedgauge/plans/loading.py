@@ -5,9 +5,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedgauge.jobs.archive import archive_logs
 from feedgauge.jobs.ingest import ingest_feed, ingest_messages
 from feedgauge.jobs.profiles import upsert_profiles
 from feedgauge.operators.audit import audit_logs
+from feedgauge.operators.selection import ingested
 from feedgauge.plans.dataset import Dataset
 from feedgauge.plans.defaults import DELIVERY_CUTOFFS
 from feedgauge.runtime import run_folder
@@ -54,6 +56,26 @@ def message_ingest(spark: SparkSession, data_dir: str, *, output: str | None = N
     )
 
 
+def event_log_archive(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoffs: Sequence[datetime | None] = DELIVERY_CUTOFFS,
+    output: str | None = None,
+) -> DataFrame:
+    """Copy both logs into tables laid out by event date, and return each stored day's row count and checksum.
+
+    There is one run per cutoff, which sees what had arrived by then. `output` can then stand in for the folder of logs.
+    """
+    logs, archive = Dataset(spark, data_dir).logs(), Dataset(spark, output or run_folder(spark, "archive"))
+    targets = {"feed_target": archive.path("feed_actions"), "message_target": archive.path("message_actions")}
+    runs = [
+        archive_logs(spark, **{name: ingested(log, before=cutoff) for name, log in logs.items()}, **targets)
+        for cutoff in cutoffs
+    ]
+    return runs[-1]
+
+
 def event_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily health check of both logs: how many rows are anonymous, unusable, incomplete, repeated or late.
 

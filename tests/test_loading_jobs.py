@@ -1,16 +1,21 @@
-from datetime import date
+import zlib
+from collections import defaultdict
+from datetime import date, datetime
 
 import pytest
 
-from feedgauge.functions.dates import DateRange
+from feedgauge.functions.dates import DateRange, epoch_microseconds
+from feedgauge.jobs.archive import archive_logs
 from feedgauge.jobs.ingest import ingest_feed, ingest_messages
 from feedgauge.jobs.profiles import apply_delivery, upsert_profiles
 from feedgauge.operators.selection import on_days
+from feedgauge.plans import loading
 from feedgauge.plans.dataset import Dataset
 from feedgauge.plans.loading_sql import MESSAGE_LINE_OUTCOMES, USER_TABLE
+from feedgauge.sinks.tables import Table
 from feedgauge.sources.logs import read_feed
 from tests.builders import at, message, view
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 # Made-up export lines.
 GOOD_LINE = "2023-06-30 10:00:00\t5\t6\tview\t1\t30\tAland\tAton\tiOS\tads\t2"
@@ -62,3 +67,60 @@ def test_the_user_table_goes_on_from_its_last_delivery(spark, odd_dir, tmp_path)
     job = {**Dataset(spark, odd_dir).logs(), "target": str(tmp_path)}
     upsert_profiles(spark, **job, cutoffs=[at("2023-06-22")])
     assert_matches_sql(upsert_profiles(spark, **job, cutoffs=[at("2023-06-22"), None]), USER_TABLE, odd_dir)
+
+
+def test_the_user_table_goes_on_after_an_open_ended_delivery(spark, build, tmp_path):
+    events, cutoff = [view("2023-06-01"), view("2023-06-20"), view("2023-06-21")], at("2023-06-10")
+
+    def counts_after(*new, cutoffs=(cutoff, None)):
+        events.extend(new)
+        logs = {"feed": build.feed(events), "messages": build.messages()}
+        users = upsert_profiles(spark, **logs, target=str(tmp_path), cutoffs=cutoffs)
+        return rows_of(users.select("user_id", "feed_events"))
+
+    assert counts_after() == counts_after() == [(1, 3)]
+    assert counts_after(view("2023-06-22", 2)) == [(1, 3), (2, 1)]
+    assert counts_after(view("2023-06-23"), view("2023-06-25"), cutoffs=[at("2023-06-24")]) == [(1, 4), (2, 1)]
+    assert counts_after(view("2023-06-02", 2)) == [(1, 5), (2, 2)]
+    for cutoffs in ([cutoff, None, at("2023-07-01")], [at("2023-07-01"), cutoff], [at("2023-06-11"), None]):
+        with pytest.raises(ValueError, match="must ascend|already holds later"):
+            counts_after(cutoffs=cutoffs)
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
+def test_the_archive_holds_exactly_the_logs(spark, request, tmp_path, tables):
+    def as_text(value):
+        return "\\N" if value is None else str(epoch_microseconds(value) if isinstance(value, datetime) else value)
+
+    folder, days = request.getfixturevalue(tables), defaultdict(list)
+    figures = loading.event_log_archive(spark, folder, output=str(tmp_path))
+    for service, read in (("feed", Dataset.feed), ("messenger", Dataset.messages)):
+        rows = rows_of(read(Dataset(spark, folder)))
+        assert rows_of(read(Dataset(spark, str(tmp_path))).drop("event_date")) == rows
+        for row in rows:
+            days[service, row[0].date()].append((row[-1], zlib.crc32("\t".join(map(as_text, row)).encode())))
+    assert_same_rows(figures, [(*key, len(day), max(day)[0], sum(crc for _, crc in day)) for key, day in days.items()])
+
+
+def test_an_archive_run_touches_only_its_days_and_is_finished_after_a_crash(spark, build, tmp_path, monkeypatch):
+    events = [view("2023-06-01"), view("2023-06-02"), view("2023-06-02")]
+    targets = {"feed_target": f"{tmp_path}/feed", "message_target": "archived_messages"}
+
+    def run(*new):
+        events.extend(new)
+        archive_logs(spark, feed=build.feed(events), messages=build.messages([message("2023-06-01")]), **targets)
+        assert_same_rows(spark.read.parquet(targets["feed_target"]).drop("event_date"), build.feed(events))
+
+    def lose_the_day(table, rows):
+        publish(table, rows.limit(0), covering=[date(2023, 6, 2)])
+        raise RuntimeError("made to fail")
+
+    run()
+    publish, first_day = Table.replace_partitions, list(tmp_path.glob("feed/*06-01/*.parquet"))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made to fail"):
+        patch.setattr(Table, "replace_partitions", lose_the_day)
+        run(view("2023-06-02", 2, ingested_at="2023-07-01"))
+    run(view("2023-06-02"))
+
+    assert list(tmp_path.glob("feed/*06-01/*.parquet")) == first_day
+    assert len(list(tmp_path.glob("feed/*06-02/*.parquet"))) == spark.table("archived_messages").count() == 1
