@@ -11,6 +11,7 @@ from feedgauge.jobs.alerts import check_anomalies, load_series, refresh_series,
 from feedgauge.operators import anomalies, notifications, series
 from feedgauge.operators.anomalies import DEFAULT_DETECTOR, Detector
 from feedgauge.operators.notifications import Links
+from feedgauge.operators.root_causes import CAUSE_DIMENSIONS, root_causes
 from feedgauge.plans.dataset import Dataset
 from feedgauge.plans.defaults import CHECK_TIME, DASHBOARD_LINKS, SERIES_LOAD_TIME
 from feedgauge.runtime import run_folder
@@ -143,6 +144,20 @@ def segment_alerts(
     return scored.where("is_alert").select(*points.columns, "previous", "low", "up")
 
 
+def alert_root_causes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    dimensions: Sequence[str] = CAUSE_DIMENSIONS,
+    detector: Detector = DEFAULT_DETECTOR,
+) -> DataFrame:
+    """For every past alert, the country, city, os, source and account that did most to cause it.
+
+    It tells a robot's burst from a regional outage before anyone opens a dashboard.
+    """
+    return root_causes(**Dataset(spark, data_dir).logs(), dimensions=dimensions, detector=detector)
+
+
 def detector_sweep(
     spark: SparkSession,
     data_dir: str,

@@ -141,3 +141,22 @@ SELECT service, metric, t15, run_id, value, previous
 FROM ({scored("points", keys="run_id, service, metric")}) WHERE is_latest AND is_alert
 QUALIFY row_number() OVER (PARTITION BY service, metric, t15 ORDER BY started_at, run_id) = 1
 """
+
+ROOT_CAUSES = f"""
+{_ALL_POINTS},
+preceded AS (SELECT *, lag(t15) OVER (PARTITION BY service, metric ORDER BY t15) AS before FROM points),
+alerts AS (SELECT *, value - previous AS change FROM ({scored("preceded")}) WHERE is_alert),
+segments AS ({segments("both_logs", "country", "city", "os", "source", "user_id")}),
+own AS ({points_of("segments", "service, dimension, dimension_value")}),
+moves AS (
+    SELECT alerts.service, alerts.metric, alerts.t15, dimension, dimension_value, previous, change,
+           sum(if(own.t15 = before, own.value, 0))::BIGINT AS segment_previous,
+           sum(if(own.t15 = before, -own.value, own.value))::BIGINT AS segment_change
+    FROM (SELECT *, unnest([before, t15]) AS point FROM alerts) AS alerts
+    JOIN own ON own.service = alerts.service AND own.metric = alerts.metric AND own.t15 = point
+    GROUP BY ALL
+)
+FROM moves QUALIFY row_number() OVER (
+    PARTITION BY service, metric, t15, dimension ORDER BY sign(change) * segment_change DESC, dimension_value NULLS FIRST
+) = 1
+"""

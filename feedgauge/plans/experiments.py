@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.functions.dates import DateRange
 from feedgauge.jobs import experiments as jobs
-from feedgauge.operators.experiments import assignment, comparisons, distributions, resampling, significance, units
+from feedgauge.operators.experiments import (
+    assignment,
+    comparisons,
+    distributions,
+    power,
+    resampling,
+    significance,
+    units,
+)
 from feedgauge.operators.experiments.units import Groups
 from feedgauge.operators.selection import on_days
 from feedgauge.plans.dataset import Dataset
@@ -22,6 +30,23 @@ from feedgauge.plans.defaults import (
 from feedgauge.runtime import checkpoint, run_folder
 
 
+def ab_test_power(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: DateRange = AA_WEEK,
+    sample_sizes: Sequence[int] = power.SAMPLE_SIZES,
+    lifts_pct: Sequence[int] = power.LIFTS_PCT,
+    trials: int = power.TRIALS,
+    seed: int = SEED,
+) -> DataFrame:
+    """How often each of four tests would notice a lift in likes, at each group size, judged on an untreated week.
+
+    Use it before an experiment, to choose the test and the size of the groups.
+    """
+    return power.detection_rates(on_days(Dataset(spark, data_dir).feed(), days), seed, sample_sizes, lifts_pct, trials)
+
+
 def split_groups(
     spark: SparkSession,
     data_dir: str,
