@@ -88,6 +88,11 @@ class EventFilter:
     post_id: int | None = None
     days: DateRange = ALL_DAYS
 
+    def columns(self) -> list[str]:
+        """The columns that the restrictions read."""
+        values = {"country": self.countries or None, "gender": self.gender, "os": self.os, "post_id": self.post_id}
+        return ["time", *(name for name, value in values.items() if value is not None)]
+
     def apply(self, log: DataFrame) -> DataFrame:
         """The events that meet every restriction. Text must match exactly."""
         if self.countries:

@@ -91,14 +91,16 @@ FROM (
 WHERE views > 0 QUALIFY post_rank <= 10
 """
 
+MEETS_FILTER = """(coalesce(len(countries), 0) = 0 OR list_contains(countries, country))
+    AND (saved.gender IS NULL OR saved.gender = event.gender)
+    AND (saved.os IS NULL OR saved.os = event.os)
+    AND (saved.post_id IS NULL OR saved.post_id = event.post_id)"""
+
 SAVED_FILTER_TOTALS = f"""
 SELECT filter_id, {_VOLUMES}, {_USERS}, count(DISTINCT event.post_id) AS posts, {CTR} AS ctr
 FROM dashboard_filters AS saved
 LEFT JOIN feed_actions AS event
-    ON (coalesce(len(countries), 0) = 0 OR list_contains(countries, country))
-    AND (saved.gender IS NULL OR saved.gender = event.gender)
-    AND (saved.os IS NULL OR saved.os = event.os)
-    AND (saved.post_id IS NULL OR saved.post_id = event.post_id)
+    ON {MEETS_FILTER}
     AND (start_date IS NULL OR time::DATE >= start_date)
     AND (end_date IS NULL OR time::DATE <= end_date)
 GROUP BY filter_id

@@ -7,21 +7,21 @@ and stops when it has caught up, so every delivery after the first also resumes
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.functions.dates import DateRange
-from feedgauge.operators.notifications import ANOMALY_ALERT
+from feedgauge.operators.notifications import ANOMALY_ALERT, SILENCE_ALERT
 from feedgauge.plans.dataset import Dataset
 from feedgauge.plans.defaults import DASHBOARD_LINKS, TEST_WEEK
 from feedgauge.runtime import run_folder
 from feedgauge.sinks.outbox import Outbox
 from feedgauge.sinks.snapshots import SnapshotTable
 from feedgauge.sources.exports import read_lines
+from feedgauge.sources.logs import open_stream, read_clock_ticks
 from feedgauge.streaming import summaries
-from feedgauge.streaming.alerts import start_alerts
+from feedgauge.streaming.alerts import HEARTBEAT_COLUMNS, start_alerts, start_heartbeats, start_silence_alerts
+from feedgauge.streaming.dashboard import DASHBOARD_COLUMNS, FIGURES, start_today_dashboard
 from feedgauge.streaming.ingest import FILE_TALLY, start_feed_ingest
 from feedgauge.streaming.queries import finish
 from feedgauge.streaming.replay import DELIVERIES, deliver
-from feedgauge.streaming.series import POINT_SCHEMA, read_points, series_folders, start_series
-
-_SERIES_COLUMNS = ("time", "ingested_at", "user_id", "action", "receiver_id")
+from feedgauge.streaming.series import POINT_SCHEMA, SERIES_COLUMNS, read_points, series_folders, start_series
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
@@ -41,7 +41,7 @@ def stream_interval_metrics(spark: SparkSession, data_dir: str, *, deliveries: i
     """The watched series as a stream produces them: each point once, when its quarter hour can no longer change."""
     folder = run_folder(spark, "live-series")
     series = f"{folder}/series"
-    for inboxes in deliver(Dataset(spark, data_dir).logs(), _SERIES_COLUMNS, folder, deliveries):
+    for inboxes in deliver(Dataset(spark, data_dir).logs(), SERIES_COLUMNS, folder, deliveries):
         finish(*start_series(spark, **inboxes, target=series, state=f"{folder}/state"))
     return read_points(spark, series_folders(series))
 
@@ -50,12 +50,41 @@ def stream_alerts(spark: SparkSession, data_dir: str, *, deliveries: int = DELIV
     """The alerts that a stream raises on its closed points, with no scheduler and no rereading of the logs."""
     folder = run_folder(spark, "live-alerts")
     series, outbox = f"{folder}/series", f"{folder}/outbox"
-    for inboxes in deliver(Dataset(spark, data_dir).logs(), _SERIES_COLUMNS, folder, deliveries):
+    for inboxes in deliver(Dataset(spark, data_dir).logs(), SERIES_COLUMNS, folder, deliveries):
         finish(*start_series(spark, **inboxes, target=series, state=f"{folder}/series_state"))
         finish(start_alerts(spark, series=series, outbox=outbox, state=f"{folder}/state", links=DASHBOARD_LINKS))
     return Outbox(spark, outbox, ANOMALY_ALERT).details(f"{POINT_SCHEMA}, previous bigint, low double, up double")
 
 
+def stream_silence_alerts(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
+    """One alert for each time that a service had no timely event for half an hour, the end of the logs included.
+
+    The recorded clock ticks are delivered with the logs, so a silence is noticed even if no event ever follows it.
+    """
+    folder, data = run_folder(spark, "live-silence"), Dataset(spark, data_dir)
+    beats, outbox = f"{folder}/heartbeats", f"{folder}/outbox"
+    ticks = read_clock_ticks(spark, data.path("clock_ticks"))
+    ticks = ticks.select([ticks.tick_at.alias(name) for name in HEARTBEAT_COLUMNS])
+    watcher = {"heartbeats": beats, "outbox": outbox, "state": f"{folder}/state", "links": DASHBOARD_LINKS}
+    for inboxes in deliver({**data.logs(), "clock": ticks}, HEARTBEAT_COLUMNS, folder, deliveries):
+        sources = {**inboxes, "clock": open_stream(spark, inboxes["clock"], ticks.schema, "clock")}
+        finish(start_heartbeats(spark, **sources, target=beats, state=f"{folder}/heartbeat_state"))
+        finish(start_silence_alerts(spark, **watcher))
+    return Outbox(spark, outbox, SILENCE_ALERT).details("service string, silent_since timestamp, expected_events double")
+
+
+def stream_today_dashboard(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
+    """The whole operational dashboard for every saved filter, kept current as events arrive.
+
+    A late event also corrects the comparisons that are shown a day and a week after it.
+    """
+    folder, data = run_folder(spark, "live-dashboard"), Dataset(spark, data_dir)
+    places = {"filters": data.path("dashboard_filters"), "output": folder, "state": f"{folder}/state"}
+    for inboxes in deliver({"feed": data.feed()}, DASHBOARD_COLUMNS, folder, deliveries):
+        finish(start_today_dashboard(spark, **inboxes, **places))
+    return SnapshotTable(spark, f"{folder}/figures", FIGURES).read()
+
+
 def stream_today_totals(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
     """The operational dashboard's totals per day and source, kept current as events arrive.
 
@@ -64,7 +93,7 @@ def stream_today_totals(spark: SparkSession, data_dir: str, *, deliveries: int =
     folder = run_folder(spark, "live-totals")
     target, state = f"{folder}/totals", f"{folder}/state"
     logs = {"feed": Dataset(spark, data_dir).feed()}
-    for inboxes in deliver(logs, ("time", "user_id", "post_id", "action", "source"), folder, deliveries):
+    for inboxes in deliver(logs, summaries.DAY_TOTAL_COLUMNS, folder, deliveries):
         finish(summaries.start_day_totals(spark, **inboxes, target=target, state=state))
     return SnapshotTable(spark, target, summaries.DAY_TOTALS).read()
 
@@ -73,7 +102,7 @@ def stream_service_audience(spark: SparkSession, data_dir: str, *, deliveries: i
     """The daily overlap of the two services' audiences, kept current as events arrive."""
     folder = run_folder(spark, "live-audience")
     target, state = f"{folder}/audience", f"{folder}/state"
-    for inboxes in deliver(Dataset(spark, data_dir).logs(), ("time", "user_id"), folder, deliveries):
+    for inboxes in deliver(Dataset(spark, data_dir).logs(), summaries.AUDIENCE_COLUMNS, folder, deliveries):
         finish(summaries.start_service_audience(spark, **inboxes, target=target, state=state))
     return SnapshotTable(spark, target, summaries.SERVICE_AUDIENCE).read()
 
@@ -88,7 +117,7 @@ def stream_experiment_summary(
     folder = run_folder(spark, "live-experiment")
     target, state = f"{folder}/summary", f"{folder}/state"
     logs = {"feed": Dataset(spark, data_dir).feed()}
-    for inboxes in deliver(logs, ("time", "user_id", "action", "exp_group"), folder, deliveries):
+    for inboxes in deliver(logs, summaries.EXPERIMENT_COLUMNS, folder, deliveries):
         finish(summaries.start_experiment_summary(spark, **inboxes, target=target, state=state, days=days))
     return SnapshotTable(spark, target, summaries.EXPERIMENT_SUMMARY).read()
 
@@ -101,6 +130,6 @@ def stream_new_users(spark: SparkSession, data_dir: str, *, deliveries: int = DE
     folder = run_folder(spark, "live-new-users")
     target, state = f"{folder}/cohorts", f"{folder}/state"
     logs = {"feed": Dataset(spark, data_dir).feed()}
-    for inboxes in deliver(logs, ("time", "user_id", "source"), folder, deliveries):
+    for inboxes in deliver(logs, summaries.NEW_USER_COLUMNS, folder, deliveries):
         finish(summaries.start_new_users(spark, **inboxes, target=target, state=state))
     return SnapshotTable(spark, target, summaries.NEW_USERS).read()

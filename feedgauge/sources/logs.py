@@ -1,7 +1,14 @@
 """Open the input tables, checked against their declared schemas."""
 
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DateType, StructField, StructType
 
 from feedgauge.sources import schemas
@@ -13,6 +20,16 @@ Source = DataFrame | str
 # A log may be laid out by the UTC date of its events. Date filters then skip whole partitions.
 EVENT_DATE = "event_date"
 
+# For each type, a value that no log is expected to hold.
+_ABSENT = {
+    T.IntegerType: "-2147360191",
+    T.LongType: "-9108462701355829447",
+    T.DecimalType: "-914736019",
+    T.StringType: "'absent 5f0c7e1a9b3d4862'",
+    T.TimestampType: "'1901-02-03 04:05:06.789012Z'",
+    T.TimestampNTZType: "'1901-02-03 04:05:06.789012'",
+}
+
 
 def is_path(location: str) -> bool:
     """Whether `location` is a path. A path has a slash; anything else names a catalog table."""
@@ -33,11 +50,7 @@ def read_feed(spark: SparkSession, source: Source) -> DataFrame:
 
 def read_messages(spark: SparkSession, source: Source) -> DataFrame:
     """The messenger log: one row per message. Either spelling of the receiver is accepted."""
-    rows = open_source(spark, source)
-    spellings = [name for name in ("receiver_id", MISSPELT_RECEIVER) if name in map(str.lower, rows.columns)]
-    if MISSPELT_RECEIVER in spellings:
-        rows = rows.withColumn("receiver_id", F.coalesce(*spellings))
-    return _conform_log(rows, schemas.MESSAGE_LOG, "message log")
+    return _conform_log(_with_receiver(open_source(spark, source)), schemas.MESSAGE_LOG, "message log")
 
 
 def read_experiments(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,23 +68,70 @@ def read_job_runs(spark: SparkSession, source: Source) -> DataFrame:
     return conform(open_source(spark, source), schemas.JOB_RUNS, "table of job runs")
 
 
-def open_stream(spark: SparkSession, source: Source, schema: StructType) -> DataFrame:
-    """A source as a stream: a table that grows, or a folder in which Parquet files of `schema` land."""
-    if not isinstance(source, str):
-        return source
-    reader = spark.readStream
-    return reader.schema(schema).parquet(source) if is_path(source) else reader.table(source)
+def read_clock_ticks(spark: SparkSession, source: Source) -> DataFrame:
+    """The heartbeat that tells live jobs the time: one row per tick."""
+    return conform(open_source(spark, source), schemas.CLOCK_TICKS, "table of clock ticks")
+
+
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every file once. By default, Spark would skip one that was last modified a week ago."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
+def open_stream(spark: SparkSession, source: Source, schema: StructType, name: str = "stream") -> DataFrame:
+    """The columns of `schema` as a stream, from a table that grows or a folder in which Parquet files land.
 
+    A source that does not fit raises `SchemaError`, and a file that lacks a column stops the query when it is read.
+    """
+    if isinstance(source, str):
+        source = _folder_stream(spark, source, schema, name) if is_path(source) else stream_reader(spark).table(source)
+    return conform(_with_receiver(source), schema, name)
 
-def stream_feed(spark: SparkSession, source: Source) -> DataFrame:
-    """The feed log as a stream."""
-    return read_feed(spark, open_stream(spark, source, schemas.FEED_LOG))
 
+def stream_feed(spark: SparkSession, source: Source, columns: Collection[str]) -> DataFrame:
+    """Those of the `columns` that the feed log has, as a stream."""
+    return open_stream(spark, source, _only(schemas.FEED_LOG, columns), "feed log")
 
-def stream_messages(spark: SparkSession, source: Source) -> DataFrame:
-    """The messenger log as a stream. Each file may use either spelling of the receiver."""
-    misspelt = StructField(MISSPELT_RECEIVER, schemas.MESSAGE_LOG["receiver_id"].dataType)
-    return read_messages(spark, open_stream(spark, source, StructType([*schemas.MESSAGE_LOG, misspelt])))
+
+def stream_messages(spark: SparkSession, source: Source, columns: Collection[str]) -> DataFrame:
+    """Those of the `columns` that the messenger log has, as a stream. Each file may spell the receiver either way."""
+    return open_stream(spark, source, _only(schemas.MESSAGE_LOG, columns), "message log")
+
+
+def _folder_stream(spark: SparkSession, folder: str, schema: StructType, name: str) -> DataFrame:
+    """Spark fills a column that a file lacks with its default. A default that no data holds therefore gives it away."""
+    try:
+        landed = spark.read.parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        stored_types = {}
+    else:
+        conform(_with_receiver(landed), schema, name)
+        stored_types = {field.name.lower(): field.dataType for field in landed.schema}
+    fields, columns = [], []
+    for field in schema:
+        present = []
+        for spelling in (field.name, MISSPELT_RECEIVER) if field.name == "receiver_id" else (field.name,):
+            kind = stored_types.get(spelling)
+            kind = kind if type(kind) in _ABSENT else field.dataType
+            absent = f"CAST({_ABSENT[type(kind)]} AS {kind.simpleString()})"
+            fields.append(StructField(spelling, kind, metadata={"EXISTS_DEFAULT": absent}))
+            present.append((~F.col(spelling).eqNullSafe(F.expr(absent)), F.col(spelling)))
+        problem = f"The {name} does not fit its schema: column {field.name} is missing from "
+        failure = F.raise_error(F.concat(F.lit(problem), "_metadata.file_path"))
+        value = F.coalesce(*(F.when(is_there, column) for is_there, column in present))
+        columns.append(F.when(reduce(or_, (is_there for is_there, _ in present)), value).otherwise(failure).alias(field.name))
+    return stream_reader(spark).schema(StructType(fields)).parquet(folder).select(columns)
+
+
+def _only(schema: StructType, columns: Collection[str]) -> StructType:
+    return StructType([field for field in schema if field.name in columns])
+
+
+def _with_receiver(rows: DataFrame) -> DataFrame:
+    spellings = [name for name in ("receiver_id", MISSPELT_RECEIVER) if name in map(str.lower, rows.columns)]
+    return rows.withColumn("receiver_id", F.coalesce(*spellings)) if MISSPELT_RECEIVER in spellings else rows
 
 
 def _conform_log(rows: DataFrame, schema: StructType, name: str) -> DataFrame:

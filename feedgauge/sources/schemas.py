@@ -103,6 +103,8 @@ JOB_RUNS = StructType(
     ]
 )
 
+CLOCK_TICKS = StructType([StructField("tick_id", LongType()), StructField("tick_at", TimestampType())])
+
 
 class SchemaError(ValueError):
     """A table does not fit the schema declared for it."""

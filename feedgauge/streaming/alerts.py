@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedgauge.functions.dates import QUARTER_HOUR, interval_at, interval_number
 from feedgauge.operators.anomalies import ALERT_COLUMNS, DEFAULT_DETECTOR, Detector, silences
 from feedgauge.operators.notifications import ANOMALY_ALERT, SILENCE_ALERT, Links, alert_messages, silence_messages
 from feedgauge.operators.ranking import top_rows
-from feedgauge.operators.reshape import variant_rows
+from feedgauge.operators.reshape import fill_steps, variant_rows
 from feedgauge.operators.selection import both_logs
 from feedgauge.operators.series import POINT_COLUMNS, SERIES_KEYS
 from feedgauge.sinks import files
@@ -33,6 +34,8 @@ from feedgauge.streaming.series import (
 # How many quarter hours in a row must be empty before a service counts as silent.
 PATIENCE = 2
 
+HEARTBEAT_COLUMNS = ("time", "ingested_at")
+
 
 def start_alerts(
     spark: SparkSession,
@@ -67,13 +70,14 @@ def start_heartbeats(
     """Add each service's number of events per quarter hour to the folder `target`, zeros included.
 
     Only events move a watermark, so a silent stream would never close an interval. The ticks of a clock are
-    therefore mixed in as events that count for nothing: they open every interval and close it on time.
-    `clock` is a stream with a ``time`` in every quarter hour, by default the wall clock.
+    therefore mixed in as events that count for nothing: they open intervals and close them on time.
+    `clock` is a stream with a ``time`` in nearly every quarter hour, by default the wall clock.
     """
     if clock is None:
         clock = spark.readStream.format("rate").load().select(F.col("timestamp").alias("time"))
     ticks = clock.select("time", variant_rows({"service": service, "value": 0} for service in SERVICES))
-    events = timely(both_logs(stream_feed(spark, feed), stream_messages(spark, messages)), grace)
+    logs = stream_feed(spark, feed, HEARTBEAT_COLUMNS), stream_messages(spark, messages, HEARTBEAT_COLUMNS)
+    events = timely(both_logs(*logs), grace)
     beats, window = closing_quarter_hours(events.select("time", "service", F.lit(1).alias("value")).union(ticks), grace)
     points = (
         beats.groupBy("service", window)
@@ -93,13 +97,21 @@ def start_silence_alerts(
     links: Links | None = None,
     patience: int = PATIENCE,
 ) -> StreamingQuery:
-    """Publish one alert whenever a service's `heartbeats` have been zero for `patience` quarter hours."""
+    """Publish one alert whenever a service's `heartbeats` have been zero for `patience` quarter hours.
+
+    A quarter hour that the clock skipped has no heartbeat. It counts as zero once a later one has closed.
+    """
+    memory = patience + DEFAULT_DETECTOR.window
+
+    def fill(points: DataFrame) -> DataFrame:
+        numbered = points.withColumn("step", interval_number("t15", QUARTER_HOUR))
+        filled = fill_steps(numbered, SERIES_KEYS, "step", zero=["value"], longest_gap=memory)
+        return filled.withColumn("t15", interval_at(F.col("step"), QUARTER_HOUR)).select(points.columns)
 
     def judge(points: DataFrame) -> DataFrame:
         return silence_messages(silences(points, patience), links)
 
-    box = Outbox(spark, outbox, SILENCE_ALERT)
-    return _watch(spark, [heartbeats], patience + DEFAULT_DETECTOR.window, judge, box, state, every)
+    return _watch(spark, [heartbeats], memory, judge, Outbox(spark, outbox, SILENCE_ALERT), state, every, fill)
 
 
 def _watch(
@@ -110,8 +122,9 @@ def _watch(
     outbox: Outbox,
     state: str,
     every: timedelta | None,
+    fill: Callable[[DataFrame], DataFrame] = lambda points: points,
 ) -> StreamingQuery:
-    """Publish what `judge` says about each new point, given the `memory` points before it.
+    """Publish what `judge` says about each point that is new or that `fill` adds, given the `memory` points before it.
 
     Those points are kept beside the query's progress, so they survive a stop and a batch never reads the whole
     series. The history's version is the number of batches that are done.
@@ -120,8 +133,8 @@ def _watch(
 
     def publish(new_points: DataFrame, batch_id: int) -> None:
         if history.version() <= batch_id:
-            points = history.read().union(new_points)
-            outbox.publish(judge(points).join(new_points, [*SERIES_KEYS, "t15"], "left_semi"))
+            points = fill(history.read().union(new_points))
+            outbox.publish(judge(points).join(history.read(), [*SERIES_KEYS, "t15"], "left_anti"))
             history.commit(top_rows(points, SERIES_KEYS, [F.desc("t15")], memory, "age"))
 
     # The queries that fill the folders may start later than this one.

@@ -11,10 +11,10 @@ from feedgauge.functions.measures import sums
 from feedgauge.jobs.ingest import FEED_EXPORT, LineLoader
 from feedgauge.sinks.snapshots import SnapshotTable
 from feedgauge.sinks.tables import Layout
-from feedgauge.sources.exports import number_lines, read_lines, with_file_names
-from feedgauge.sources.logs import Source, open_stream
+from feedgauge.sources.exports import number_lines, with_file_names
+from feedgauge.sources.logs import Source, open_stream, stream_reader
 from feedgauge.sources.schemas import EXPORT_LINES
-from feedgauge.streaming.queries import start
+from feedgauge.streaming.queries import is_due, start
 
 FILE_TALLY = Layout("file_name string, status string, line_count bigint")
 
@@ -37,9 +37,9 @@ def start_feed_ingest(
     grows. `tally` and `state` belong together: start both afresh, or neither.
     """
     if text_files:
-        stream = with_file_names(spark.readStream.text(lines))
+        stream = with_file_names(stream_reader(spark).text(lines))
     else:
-        stream = read_lines(spark, open_stream(spark, lines, EXPORT_LINES))
+        stream = open_stream(spark, lines, EXPORT_LINES, "table of export lines")
     loader = LineLoader(spark, FEED_EXPORT, target, quarantine)
     counts = SnapshotTable(spark, tally, FILE_TALLY)
 
@@ -55,9 +55,6 @@ def _count(tally: SnapshotTable, batch_id: int, new_lines: DataFrame) -> None:
     A batch is counted before it is stored. If storing fails halfway, the replay finds the batch counted and only
     stores the rest.
     """
-    counted = tally.version()
-    if counted == batch_id:
+    if is_due(tally, batch_id):
         added = new_lines.select("file_name", "status", F.lit(1).alias("line_count"))
         tally.commit(tally.read().union(added).groupBy("file_name", "status").agg(*sums("line_count")))
-    elif counted != batch_id + 1:
-        raise RuntimeError(f"The tally in {tally.folder} has {counted} batches, but the stream is at {batch_id}.")

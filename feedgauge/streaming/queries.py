@@ -1,13 +1,14 @@
 """Start streaming queries and wait for them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedgauge.functions.dates import seconds_in
-from feedgauge.runtime import session_settings
+from feedgauge.runtime import checkpoint, session_settings
 from feedgauge.sinks import files
 from feedgauge.sinks.snapshots import SnapshotTable
 
@@ -19,10 +20,20 @@ _PLAIN_FILE_SETTINGS = {
 }
 
 
+# State is kept on disk and off the heap, and a batch uploads only its changes, unless the session says otherwise.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, state: str, every: timedelta | None) -> StreamingQuery:
     """Start a query that keeps running with a trigger `every` so often, or that ends once caught up."""
     trigger = {"processingTime": f"{seconds_in(every)} seconds"} if every else {"availableNow": True}
-    with session_settings(spark, _PLAIN_FILE_SETTINGS if files.is_local(spark, state) else {}):
+    settings = {name: spark.conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
+    with session_settings(spark, settings | (_PLAIN_FILE_SETTINGS if files.is_local(spark, state) else {})):
         return writer.option("checkpointLocation", state).trigger(**trigger).start()
 
 
@@ -33,7 +44,7 @@ def start_summary(
     state: str,
     every: timedelta | None,
 ) -> StreamingQuery:
-    """Keep `table` equal to `summarize` of a streaming aggregate.
+    """Keep `table` equal to `summarize` of a streaming aggregate that has few rows.
 
     Spark folds each batch into the `totals` in its state store, so no event is read twice. The summary is
     then made anew from that state, in parallel. It can thus take back what it said before, and a batch
@@ -43,6 +54,45 @@ def start_summary(
     return start(totals.sparkSession, writer, state, every)
 
 
+def start_revisions(
+    events: DataFrame,
+    keys: Sequence[str],
+    aggregates: Mapping[str, Column],
+    revise: Callable[[DataFrame, DataFrame, int], DataFrame],
+    table: SnapshotTable,
+    state: str,
+    every: timedelta | None,
+) -> StreamingQuery:
+    """Keep `table` as a summary of a streaming aggregate that has many rows, at the cost of each batch alone.
+
+    The `aggregates` per `keys` live in the state store, and must skip rows that are null but for their keys. `revise`
+    gets the summary so far, a row for each key that the batch touched, and the batch's number, and returns the next
+    summary. Such a row has every aggregate twice: over all events, and with the prefix ``batch_`` over the batch's.
+    """
+    totals = events.groupBy(*keys).agg(*(value.alias(f"total_{name}") for name, value in aggregates.items()))
+    columns = [
+        *(F.max(f"total_{name}").alias(name) for name in aggregates),
+        *(value.alias(f"batch_{name}") for name, value in aggregates.items()),
+    ]
+
+    def apply(rows: DataFrame, batch_id: int) -> None:
+        # A replayed batch must be computed as well, since that is what commits its state.
+        touched = checkpoint(rows.groupBy(*keys).agg(*columns))
+        if is_due(table, batch_id):
+            table.commit(revise(table.read(), touched, batch_id))
+
+    writer = totals.unionByName(events, allowMissingColumns=True).writeStream.outputMode("update").foreachBatch(apply)
+    return start(events.sparkSession, writer, state, every)
+
+
+def is_due(table: SnapshotTable, batch_id: int) -> bool:
+    """Whether a table that gets one version per batch still lacks this one. A table of another stream is refused."""
+    done = table.version()
+    if done not in (batch_id, batch_id + 1):
+        raise RuntimeError(f"The table in {table.folder} has {done} batches, but the stream is at {batch_id}.")
+    return done == batch_id
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait until all the queries have ended. If one fails, stop the others and raise its error."""
     running = list(queries)

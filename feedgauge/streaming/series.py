@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from feedgauge.functions.dates import QUARTER_HOUR, interval_start, seconds_in
 from feedgauge.functions.measures import likes, messages_sent, sums, views
 from feedgauge.operators.series import POINT_COLUMNS, WATCHED_METRICS
-from feedgauge.sources.logs import Source, stream_feed, stream_messages
+from feedgauge.sources.logs import Source, stream_feed, stream_messages, stream_reader
 from feedgauge.sources.schemas import FEED, MESSENGER
 from feedgauge.streaming.queries import start
 
 POINT_SCHEMA = "service string, metric string, t15 timestamp, value bigint"
+SERIES_COLUMNS = ("time", "ingested_at", "user_id", "action", "receiver_id")
 
 # How long after its end an interval still takes events.
 GRACE = timedelta(minutes=15)
@@ -74,7 +75,7 @@ def start_series(
 
     Each log has its own query and watermark, so one that falls behind does not hold up the other.
     """
-    logs = {FEED: stream_feed(spark, feed), MESSENGER: stream_messages(spark, messages)}
+    logs = {FEED: stream_feed(spark, feed, SERIES_COLUMNS), MESSENGER: stream_messages(spark, messages, SERIES_COLUMNS)}
     return [
         start_points(closed_points(log, service, grace), f"{target}/{service}", f"{state}/{service}", every)
         for service, log in logs.items()
@@ -89,5 +90,5 @@ def series_folders(target: str) -> list[str]:
 def read_points(spark: SparkSession, folders: list[str], streaming: bool = False) -> DataFrame:
     """The points that `start_points` has committed to the `folders`."""
     # Spark consults a folder's commit log only if it reads that folder alone.
-    parts = [(spark.readStream if streaming else spark.read).schema(POINT_SCHEMA).parquet(f) for f in folders]
+    parts = [(stream_reader(spark) if streaming else spark.read).schema(POINT_SCHEMA).parquet(f) for f in folders]
     return reduce(DataFrame.union, parts)

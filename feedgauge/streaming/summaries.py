@@ -1,27 +1,30 @@
 """Live tables in which every event counts, however late it comes.
 
-Each job keeps a `SnapshotTable` in the folder `target` up to date. Since no event is ever too late,
-state is never dropped; each job says what it holds. On a cluster, use the RocksDB state store.
+Each job keeps a `SnapshotTable` in the folder `target` up to date. Since no event is ever too late, state is never
+dropped; each job says what it holds. Those with state per user look only at the users of each batch: they take back
+what those users added to the table before, and add what they amount to now. `target` and `state` therefore belong
+together: start both afresh, or neither.
 """
 
+from collections.abc import Callable, Collection, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedgauge.functions.bits import day_bit, has_bit
-from feedgauge.functions.dates import DAY, DateRange, interval_number, period_start, utc_day
-from feedgauge.functions.measures import ctr, estimated_distinct, likes, views
+from feedgauge.functions.dates import DAY, DateRange, interval_number, utc_day
+from feedgauge.functions.measures import ctr, id_sketch, likes, sketch_union, sums, views
 from feedgauge.operators.audience import overlap_counts
-from feedgauge.operators.experiments.units import experiment_events, group_moments, user_ctr
-from feedgauge.operators.selection import both_logs, known_users
+from feedgauge.operators.experiments.units import experiment_events
+from feedgauge.operators.reshape import negated
+from feedgauge.operators.selection import NO_FILTER, EventFilter, both_logs, known_users
 from feedgauge.operators.today import TOTAL_KEYS, with_source_total
 from feedgauge.sinks.snapshots import SnapshotTable
-from feedgauge.sinks.tables import Layout
+from feedgauge.sinks.tables import Layout, open_table
 from feedgauge.sources.logs import Source, stream_feed, stream_messages
 from feedgauge.sources.schemas import FEED, MESSENGER, SERVICES
-from feedgauge.streaming.queries import start_summary
+from feedgauge.streaming.queries import start_revisions, start_summary
 
 DAY_TOTALS = Layout(
     "day date, is_total boolean, source string, views bigint, likes bigint, ctr double, users bigint, posts bigint"
@@ -33,22 +36,48 @@ EXPERIMENT_SUMMARY = Layout(
 )
 NEW_USERS = Layout("start_date date, source string, new_users bigint, next_day_users bigint")
 
+# The columns that each job reads.
+DAY_TOTAL_COLUMNS = ("time", "user_id", "post_id", "action", "source")
+AUDIENCE_COLUMNS = ("time", "user_id")
+EXPERIMENT_COLUMNS = ("time", "user_id", "action", "exp_group")
+NEW_USER_COLUMNS = ("time", "user_id", "source")
+
+# Unlike doubles, decimals can be added and taken back any number of times without drifting.
+_EXACT = "decimal(38, 18)"
+_EXPERIMENT_SUMS = Layout(f"{EXPERIMENT_SUMMARY.columns}, ctr_sum {_EXACT}, ctr_squares {_EXACT}")
+_COHORT_ENTRIES = Layout(
+    "user_id bigint, source string, came_next_day boolean, batch bigint, start_date date",
+    partition_by="start_date",
+    is_large=True,
+)
+
 
 def start_day_totals(
-    spark: SparkSession, *, feed: Source, target: str, state: str, every: timedelta | None = None
+    spark: SparkSession,
+    *,
+    feed: Source,
+    target: str,
+    state: str,
+    every: timedelta | None = None,
+    only: EventFilter = NO_FILTER,
 ) -> StreamingQuery:
     """Keep each day's views, likes, CTR and estimated users and posts, in total and by source.
 
-    The state is two counts and two sketches per day and source.
+    The state is two counts and two sketches per day and source. It holds for one setting of `only`.
     """
-    users, posts = estimated_distinct("user_id"), estimated_distinct("post_id")
+    ids = {"users": "user_id", "posts": "post_id"}
     totals = (
-        with_source_total(stream_feed(spark, feed))
-        .groupBy(utc_day().alias("day"), *TOTAL_KEYS)
-        .agg(views(), likes(), users.alias("users"), posts.alias("posts"))
+        only.apply(stream_feed(spark, feed, [*DAY_TOTAL_COLUMNS, *only.columns()]))
+        .groupBy(utc_day().alias("day"), "source")
+        .agg(views(), likes(), *(id_sketch(column).alias(name) for name, column in ids.items()))
     )
-    table = SnapshotTable(spark, target, DAY_TOTALS)
-    return start_summary(totals, lambda rows: rows.select("*", ctr()), table, state, every)
+
+    def summarize(sources: DataFrame) -> DataFrame:
+        estimates = [F.theta_sketch_estimate(sketch_union(name)).alias(name) for name in ids]
+        days = with_source_total(sources).groupBy("day", *TOTAL_KEYS).agg(*sums("views", "likes"), *estimates)
+        return days.select("*", ctr())
+
+    return start_summary(totals, summarize, SnapshotTable(spark, target, DAY_TOTALS), state, every)
 
 
 def start_service_audience(
@@ -56,15 +85,21 @@ def start_service_audience(
 ) -> StreamingQuery:
     """Keep each day's exact number of users of the feed only, the messenger only, and both.
 
-    The state is one row per user and active month, with a bit set of days for each service.
+    The state is a count for each service per user and active day.
     """
-    day = utc_day()
-    months = (
-        known_users(both_logs(stream_feed(spark, feed), stream_messages(spark, messages)))
-        .groupBy("user_id", period_start(day, "month").alias("month"))
-        .agg(*[F.bit_or(F.when(F.col("service") == name, day_bit(day)).otherwise(0)).alias(name) for name in SERVICES])
-    )
-    return start_summary(months, _daily_overlap, SnapshotTable(spark, target, SERVICE_AUDIENCE), state, every)
+    logs = both_logs(stream_feed(spark, feed, AUDIENCE_COLUMNS), stream_messages(spark, messages, AUDIENCE_COLUMNS))
+    events = known_users(logs).select("user_id", utc_day().alias("day"), "service")
+    counts = {name: F.count_if(F.col("service") == name) for name in SERVICES}
+
+    def overlap(user_days: DataFrame) -> DataFrame:
+        services = {"in_feed": F.col(FEED) > 0, "in_messenger": F.col(MESSENGER) > 0}
+        return SERVICE_AUDIENCE.typed(user_days.withColumns(services).groupBy("day").agg(*overlap_counts()))
+
+    def revise(summary: DataFrame, touched: DataFrame, _: int) -> DataFrame:
+        return _revised(summary, ["day"], overlap, _before_batch(touched, counts), touched)
+
+    table = SnapshotTable(spark, target, SERVICE_AUDIENCE)
+    return start_revisions(events, ["user_id", "day"], counts, revise, table, state, every)
 
 
 def start_experiment_summary(
@@ -72,10 +107,28 @@ def start_experiment_summary(
 ) -> StreamingQuery:
     """Keep each experiment group's users, CTR, and the mean and variance of its users' CTRs.
 
-    The state is two counts per unit of the experiment.
+    The state is three counts per unit of the experiment.
     """
-    units = user_ctr(experiment_events(stream_feed(spark, feed), days))
-    return start_summary(units, group_moments, SnapshotTable(spark, target, EXPERIMENT_SUMMARY), state, every)
+    events = experiment_events(stream_feed(spark, feed, EXPERIMENT_COLUMNS), days)
+    counts = {"events": F.count("time"), "likes": likes(), "views": views()}
+
+    def group_sums(units: DataFrame) -> DataFrame:
+        return units.groupBy("exp_group").agg(
+            F.count("*").alias("users"),
+            F.count(ctr()).alias("viewers"),
+            *sums("likes", "views"),
+            F.sum(ctr().cast(_EXACT)).alias("ctr_sum"),
+            F.sum((ctr() * ctr()).cast(_EXACT)).alias("ctr_squares"),
+        )
+
+    def revise(summary: DataFrame, touched: DataFrame, _: int) -> DataFrame:
+        viewers, total, squares = (F.col(name).cast("double") for name in ("viewers", "ctr_sum", "ctr_squares"))
+        variance = F.when(viewers > 1, F.greatest(squares - total * total / viewers, F.lit(0)) / (viewers - 1))
+        groups = _revised(summary, ["exp_group"], group_sums, _before_batch(touched, counts), touched)
+        return groups.withColumns({"global_ctr": ctr(), "mean_ctr": F.try_divide(total, viewers), "var_ctr": variance})
+
+    table = SnapshotTable(spark, target, _EXPERIMENT_SUMS)
+    return start_revisions(events, ["exp_group", "user_id"], counts, revise, table, state, every)
 
 
 def start_new_users(
@@ -83,38 +136,54 @@ def start_new_users(
 ) -> StreamingQuery:
     """Keep the number of new users per day and source, and how many of them came back the next day.
 
-    A late event from before a user's first known one moves them to another cohort. The state is one row of
-    fixed size per user: their first event, first even day and first odd day. They were active on the day
-    after their first exactly if those two days are neighbours.
+    The state is one row of fixed size per user: their first event, first even day and first odd day. They were active on
+    the day after their first exactly if those two days are neighbours. A late event from before a user's first known one
+    moves them to another cohort. Where they were counted until then is looked up in a journal, laid out by cohort, of
+    which a batch reads only as many days as its events are late.
     """
-    day = interval_number("time", DAY)
+    day, first = interval_number("time", DAY), F.min(F.when(F.isnotnull("time"), F.struct("time", "source")))
+    journal = open_table(spark, f"{state}/cohorts", _COHORT_ENTRIES)
 
     def first_day(parity: int) -> Column:
         return F.min(F.when(F.pmod(day, F.lit(2)) == parity, day))
 
-    users = (
-        known_users(stream_feed(spark, feed))
-        .groupBy("user_id")
-        .agg(
-            F.min(F.struct("time", "source")).alias("first"),
-            (F.abs(first_day(0) - first_day(1)) == 1).alias("came_next_day"),
-        )
-    )
-    return start_summary(users, _cohorts, SnapshotTable(spark, target, NEW_USERS), state, every)
-
-
-def _daily_overlap(months: DataFrame) -> DataFrame:
-    in_feed, in_messenger = has_bit(FEED, "offset"), has_bit(MESSENGER, "offset")
-    return (
-        months.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(30))))
-        .withColumns({"in_feed": in_feed, "in_messenger": in_messenger})
-        .where(in_feed | in_messenger)
-        .groupBy(F.date_add("month", "offset").alias("day"))
-        .agg(*overlap_counts())
-    )
-
-
-def _cohorts(users: DataFrame) -> DataFrame:
-    return users.groupBy(utc_day("first.time").alias("start_date"), F.col("first.source").alias("source")).agg(
-        F.count("*").alias("new_users"), F.count_if("came_next_day").alias("next_day_users")
-    )
+    def cohorts(users: DataFrame) -> DataFrame:
+        counts = F.count("*").alias("new_users"), F.count_if("came_next_day").alias("next_day_users")
+        return users.groupBy("start_date", "source").agg(*counts)
+
+    def revise(summary: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
+        # Only an event of a user's first two days can change how they count.
+        early = touched.where(F.datediff("batch_start_date", "start_date") <= 1)
+        entries = early.withColumnRenamed("first_source", "source").withColumn("batch", F.lit(batch_id))
+        known = entries.where(F.col("events") > F.col("batch_events"))
+        reachable = summary.where(F.col("start_date") >= known.agg(F.min("start_date")).scalar())
+        earlier = journal.read([cohort for (cohort,) in reachable.select("start_date").distinct().collect()])
+        theirs = earlier.where(F.col("batch") < batch_id).join(known, "user_id", "left_semi")
+        latest = theirs.groupBy("user_id").agg(F.max_by(F.struct("*"), "batch").alias("entry")).select("entry.*")
+        journal.append(entries)
+        revised = _revised(summary, ["start_date", "source"], cohorts, latest, entries)
+        return revised.where(F.col("new_users") > 0)
+
+    aggregates = {
+        "events": F.count("time"),
+        "start_date": utc_day(F.min("time")),
+        "first_source": first["source"],
+        "came_next_day": F.abs(first_day(0) - first_day(1)) == 1,
+    }
+    events, table = known_users(stream_feed(spark, feed, NEW_USER_COLUMNS)), SnapshotTable(spark, target, NEW_USERS)
+    return start_revisions(events, ["user_id"], aggregates, revise, table, f"{state}/progress", every)
+
+
+def _before_batch(touched: DataFrame, counts: Collection[str]) -> DataFrame:
+    """The `counts` of the touched keys as they stood before the batch, for the keys that existed then."""
+    before = touched.withColumns({name: F.col(name) - F.col(f"batch_{name}") for name in counts})
+    return before.where(F.greatest(*counts) > 0)
+
+
+def _revised(
+    summary: DataFrame, keys: Sequence[str], summarize: Callable[[DataFrame], DataFrame], old: DataFrame, new: DataFrame
+) -> DataFrame:
+    """The sums that `summarize` gives per `keys`, once the `new` rows have replaced the `old` ones in `summary`."""
+    added = summarize(new)
+    parts = added.union(negated(summarize(old), keys)).union(summary.select(added.columns))
+    return parts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in added.columns if name not in keys))

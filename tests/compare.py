@@ -16,6 +16,7 @@ TABLES = (
     "experiments",
     "dashboard_filters",
     "job_runs",
+    "clock_ticks",
 )
 
 _SPARK_TYPES = {

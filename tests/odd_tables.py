@@ -21,6 +21,7 @@ SCHEMAS = {
     "experiments": schemas.EXPERIMENTS,
     "dashboard_filters": schemas.SAVED_FILTERS,
     "job_runs": schemas.JOB_RUNS,
+    "clock_ticks": schemas.CLOCK_TICKS,
 }
 
 _ROBOT = 7
@@ -106,6 +107,7 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
         "experiments": _EXPERIMENTS,
         "dashboard_filters": _FILTERS,
         "job_runs": _job_runs(rng),
+        "clock_ticks": _clock_ticks(rng),
     }
     for name, rows in tables.items():
         pq.write_table(arrow_table(rows, SCHEMAS[name]), folder / f"{name}.parquet", row_group_size=500)
@@ -169,6 +171,12 @@ def _job_runs(rng: random.Random) -> list[tuple]:
     return [(run_id, job, started_at) for run_id, (job, started_at) in enumerate(starts)]
 
 
+def _clock_ticks(rng: random.Random) -> list[tuple]:
+    """Ticks that are missed, late or doubled, and that stall for a day."""
+    slots = [slot for slot in range(51 * 96) if slot // 96 != 20 for _ in range(rng.choice([0, 1, 1, 2]))]
+    return list(enumerate(_FIRST_DAY + timedelta(minutes=15 * slot + rng.choice([0, 0, 10])) for slot in slots))
+
+
 def _feed_lines() -> list[str | None]:
     def with_field(position: int, text: str) -> str:
         return "\t".join([*_FEED_FIELDS[:position], text, *_FEED_FIELDS[position + 1 :]])

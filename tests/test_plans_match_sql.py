@@ -55,6 +55,7 @@ STATEMENTS = {
     anomalies.anomaly_history: anomalies_sql.ANOMALY_HISTORY,
     anomalies.outage_alerts: anomalies_sql.OUTAGE_ALERTS,
     anomalies.segment_alerts: anomalies_sql.SEGMENT_ALERTS,
+    anomalies.alert_root_causes: anomalies_sql.ROOT_CAUSES,
     anomalies.detector_sweep: anomalies_sql.ALERTS_PER_SETTING,
     experiments.group_balance: experiments_sql.GROUP_BALANCE,
     experiments.user_ctr: experiments_sql.UNITS,
@@ -104,6 +105,9 @@ STATEMENTS = {
     streams.stream_feed_ingest: streams_sql.LINES_PER_FILE_AND_STATUS,
     streams.stream_interval_metrics: streams_sql.CLOSED_POINTS,
     streams.stream_alerts: streams_sql.LIVE_ALERTS,
+    streams.stream_silence_alerts: streams_sql.SILENCES,
+    # Sketches are exact for tables of these sizes.
+    streams.stream_today_dashboard: streams_sql.EXACT_FILTER_PERIODS,
     streams.stream_service_audience: streams_sql.DAILY_OVERLAP,
     streams.stream_experiment_summary: experiments_sql.GROUP_MOMENTS,
     streams.stream_new_users: streams_sql.NEW_USERS,

@@ -1,21 +1,25 @@
+import os
 import time
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from feedgauge.functions.dates import QUARTER_HOUR
+from feedgauge.functions.dates import ALL_DAYS, DAY, QUARTER_HOUR
+from feedgauge.operators.selection import EventFilter
+from feedgauge.runtime import checkpoint
 from feedgauge.sinks.outbox import read_outbox
 from feedgauge.sinks.snapshots import SnapshotTable
 from feedgauge.sinks.tables import Table
-from feedgauge.sources.logs import open_stream
-from feedgauge.sources.schemas import EXPORT_LINES, FEED_LOG, MESSAGE_LOG
+from feedgauge.sources.logs import open_stream, stream_messages
+from feedgauge.sources.schemas import EXPORT_LINES, FEED_LOG, MESSAGE_LOG, SAVED_FILTERS, SchemaError
 from feedgauge.streaming import summaries
 from feedgauge.streaming.alerts import start_alerts, start_heartbeats, start_silence_alerts
+from feedgauge.streaming.dashboard import FIGURES, SOURCES, start_today_dashboard
 from feedgauge.streaming.ingest import FILE_TALLY, start_feed_ingest
 from feedgauge.streaming.queries import finish
-from feedgauge.streaming.series import read_points, series_folders, start_series
+from feedgauge.streaming.series import read_points, series_folders, start_points, start_series
 from tests.builders import at, land, message, view, views_per_interval
 from tests.compare import rows_of
 
@@ -204,3 +208,87 @@ def test_export_files_are_loaded_as_they_land(spark, places, tmp_path):
     finally:
         query.stop()
     assert rows_of(SnapshotTable(spark, job["tally"], FILE_TALLY).read()) == [("a.tsv", "ok", 2), ("b.tsv", "ok", 2)]
+
+
+@pytest.mark.parametrize("text_files", [False, True], ids=["parquet", "text"])
+def test_a_file_that_lands_a_month_old_is_counted_once(spark, places, tmp_path, text_files):
+    job, folder = places("lines", "target", "quarantine", "tally", "state"), tmp_path / "lines"
+    folder.mkdir()
+    for age in (0, 30):
+        earlier = set(folder.iterdir())
+        if text_files:
+            (folder / f"aged-{age}").write_text(GOOD_LINE)
+        else:
+            land(folder, [(age, f"aged-{age}", GOOD_LINE)], EXPORT_LINES)
+        for file in set(folder.iterdir()) - earlier:
+            os.utime(file, (0, time.time() - age * 86_400))
+        finish(start_feed_ingest(spark, **job, text_files=text_files))
+    finish(start_feed_ingest(spark, **job, text_files=text_files))
+    assert rows_of(SnapshotTable(spark, job["tally"], FILE_TALLY).read()) == [("aged-0", "ok", 1), ("aged-30", "ok", 1)]
+
+
+@pytest.mark.parametrize(("job", "column"), [(summaries.start_day_totals, "user_id"), (start_series, "ingested_at")])
+def test_a_folder_without_a_needed_column_is_refused(spark, places, tmp_path, job, column):
+    narrow = StructType([field for field in FEED_LOG if field.name != column])
+    feed = land(tmp_path / "feed", [view(START)], narrow)
+    with pytest.raises(SchemaError, match=f"column {column} is missing"):
+        job(spark, feed=feed, **({"messages": feed} if job is start_series else {}), **places("target", "state"))
+
+
+def test_a_later_file_without_a_needed_column_stops_the_stream(spark, places, tmp_path):
+    def schema(*receivers):
+        return StructType([MESSAGE_LOG["time"], *(StructField(name, LongType()) for name in receivers)])
+
+    def copy():
+        finish(start_points(stream, job["target"], job["state"], every=None))
+        return rows_of(spark.read.parquet(job["target"]).select("receiver_id"))
+
+    job, folder = places("target", "state"), tmp_path / "messages"
+    stream = stream_messages(spark, land(folder, [(START, None)], schema("receiver_id")), ["time", "receiver_id"])
+    land(folder, [(START, 2)], schema("reciever_id"))
+    assert copy() == [(2,), (None,)]
+    land(folder, [(START,)], schema())
+    with pytest.raises(StreamingQueryException, match="column receiver_id is missing from file:"):
+        copy()
+
+
+@pytest.mark.parametrize("name", ["start_new_users", "start_experiment_summary", "start_service_audience"])
+def test_a_batch_of_one_event_touches_one_user(spark, deliver, places, monkeypatch, name):
+    touched = []
+
+    def counting(rows):
+        rows = checkpoint(rows)
+        touched.append(rows.count())
+        return rows
+
+    monkeypatch.setattr("feedgauge.streaming.queries.checkpoint", counting)
+    for users in (range(200), [7]):
+        logs = deliver([view(START, user) for user in users])
+        extras = {"start_experiment_summary": {"days": ALL_DAYS}, "start_service_audience": logs}.get(name, {})
+        query = getattr(summaries, name)(spark, **{"feed": logs["feed"], **extras}, **places("target", "state"))
+        finish(query)
+    assert touched == [200, 1]
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+
+
+def test_the_live_totals_can_be_filtered(spark, deliver, places):
+    job, feed = places("target", "state"), deliver([view(START, 1), view(START, 2, os="Android")])["feed"]
+    finish(summaries.start_day_totals(spark, feed=feed, **job, only=EventFilter(os="iOS")))
+    assert rows_of(SnapshotTable(spark, job["target"], summaries.DAY_TOTALS).read().select("users")) == [(1,), (1,)]
+
+
+def test_a_late_event_corrects_the_live_dashboards_comparisons(spark, build, deliver, places, monkeypatch):
+    filters = build.table([(1, None, None, "iOS", START.date(), None, None)], SAVED_FILTERS)
+    job = {**places("output", "state"), "filters": filters, "feed": deliver([view(START)])["feed"]}
+    finish(start_today_dashboard(spark, **job))
+    deliver([view(START, 2, source=None), view(START, 3, os=None), view(START - 7 * DAY, ingested_at=START)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
+        crash_after(patch, SnapshotTable, "commit")
+        finish(start_today_dashboard(spark, **job))
+
+    finish(start_today_dashboard(spark, **job))
+
+    figures = SnapshotTable(spark, f"{job['output']}/figures", FIGURES).read()
+    assert rows_of(figures.select("grain", "users", "week_ago_events")) == [("day", 2, 1), ("quarter_hour", 2, 1)]
+    sources = SnapshotTable(spark, f"{job['output']}/sources", SOURCES).read()
+    assert rows_of(sources) == [(1, START.date(), "organic", 1), (1, START.date(), None, 1)]
