@@ -1,8 +1,8 @@
 """The command line: one command per job and per analysis, with an option for each of its arguments.
 
-An argument that is a group of settings gets an option per setting, such as ``--detector-factor``.
-Options can also be read from a file, one per line, with ``@file``; this keeps passwords out of the
-process list.
+Without ``--as-of``, a command runs as of now. An argument that is a group of settings gets an option per
+setting, such as ``--detector-factor``. Options can also be read from a file, one per line, with ``@file``;
+this keeps passwords out of the process list.
 """
 
 import argparse
@@ -11,7 +11,7 @@ import json
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import is_dataclass
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from importlib import import_module
 from types import NoneType, UnionType
 from typing import get_args, get_origin, get_type_hints
@@ -22,6 +22,7 @@ from feedgauge import plans
 from feedgauge.functions.dates import DateRange
 from feedgauge.jobs import (
     alerts,
+    archive,
     dashboards,
     experiments,
     ingest,
@@ -37,6 +38,7 @@ from feedgauge.sources.schemas import SchemaError
 from feedgauge.sources.sql import run_sql
 from feedgauge.streaming import summaries
 from feedgauge.streaming.alerts import start_alerts, start_heartbeats, start_silence_alerts
+from feedgauge.streaming.dashboard import start_today_dashboard
 from feedgauge.streaming.ingest import start_feed_ingest
 from feedgauge.streaming.queries import finish
 from feedgauge.streaming.series import start_series
@@ -44,6 +46,7 @@ from feedgauge.streaming.series import start_series
 JOBS = (
     ingest.ingest_feed,
     ingest.ingest_messages,
+    archive.archive_logs,
     profiles.apply_delivery,
     profiles.upsert_profiles,
     run_sql,
@@ -76,6 +79,7 @@ JOBS = (
     start_heartbeats,
     start_silence_alerts,
     summaries.start_day_totals,
+    start_today_dashboard,
     summaries.start_service_audience,
     summaries.start_experiment_summary,
     summaries.start_new_users,
@@ -99,6 +103,9 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=int(text))
 
 
+# The argument by which every command takes its clock.
+_CLOCK = "as_of"
+
 # How an option of each type is read, and how the help shows its value.
 _READERS = {
     str: (str, "TEXT"),
@@ -201,7 +208,10 @@ def _add_options(command: argparse.ArgumentParser, target: Callable, prefix: str
             is_list = get_origin(kind) is Sequence
             read, shown = _READERS[_text_type(get_args(kind)[0]) if is_list else get_origin(kind) or kind]
             count = "+" if is_list else None
-            command.add_argument(flag, type=read, metavar=shown, nargs=count, required=required)
+            command.add_argument(flag, type=read, metavar=shown, nargs=count, required=required and name != _CLOCK)
+            if name == _CLOCK:
+                now = datetime.now(UTC)
+                command.set_defaults(**{name: now if kind is datetime else now.date()})
 
 
 def _arguments(target: Callable, given: Mapping[str, object], prefix: str = "") -> dict[str, object]:

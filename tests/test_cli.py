@@ -1,4 +1,5 @@
 import re
+from datetime import UTC, date, datetime
 
 import pytest
 
@@ -44,6 +45,16 @@ def test_an_analysis_can_be_saved(spark, odd_dir, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/tests").select("group_a", "group_b")) == [(1, 2), (3, 4)]
 
 
+def test_commands_run_as_of_now_unless_told_otherwise():
+    def clock(command):
+        return cli.build_parser().parse_args(f"analysis {command} --data-dir folder".split()).as_of
+
+    began = datetime.now(UTC)
+    assert began.date() <= clock("daily-kpi-report") <= datetime.now(UTC).date()
+    assert began <= clock("anomaly-alert-run") <= datetime.now(UTC)
+    assert clock("daily-kpi-report --as-of 2023-07-01") == date(2023, 7, 1)
+
+
 def test_settings_are_given_option_by_option(spark, feed, tmp_path, capsys):
     options = "--as-of 2023-07-01T12:00 --only-countries A B"
     run(spark, f"refresh-today-dashboard --feed {feed} --output {tmp_path} {options}")
