@@ -22,7 +22,9 @@ def text_slices(batches: Batches, max_bytes: int = 2**20) -> Iterator[pa.RecordB
             yield batch.slice(first, end - first)
 
 
-def whole_groups(batches: Batches, keys: Sequence[str], min_rows: int = 1) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def whole_groups(
+    batches: Batches, keys: Sequence[str], min_rows: int = 1
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Regroup rows that are sorted by the non-null `keys`, so that no group is cut.
 
     Yields batches together with the bounds of their groups. Many small groups share one batch, which spares the cost of

@@ -15,7 +15,7 @@ LINK_SCHEMA = "id long, root long"
 
 
 def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
-    """For `links` between an ``id`` and a ``root``: each id that can reach a smaller one, with the smallest as ``root``.
+    """From `links` of an ``id`` to a ``root``: each id that can reach a smaller one, with the smallest as ``root``.
 
     Each task shrinks its share of the links to stars. Until the stars are disjoint, every link then moves on to its
     root's own root, and the links of each id meet in one task to be shrunk again. Paths halve with each pass, the links
@@ -39,7 +39,7 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
 
 
 def with_components(rows: DataFrame, id_column: str, links: DataFrame) -> DataFrame:
-    """Add ``component_id``, the smallest id that a row's id reaches by `links`, and ``kept``: whether that is its own."""
+    """Add ``component_id``, the smallest id that a row reaches by `links`, and ``kept``: whether that is its own."""
     roots = broadcast_if_small(connected_components(links).withColumnRenamed("id", id_column))
     component = F.coalesce("root", id_column).alias("component_id")
     return rows.join(roots, id_column, "left").select(*rows.columns, component, F.isnull("root").alias("kept"))

@@ -129,7 +129,7 @@ class _Mixer:
         self.knots = np.repeat(np.float32(KNOTS)[:, None], 8 * model.stride, axis=1)
 
     def read(self, packed: np.ndarray) -> np.ndarray:
-        """Take odds by text, half, order and byte. Return each text's losses in nats, four a byte, and learn from them."""
+        """Take odds by text, half, order and byte. Give each text's losses in nats, four a byte, and learn."""
         texts, bits = len(packed), 4 * packed.shape[3]
         inputs = packed.view(np.int8).astype(np.float32)
         known = (np.minimum(packed[:, :, -1], 1) * np.uint32(0x01010101)).view(np.uint8).astype(np.float32)
@@ -142,6 +142,7 @@ class _Mixer:
         errors = 1 - 1 / surprise
 
         self.refining.learn(errors.reshape(texts, 1, -1) @ stretches.swapaxes(1, 2))
+        # This keeps every probability within the range of single precision.
         self.refining.values.clip(-2, 2, out=self.refining.values)
         np.subtract(errors, np.multiply(errors, known, out=by_gate[:, :, 1]), out=by_gate[:, :, 0])
         self.mixing.learn(by_gate @ inputs.swapaxes(2, 3) * ODDS_STEP)
@@ -154,7 +155,7 @@ def _normalized(column: pa.Array) -> list[bytes]:
 
 
 def _histories(stream: bytes, width: int) -> np.ndarray:
-    """A view with a row for each position of `stream`: the eight bytes from there, and from the next ones, as numbers."""
+    """A view with a row per position of `stream`: the eight bytes from there, and from the next ones, as numbers."""
     return np.ndarray((len(stream) - 6 - width, width), ">u8", stream, strides=(1, 1))
 
 

@@ -70,10 +70,10 @@ def embedding_duplicates(
 ) -> DataFrame:
     """For each row of `vectors`: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
-    Two vectors link if they meet in the index, agree in the column `within`, and have a cosine of `threshold` or more in
-    double precision. A pair right at the threshold meets with the chance `target_recall`, and closer pairs more surely.
-    The component is the smallest id that links reach, and its vector is the one kept. The index is fitted on at most
-    `sample_rows` vectors, for cells of about `cell_rows`, and holds every vector. No cell is capped: a full one is
+    Two vectors link if they meet in the index, agree in the column `within`, and have a cosine of `threshold` or more
+    in double precision. A pair right at the threshold meets with the chance `target_recall`, and closer pairs more
+    surely. The component is the smallest id that links reach, and its vector is the one kept. The index is fitted on at
+    most `sample_rows` vectors, for cells of about `cell_rows`, and holds every vector. No cell is capped: a full one is
     compared in blocks of `block_rows`, which report counts and spanning links but no pairs.
 
     A vector that is null, zero or has a null or non-finite component links with nothing, nor does a row that is null in
@@ -99,7 +99,10 @@ def embedding_duplicates(
 def measure_recall(
     vectors: DataFrame, duplicates: DataFrame, threshold: float = 0.98, within: str | None = None, probes: int = 2000
 ) -> float:
-    """The share of the true links of `probes` sampled vectors, found by brute force, that `duplicates` has; 1 of none."""
+    """Compare `probes` sampled vectors with all others, and give the share of their links that `duplicates` has.
+
+    If they have no links, that share is 1.
+    """
     usable = stored(_usable(vectors, within))
     drawn = stored(usable.orderBy(F.xxhash64("id")).limit(probes))
     sample = drawn.toArrow()
@@ -114,8 +117,8 @@ def measure_recall(
             yield pa.record_batch({"links": [np.count_nonzero(comparable & close)]})
 
     true = usable.mapInArrow(count_links, "links long").agg(F.sum("links")).first()[0]
-    probed = duplicates.join(F.broadcast(drawn.select(F.col("id").alias("vec_id"))), "vec_id").dropDuplicates(["vec_id"])
-    return probed.agg(F.sum("n_links")).first()[0] / true if true else 1.0
+    probed = duplicates.join(F.broadcast(drawn.select(F.col("id").alias("vec_id"))), "vec_id")
+    return probed.distinct().agg(F.sum("n_links")).first()[0] / true if true else 1.0
 
 
 def fit_index(sample: np.ndarray, codes: int, threshold: float, target_recall: float, seed: int) -> MultiIndex:
@@ -142,9 +145,9 @@ def fit_index(sample: np.ndarray, codes: int, threshold: float, target_recall: f
 def _usable(vectors: DataFrame, within: str | None) -> DataFrame:
     """The vectors that can link, each with a ``digest`` and the ``part`` of the table that it is compared with."""
     label, vector = F.col(within) if within else F.lit(0), F.col("embedding")
-    rows = vectors.where(label.isNotNull() & is_finite_vector(vector) & F.exists(vector, lambda value: value != 0)).select(
-        F.col("vec_id").cast("long").alias("id"), vector.alias("vector"), F.xxhash64(label, F.size(vector)).alias("part")
-    )
+    can_link = label.isNotNull() & is_finite_vector(vector) & F.exists(vector, lambda value: value != 0)
+    part = F.xxhash64(label, F.size(vector)).alias("part")
+    rows = vectors.where(can_link).select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector"), part)
     digest = F.struct(*(F.xxhash64(F.lit(half), "part", "vector").alias(half) for half in ("high", "low")))
     return one_row_per_id(rows).withColumn("digest", digest)
 
@@ -173,7 +176,9 @@ def _tiles(distinct: DataFrame, index: MultiIndex, width: int, block_rows: int)
     resident, hosts, own, other = F.col("step") == 0, F.col("host_blocks"), F.col("block"), F.col("other_block")
     entries = placed.select(*distinct.columns, F.posexplode("cells").alias("step", "cell"))
     sizes = entries.groupBy("part", "cell").agg(
-        blocks_of(resident).alias("host_blocks"), blocks_of(~resident).alias("visitor_blocks"), F.count("*").alias("rows")
+        blocks_of(resident).alias("host_blocks"),
+        blocks_of(~resident).alias("visitor_blocks"),
+        F.count("*").alias("rows"),
     )
     sizes = broadcast_if_small(stored(sizes.where((hosts > 0) & (F.col("rows") > 1))))
     draw = F.xxhash64("id", "cell")
@@ -192,8 +197,8 @@ def _verify(tiles: DataFrame, threshold: float) -> DataFrame:
 
     def verify(batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows, bounds in whole_groups(batches, keys):
-            ids, copies, blocks, vectors = *(rows[name].to_numpy() for name in ("id", "copies", "block")), rows["vector"]
-            lows, highs = rows["low"].to_numpy(), rows["high"].to_numpy()
+            ids, copies, vectors = rows["id"].to_numpy(), rows["copies"].to_numpy(), rows["vector"]
+            blocks, lows, highs = (rows[name].to_numpy() for name in ("block", "low", "high"))
             partners, roots = np.zeros(len(ids), np.int64), ids.copy()
             for start, end in pairwise(bounds):
                 matrix = to_matrix(vectors[start:end], len(vectors[start]))

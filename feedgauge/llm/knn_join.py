@@ -6,7 +6,7 @@ data row is sent only to the groups of query cells within whose bound it lies.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegralType
 
 from feedgauge.llm.batches import Batches, list_column, to_matrix
 from feedgauge.llm.tables import stored
-from feedgauge.llm.vectors import is_finite_vector, k_means, one_row_per_id, sample_matrix, squared_distances
+from feedgauge.llm.vectors import k_means, one_row_per_id, sample_matrix, squared_distances
 
 # Added to every bound on the unit sphere, to cover rounding.
 TOLERANCE = 1e-5
@@ -63,14 +63,15 @@ class _Sphere:
 def top_inner_products(
     queries: DataFrame, data: DataFrame, k: int, exclude_own: bool = True, layout: Layout = Layout()
 ) -> DataFrame:
-    """Each query's `k` greatest inner products with `data`, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's `k` greatest inner products with `data`, or all if there are fewer.
 
-    Both tables have a ``vec_id`` and an ``embedding``. If both hold integers, scores are exact 64-bit integers, and
-    otherwise doubles. Ties go to the smaller id, and with `exclude_own` a query does not find the row with its own id.
+    Both tables have a ``vec_id`` and an ``embedding``, and the result has ``query_id``, ``rank``, ``vec_id`` and
+    ``score``. If both hold integers, scores are exact integers that stop at the limits of 64 bits, and otherwise
+    doubles. Ties go to the smaller id, and with `exclude_own` a query does not find the row with its own id.
 
-    A row takes no part if its id or vector is null, a component is null or not finite, or its squared length overflows
-    the score's type. Shorter vectors count as filled with zeros. Rows that share an id are one vector, the greatest.
-    If either table is empty there are no rows, and other columns are ignored.
+    A row takes no part if its id, its vector or a component is null, or if its squared length is no finite double.
+    Shorter vectors count as filled with zeros. Rows that share an id are one vector, the greatest. If either table is
+    empty there are no rows, and other columns are ignored.
     """
     integers = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (queries, data))
     kind, dtype = ("long", np.int64) if integers else ("double", np.float64)
@@ -79,8 +80,8 @@ def top_inner_products(
     def solve(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _best_in_shard(block, shard.sort_by("id"), k, exclude_own, dtype)
 
-    task = ["block", "shard"]
-    best = blocks.groupBy(task).cogroup(shards.groupBy(task)).applyInArrow(solve, f"query_id long, vec_id long, score {kind}")
+    tasks = blocks.groupBy("block", "shard").cogroup(shards.groupBy("block", "shard"))
+    best = tasks.applyInArrow(solve, f"query_id long, vec_id long, score {kind}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -139,9 +140,9 @@ def route(queries: DataFrame, data: DataFrame, needed: int, layout: Layout) -> t
 
 
 def _usable(vectors: DataFrame, kind: str) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast(f"array<{kind}>").alias("vector"))
-    limit = 2.0**63 if kind == "long" else float("inf")
-    return one_row_per_id(rows.where(is_finite_vector("vector") & (_squared_length() < limit)))
+    vector = F.col("embedding").cast(f"array<{kind}>").alias("vector")
+    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), vector)
+    return one_row_per_id(rows.where(_squared_length() < math.inf))
 
 
 def _squared_length() -> Column:
@@ -153,7 +154,7 @@ def _per(position: str, values: list[int] | np.ndarray) -> Column:
     return F.get(F.lit(np.asarray(values, np.int64)), F.col(position).cast("int"))
 
 
-def _with_cell(rows: DataFrame, distances_of) -> DataFrame:
+def _with_cell(rows: DataFrame, distances_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     def locate(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             distances = distances_of(batch["vector"])
@@ -191,13 +192,13 @@ def _best_in_shard(block: pa.Table, shard: pa.Table, k: int, exclude_own: bool,
     width = int(vectors.value_lengths().to_numpy().max(initial=0))
     data, queries = to_matrix(vectors, width, dtype), to_matrix(block["vector"].combine_chunks(), width, dtype)
     # Doubles multiply much faster, and are exact for integers as long as no sum can reach 2^53.
-    if width * float(np.abs(data).max(initial=0)) * float(np.abs(queries).max(initial=0)) < 2**53:
+    if width * math.prod(float(np.abs(side, dtype=np.float64).max(initial=0)) for side in (data, queries)) < 2**53:
         data, queries = data.astype(np.float64), queries.astype(np.float64)
     lowest = np.iinfo(np.int64).min if data.dtype == np.int64 else -np.inf
     depth = min(k + exclude_own, len(ids))
     found, values = np.empty((len(queries), depth), np.int64), np.empty((len(queries), depth), dtype)
     for start in range(0, len(queries), QUERIES_AT_ONCE):
-        scores = queries[start : start + QUERIES_AT_ONCE] @ data.T
+        scores = _inner_products(queries[start : start + QUERIES_AT_ONCE], data)
         rows = np.arange(len(scores))
         for place in range(depth):
             best = scores.argmax(axis=1)
@@ -206,3 +207,11 @@ def _best_in_shard(block: pa.Table, shard: pa.Table, k: int, exclude_own: bool,
     asking = np.repeat(query_ids, depth)
     best_rows = pa.table({"query_id": asking, "vec_id": found.ravel(), "score": values.ravel()})
     return best_rows.filter(pa.array(asking != found.ravel())) if exclude_own else best_rows
+
+
+def _inner_products(queries: np.ndarray, data: np.ndarray) -> np.ndarray:
+    if data.dtype != np.int64:
+        return queries @ data.T
+    # Integer sums wrap around, and so end up right whenever the result itself fits.
+    rough, most = queries.astype(np.float64) @ data.astype(np.float64).T, np.iinfo(np.int64).max
+    return np.select([rough >= most, rough <= -most], [most, -most], queries @ data.T)

@@ -27,13 +27,14 @@ def score_texts(
     ``train_tokens``, ``base_score`` (the log10 probability under token counts raised by one, with one more for the
     unknown), ``score`` (the log10 probability under `context_mixing`), ``n_bytes`` and ``bits_per_byte``.
 
-    The vocabulary is counted in full, by 64-bit hashes of the words. Those that make up one in `max_common_words` tokens
-    or more, of which there cannot be more than that number, go to every task. The rare ones, which are never hot keys,
-    are looked up by a join.
-
-    A null or blank text is just an end, and long texts count in full. Each row is scored on its own, so equal texts tie,
-    and repeated rows and null ids pass through; in training, repeats count. Without training texts, every token has
-    probability 1 under the baseline and every bit is a toss-up. No `docs` give no rows, and other columns are ignored.
+    The vocabulary is counted in full, by 64-bit hashes of the words. Those that make up one in `max_common_words`
+    tokens or more, of which there cannot be more than that number, go to every task. The rare ones, which are never hot
+    keys, are looked up by a join.
+
+    A null or blank text is just an end, and long texts count in full. Each row is scored on its own, so equal texts
+    tie, and repeated rows and null ids pass through; in training, repeats count. Without training texts, every token
+    has probability 1 under the baseline and every bit is a toss-up. No `docs` give no rows, and other columns are
+    ignored.
     """
     vocabulary = stored(count_words(training))
     words, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()

@@ -33,7 +33,7 @@ SHINGLES_PER_WEIGHT = 2048
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts are near duplicates if their sets of `shingle_words`-word runs have a Jaccard index of `threshold` or more."""
+    """Texts are near duplicates if the Jaccard index of their runs of `shingle_words` words reaches `threshold`."""
 
     shingle_words: int = 5
     threshold: float = 0.8
@@ -81,7 +81,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bloc
     members = stored(candidates.select("group", "id", weight.alias("weight"), "sketch", "shingles"))
     confirmed = spanning_links(members, _set_matcher(similarity), block_rows)
     copies = stored(linkable.where(~is_first).select("id", F.col("first_id").alias("root")))
-    return with_components(sketches.select(F.col("id").alias("doc_id"), "n_shingles"), "doc_id", confirmed.union(copies))
+    sizes = sketches.select(F.col("id").alias("doc_id"), "n_shingles")
+    return with_components(sizes, "doc_id", confirmed.union(copies))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -101,7 +102,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def sketch_texts(texts: DataFrame, similarity: Similarity, keep_sets: bool = False) -> DataFrame:
-    """Replace ``text`` with its set's ``n_shingles``, ``digest``, odd ``sketch``, and ``bands`` or else ``shingles``."""
+    """Replace ``text`` with its set's ``n_shingles``, ``digest``, odd ``sketch``, and ``bands`` or ``shingles``."""
     multipliers = np.random.default_rng(similarity.seed).integers(0, 2**32, (similarity.samples, 1), np.uint32) | 1
     rows_per_band = similarity.band_rows()
     bands = similarity.samples // rows_per_band

@@ -50,9 +50,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     budgets = stored(_budgets(sized, recipe))
     ordered = with_prefix_sums(sized, ["key", "size"], {"offset": F.col("size")}, by=["source"])
     taken = F.col("epochs") * F.col("size") + _clamp(F.col("remainder") - F.col("offset"), F.col("size"))
-    return lookup_join(ordered, budgets, ["source"]).select(
-        "doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "epochs", "remainder", "key", "offset"
-    )
+    rows = lookup_join(ordered, budgets, ["source"], salt_by=["key"]).withColumn("taken", taken)
+    working = "source", "epochs", "remainder", "key", "offset"
+    return rows.select("doc_id", "size", "source_size", "target", "taken", *working)
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -66,7 +66,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     spans = keys.agg((F.col("remainder") - F.min("offset")).alias("left"), F.sum("size").alias("size"))
     cuts = stored(spans.where(F.col("left").between(0, F.col("size") - 1)).select("source", "epochs", "cut", "left"))
     keyed = docs.where(F.col("text").rlike(NOT_SPACE)).select(F.struct("*").alias("row"), _source(), _key(recipe))
-    rows = lookup_join(keyed, cuts, ["source"])
+    rows = lookup_join(keyed, cuts, ["source"], salt_by=["key"])
 
     copies = (F.col("epochs") + (F.col("key") < F.col("cut")).cast("long")).cast("int")
     whole = rows.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
@@ -86,7 +86,8 @@ def _budgets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """Each source's ``source_size``, ``target``, whole ``epochs`` and ``remainder``.
 
     A target is the smaller of the source's limit and its weight times a common level. Take the sources in the order in
-    which a rising level fills them: each prefix of full ones implies a level for the rest, and the highest is the true one.
+    which a rising level fills them: each prefix of full ones implies a level for the rest, and the highest is the true
+    one.
     """
     sources = stored(_with_weights(sized.groupBy("source").agg(F.sum("size").alias("source_size")), recipe.weights))
     size, weight = F.col("source_size"), F.col("weight")

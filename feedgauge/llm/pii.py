@@ -21,7 +21,7 @@ from feedgauge.llm.batches import Batches, text_slices
 # The kinds that are recognized by their form alone.
 BASE_KINDS = ("email", "ip", "card", "phone")
 
-# From the text, an anchor's position and the end of the parser's last reading: a start, an end, and whether to report it.
+# Takes the text, an anchor's position and the end of its last reading. Gives a start, an end, and whether it is valid.
 Parser = Callable[[str, int, int], tuple[int, int, bool]]
 
 
@@ -34,11 +34,11 @@ class Span(NamedTuple):
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """For each row of `docs`, its ``doc_id`` and its ``spans``: an array of `Span`, by start and then in order of `KINDS`.
+    """Each row's ``doc_id`` and ``spans``: an array of `Span`, by start and then in the order of `KINDS`.
 
-    Within a kind, spans are leftmost and do not overlap, and a reading that fails validation is not tried again in part.
-    Null and empty texts have no spans, and long ones are read whole. Each row is answered on its own, so repeated rows
-    and null ids pass through. An empty table gives no rows, and other columns are ignored. Nothing is shuffled.
+    Within a kind, spans are leftmost and do not overlap, and a reading that fails validation is not tried again in
+    part. Null and empty texts have no spans, and long ones are read whole. Each row is answered on its own, so repeated
+    rows and null ids pass through. An empty table gives no rows, and other columns are ignored. Nothing is shuffled.
     """
     span_type = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
@@ -55,8 +55,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def redact_personal_data(docs: DataFrame) -> DataFrame:
     """All rows and columns of `docs`, with what `find_personal_data` finds replaced by marks such as ``<EMAIL>``.
 
-    Overlapping spans become one mark, that of the first. ``n_chars``, if there is such a column, follows a changed text.
-    Rows without personal data, null texts among them, stay exactly as they are.
+    Overlapping spans become one mark, that of the first. ``n_chars``, if there is such a column, follows a changed
+    text. Rows without personal data, null texts among them, stay exactly as they are.
     """
 
     @F.arrow_udf("string")
@@ -125,7 +125,7 @@ def _rightwards(pattern: str, is_valid: Callable[[str], bool] = bool) -> Parser:
 
 
 def _both_ways(belongs: Callable[[str], bool], pattern: str, is_valid: Callable[[str], bool] = bool) -> Parser:
-    """A parser that takes in the one or more characters before the anchor that belong, and reads `pattern` from there."""
+    """A parser of one or more characters that belong before the anchor, and of `pattern` from the anchor on."""
     form = re.compile(pattern)
 
     def parse(text: str, at: int, floor: int) -> tuple[int, int, bool]:
@@ -218,12 +218,16 @@ KINDS: dict[str, tuple[Sequence[str], Parser]] = {
         _both_ways(str.isupper, r"(?<=\b[A-Z]{2})[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _is_iban),
     ),
     "local_phone": _after_cue(
-        ("telephone", "telefon", "tel", "phone", "mobile", "fax"), r"[(+]?[0-9][ ().0-9-]{5,20}[0-9]", _has_digits(7, 15)
+        ("telephone", "telefon", "tel", "phone", "mobile", "fax"),
+        r"[(+]?[0-9][ ().0-9-]{5,20}[0-9]",
+        _has_digits(7, 15),
     ),
     "account": _after_cue(
         ("account", "acct", "konto", "compte", "cuenta"), r"[A-Z]{0,4}[0-9](?:[ -]?[0-9]){5,23}", _has_digits(6, 24)
     ),
-    "identity": _after_cue(("ssn", "passport", "licence", "license", "dni"), r"[A-Z0-9][A-Z0-9-]{5,17}", _has_digits(6, 14)),
+    "identity": _after_cue(
+        ("ssn", "passport", "licence", "license", "dni"), r"[A-Z0-9][A-Z0-9-]{5,17}", _has_digits(6, 14)
+    ),
     # Numbers that stand next to other digits, with which they fail as a whole.
     "adjoined_phone": ("+", _rightwards(r"\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,4}(?![0-9])", _has_digits(9, 15))),
     "adjoined_card": (

@@ -39,13 +39,13 @@ def classify_quality(
     """Score every row of `docs` after the examples in `labels`, whose ``quality`` is 1 for good and 0 for bad.
 
     Returns ``doc_id``, ``text_hash``, ``strength``, ``score`` and ``predicted``. The ranking is learnt from at most
-    `max_examples` labelled documents. It is cut at the `reject_share` quantile of all documents' strengths, by default at
-    the quantile that agrees best with all labels. The score is logistic in the strength and equals `pass_mark` at the
-    cut; ``predicted`` is 1 from there on.
+    `max_examples` labelled documents. It is cut at the `reject_share` quantile of all documents' strengths, by default
+    at the quantile that agrees best with all labels. The score is logistic in the strength and equals `pass_mark` at
+    the cut; ``predicted`` is 1 from there on.
 
-    Only the text decides, and all of it: equal texts and repeated rows tie and fall on the same side, and null is scored
-    as the empty text. Labels with a null or without a document are skipped, and rows with a null id are scored. If the
-    labels lack either class nothing can be ranked and everything passes. An empty table gives no rows, and other
+    Only the text decides, and all of it: equal texts and repeated rows tie and fall on the same side, and null is
+    scored as the empty text. Labels with a null or without a document are skipped, and rows with a null id are scored.
+    If the labels lack either class nothing can be ranked and everything passes. An empty table gives no rows, and other
     columns are ignored.
     """
     usable = labels.where(F.col("quality").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "semi")
@@ -66,7 +66,7 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, reject_share: float | N
 
 
 def preference_pairs(labels: DataFrame, max_examples: int = 8000, bouts: int = 8, seed: int = 0) -> DataFrame:
-    """Pairs of a good ``winner`` and a bad ``loser`` among at most `max_examples` ids, each in `bouts` pairs or more."""
+    """Pairs of a good ``winner`` and a bad ``loser`` among at most `max_examples` ids, each in `bouts` or more."""
     sides = []
     for quality in (1, 0):
         ids = labels.where(F.col("quality") == quality).select(F.col("doc_id").cast("long")).dropna()
@@ -101,7 +101,7 @@ def fit_ranking(
     pairs = np.searchsorted(ids, pairs[np.isin(pairs, ids).all(axis=1)])
     if not len(pairs):
         return np.zeros(FEATURES)
-    return _minimize_loss(to_matrix(examples["features"].combine_chunks(), FEATURES, np.float32), *pairs.T, ridge, steps)
+    return _minimize_loss(to_matrix(examples["features"].combine_chunks(), FEATURES, np.float32), pairs, ridge, steps)
 
 
 def rank_documents(docs: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -137,9 +137,9 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
-def _minimize_loss(features: np.ndarray, winners: np.ndarray, losers: np.ndarray, ridge: float, steps: int) -> np.ndarray:
+def _minimize_loss(features: np.ndarray, pairs: np.ndarray, ridge: float, steps: int) -> np.ndarray:
     """Accelerated gradient descent on the logistic loss of the pairs' feature differences, which are never stored."""
-    features = features - features.mean(axis=0)
+    features, (winners, losers) = features - features.mean(axis=0), pairs.T
     spreads = np.einsum("ij,ij->i", features, features)
     curvature = float(np.mean(spreads[winners] + spreads[losers])) / 2 + ridge
     weights = ahead = np.zeros(features.shape[1])

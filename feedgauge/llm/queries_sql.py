@@ -60,9 +60,12 @@ SELECT doc_id, coalesce(size, 0) AS n_shingles, coalesce(root, doc_id) AS compon
 FROM documents LEFT JOIN sizes USING (doc_id) LEFT JOIN components ON id = doc_id
 """
 
-# The baseline columns of the language-model scores. A space stands for the end, as no word can be one.
+# The baseline columns of the language-model scores. A space stands for the end, as no word can be one. DuckDB has no
+# CRC-32, so a table ``folds`` must say which documents are held out.
 WORD_COUNT_SCORES = f"""
-WITH split AS (SELECT doc_id, held_out, unnest(list_append({_WORDS}, ' ')) AS token FROM documents JOIN folds USING (doc_id)),
+WITH split AS (
+    SELECT doc_id, held_out, unnest(list_append({_WORDS}, ' ')) AS token FROM documents JOIN folds USING (doc_id)
+),
 counts AS (SELECT token, count(*) AS uses FROM split WHERE NOT held_out GROUP BY token),
 totals AS (SELECT sum(uses)::BIGINT AS train_tokens, count(*) AS kinds FROM counts)
 SELECT doc_id, held_out, count(*) AS n_tokens, count(uses) AS n_known, train_tokens,

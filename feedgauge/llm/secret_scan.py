@@ -72,7 +72,7 @@ def scan_for_secrets(docs: DataFrame, model: SecretModel, path: str | None = Non
 
 
 def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """The findings in `docs`: ``doc_id``, ``path``, ``start``, ``end``, ``candidate``, and the text ``before`` and ``after``.
+    """Each finding's ``doc_id``, ``path``, ``start``, ``end``, ``candidate``, and the text ``before`` and ``after``.
 
     A text is split into candidates and the gaps between them, and positions are running sums of their lengths. Only the
     findings are shuffled. A neighbourhood ends at the next candidate.
@@ -111,9 +111,14 @@ def judge_findings(findings: DataFrame, model: SecretModel) -> DataFrame:
 
 
 def train_secret_model(
-    findings: DataFrame, words: Sequence[str], trees: int = 25, depth: int = 7, max_findings: int = 20_000, seed: int = 0
+    findings: DataFrame,
+    words: Sequence[str],
+    trees: int = 25,
+    depth: int = 7,
+    max_findings: int = 20_000,
+    seed: int = 0,
 ) -> SecretModel:
-    """Fit a forest on at most `max_findings` of the `findings`, as `find_candidates` gives them, labelled ``is_secret``.
+    """Fit a forest on at most `max_findings` of the `findings`: rows of `find_candidates`, labelled ``is_secret``.
 
     `words` is the dictionary. Findings without a candidate or a label are skipped. Without any, nothing is known to be
     harmless and every candidate counts as a secret.
@@ -157,8 +162,9 @@ def finding_features(dictionary: str) -> dict[str, Column]:
 
 
 def common_words(docs: DataFrame, count: int = 3000) -> list[str]:
-    """A dictionary for the corpus: its `count` most frequent runs of three to eight letters a-z, ties in ascending order."""
-    words = docs.select(F.explode_outer(F.regexp_extract_all("text", F.lit(r"(?<!\S)[a-z]{3,8}+(?!\S)"), 0)).alias("word"))
+    """A dictionary: the `count` most frequent words of three to eight letters a-z, ties in ascending order."""
+    plain_words = F.regexp_extract_all("text", F.lit(r"(?<!\S)[a-z]{3,8}+(?!\S)"), 0)
+    words = docs.select(F.explode_outer(plain_words).alias("word"))
     counted = words.groupBy("word").agg(F.count("word").alias("uses")).where(F.col("uses") > 0)
     return [row.word for row in counted.orderBy(F.desc("uses"), "word").limit(count).collect()]
 

@@ -11,6 +11,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -45,15 +46,15 @@ _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.I)
 def derive_records(records: DataFrame) -> DataFrame:
     """The derivatives of each WARC ``record``, a column of bytes, as rows of `DERIVATIVE_SCHEMA`.
 
-    A derivative's ``record`` is ready to be written. It keeps the response's target and date, and the metadata holds all
-    its WARC and HTTP headers in order, with its digests. Ids are derived from the response, so reruns and retried tasks
-    give the same bytes. Nothing is shuffled.
+    A derivative's ``record`` is ready to be written. It keeps the response's target and date, and the metadata holds
+    all its WARC and HTTP headers in order, with its digests. Ids are derived from the response, so reruns and retried
+    tasks give the same bytes. Nothing is shuffled.
 
     Responses that are not text get metadata only, and records of other types get nothing. A response's ``problem`` is
     ``digest_mismatch`` if a digest that it states is wrong, and ``undecodable`` if its payload cannot be unpacked. A
-    null, empty or cut-off record gives one row that is null but for the problem ``malformed``. An empty page has an empty
-    conversion, long pages are converted whole, and repeated records give repeated rows. An empty table gives no rows, and
-    other columns are ignored.
+    null, empty or cut-off record gives one row that is null but for the problem ``malformed``. An empty page has an
+    empty conversion, long pages are converted whole, and repeated records give repeated rows. An empty table gives no
+    rows, and other columns are ignored.
     """
 
     def derive(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -69,8 +70,8 @@ def derive_records(records: DataFrame) -> DataFrame:
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The ``file`` and bytes of each ``record`` in the plain or gzipped WARC files under `path`.
 
-    A task holds one file as it is stored, so files must be under 2 GiB, and unpacks it piece by piece. Bytes that are no
-    whole record come out as rows of their own, which `derive_records` reports as malformed.
+    A task holds one file as it is stored, so files must be under 2 GiB, and unpacks it piece by piece. Bytes that are
+    no whole record come out as rows of their own, which `derive_records` reports as malformed.
     """
 
     def split(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -110,54 +111,91 @@ def digest(content: bytes) -> str:
     return f"sha1:{base64.b32encode(hashlib.sha1(content).digest()).decode()}"
 
 
+class _Response(NamedTuple):
+    """A response record, taken apart. Its digests are those that it states, or else computed."""
+
+    headers: Headers
+    status: str | None
+    http_headers: Headers
+    entity_length: int
+    block_digest: str
+    payload_digest: str
+    page: Page | None
+    problem: str | None
+
+    def field(self, name: str) -> str | None:
+        return _by_name(self.headers).get(f"warc-{name}")
+
+    def id_of(self, kind: str) -> str:
+        """The id of its derivative of some `kind`."""
+        name = f"{self.field('record-id')} {self.field('target-uri')} {self.block_digest} {kind}"
+        return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"
+
+
 def _derivatives(record: bytes) -> list[dict]:
     if not (parsed := parse_record(record)):
         return [{"problem": "malformed"}]
-    headers, block = parsed
-    source = _by_name(headers)
-    if source.get("warc-type") != "response":
+    if _by_name(parsed[0]).get("warc-type") != "response":
         return []
+    response = _read_response(*parsed)
+    if not response.page:
+        return [_derivative(response, "metadata", "application/json", _envelope(response))]
+    text = _derivative(response, "conversion", "text/plain; charset=utf-8", response.page.text.encode(errors="replace"))
+    return [_derivative(response, "metadata", "application/json", _envelope(response), text["record_id"]), text]
+
+
+def _read_response(headers: Headers, block: bytes) -> _Response:
+    source = _by_name(headers)
     status, http_headers, payload = _split_message(block) if block.startswith(b"HTTP/") else (None, [], block)
-    block_digest = source.get("warc-block-digest") or digest(block)
-    payload_digest = source.get("warc-payload-digest") or digest(payload)
     content = _by_name(http_headers) if status else source
     entity = _unchunked(payload) if "chunked" in content.get("transfer-encoding", "").lower() else payload
+    block_digest = source.get("warc-block-digest") or digest(block)
+    payload_digest = source.get("warc-payload-digest") or digest(entity)
     intact = _agrees(block_digest, block) and (_agrees(payload_digest, entity) or _agrees(payload_digest, payload))
     try:
         page, problem = _page(content, entity), None if intact else "digest_mismatch"
     except (zlib.error, ValueError):
         page, problem = None, "undecodable"
-
-    source_id, target, date = (source.get(f"warc-{name}") for name in ("record-id", "target-uri", "date"))
-    text_id, metadata_id = (
-        f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source_id} {target} {block_digest} {kind}')}>"
-        for kind in ("conversion", "metadata")
-    )
-
-    def derivative(kind: str, record_id: str, content_type: str, body: bytes, sibling: str | None = None) -> dict:
-        fields = {
-            "WARC-Type": kind,
-            "WARC-Record-ID": record_id,
-            "WARC-Date": date,
-            "WARC-Target-URI": target,
-            "WARC-Refers-To": source_id,
-            "WARC-Concurrent-To": sibling,
-            "WARC-Block-Digest": digest(body),
-            "Content-Type": content_type,
-        }
-        written = build_record([field for field in fields.items() if field[1]], body)
-        row = (kind, record_id, source_id, target, date, fields["WARC-Block-Digest"], payload_digest, problem, len(body), written)
-        return dict(zip(DERIVATIVE_SCHEMA.names, row))
-
-    response = {"Status-Line": status, "Headers": http_headers, "Entity-Length": len(entity), "Entity-Digest": payload_digest}
-    if page:
-        response["HTML-Metadata"] = {"Head": {"Title": page.title, "Metas": page.metas}, "Links": page.links}
-    described = {"Block-Digest": block_digest, "HTTP-Response-Metadata": response}
-    envelope = json.dumps({"Envelope": {"WARC-Header-Metadata": headers, "Payload-Metadata": described}}).encode()
-    rows = [derivative("metadata", metadata_id, "application/json", envelope, text_id if page else None)]
-    if page:
-        rows.append(derivative("conversion", text_id, "text/plain; charset=utf-8", page.text.encode(errors="replace")))
-    return rows
+    return _Response(headers, status, http_headers, len(entity), block_digest, payload_digest, page, problem)
+
+
+def _derivative(response: _Response, kind: str, content_type: str, body: bytes, sibling: str | None = None) -> dict:
+    row = {
+        "record_type": kind,
+        "record_id": response.id_of(kind),
+        "refers_to": response.field("record-id"),
+        "target_uri": response.field("target-uri"),
+        "date": response.field("date"),
+        "block_digest": digest(body),
+        "source_payload_digest": response.payload_digest,
+        "problem": response.problem,
+        "content_length": len(body),
+    }
+    headers = {
+        "WARC-Type": kind,
+        "WARC-Record-ID": row["record_id"],
+        "WARC-Date": row["date"],
+        "WARC-Target-URI": row["target_uri"],
+        "WARC-Refers-To": row["refers_to"],
+        "WARC-Concurrent-To": sibling,
+        "WARC-Block-Digest": row["block_digest"],
+        "Content-Type": content_type,
+    }
+    return {**row, "record": build_record([(name, value) for name, value in headers.items() if value], body)}
+
+
+def _envelope(response: _Response) -> bytes:
+    """The block of the metadata record. Headers are lists of pairs, since a name may repeat."""
+    http = {
+        "Status-Line": response.status,
+        "Headers": response.http_headers,
+        "Entity-Length": response.entity_length,
+        "Entity-Digest": response.payload_digest,
+    }
+    if page := response.page:
+        http["HTML-Metadata"] = {"Head": {"Title": page.title, "Metas": page.metas}, "Links": page.links}
+    payload = {"Block-Digest": response.block_digest, "HTTP-Response-Metadata": http}
+    return json.dumps({"Envelope": {"WARC-Header-Metadata": response.headers, "Payload-Metadata": payload}}).encode()
 
 
 def _page(headers: dict[str, str], entity: bytes) -> Page | None:
@@ -175,7 +213,7 @@ def _page(headers: dict[str, str], entity: bytes) -> Page | None:
         text = entity.decode(declared[1] if declared else "utf-8", "replace")
     except (LookupError, UnicodeError):
         text = entity.decode("utf-8", "replace")
-    text = text.removeprefix("﻿")
+    text = text.removeprefix("\ufeff")
     return Page(text, None, [], []) if content_type.startswith("text/plain") else read_page(text)
 
 

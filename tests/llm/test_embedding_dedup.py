@@ -39,7 +39,8 @@ def test_traversal_visits_exactly_the_near_cells_nearest_first():
 def test_recall_at_the_threshold_and_no_link_under_it(build):
     random = np.random.default_rng(1)
     origins = units(random.normal(size=(2000, 64)))
-    vectors = table(build, np.vstack([origins, turned(origins[:1000], 0.98001, random), turned(origins[1000:], 0.97999, random)]))
+    just_in, just_out = turned(origins[:1000], 0.98001, random), turned(origins[1000:], 0.97999, random)
+    vectors = table(build, np.vstack([origins, just_in, just_out]))
     found = embedding_duplicates(vectors, cell_rows=4)
     linked = [row for row in found.collect() if row.n_links]
     assert all(row.vec_id % 2000 == row.component_id < 1000 and row.n_links == 1 for row in linked)
@@ -63,7 +64,8 @@ def test_odd_vectors(build):
     rows += [(10, [3, 4], None), (11, [3, 4], None), (12, [3, 4], 2), (None, [3, 4], 1)]
     linked = [(20, [3, 4], 1), (20, [3, 4], 1), (21, [3e200, 4e200], 1), (-22, [3e-200, 4.1e-200], 1), (23, [3, 4], 1)]
     found = embedding_duplicates(with_clashes(build.table(rows + linked, VECTORS)), within="label")
-    assert_same_rows(found, [(one, 0, one, True) for one, *_ in rows] + [(one, 3, -22, one == -22) for one, *_ in linked])
+    grouped = [(one, 3, -22, one == -22) for one, *_ in linked]
+    assert_same_rows(found, [(one, 0, one, True) for one, *_ in rows] + grouped)
 
 
 def test_the_query_matches_its_sql(spark, small_dir):

@@ -40,7 +40,8 @@ def test_slices_hold_whole_texts():
 
 def test_components_span_tasks(build):
     shuffled = random.Random(0).sample(range(-200, 200), 400)
-    links = [*pairwise(shuffled[:150]), *((shuffled[150], leaf) for leaf in shuffled[151:300]), (500, 500), (7000, 6000)]
+    chain, star = pairwise(shuffled[:150]), [(shuffled[150], leaf) for leaf in shuffled[151:300]]
+    links = [*chain, *star, (500, 500), (7000, 6000)]
     random.Random(1).shuffle(links)
     found = connected_components(build.table(links * 2, "id long, root long").repartition(8), links_per_task=80)
     expected = components({end for link in links for end in link}, links)

@@ -12,10 +12,14 @@ INTEGERS, DOUBLES = (f"vec_id long, embedding array<{kind}>" for kind in ("long"
 SMALL_TASKS = Layout(pivots=24, block_queries=12, shard_rows=60)
 
 
+def product(query, vector, most=2**63 - 1):
+    return max(min(sum(a * b for a, b in zip(query, vector)), most), -most)
+
+
 def brute_force(asked, data, k):
     best = []
     for query_id, query in asked:
-        scores = sorted((-sum(a * b for a, b in zip(query, vector)), one) for one, vector in data if one != query_id)
+        scores = sorted((-product(query, vector), one) for one, vector in data if one != query_id)
         best += [(query_id, rank, one, -score) for rank, (score, one) in enumerate(scores[:k], start=1)]
     return best
 
@@ -46,7 +50,8 @@ def test_rows_go_only_to_the_blocks_that_may_need_them(build):
 
 def test_odd_integer_vectors(build):
     usable = [(1, [2**30 + 1, 1]), (2, [2**30 + 1, 2]), (3, [2**30 + 1, 3]), (4, [0, 0]), (5, []), (6, [-1, 2, 3])]
-    rows = with_clashes(build.table([*usable, usable[0], (7, None), (8, [1, None]), (None, [1, 1]), (9, [2**62])], INTEGERS))
+    usable += [(10, [2**62, 7]), (11, [-(2**63)])]
+    rows = with_clashes(build.table([*usable, usable[0], (7, None), (8, [1, None]), (None, [1, 1])], INTEGERS))
     assert_same_rows(top_inner_products(rows, rows, 9, layout=Layout(shard_rows=1)), brute_force(usable, usable, 9))
 
 

@@ -23,7 +23,8 @@ def bits_with_contexts(text, orders):
     data = b"\t" * 8 + " ".join(words_of(text)).encode() + b"\n"
     for end in range(8, len(data)):
         for place in range(8):
-            yield data[end] >> (7 - place) & 1, [(data[end - order : end], place, data[end] >> (8 - place)) for order in orders]
+            contexts = [(data[end - order : end], place, data[end] >> (8 - place)) for order in orders]
+            yield data[end] >> (7 - place) & 1, contexts
 
 
 def bit_by_bit(text, training, model):
@@ -60,7 +61,8 @@ def test_the_model_equals_its_plain_form(build):
 
 def test_the_chances_of_all_next_bytes_add_up_to_one(odds, monkeypatch):
     start = prose(1000, 30).encode()
-    monkeypatch.setattr(context_mixing, "_normalized", lambda _: [start, *(start + bytes([byte]) for byte in range(256))])
+    continued = [start + bytes([byte]) for byte in range(256)]
+    monkeypatch.setattr(context_mixing, "_normalized", lambda _: [start, *continued])
     bits, _ = text_bits(pa.array([]), odds, MixingModel())
     assert np.exp2(bits[0] - bits[1:]).sum() == pytest.approx(1, abs=1e-3)
 
@@ -77,7 +79,8 @@ def test_prose_is_likelier_than_its_shuffled_letters_and_learning_helps(odds):
 def test_the_query_matches_its_sql_and_compresses_held_out_texts(spark, small_dir):
     connection = connect(small_dir)
     ids = [one for (one,) in connection.sql("SELECT doc_id FROM documents").fetchall()]
-    connection.register("folds", pa.table({"doc_id": ids, "held_out": [zlib.crc32(b"%d" % one) % 7 == 2 for one in ids]}))
+    held_out = [zlib.crc32(b"%d" % one) % 7 == 2 for one in ids]
+    connection.register("folds", pa.table({"doc_id": ids, "held_out": held_out}))
     rows = queries.language_model_scores(spark, small_dir).collect()
     assert_same_rows([row[:6] for row in rows], connection.sql(queries_sql.WORD_COUNT_SCORES).fetchall())
     assert np.median([row.bits_per_byte for row in rows if row.held_out]) < 2.6

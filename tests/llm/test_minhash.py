@@ -47,7 +47,8 @@ def test_odd_rows_and_the_exact_threshold(build):
     ]
     found = near_duplicates(with_clashes(documents(build, rows)), Similarity(3, 0.85))
     roots = {5: 4, 11: 10, 20: -21}
-    assert_same_rows(found, [(one, len(shingles(text, 3)), roots.get(one, one), one not in roots) for one, text in rows])
+    expected = [(one, len(shingles(text, 3)), roots.get(one, one), one not in roots) for one, text in rows]
+    assert_same_rows(found, expected)
 
 
 def test_one_row_of_each_group_stays(build):

@@ -38,7 +38,7 @@ def totals(pairs):
 def assert_meets_targets(plan, rows):
     sizes = totals((source, len(words_of(text))) for _, text, source in rows)
     targets = targets_by_resharing(sizes)
-    assert Counter((row.doc_id, row.size) for row in plan) == Counter((one, len(words_of(text))) for one, text, _ in rows)
+    assert rows_of(row[:2] for row in plan) == rows_of((one, len(words_of(text))) for one, text, _ in rows)
     for row in plan:
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
         assert 0 <= row.taken <= 3 * row.size
@@ -62,7 +62,8 @@ def test_odd_rows_are_mixed_as_planned_however_they_are_split(build):
 
     rows, originals = mixed.collect(), {one: text for one, text, _ in ODD_ROWS}
     assert mixed.dtypes == docs.dtypes
-    assert totals((row.doc_id, len(words_of(row.text))) for row in rows) == totals((row.doc_id, row.taken) for row in plan)
+    delivered = totals((row.doc_id, len(words_of(row.text))) for row in rows)
+    assert delivered == totals((row.doc_id, row.taken) for row in plan)
     assert all(originals[row.doc_id].startswith(row.text) and row.n_chars == len(row.text) for row in rows)
 
 

@@ -22,7 +22,8 @@ def assert_well_packed(pieces, capacities):
     for members in sequences.values():
         *positions, filled = accumulate((piece.length for piece in members), initial=0)
         assert [piece.position for piece in members] == positions
-        assert {(piece.filled, piece.capacity) for piece in members} == {(filled, min(c for c in capacities if c >= filled))}
+        tightest = min(capacity for capacity in capacities if capacity >= filled)
+        assert {(piece.filled, piece.capacity) for piece in members} == {(filled, tightest)}
 
 
 @settings(deadline=None)

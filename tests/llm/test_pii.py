@@ -111,4 +111,5 @@ def test_odd_rows_are_scanned_and_redacted(build):
 
 
 def test_an_empty_table_has_no_personal_data(build):
-    assert rows_of(find_personal_data(documents(build, []))) == rows_of(redact_personal_data(documents(build, []))) == []
+    none = documents(build, [])
+    assert rows_of(find_personal_data(none)) == rows_of(redact_personal_data(none)) == []

@@ -41,7 +41,8 @@ def test_every_stage_takes_effect(spark, tmp_path, broadcast_limit):
 
     assert ids_with_text("quality") == Counter(row[0] for row in CLEAN + COPIES + ODD)
     assert ids_with_text("near_duplicates") == Counter(row[0] for row in CLEAN + ODD)
-    assert [row.text for row in set(after["personal_data"]) - set(after["near_duplicates"])] == [f"{prose(300)} <EMAIL>"]
+    redacted = set(after["personal_data"]) - set(after["near_duplicates"])
+    assert [row.text for row in redacted] == [f"{prose(300)} <EMAIL>"]
     assert ids_with_text("mixing")[300] == 3
     words = [sum(len(words_of(row.text)) for row in after[stage]) for stage in ("personal_data", "mixing")]
     assert words[1] == sum(row.length for row in after["packing"]) == pytest.approx(words[0], abs=2)

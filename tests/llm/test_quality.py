@@ -3,7 +3,7 @@ import pytest
 
 from feedgauge.llm import queries
 from feedgauge.llm.quality import classify_quality, drop_low_quality, fit_ranking, rank_documents
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, junk, prose, with_clashes
 
 LABELS = "doc_id long, quality int"
@@ -12,8 +12,8 @@ KNOWN = [(number, int(number % 4 != 0)) for number in range(100)]
 
 
 def test_the_query_is_right_on_held_out_labels(spark, small_dir):
-    scores = queries.quality_scores(spark, small_dir).join(queries.read_table(spark, small_dir, "labels"), "doc_id", "left")
-    rows = scores.collect()
+    labels = queries.read_table(spark, small_dir, "labels")
+    rows = queries.quality_scores(spark, small_dir).join(labels, "doc_id", "left").collect()
     assert len(rows) == queries.read_table(spark, small_dir, "documents").count()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     for quality in (0, 1):

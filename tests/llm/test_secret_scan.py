@@ -55,7 +55,8 @@ def test_features_count_transitions_and_dictionary_words(build, model):
     rows = build.table([("ReadUser42xQ", "token: ", None, None, True)], FINDINGS)
     found = rows.select([value.alias(name) for name, value in finding_features(model.dictionary).items()]).first()
     assert (found.size, found.secret_word_before, found.sample_path) == (12, 1, 0)
-    assert (found.case_transitions, found.digit_transitions, found.dictionary_coverage) == pytest.approx((4 / 12, 2 / 12, 8 / 12))
+    shares = found.case_transitions, found.digit_transitions, found.dictionary_coverage
+    assert shares == pytest.approx((4 / 12, 2 / 12, 8 / 12))
 
 
 def test_candidates_have_their_positions_and_neighbours(build):

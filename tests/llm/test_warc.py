@@ -42,11 +42,12 @@ def test_derivatives_link_to_their_response_and_keep_its_headers(build, capsys):
     derived = derive(build, [source])
     (described, envelope), (converted, text) = (parse_record(bytes(row.record)) for row in derived.collect())
 
-    for headers, kind, block in ((dict(described), "metadata", envelope), (dict(converted), "conversion", text)):
+    described, converted = dict(described), dict(converted)
+    for headers, kind, block in ((described, "metadata", envelope), (converted, "conversion", text)):
         assert (headers["WARC-Type"], headers["WARC-Refers-To"]) == (kind, "<urn:a>")
         assert (headers["WARC-Target-URI"], headers["WARC-Date"]) == ("https://example.org/a", "2023-07-01T10:00:00Z")
         assert base64.b32decode(headers["WARC-Block-Digest"].removeprefix("sha1:")) == hashlib.sha1(block).digest()
-    assert dict(described)["WARC-Concurrent-To"] == dict(converted)["WARC-Record-ID"] != dict(described)["WARC-Record-ID"]
+    assert described["WARC-Concurrent-To"] == converted["WARC-Record-ID"] != described["WARC-Record-ID"]
     assert text.decode() == TEXT
     envelope = json.loads(envelope)["Envelope"]
     http = envelope["Payload-Metadata"]["HTTP-Response-Metadata"]
@@ -74,7 +75,8 @@ def test_odd_records(build):
         response("altered", b"new", stated=digest(b"old")),
     ]
     rows = derive(build, records).collect()
-    texts = [(row.refers_to, parse_record(bytes(row.record))[1].decode()) for row in rows if row.record_type == "conversion"]
+    conversions = [row for row in rows if row.record_type == "conversion"]
+    texts = [(row.refers_to, parse_record(bytes(row.record))[1].decode()) for row in conversions]
     expected = [("twice", "")] * 2 + [("long", long), ("latin", "é <b>"), ("unknown", "�"), ("chunked", "packed")]
     assert texts == [(f"<urn:{name}>", text) for name, text in [*expected, ("altered", "new")]]
     assert [(row.refers_to, row.problem) for row in rows if row.problem and row.record_type != "conversion"] == [
