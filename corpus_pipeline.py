@@ -21,7 +21,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_originals(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, that with the smallest id. Rows without words or an id all stay."""
+    """Keep the row with the smallest id of each group of near duplicates. Rows without words or an id all stay."""
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
@@ -36,7 +36,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the words of every row, repeats included, in sequences. A text without words is listed but placed nowhere."""
+    """Place the words of every row, repeats included, in sequences. A text without words is listed, unplaced."""
     return pack_documents(docs)
 
 
