@@ -50,6 +50,7 @@ def arrivals(log: DataFrame, mark: Mark, before: datetime | None = None) -> Arri
         return Arrivals(log, Mark(), complete=False)
     later, arrival = mark.beyond(log), F.col("ingested_at")
     is_due = F.lit(True) if before is None else arrival < as_utc(before)
-    count, due, latest = later.agg(F.count("*"), F.count_if(is_due), F.unix_micros(F.max(F.when(is_due, arrival)))).first()
+    last_due = F.unix_micros(F.max(F.when(is_due, arrival)))
+    count, due, latest = later.agg(F.count("*"), F.count_if(is_due), last_due).first()
     behind = 0 if mark.latest is None else log.count() - count
     return Arrivals(later.where(is_due), Mark(latest if due else mark.latest, behind + due), behind <= mark.rows)

@@ -6,8 +6,10 @@ Each refresh stores its panels in the folder `output`, replacing those of the re
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedgauge.functions.dates import ALL_DAYS, DateRange
+from feedgauge.functions.measures import VOLUMES, sums
 from feedgauge.jobs.arrivals import Mark, arrivals
 from feedgauge.operators import audience, feed_panels, today
 from feedgauge.operators.selection import NO_FILTER, EventFilter, on_days
@@ -18,21 +20,29 @@ from feedgauge.sources.logs import Source, read_feed, read_messages
 
 AUDIENCE_SKETCHES = Layout("service string, day date, sketch binary")
 
+_ATTRIBUTES = (*feed_panels.DEMOGRAPHIC_DIMENSIONS, "source")
+_USER_DAYS = Layout(
+    "day date, user_id bigint, gender int, age int, country string, os string, source string, "
+    "events bigint, views bigint, likes bigint, time timestamp"
+)
+_HOURS = Layout("hour timestamp, views bigint, likes bigint")
+
 
 def refresh_feed_dashboard(
-    spark: SparkSession, *, feed: Source, output: str, only: EventFilter = NO_FILTER
+    spark: SparkSession, *, feed: Source, output: str, only: EventFilter = NO_FILTER, state: str | None = None
 ) -> DataFrame:
     """Refresh the main feed dashboard, and return its headline figures.
 
     Stores ``headline``, ``engagement``, ``active_users``, ``weekdays``, ``traffic_sources`` and
-    ``demographics``. The dates and other restrictions of `only` apply to all of them.
+    ``demographics``. The dates and other restrictions of `only` apply to all of them. With a `state` folder, the
+    totals per user-day and per hour are kept there, and each refresh reads only the events that have arrived since.
     """
-    events = only.apply(read_feed(spark, feed))
-    attributes = (*feed_panels.DEMOGRAPHIC_DIMENSIONS, "source")
-    with cached(feed_panels.daily_activity(events, attributes)) as activity:
+    log = read_feed(spark, feed)
+    user_days, hours = _kept_activity(log, only, state) if state else _activity(only.apply(log))
+    with cached(user_days) as activity:
         panels = {
             "headline": feed_panels.headline(activity),
-            "engagement": feed_panels.engagement(events),
+            "engagement": feed_panels.engagement(hours),
             "active_users": audience.active_users(activity),
             "weekdays": feed_panels.weekdays(activity),
             "traffic_sources": feed_panels.traffic_sources(activity),
@@ -86,3 +96,22 @@ def update_trailing_audiences(
         unread[name] = mark.beyond(log, inclusive=True) if complete else log
     table.commit(audience.merge_sketches(table.read().unionByName(audience.daily_sketches(**unread))), marks)
     return audience.trailing_audiences(table.read())
+
+
+def _activity(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return feed_panels.daily_activity(events, _ATTRIBUTES), feed_panels.hourly_activity(events)
+
+
+def _kept_activity(log: DataFrame, only: EventFilter, state: str) -> tuple[DataFrame, DataFrame]:
+    """The `_activity` of the whole log, from that in the folder `state` and the new arrivals."""
+    days = SnapshotTable(log.sparkSession, f"{state}/user_days", _USER_DAYS)
+    hours = SnapshotTable(log.sparkSession, f"{state}/hours", _HOURS)
+    version, note = days.version(), days.note()
+    new = arrivals(log, Mark.noted(note, "feed"))
+    base = version if new.complete and note.get("only") == repr(only) else 0
+    new_days, new_hours = _activity(only.apply(new.events if base else log))
+    all_hours = hours.read(base).unionByName(new_hours).groupBy("hour").agg(*sums("views", "likes"))
+    all_days = days.read(base).unionByName(new_days).groupBy("day", "user_id", *_ATTRIBUTES)
+    hours.commit(all_hours, version=version + 1)
+    days.commit(all_days.agg(*sums(*VOLUMES), F.max("time").alias("time")), {"only": repr(only), "feed": new.mark})
+    return days.read(), hours.read(version + 1)

@@ -85,8 +85,8 @@ def _moves(feed: DataFrame, messages: DataFrame, old: DataFrame, new: DataFrame,
         flags = [f"moves_{role}" for role in roles]
         return rows.where(F.coalesce(*flags)).drop(*flags)
 
-    theirs = slices.reportable_user_days(involving(feed, "user_id"), involving(messages, "user_id", "receiver_id"), rules)
-    user_days = checkpoint(involving(theirs, "user_id", salt_by="event_date"))
+    theirs = involving(feed, "user_id"), involving(messages, "user_id", "receiver_id")
+    user_days = checkpoint(involving(slices.reportable_user_days(*theirs, rules), "user_id", salt_by="event_date"))
     return [_summed(user_days, new, rules), negated(_summed(user_days, old, rules), SLICE_KEY)]
 
 

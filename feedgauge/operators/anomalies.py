@@ -126,9 +126,9 @@ def segment_series(
     feed: DataFrame, dimensions: Sequence[str] = SEGMENT_DIMENSIONS, every: timedelta = QUARTER_HOUR
 ) -> DataFrame:
     """A series of distinct users for every value of every dimension, keyed by `SEGMENT_KEYS`."""
-    events = known_users(feed).withColumn("t15", interval_start("time", every))
+    visits = known_users(feed).select(interval_start("time", every).alias("t15"), "user_id", *dimensions).distinct()
     return (
-        by_segment(events, dimensions, keep=("t15", "user_id"))
+        by_segment(visits, dimensions, keep=("t15", "user_id"))
         .groupBy(*SEGMENT_KEYS, "t15")
         .agg(F.count_distinct("user_id").alias("value"))
     )

@@ -27,6 +27,11 @@ def daily_activity(feed: DataFrame, attributes: Sequence[str] = ()) -> DataFrame
     )
 
 
+def hourly_activity(feed: DataFrame) -> DataFrame:
+    """Views and likes per hour."""
+    return feed.groupBy(interval_start("time", HOUR).alias("hour")).agg(views(), likes())
+
+
 def headline(activity: DataFrame, dimensions: Sequence[str] = FILTER_DIMENSIONS) -> DataFrame:
     """The dashboard's headline figures for every combination of its filters.
 
@@ -52,9 +57,8 @@ def headline(activity: DataFrame, dimensions: Sequence[str] = FILTER_DIMENSIONS)
     )
 
 
-def engagement(feed: DataFrame, grains: Sequence[str] = ENGAGEMENT_GRAINS) -> DataFrame:
-    """Views, likes and CTR per period of each grain, all rolled up from the hours."""
-    hours = feed.groupBy(interval_start("time", HOUR).alias("hour")).agg(views(), likes())
+def engagement(hours: DataFrame, grains: Sequence[str] = ENGAGEMENT_GRAINS) -> DataFrame:
+    """Views, likes and CTR per period of each grain, rolled up from `hourly_activity`."""
     periods = [
         {
             "grain": grain,

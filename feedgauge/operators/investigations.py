@@ -97,7 +97,7 @@ def drop_breakdown(
     events = known_users(on_days(feed, DateRange(day - baseline_days * DAY, day))).withColumn("day", utc_day())
     # The loss is kept multiplied by the number of days: as an integer, it ties exactly.
     segments = checkpoint(
-        by_segment(events, dimensions, keep=("day", "user_id"))
+        by_segment(events.select("day", "user_id", *dimensions).distinct(), dimensions, keep=("day", "user_id"))
         .distinct()
         .groupBy("dimension", "dimension_value")
         .agg(

@@ -46,7 +46,7 @@ def saved_filter_totals(feed: DataFrame, filters: DataFrame) -> DataFrame:
 
 
 def with_filter_sets(feed: DataFrame, filters: DataFrame) -> DataFrame:
-    """Each event once for every 64 filter ids, from ``first_id`` on, with the set of those ``filters`` that it meets."""
+    """Each event once for every 64 filter ids from a ``first_id`` on, with the set of those ``filters`` it meets."""
     place = F.pmod("filter_id", F.lit(WORD_BITS))
     rules = filters.withColumns({"first_id": F.col("filter_id") - place, "bit": bit(place)})
     accepted = {

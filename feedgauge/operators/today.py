@@ -18,7 +18,7 @@ from feedgauge.functions.dates import (
     seconds_in,
     utc_day,
 )
-from feedgauge.functions.measures import ctr, events, likes, posts, sums, users, views
+from feedgauge.functions.measures import VOLUMES, ctr, events, likes, posts, sums, users, views
 from feedgauge.operators.reshape import variant_rows
 from feedgauge.operators.selection import in_span
 
@@ -39,20 +39,20 @@ def compared_periods(feed: DataFrame, as_of: datetime) -> DataFrame:
     return feed.where(reduce(or_, spans.values())).withColumns({"period": period, "day": utc_day()})
 
 
-def with_source_total(feed: DataFrame) -> DataFrame:
-    """Each event twice: under its own source, and under the total, whose source is null."""
-    doubled = feed.withColumn("is_total", F.explode(F.lit([True, False])))
+def with_source_total(rows: DataFrame) -> DataFrame:
+    """Each row twice: under its own source, and under the total, whose source is null."""
+    doubled = rows.withColumn("is_total", F.explode(F.lit([True, False])))
     return doubled.withColumn("source", F.when(~F.col("is_total"), F.col("source")))
 
 
 def period_totals(periods: DataFrame) -> DataFrame:
     """Volumes, distinct users and posts, and CTR of `compared_periods`, in total and by source."""
-    return (
-        with_source_total(periods)
-        .groupBy("period", "day", *TOTAL_KEYS)
-        .agg(events(), views(), likes(), users(), posts())
-        .select("*", ctr())
+    keys, is_user_row = ["period", "day", "source"], F.grouping("user_id") == 0
+    ids = periods.groupingSets([[*keys, "user_id"], [*keys, "post_id"]], *keys, "user_id", "post_id").agg(
+        *(F.when(is_user_row, count).alias(name) for name, count in zip(VOLUMES, (events(), views(), likes())))
     )
+    totals = with_source_total(ids).groupBy("period", "day", *TOTAL_KEYS).agg(*sums(*VOLUMES), users(), posts())
+    return totals.select("*", ctr())
 
 
 def intraday_comparison(periods: DataFrame, as_of: datetime, every: timedelta = QUARTER_HOUR) -> DataFrame:

@@ -157,6 +157,7 @@ moves AS (
     GROUP BY ALL
 )
 FROM moves QUALIFY row_number() OVER (
-    PARTITION BY service, metric, t15, dimension ORDER BY sign(change) * segment_change DESC, dimension_value NULLS FIRST
+    PARTITION BY service, metric, t15, dimension
+    ORDER BY sign(change) * segment_change DESC, dimension_value NULLS FIRST
 ) = 1
 """

@@ -22,8 +22,8 @@ def feed_dashboard_refresh(
 
     Distinct users cannot be added up, so each combination of country, gender and os is counted ahead of time.
     """
-    feed, output = Dataset(spark, data_dir).feed(), output or run_folder(spark, "feed-dashboard")
-    return jobs.refresh_feed_dashboard(spark, feed=feed, output=output, only=only)
+    folders = {"output": output or run_folder(spark, "feed-dashboard"), "state": output and f"{output}/_state"}
+    return jobs.refresh_feed_dashboard(spark, feed=Dataset(spark, data_dir).feed(), **folders, only=only)
 
 
 def today_dashboard_refresh(
@@ -50,7 +50,7 @@ def service_dashboard_refresh(spark: SparkSession, data_dir: str, *, output: str
 
 def engagement_series(spark: SparkSession, data_dir: str, *, only: EventFilter = NO_FILTER) -> DataFrame:
     """The engagement panel: views, likes and CTR at every grain from the hour to all time."""
-    return feed_panels.engagement(_feed(spark, data_dir, only))
+    return feed_panels.engagement(feed_panels.hourly_activity(_feed(spark, data_dir, only)))
 
 
 def active_users(spark: SparkSession, data_dir: str, *, only: EventFilter = NO_FILTER) -> DataFrame:

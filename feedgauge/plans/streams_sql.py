@@ -32,7 +32,9 @@ pulses AS (
 ),
 closed AS (FROM pulses QUALIFY max(time) OVER () >= t15 + INTERVAL 30 MINUTE),
 grid AS (SELECT service, unnest(generate_series(min(t15), max(t15), INTERVAL 15 MINUTE)) AS t15 FROM closed GROUP BY 1),
-beats AS (SELECT service, t15, coalesce(sum(events), 0) AS value FROM grid LEFT JOIN closed USING (service, t15) GROUP BY ALL)
+beats AS (
+    SELECT service, t15, coalesce(sum(events), 0) AS value FROM grid LEFT JOIN closed USING (service, t15) GROUP BY ALL
+)
 SELECT service, t15 - INTERVAL 15 MINUTE AS silent_since,
        2 * avg(value) OVER (series ROWS BETWEEN 8 PRECEDING AND 2 PRECEDING) AS expected_events
 FROM beats
@@ -51,7 +53,8 @@ WITH periods AS (
 SELECT filter_id, grain, period_start, count(*) FILTER (lag = 0) AS events,
        count(*) FILTER (lag = 1) AS yesterday_events, count(*) FILTER (lag = 7) AS week_ago_events,
        count(*) FILTER (lag = 0 AND action = 'view') AS views, count(*) FILTER (lag = 0 AND action = 'like') AS likes,
-       {CTR} AS ctr, count(DISTINCT user_id) FILTER (lag = 0) AS users, count(DISTINCT post_id) FILTER (lag = 0) AS posts
+       {CTR} AS ctr,
+       count(DISTINCT user_id) FILTER (lag = 0) AS users, count(DISTINCT post_id) FILTER (lag = 0) AS posts
 FROM periods
 WHERE period_start <= (SELECT max(time) FROM feed_actions)
   AND coalesce(period_start::DATE >= start_date, true) AND coalesce(period_start::DATE <= end_date, true)

@@ -100,31 +100,33 @@ def stream_messages(spark: SparkSession, source: Source, columns: Collection[str
 
 def _folder_stream(spark: SparkSession, folder: str, schema: StructType, name: str) -> DataFrame:
     """Spark fills a column that a file lacks with its default. A default that no data holds therefore gives it away."""
-    try:
-        landed = spark.read.parquet(folder)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        stored_types = {}
-    else:
-        conform(_with_receiver(landed), schema, name)
-        stored_types = {field.name.lower(): field.dataType for field in landed.schema}
-    fields, columns = [], []
+    landed_types, fields, columns = _landed_types(spark, folder, schema, name), [], []
     for field in schema:
-        present = []
+        is_present = {}
         for spelling in (field.name, MISSPELT_RECEIVER) if field.name == "receiver_id" else (field.name,):
-            kind = stored_types.get(spelling)
-            kind = kind if type(kind) in _ABSENT else field.dataType
+            kind = landed_types.get(spelling, field.dataType)
             absent = f"CAST({_ABSENT[type(kind)]} AS {kind.simpleString()})"
             fields.append(StructField(spelling, kind, metadata={"EXISTS_DEFAULT": absent}))
-            present.append((~F.col(spelling).eqNullSafe(F.expr(absent)), F.col(spelling)))
-        problem = f"The {name} does not fit its schema: column {field.name} is missing from "
-        failure = F.raise_error(F.concat(F.lit(problem), "_metadata.file_path"))
-        value = F.coalesce(*(F.when(is_there, column) for is_there, column in present))
-        columns.append(F.when(reduce(or_, (is_there for is_there, _ in present)), value).otherwise(failure).alias(field.name))
+            is_present[spelling] = ~F.col(spelling).eqNullSafe(F.expr(absent))
+        value = F.coalesce(*(F.when(present, F.col(spelling)) for spelling, present in is_present.items()))
+        problem = F.lit(f"The {name} does not fit its schema: column {field.name} is missing from ")
+        failure = F.raise_error(F.concat(problem, "_metadata.file_path"))
+        columns.append(F.when(reduce(or_, is_present.values()), value).otherwise(failure).alias(field.name))
     return stream_reader(spark).schema(StructType(fields)).parquet(folder).select(columns)
 
 
+def _landed_types(spark: SparkSession, folder: str, schema: StructType, name: str) -> dict[str, T.DataType]:
+    """Check a file that is already in `folder`, if there is one, and give the types in which to read its columns."""
+    try:
+        landed = spark.read.parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return {}
+        raise
+    conform(_with_receiver(landed), schema, name)
+    return {field.name.lower(): field.dataType for field in landed.schema if type(field.dataType) in _ABSENT}
+
+
 def _only(schema: StructType, columns: Collection[str]) -> StructType:
     return StructType([field for field in schema if field.name in columns])
 

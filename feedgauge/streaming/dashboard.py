@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,20 +40,15 @@ def start_today_dashboard(
 ) -> StreamingQuery:
     """Keep each saved filter's figures per day and quarter hour, beside its events a day and a week earlier.
 
-    The folder `output` gets two `SnapshotTable`s: ``figures``, and ``sources`` with the events per day and traffic source.
-    Both show the periods within a filter's dates, up to the latest event; the comparisons may reach outside those dates.
-    Every event counts, however late. The state is three counts and two sketches per filter and period, of which a batch
-    emits only those that it touched, and it holds for one set of `filters`.
+    The folder `output` gets two `SnapshotTable`s: ``figures``, and ``sources`` with the events per day and traffic
+    source. Both show the periods within a filter's dates, up to the latest event; the comparisons may reach outside
+    those dates. Every event counts, however late. The state is three counts and two sketches per filter and period, of
+    which a batch emits only those that it touched, and it holds for one set of `filters`.
     """
     saved = checkpoint(read_saved_filters(spark, filters))
     stream = stream_feed(spark, feed, DASHBOARD_COLUMNS)
     undated = saved.withColumns(dict.fromkeys(["start_date", "end_date"], F.lit(None).cast("date")))
-    ids = {name: F.col(name) for name in ("user_id", "post_id")}
-    cells = [
-        *({"grain": name, "period_start": interval_start(every=length), "source": None, **ids} for name, length in _GRAINS.items()),
-        {"grain": "source", "period_start": interval_start(every=DAY), "source": F.col("source"), **dict.fromkeys(ids)},
-    ]
-    matched = per_filter(with_filter_sets(stream, undated)).select("filter_id", "time", "action", variant_rows(cells))
+    matched = per_filter(with_filter_sets(stream, undated)).select("filter_id", "time", "action", _periods_of_event())
     estimates = estimated_distinct("user_id").alias("users"), estimated_distinct("post_id").alias("posts")
     # One more row, without a filter, follows the time of all events.
     totals = (
@@ -79,6 +74,15 @@ def start_today_dashboard(
     return start(spark, totals.writeStream.outputMode("update").foreachBatch(publish), f"{state}/progress", every)
 
 
+def _periods_of_event() -> Column:
+    """A row for each grain, and one without ids for the day and source."""
+    blank = dict.fromkeys(["grain", "period_start", "source", "user_id", "post_id"])
+    ids = {name: F.col(name) for name in ("user_id", "post_id")}
+    grains = [{"grain": name, "period_start": interval_start(every=length), **ids} for name, length in _GRAINS.items()]
+    source = {"grain": "source", "period_start": interval_start(every=DAY), "source": F.col("source")}
+    return variant_rows(blank | row for row in [*grains, source])
+
+
 def _compared(periods: DataFrame) -> DataFrame:
     """Each period's figures, with its events also credited to the periods that are compared with it."""
     own = periods.where(F.col("grain").isin(*_GRAINS))

@@ -136,10 +136,10 @@ def start_new_users(
 ) -> StreamingQuery:
     """Keep the number of new users per day and source, and how many of them came back the next day.
 
-    The state is one row of fixed size per user: their first event, first even day and first odd day. They were active on
-    the day after their first exactly if those two days are neighbours. A late event from before a user's first known one
-    moves them to another cohort. Where they were counted until then is looked up in a journal, laid out by cohort, of
-    which a batch reads only as many days as its events are late.
+    The state is one row of fixed size per user: their first event, first even day and first odd day. They were active
+    on the day after their first exactly if those two days are neighbours. A late event from before a user's first known
+    one moves them to another cohort. Where they were counted until then is looked up in a journal, laid out by cohort,
+    of which a batch reads only as many days as its events are late.
     """
     day, first = interval_number("time", DAY), F.min(F.when(F.isnotnull("time"), F.struct("time", "source")))
     journal = open_table(spark, f"{state}/cohorts", _COHORT_ENTRIES)

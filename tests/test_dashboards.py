@@ -3,9 +3,10 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from feedgauge.functions.dates import DateRange
-from feedgauge.jobs.dashboards import refresh_today_dashboard
-from feedgauge.operators.selection import EventFilter
+from feedgauge.jobs.dashboards import refresh_feed_dashboard, refresh_today_dashboard
+from feedgauge.operators.selection import EventFilter, ingested
 from feedgauge.plans import dashboards, dashboards_sql
+from feedgauge.plans.dataset import Dataset
 from tests.builders import at, view
 from tests.compare import assert_matches_sql, rows_of
 
@@ -47,3 +48,11 @@ def test_the_three_days_are_filtered_and_cut_at_the_same_time(spark, build, tmp_
         ("00:00", 1, 0, 1, 1, 0, 1),
         ("00:15", 1, 1, 0, 2, 1, 1),
     ]
+
+
+def test_a_kept_feed_dashboard_adds_new_arrivals_to_its_totals(spark, odd_dir, tmp_path):
+    feed, cutoff = Dataset(spark, odd_dir).feed(), at("2023-06-20")
+    for delivery in (ingested(feed, before=cutoff), ingested(feed, since=cutoff)):
+        refresh_feed_dashboard(spark, feed=delivery, output=str(tmp_path), state=f"{tmp_path}/state")
+    for name, statement in FEED_PANELS.items():
+        assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), statement, odd_dir)
