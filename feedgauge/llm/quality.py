@@ -23,7 +23,7 @@ REPEAT_SIZES = (1, 2, 5)
 # Where the classes of bytes begin: controls, space, punctuation, digits, punctuation, A-Z, punctuation, a-z,
 # punctuation, and everything beyond ASCII.
 BYTE_CLASSES = (0, 32, 33, 48, 58, 65, 91, 97, 123, 128)
-FEATURES = 256 + len(BYTE_CLASSES) + LONGEST_WORD + WORD_BUCKETS + len(REPEAT_SIZES) + 3
+FEATURES = 256 + len(BYTE_CLASSES) + LONGEST_WORD + WORD_BUCKETS + len(REPEAT_SIZES) + 4
 
 # Quantiles are read from the exact counts of strengths in steps of this width.
 STRENGTH_STEP = 1 / 32
@@ -128,7 +128,8 @@ def text_features(column: pa.Array) -> np.ndarray:
         vocabulary = np.bincount((hashes % WORD_BUCKETS).view(np.int64), minlength=WORD_BUCKETS) / count
         shares = np.concatenate([byte_shares, np.add.reduceat(byte_shares, BYTE_CLASSES), lengths, vocabulary])
         variety = [len(shingle_set(hashes, size)) / max(count - size + 1, 1) for size in REPEAT_SIZES]
-        shape = [vocabulary.max(), min(math.log(count) / 16, 1), count**-0.5]
+        stutter = np.count_nonzero(hashes[1:] == hashes[:-1]) / count
+        shape = [stutter, vocabulary.max(), min(math.log(count) / 16, 1), count**-0.5]
         features[row] = np.concatenate([np.sqrt(shares), variety, shape])
     return features
 
