@@ -6,16 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.operators.joins import broadcast_limit, lookup_join
-from feedgauge.runtime import run_folder
+from feedgauge.runtime import run_folder, session_settings
 
 # An upper bound for a row of a few numbers or digests in a broadcast hash table.
 NARROW_ROW_BYTES = 96
 
+# A batch on its way to Python is held several times over, all of them outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "15m"}
+
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write `rows` as Parquet to the shared folder and read them back, which outlives any executor."""
     path = run_folder(rows.sparkSession, "corpus")
-    rows.write.parquet(path)
+    with session_settings(rows.sparkSession, _SMALL_BATCHES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
