@@ -88,13 +88,13 @@ def open_stream(spark: SparkSession, source: Source, schema: StructType, name: s
     return conform(_with_receiver(source), schema, name)
 
 
-def stream_feed(spark: SparkSession, source: Source, columns: Collection[str]) -> DataFrame:
-    """Those of the `columns` that the feed log has, as a stream."""
+def stream_feed(spark: SparkSession, source: Source, columns: Collection[str] | None = None) -> DataFrame:
+    """The feed log as a stream, optionally only as far as it is among some `columns`."""
     return open_stream(spark, source, _only(schemas.FEED_LOG, columns), "feed log")
 
 
-def stream_messages(spark: SparkSession, source: Source, columns: Collection[str]) -> DataFrame:
-    """Those of the `columns` that the messenger log has, as a stream. Each file may spell the receiver either way."""
+def stream_messages(spark: SparkSession, source: Source, columns: Collection[str] | None = None) -> DataFrame:
+    """The messenger log as a stream, like `stream_feed`. Each file may use either spelling of the receiver."""
     return open_stream(spark, source, _only(schemas.MESSAGE_LOG, columns), "message log")
 
 
@@ -127,8 +127,8 @@ def _landed_types(spark: SparkSession, folder: str, schema: StructType, name: st
     return {field.name.lower(): field.dataType for field in landed.schema if type(field.dataType) in _ABSENT}
 
 
-def _only(schema: StructType, columns: Collection[str]) -> StructType:
-    return StructType([field for field in schema if field.name in columns])
+def _only(schema: StructType, columns: Collection[str] | None) -> StructType:
+    return StructType([field for field in schema if columns is None or field.name in columns])
 
 
 def _with_receiver(rows: DataFrame) -> DataFrame:
