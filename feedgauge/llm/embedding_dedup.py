@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm.batches import Batches, to_matrix, whole_groups
 from feedgauge.llm.components import merge_labels, with_components
-from feedgauge.llm.tables import broadcast_if_small, stored, with_first_copy
+from feedgauge.llm.tables import broadcast_if_small, hash_sample, stored, with_first_copy
 from feedgauge.llm.vectors import is_finite_vector, k_means, one_row_per_id, sample_matrix, squared_distances
 
 CALIBRATION_TRIALS = 20_000
@@ -104,7 +104,7 @@ def measure_recall(
     If they have no links, that share is 1.
     """
     usable = stored(_usable(vectors, within))
-    drawn = stored(usable.orderBy(F.xxhash64("id")).limit(probes))
+    drawn = stored(hash_sample(usable, probes, ["id"]))
     sample = drawn.toArrow()
     width = drawn.agg(F.zeroifnull(F.max(F.size("vector")))).first()[0]
     ids, parts = sample["id"].to_numpy(), sample["part"].to_numpy()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.batches import Batches, matrix_column, text_slices, to_matrix
-from feedgauge.llm.tables import broadcast_if_small, stored
+from feedgauge.llm.tables import broadcast_if_small, hash_sample, stored
 from feedgauge.llm.words import hash_words, shingle_set, utf8_texts
 
 WORD_BUCKETS = 512
@@ -70,7 +70,7 @@ def preference_pairs(labels: DataFrame, max_examples: int = 8000, bouts: int = 8
     sides = []
     for quality in (1, 0):
         ids = labels.where(F.col("quality") == quality).select(F.col("doc_id").cast("long")).dropna()
-        drawn = ids.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_examples // 2)
+        drawn = hash_sample(ids, max_examples // 2, ["doc_id"], seed)
         sides.append(np.array([row.doc_id for row in drawn.collect()], np.int64))
     pairs = bouts * max(map(len, sides)) if all(map(len, sides)) else 0
     random = np.random.default_rng(seed)
@@ -87,7 +87,7 @@ def fit_ranking(
     document are skipped, and without any the weights are zero.
     """
     sides = [F.col(side).cast("long") for side in ("winner", "loser")]
-    drawn = stored(preferences.select(*sides).dropna().orderBy(F.xxhash64(*sides)).limit(max_pairs))
+    drawn = stored(hash_sample(preferences.select(*sides).dropna(), max_pairs, ["winner", "loser"]))
     wanted = drawn.select(F.explode(F.array(*sides)).alias("doc_id"))
     texts = _texts(docs).join(F.broadcast(wanted), "doc_id", "semi").groupBy("doc_id").agg(F.max("text").alias("text"))
 

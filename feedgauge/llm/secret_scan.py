@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.llm.tables import stored
+from feedgauge.llm.tables import hash_sample, stored
 
 _TOKEN = "[A-Za-z0-9_+/~-]"
 # A value in quotes that is assigned to something, or a long token with any dotted parts and Base64 padding.
@@ -126,8 +126,8 @@ def train_secret_model(
     dictionary = _any_of(words)
     features = finding_features(dictionary)
     columns = ["candidate", "before", "after", "path", "is_secret"]
-    drawn = findings.select(columns).dropna(subset=["candidate", "is_secret"])
-    drawn = drawn.orderBy(F.xxhash64(F.lit(seed), *columns)).limit(max_findings)
+    labelled = stored(findings.select(columns).dropna(subset=["candidate", "is_secret"]))
+    drawn = hash_sample(labelled, max_findings, columns, seed)
     label = F.col("is_secret").cast("double").alias("label")
     examples = stored(drawn.select(label, *(value.alias(name) for name, value in features.items())))
     classes, secret_share = examples.agg(F.count_distinct("label"), F.avg("label")).first()

@@ -1,5 +1,6 @@
-"""Intermediate tables in the shared folder, and the joins and running sums that build on them."""
+"""Intermediate tables in the shared folder, and the joins, samples and running sums that build on them."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +30,17 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if fits else narrow.hint("merge")
 
 
+def hash_sample(rows: DataFrame, size: int, by: Sequence[str], seed: int = 0) -> DataFrame:
+    """At most `size` rows: those with the least hashes of the columns `by`.
+
+    A plain top-k would send `size` rows from every partition to one task. The rows are therefore counted first, and
+    thinned to a little more than is needed.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *by), 11) / 2**53
+    share = (size + 8 * math.sqrt(size) + 32) / max(rows.count(), 1)
+    return rows.where(lot < share).orderBy(lot).limit(size)
+
+
 def with_first_copy(rows: DataFrame) -> DataFrame:
     """Add to stored rows the smallest ``id`` with their ``digest`` as ``first_id``, and the number of ``copies``."""
     classes = rows.groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))

@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.batches import to_matrix
+from feedgauge.llm.tables import hash_sample
 
 
 def is_finite_vector(vector: Column | str) -> Column:
@@ -21,7 +22,7 @@ def one_row_per_id(rows: DataFrame) -> DataFrame:
 
 def sample_matrix(rows: DataFrame, width: int, size: int, seed: int) -> np.ndarray:
     """The ``vector`` of at most `size` rows, drawn by a hash of their ``id``."""
-    drawn = rows.orderBy(F.xxhash64(F.lit(seed), "id")).limit(size).select("vector")
+    drawn = hash_sample(rows, size, ["id"], seed).select("vector")
     return to_matrix(drawn.toArrow()["vector"].combine_chunks(), width)
 
 
