@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm.tables import hash_sample, stored
 
-_TOKEN = "[A-Za-z0-9_+/~-]"
+_TOKEN = r"[\w+/~-]"
+_ASSIGNED_VALUE = r"""(?<=["'])(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])"""
+_LONG_TOKEN = rf"{_TOKEN}{{16,}}+(?:\.{_TOKEN}{{4,}}+){{0,4}}+={{0,2}}"
 # A value in quotes that is assigned to something, or a long token with any dotted parts and Base64 padding.
-CANDIDATE = (
-    r"""(?<=["'])(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])"""
-    rf"|(?<!{_TOKEN}){_TOKEN}{{16,}}+(?:\.{_TOKEN}{{4,}}+){{0,4}}+={{0,2}}"
-)
+CANDIDATE = f"(?<!{_TOKEN})(?:{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
 # So many characters on either side of a candidate are its neighbourhood.
 CONTEXT = 40
 
