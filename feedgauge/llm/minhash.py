@@ -75,9 +75,10 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bloc
     sketches = stored(sketch_texts(texts, similarity))
     linkable = with_first_copy(sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0)))
     is_first = F.col("id") == F.col("first_id")
-    families = _candidate_families(linkable.where(is_first), similarity, block_rows)
+    twins = linkable.where(is_first & (F.col("copies") > 1)).distinct()
+    families = _candidate_families(linkable.where(F.col("copies") == 1).union(twins), similarity, block_rows)
     weight = 1 + F.col("n_shingles") / SHINGLES_PER_WEIGHT
-    candidates = sketch_texts(texts.join(broadcast_if_small(families), "id"), similarity, keep_sets=True)
+    candidates = sketch_texts(texts.join(broadcast_if_small(families), "id").distinct(), similarity, keep_sets=True)
     members = stored(candidates.select("group", "id", weight.alias("weight"), "sketch", "shingles"))
     confirmed = spanning_links(members, _set_matcher(similarity), block_rows)
     copies = stored(linkable.where(~is_first).select("id", F.col("first_id").alias("root")))

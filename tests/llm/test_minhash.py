@@ -57,6 +57,12 @@ def test_one_row_of_each_group_stays(build):
     assert_same_rows(kept, with_clashes(documents(build, [rows[0], *rows[3:]])))
 
 
+def test_a_row_that_is_repeated_many_times_is_compared_once(build):
+    rows = [*[(1, prose(1))] * 5000, (2, edited(prose(1), 1, 0))]
+    found = near_duplicates(documents(build, rows), block_rows=4)
+    assert rows_of(found.groupBy("doc_id", "component_id").count()) == [(1, 1, 5000), (2, 1, 1)]
+
+
 def test_odd_sketches_estimate_high_similarities(build):
     texts = [edited(prose(0, 1000), changes, changes) for changes in range(25)]
     sketched = sketch_texts(build.table(enumerate(texts), "id long, text string"), Similarity()).orderBy("id")
