@@ -20,7 +20,7 @@ _PLAIN_FILE_SETTINGS = {
 }
 
 
-# State is kept on disk and off the heap, and a batch uploads only its changes, unless the session says otherwise.
+# Unless the session says otherwise, state with many keys stays off the heap, and a batch uploads only its changes.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,10 +29,13 @@ _STATE_DEFAULTS = {
 }
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, state: str, every: timedelta | None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, state: str, every: timedelta | None, few_keys: bool = False
+) -> StreamingQuery:
     """Start a query that keeps running with a trigger `every` so often, or that ends once caught up."""
     trigger = {"processingTime": f"{seconds_in(every)} seconds"} if every else {"availableNow": True}
-    settings = {name: spark.conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
+    defaults = {} if few_keys else _STATE_DEFAULTS
+    settings = {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
     with session_settings(spark, settings | (_PLAIN_FILE_SETTINGS if files.is_local(spark, state) else {})):
         return writer.option("checkpointLocation", state).trigger(**trigger).start()
 
@@ -51,7 +54,7 @@ def start_summary(
     that is replayed after a failure only writes the same rows again.
     """
     writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.commit(summarize(rows)))
-    return start(totals.sparkSession, writer, state, every)
+    return start(totals.sparkSession, writer, state, every, few_keys=True)
 
 
 def start_revisions(
