@@ -7,6 +7,8 @@ The layers, from the bottom up:
 * ``operators`` and ``models``: computations from DataFrames to DataFrames.
 * ``jobs`` and ``streaming``: restartable batch and streaming jobs that store their results.
 * ``plans``: ready-made analyses that take a session and a folder of tables.
+
+The optional ``llm`` subpackage, which prepares text corpora, stands apart: no other layer uses it.
 """
 
 __version__ = "0.1.0"

@@ -59,13 +59,13 @@ def fingerprints(log: DataFrame) -> DataFrame:
 def _add_arrivals(log: DataFrame, table: Table) -> None:
     staged = SnapshotTable(table.spark, f"{table.state_folder()}/staged", table.layout)
     _publish(staged, table)
-    found = arrivals(log.withColumn(EVENT_DATE, utc_day()), Mark.noted(staged.note(), "log"))
-    new = found.events
+    dated, mark = log.withColumn(EVENT_DATE, utc_day()), Mark.noted(staged.note(), "log")
+    found = arrivals(dated, mark)
     # Without a mark to trust, only a comparison of whole rows tells what the archive lacks.
-    if not found.complete or not (staged.version() or table.read().isEmpty()):
-        new = log.withColumn(EVENT_DATE, utc_day()).exceptAll(table.read())
+    is_trusted = found.complete and table.read().isEmpty() == (mark.latest is None)
+    new = found.events if is_trusted else dated.exceptAll(table.read())
     days = [day for (day, _) in new.groupBy(EVENT_DATE).count().collect()]
-    if days or not found.complete:
+    if days or not is_trusted:
         staged.commit(table.read(days).union(new), {"log": found.mark, "pending": True})
         _publish(staged, table)
     table.show_columns()

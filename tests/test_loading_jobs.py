@@ -120,6 +120,7 @@ def test_an_archive_run_touches_only_its_days_and_is_finished_after_a_crash(spar
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made to fail"):
         patch.setattr(Table, "replace_partitions", lose_the_day)
         run(view("2023-06-02", 2, ingested_at="2023-07-01"))
+    spark.sql("DROP TABLE archived_messages")
     run(view("2023-06-02"))
 
     assert list(tmp_path.glob("feed/*06-01/*.parquet")) == first_day
