@@ -27,6 +27,8 @@ from feedgauge.llm.words import GOLDEN, hash_words, scramble, shingle_set, utf8_
 BAND_MISS_CHANCE = 1e-5
 # A sketch rules a pair out only if its estimate lies so many standard errors under the threshold.
 SKETCH_MARGIN = 5.5
+# Full sets are folded into so many bits, which spares most of the comparisons that would fail.
+SET_PARITY_BITS = 2048
 # In a block of full sets, so many shingles weigh as much as one more document.
 SHINGLES_PER_WEIGHT = 2048
 
@@ -120,7 +122,8 @@ def sketch_texts(texts: DataFrame, similarity: Similarity, keep_sets: bool = Fal
             columns = {name: rows[name] for name in rows.schema.names if name != "text"}
             columns["n_shingles"] = sizes
             columns["digest"] = pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets], pa.binary())
-            columns["sketch"] = matrix_column(_fold(samples, similarity.sketch_bits))
+            folded = _fold(samples.ravel(), np.full(len(sets), similarity.samples), similarity.sketch_bits)
+            columns["sketch"] = matrix_column(folded.view(np.int64))
             if keep_sets:
                 columns[extra] = list_column(np.concatenate(sets).view(np.int64), sizes)
             else:
@@ -150,11 +153,12 @@ def _min_hashes(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     return minima
 
 
-def _fold(samples: np.ndarray, bits: int) -> np.ndarray:
-    """Each row's odd sketch: a bit is set if an odd number of its samples fall on it."""
-    places = (samples % bits).astype(np.int64) + bits * np.arange(len(samples))[:, None]
-    parity = np.bincount(places.ravel(), minlength=bits * len(samples)) & 1
-    return np.packbits(parity).view(np.int64).reshape(len(samples), -1)
+def _fold(values: np.ndarray, sizes: np.ndarray, bits: int) -> np.ndarray:
+    """The odd sketch of each run of `sizes` values: a bit is set if an odd number of them fall on it."""
+    sketches, places = np.zeros((len(sizes), bits // 64), np.uint64), values % bits
+    words = np.repeat(np.arange(0, sketches.size, bits // 64), sizes) + (places >> 6).view(np.int64)
+    np.bitwise_xor.at(sketches.ravel(), words, 1 << (places & 63))
+    return sketches
 
 
 def _sketch_matcher(similarity: Similarity) -> Matcher:
@@ -174,7 +178,13 @@ def _set_matcher(similarity: Similarity) -> Matcher:
     def matcher(rows: pa.RecordBatch):
         plausible = by_sketch(rows)
         values, bounds = list_values(rows["shingles"])
-        sets = [values[start:end] for start, end in pairwise(bounds)]
+        sets, sizes = [values[start:end] for start, end in pairwise(bounds)], np.diff(bounds)
+        parities = _fold(values.view(np.uint64), sizes, SET_PARITY_BITS)
+
+        def possible(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            # Two sets differ in at least as many shingles as their own odd sketches differ in bits.
+            differing = np.bitwise_count(parities[left] ^ parities[right]).sum(axis=1, dtype=np.int64)
+            return (denominator + numerator) * differing <= (denominator - numerator) * (sizes[left] + sizes[right])
 
         def confirmed(one: int, other: int) -> bool:
             both = np.sort(np.concatenate([sets[one], sets[other]]), kind="stable")
@@ -183,6 +193,7 @@ def _set_matcher(similarity: Similarity) -> Matcher:
 
         def matches(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             verdicts = plausible(left, right)
+            verdicts[verdicts] = possible(left[verdicts], right[verdicts])
             verdicts[verdicts] = list(map(confirmed, left[verdicts], right[verdicts]))
             return verdicts
 
