@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.batches import Batches, whole_groups
-from feedgauge.llm.tables import broadcast_if_small, stored
+from feedgauge.llm.tables import broadcast_if_small, join_counted, stored
 
 LINK_SCHEMA = "id long, root long"
 
@@ -33,7 +33,9 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
     stars = stored(links.coalesce(tasks).mapInArrow(shrink, LINK_SCHEMA))
     while _overlap(stars):
         parents = stars.groupBy("id").agg(F.min("root").alias("parent")).withColumnRenamed("id", "root")
-        moved = stars.join(parents, "root", "left").select("id", F.coalesce("parent", "root").alias("root"))
+        movers = stored(stars.groupBy("root").count().join(parents, "root"))
+        onward = join_counted(stars, movers, ["root"], "count", "left")
+        moved = onward.select("id", F.coalesce("parent", "root").alias("root"))
         stars = stored(moved.repartition(tasks, "id").sortWithinPartitions("id").mapInArrow(shrink, LINK_SCHEMA))
     return stars
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm.batches import Batches, to_matrix, whole_groups
 from feedgauge.llm.components import merge_labels, with_components
-from feedgauge.llm.tables import broadcast_if_small, hash_sample, stored, with_first_copy
+from feedgauge.llm.tables import hash_sample, join_counted, stored, with_first_copy
 from feedgauge.llm.vectors import is_finite_vector, k_means, one_row_per_id, sample_matrix, squared_distances
 
 CALIBRATION_TRIALS = 20_000
@@ -180,12 +180,14 @@ def _tiles(distinct: DataFrame, index: MultiIndex, width: int, block_rows: int)
         blocks_of(~resident).alias("visitor_blocks"),
         F.count("*").alias("rows"),
     )
-    sizes = broadcast_if_small(stored(sizes.where((hosts > 0) & (F.col("rows") > 1))))
+    # A cell without residents makes no tile, but a crowd of its visitors must still be split in the join.
+    sizes = stored(sizes.where(F.col("rows") > F.when(hosts > 0, 1).otherwise(block_rows)))
     draw = F.xxhash64("id", "cell")
     block = F.when(resident, F.pmod(draw, hosts)).otherwise(hosts + F.pmod(draw, "visitor_blocks"))
     partners = F.sequence(F.lit(0), hosts + F.when(resident, F.col("visitor_blocks")).otherwise(0) - 1)
     return (
-        entries.join(sizes, ["part", "cell"])
+        join_counted(entries, sizes, ["part", "cell"], "rows")
+        .where(hosts > 0)
         .select("*", block.alias("block"), F.explode(partners).alias("other_block"))
         .select(*distinct.columns, "cell", own, F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm.batches import Batches, list_column, text_slices
 from feedgauge.llm.context_mixing import MixingModel, learn_odds, text_bits
-from feedgauge.llm.tables import stored
+from feedgauge.llm.tables import join_counted, stored
 from feedgauge.llm.words import hash_words, utf8_texts
 
 # A task adds up the counts of so many words before it sends them on.
@@ -28,8 +28,8 @@ def score_texts(
     unknown), ``score`` (the log10 probability under `context_mixing`), ``n_bytes`` and ``bits_per_byte``.
 
     The vocabulary is counted in full, by 64-bit hashes of the words. Those that make up one in `max_common_words`
-    tokens or more, of which there cannot be more than that number, go to every task. The rare ones, which are never hot
-    keys, are looked up by a join.
+    tokens or more, of which there cannot be more than that number, go to every task. The rare ones are looked up by a
+    join, which splits any that are frequent in `docs` all the same.
 
     A null or blank text is just an end, and long texts count in full. Each row is scored on its own, so equal texts
     tie, and repeated rows and null ids pass through; in training, repeats count. Without training texts, every token
@@ -55,11 +55,12 @@ def score_texts(
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     schema = "doc_id long, n_words long, n_rare long, common_logs double, rare array<long>, bits double, n_bytes long"
     scored = stored(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
+    uses = scored.select("row", F.explode("rare").alias("word"))
+    wanted = stored(uses.groupBy("word").agg(F.count("*").alias("uses")).join(vocabulary, "word", "left"))
     rare = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(vocabulary, "word")
+        join_counted(uses, wanted, ["word"], "uses", salt_by="row")
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+        .agg(F.count("count").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
     )
     n_tokens, knows_end = F.col("n_words") + 1, int(ends > 0)
     logs = F.col("common_logs") + F.zeroifnull("rare_logs") + math.log10(ends + 1)

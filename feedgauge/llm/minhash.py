@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm.batches import Batches, list_column, list_values, matrix_column, text_slices, to_matrix
 from feedgauge.llm.components import connected_components, with_components
-from feedgauge.llm.tables import broadcast_if_small, stored, with_first_copy
+from feedgauge.llm.tables import broadcast_if_small, join_counted, stored, with_first_copy
 from feedgauge.llm.tiles import Matcher, spanning_links
 from feedgauge.llm.words import GOLDEN, hash_words, scramble, shingle_set, utf8_texts
 
@@ -137,8 +137,8 @@ def sketch_texts(texts: DataFrame, similarity: Similarity, keep_sets: bool = Fal
 def _candidate_families(sketches: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
     """The ``id`` and family (``group``) of each document that shares a band and most of its sketch with another."""
     bands = sketches.select("id", F.explode("bands").alias("group"))
-    shared = stored(bands.groupBy("group").count().where(F.col("count") > 1).select("group"))
-    met = bands.join(broadcast_if_small(shared), "group").join(sketches.select("id", "sketch"), "id")
+    shared = stored(bands.groupBy("group").count().where(F.col("count") > 1))
+    met = join_counted(bands, shared, ["group"], "count").drop("count").join(sketches.select("id", "sketch"), "id")
     members = stored(met.withColumn("weight", F.lit(1)))
     stars = connected_components(spanning_links(members, _sketch_matcher(similarity), block_rows))
     centres = stars.select(F.col("root").alias("id"), "root").distinct()

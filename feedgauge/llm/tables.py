@@ -11,6 +11,8 @@ from feedgauge.runtime import run_folder, session_settings
 
 # An upper bound for a row of a few numbers or digests in a broadcast hash table.
 NARROW_ROW_BYTES = 96
+# In a shuffled join, a key is split if it holds more than one in so many rows. There are fewer such keys than this.
+KEY_SHARES = 50_000
 
 # A batch on its way to Python is held several times over, all of them outside the heap.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "15m"}
@@ -30,6 +32,25 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if fits else narrow.hint("merge")
 
 
+def join_counted(
+    rows: DataFrame, counted: DataFrame, keys: list[str], count: str, how: str = "inner", salt_by: str = "id"
+) -> DataFrame:
+    """Join `rows` with hot keys to a stored table of one narrow row per key, whose `count` says how many rows have it.
+
+    A small table is broadcast. Otherwise each hot key's rows are dealt by `salt_by` over as many salts as their share
+    calls for. Only those keys are then broadcast, and the table gains at most `KEY_SHARES` rows.
+    """
+    size, total = counted.agg(F.count("*"), F.sum(count)).first()
+    if not size or size * NARROW_ROW_BYTES <= broadcast_limit(rows):
+        return rows.join(F.broadcast(counted), keys, how)
+    salts = F.ceil(F.col(count) / math.ceil(total / KEY_SHARES))
+    hot = counted.where(salts > 1).select(*keys, salts.alias("salts"))
+    salt = F.zeroifnull(F.pmod(F.xxhash64(salt_by), "salts"))
+    salted = rows.join(F.broadcast(hot), keys, "left").withColumn("salt", salt).drop("salts")
+    copies = counted.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
 def hash_sample(rows: DataFrame, size: int, by: Sequence[str], seed: int = 0) -> DataFrame:
     """At most `size` rows: those with the least hashes of the columns `by`.
 
@@ -45,7 +66,7 @@ def with_first_copy(rows: DataFrame) -> DataFrame:
     """Add to stored rows the smallest ``id`` with their ``digest`` as ``first_id``, and the number of ``copies``."""
     classes = rows.groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     repeated = stored(classes.where(F.col("copies") > 1))
-    return rows.join(broadcast_if_small(repeated), "digest", "left").withColumns(
+    return join_counted(rows, repeated, ["digest"], "copies", "left").withColumns(
         {"first_id": F.coalesce("first_id", "id"), "copies": F.coalesce("copies", F.lit(1))}
     )
 

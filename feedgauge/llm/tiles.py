@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm.batches import Batches, whole_groups
 from feedgauge.llm.components import merge_labels
-from feedgauge.llm.tables import broadcast_if_small, stored
+from feedgauge.llm.tables import join_counted, stored
 
 # Given some members, returns a test that says for two arrays of their positions which pairs match.
 Matcher = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
@@ -28,7 +28,7 @@ def spanning_links(members: DataFrame, matcher: Matcher, block_weight: int) -> D
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("rows"), _blocks(F.lit(True), block_weight).alias("blocks"))
     crowded = stored(sizes.where((F.col("blocks") > 1) & (F.col("rows") > 2)))
-    sized = members.join(broadcast_if_small(crowded), "group", "left")
+    sized = join_counted(members, crowded, ["group"], "rows", "left")
     anchors = F.least(F.lit(ANCHORS), F.ceil(F.col("rows") / F.col("blocks")))
     is_anchor = F.col("blocks").isNotNull() & (_draw("anchor", F.col("rows")) < anchors)
     own_block = F.array(_draw("block", F.ifnull("blocks", F.lit(1))))
@@ -37,7 +37,7 @@ def spanning_links(members: DataFrame, matcher: Matcher, block_weight: int) -> D
     links = _search_tiles(blocks.withColumns({"settled": F.lit(False), "side": F.lit(0)}), matcher)
     if not crowded.isEmpty():
         crowds = sized.where(F.col("blocks").isNotNull()).select(*members.columns)
-        crowd_links = links.join(broadcast_if_small(crowded), "group", "semi")
+        crowd_links = join_counted(links, crowded, ["group"], "rows", "semi")
         links = links.union(_search_tiles(_unsettled_tiles(crowds, crowd_links, block_weight), matcher))
     return links.select("id", "root")
 
@@ -45,20 +45,23 @@ def spanning_links(members: DataFrame, matcher: Matcher, block_weight: int) -> D
 def _unsettled_tiles(members: DataFrame, links: DataFrame, block_weight: int) -> DataFrame:
     """Tiles that hold every pair of a group's members, but for the pairs within its largest connected part."""
     parts = links.groupBy("group", "root").count()
-    largest = parts.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
+    largest = parts.groupBy("group").agg(F.max(F.struct("count", "root")).alias("part")).select("group", "part.*")
+    inside = join_counted(links, stored(largest), ["group", "root"], "count")
     ends = F.explode(F.array("id", "root")).alias("id")
-    settled = links.join(largest, ["group", "root"]).select("group", ends, F.lit(True).alias("settled")).distinct()
+    settled = inside.select("group", ends, F.lit(True).alias("settled")).distinct()
     marked = stored(members.join(settled, ["group", "id"], "left").fillna(False, ["settled"]))
     is_settled, loose, own, other = F.col("settled"), F.col("loose_blocks"), F.col("block"), F.col("other_block")
     counts = marked.groupBy("group").agg(
         _blocks(~is_settled, block_weight).alias("loose_blocks"),
         _blocks(is_settled, block_weight).alias("settled_blocks"),
+        F.count("*").alias("rows"),
     )
     blocks = loose + F.col("settled_blocks")
     block = F.when(is_settled, loose + _draw("tile", F.col("settled_blocks"))).otherwise(_draw("tile", loose))
     partners = F.sequence(F.lit(0), F.when(is_settled, loose).otherwise(blocks) - 1)
     return (
-        marked.join(broadcast_if_small(stored(counts.where(loose > 0))), "group")
+        join_counted(marked, stored(counts), ["group"], "rows")
+        .where(loose > 0)
         .select("*", block.alias("block"), F.explode(partners).alias("other_block"))
         .select(
             *marked.columns,

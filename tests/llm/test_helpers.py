@@ -2,17 +2,28 @@ import random
 from itertools import pairwise
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedgauge.llm.batches import text_slices, whole_groups
 from feedgauge.llm.components import connected_components
-from feedgauge.llm.tables import with_prefix_sums
+from feedgauge.llm.tables import join_counted, stored, with_first_copy, with_prefix_sums
 from feedgauge.llm.words import hash_words
+from feedgauge.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.corpus import components, words_of
 
 
+@pytest.fixture
+def shuffling(spark):
+    """A session in which no table counts as small, and Spark does not even out tasks by itself."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, 0)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("aAb\0É \t\x0b\x1c\xa0", max_size=60), max_size=6))
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
@@ -55,3 +66,26 @@ def test_prefix_sums_carry_over_between_ranges(spark):
     found = with_prefix_sums(rows, ["id"], {"before": F.col("id")}, by=["group"]).collect()
     expected = {one: sum(other for other in range(one) if (other % 10 == 0) == (one % 10 == 0)) for one in range(300)}
     assert {row.id: row.before for row in found} == expected
+
+
+def test_a_crowd_of_copies_is_not_joined_in_one_task(shuffling):
+    digest = F.when(F.col("id") < 6000, -1).otherwise(F.floor(F.col("id") / 2))
+    marked = with_first_copy(stored(shuffling.range(8001).withColumn("digest", digest)))
+    found = {row.id: (row.first_id, row.copies) for row in marked.collect()}
+    assert found == {one: (0, 6000) if one < 6000 else (one - one % 2, 2) for one in range(8000)} | {8000: (8000, 1)}
+    assert max(size for _, size in marked.groupBy(F.spark_partition_id()).count().collect()) < 8001 / 4
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+def test_splitting_hot_keys_changes_no_join(shuffling, how):
+    key = F.when(F.col("id") < 200, 0).when(F.col("id") < 290, F.col("id") % 60)
+    rows = shuffling.range(300).withColumn("key", key)
+    counted = stored(rows.groupBy("key").count().where(F.col("count") > 1))
+    found = join_counted(rows, counted, ["key"], "count", how)
+    assert found.sort("id").collect() == rows.join(counted, "key", how).sort("id").collect()
+
+
+def test_a_hub_moves_to_its_root_without_a_broadcast(shuffling):
+    links = shuffling.createDataFrame([(leaf, 5) for leaf in range(6, 300)] + [(5, 3), (3, 1)], "id long, root long")
+    found = connected_components(links.repartition(8), links_per_task=40)
+    assert sorted(found.collect()) == [(one, 1) for one in [3, *range(5, 300)]]

@@ -10,6 +10,8 @@ import pytest
 from feedgauge.llm import context_mixing, queries, queries_sql
 from feedgauge.llm.context_mixing import KNOTS, ODDS_STEP, PRIOR_COUNT, MixingModel, learn_odds, text_bits
 from feedgauge.llm.language_model import score_texts
+from feedgauge.operators.joins import BROADCAST_LIMIT_SETTING
+from tests.builders import Builder
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import connect, documents, prose, with_clashes, words_of
 
@@ -104,3 +106,13 @@ def test_empty_tables(build):
     some, none = documents(build, [(1, "ab")]), documents(build, [])
     assert rows_of(score_texts(none, some)) == []
     assert rows_of(score_texts(some, none)) == [pytest.approx((1, 2, 0, 0, 0, -24 * math.log10(2), 3, 8))]
+
+
+def test_words_that_are_frequent_only_outside_training_are_counted_in_a_shuffled_join(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, 0)
+    build = Builder(session)
+    docs = documents(build, [(number, "unseen seldom " * 20 + "often") for number in range(30)])
+    scores = score_texts(docs, documents(build, [(0, "often often often seldom")]), max_common_words=2).collect()
+    base_score = math.log10(2**20 * 4 * 2) - 42 * math.log10(5 + 3 + 1)
+    assert [(row.n_tokens, row.n_known, row.base_score) for row in scores] == [(42, 22, pytest.approx(base_score))] * 30
