@@ -2,11 +2,15 @@
 
 Testing every event against every filter would be a nested loop. Instead, each field has a small lookup from a value to
 the bit set of the filters that accept it, and an event meets the filters that are in all of its sets. The lookups are
-made from the filters alone, so they do not grow with the log.
+made from the filters alone, so they do not grow with the log. They are constants of the plan while one set holds all
+the filters, and joined tables beyond.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from feedgauge.functions.bits import WORD_BITS, bit, has_bit
 from feedgauge.functions.dates import DAY, interval_number
@@ -15,6 +19,7 @@ from feedgauge.operators.joins import lookup_join
 
 FILTERED_COLUMNS = ("time", "country", "gender", "os", "post_id")
 
+_FIELDS = FILTERED_COLUMNS[1:]
 _BEFORE_ALL_DAYS = -(2**31)
 
 
@@ -46,27 +51,23 @@ def saved_filter_totals(feed: DataFrame, filters: DataFrame) -> DataFrame:
 
 
 def with_filter_sets(feed: DataFrame, filters: DataFrame) -> DataFrame:
-    """Each event once for every 64 filter ids from a ``first_id`` on, with the set of those ``filters`` it meets."""
+    """Each event once for every 64 filter ids from a ``first_id`` on, with the set of those ``filters`` it meets.
+
+    Outside all those filters' dates, an event may be left out or have a null set.
+    """
     place = F.pmod("filter_id", F.lit(WORD_BITS))
-    rules = filters.withColumns({"first_id": F.col("filter_id") - place, "bit": bit(place)})
-    accepted = {
-        "country": F.when(F.array_size("countries") > 0, F.col("countries")),
-        **{name: F.when(F.col(name).isNotNull(), F.array(name)) for name in ("gender", "os", "post_id")},
-    }
-    period, periods = _periods(rules)
-    unrestricted = [
-        F.bit_or(F.when(values.isNull(), F.col("bit")).otherwise(0)).alias(f"any_{name}")
-        for name, values in accepted.items()
-    ]
-    in_force = periods.groupBy("period", "first_id").agg(F.bit_or("bit").alias("filters"), *unrestricted)
-    matched = lookup_join(feed.withColumn("period", period), in_force, ["period"], salt_by=["time"])
-    for name, values in accepted.items():
-        listed = rules.select("first_id", "bit", F.explode(F.array_compact(values)).alias(name))
-        lookup = listed.groupBy("first_id", name).agg(F.bit_or("bit").alias("named"))
-        passed = F.col("filters").bitwiseAND(F.zeroifnull("named").bitwiseOR(F.col(f"any_{name}")))
-        matched = lookup_join(matched, lookup, ["first_id", name], "left", salt_by=["time"])
-        matched = matched.withColumn("filters", passed).drop("named")
-    return matched.where(F.col("filters") != 0).select(*feed.columns, "first_id", "filters")
+    rules = filters.select(
+        (F.col("filter_id") - place).alias("first_id"),
+        bit(place).alias("bit"),
+        F.ifnull(F.unix_date("start_date"), F.lit(_BEFORE_ALL_DAYS)).alias("first_day"),
+        (F.unix_date("end_date") + 1).alias("day_after"),
+        F.when(F.array_size("countries") > 0, F.array_compact("countries")).alias("country"),
+        *(F.when(F.col(name).isNotNull(), F.array(name)).alias(name) for name in ("gender", "os", "post_id")),
+    )
+    some = rules.take(WORD_BITS + 1)
+    fit_one_set = len(some) <= WORD_BITS and len({rule.first_id for rule in some}) == 1
+    matched = _inlined(feed, some) if fit_one_set else _joined(feed, rules)
+    return matched.select(*feed.columns, "first_id", "filters")
 
 
 def per_filter(rows: DataFrame) -> DataFrame:
@@ -76,12 +77,48 @@ def per_filter(rows: DataFrame) -> DataFrame:
     return members.drop("first_id", "filters", "place")
 
 
+def _inlined(feed: DataFrame, rules: list[Row]) -> DataFrame:
+    """Match the `rules` of one ``first_id`` by lookups that are constants of the plan."""
+
+    def set_of(chosen: Iterable[Row]) -> Column:
+        return F.lit(sum({rule.bit for rule in chosen})).cast("long")
+
+    def covers(rule: Row, day: int) -> bool:
+        return rule.first_day <= day and (rule.day_after is None or day < rule.day_after)
+
+    cuts = sorted({cut for rule in rules for cut in (rule.first_day, rule.day_after)} - {None}, reverse=True)
+    dated, day = feed.withColumn("day_number", interval_number("time", DAY)), F.col("day_number")
+    met = F.coalesce(*(F.when(day >= cut, set_of(rule for rule in rules if covers(rule, cut))) for cut in cuts))
+    for name in _FIELDS:
+        values = sorted({value for rule in rules for value in rule[name] or ()})
+        sets = [set_of(rule for rule in rules if rule[name] is None or value in rule[name]) for value in values]
+        lookup = F.map_from_arrays(F.lit(values).cast(ArrayType(feed.schema[name].dataType)), F.array(sets))
+        unrestricted = set_of(rule for rule in rules if rule[name] is None)
+        met = met.bitwiseAND(F.coalesce(F.try_element_at(lookup, name), unrestricted))
+    return dated.withColumns({"first_id": F.lit(rules[0].first_id).cast("long"), "filters": met})
+
+
+def _joined(feed: DataFrame, rules: DataFrame) -> DataFrame:
+    """Match any number of `rules` by lookups that are tables."""
+    period, periods = _periods(rules)
+    open_to = [F.bit_or(F.when(F.isnull(name), F.col("bit")).otherwise(0)).alias(f"any_{name}") for name in _FIELDS]
+    in_force = periods.groupBy("period", "first_id").agg(F.bit_or("bit").alias("filters"), *open_to)
+    matched = lookup_join(feed.withColumn("period", period), in_force, ["period"], salt_by=["time"])
+    for name in _FIELDS:
+        listed = rules.select("first_id", "bit", F.explode(name).alias(name))
+        lookup = listed.groupBy("first_id", name).agg(F.bit_or("bit").alias("named"))
+        passed = F.col("filters").bitwiseAND(F.zeroifnull("named").bitwiseOR(F.col(f"any_{name}")))
+        matched = lookup_join(matched, lookup, ["first_id", name], "left", salt_by=["time"])
+        matched = matched.withColumn("filters", passed).drop("named")
+    return matched
+
+
 def _periods(rules: DataFrame) -> tuple[Column, DataFrame]:
     """Cut the calendar wherever some filter's dates begin or end. Gives an event's period, and each rule's periods.
 
     The cuts are collected: there are at most two for a filter, and one for a day.
     """
-    first, after = F.ifnull(F.unix_date("start_date"), F.lit(_BEFORE_ALL_DAYS)), F.unix_date("end_date") + 1
+    first, after = F.col("first_day"), F.col("day_after")
     cuts = {cut for (cut,) in rules.select(F.explode(F.array(first, after))).dropna().distinct().collect()}
     cuts = sorted(cuts | {_BEFORE_ALL_DAYS}, reverse=True)
     period = F.coalesce(*(F.when(interval_number("time", DAY) >= cut, cut) for cut in cuts))

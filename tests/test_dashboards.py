@@ -1,9 +1,11 @@
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedgauge.functions.dates import DateRange
 from feedgauge.jobs.dashboards import refresh_feed_dashboard, refresh_today_dashboard
+from feedgauge.operators.saved_filters import saved_filter_totals
 from feedgauge.operators.selection import EventFilter, ingested
 from feedgauge.plans import dashboards, dashboards_sql
 from feedgauge.plans.dataset import Dataset
@@ -56,3 +58,14 @@ def test_a_kept_feed_dashboard_adds_new_arrivals_to_its_totals(spark, odd_dir, t
         refresh_feed_dashboard(spark, feed=delivery, output=str(tmp_path), state=f"{tmp_path}/state")
     for name, statement in FEED_PANELS.items():
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), statement, odd_dir)
+
+
+@pytest.mark.parametrize(("first", "step"), [(0, -1), (-100, 11)], ids=["one set", "several sets"])
+def test_saved_filters_give_the_same_totals_under_any_ids(spark, odd_dir, first, step):
+    data = Dataset(spark, odd_dir)
+    filters = spark.read.parquet(data.path("dashboard_filters"))
+    ids = sorted(row.filter_id for row in filters.collect())[:64]
+    new_id = first + step * F.array_position(F.lit(ids), F.col("filter_id"))
+    renumbered = filters.where(F.col("filter_id").isin(ids)).withColumn("filter_id", new_id)
+    expected = saved_filter_totals(data.feed(), filters).where(F.col("filter_id").isin(ids))
+    assert rows_of(saved_filter_totals(data.feed(), renumbered)) == rows_of(expected.withColumn("filter_id", new_id))

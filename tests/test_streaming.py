@@ -292,3 +292,14 @@ def test_a_late_event_corrects_the_live_dashboards_comparisons(spark, build, del
     assert rows_of(figures.select("grain", "users", "week_ago_events")) == [("day", 2, 1), ("quarter_hour", 2, 1)]
     sources = SnapshotTable(spark, f"{job['output']}/sources", SOURCES).read()
     assert rows_of(sources) == [(1, START.date(), "organic", 1), (1, START.date(), None, 1)]
+
+
+def test_an_event_that_no_filter_matches_moves_the_live_dashboards_clock(spark, build, deliver, places):
+    filters = build.table([(63, None, None, "iOS", None, None, None)], SAVED_FILTERS)
+    feed = deliver([view(START), view(START + DAY, os="Android")])["feed"]
+    job = {**places("output", "state"), "filters": filters, "feed": feed}
+
+    finish(start_today_dashboard(spark, **job))
+
+    days = SnapshotTable(spark, f"{job['output']}/figures", FIGURES).read().where("grain = 'day'")
+    assert rows_of(days.select("filter_id", "events", "yesterday_events")) == [(63, 0, 1), (63, 1, 0)]
