@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,11 +27,11 @@ SOURCES = Layout("filter_id bigint, day date, source string, events bigint")
 
 _GRAINS = {"day": DAY, "quarter_hour": QUARTER_HOUR}
 _COMPARED_DAYS = {"yesterday_events": 1, "week_ago_events": 7}
-_KEY = ("filter_id", "grain", "period_start", "source")
+_KEY = ("filter_id", "grain", "period_start", "first_id", "filters", "source")
 _COUNTS = ("events", "views", "likes", "users", "posts")
 _PERIODS = Layout(
-    f"filter_id bigint, grain string, period_start timestamp, source string, {' bigint, '.join(_COUNTS)} bigint, "
-    "latest timestamp"
+    "filter_id bigint, grain string, period_start timestamp, first_id bigint, filters bigint, source string, "
+    f"{' bigint, '.join(_COUNTS)} bigint, latest timestamp"
 )
 
 
@@ -48,14 +48,7 @@ def start_today_dashboard(
     saved = checkpoint(read_saved_filters(spark, filters))
     stream = stream_feed(spark, feed, DASHBOARD_COLUMNS)
     undated = saved.withColumns(dict.fromkeys(["start_date", "end_date"], F.lit(None).cast("date")))
-    matched = per_filter(with_filter_sets(stream, undated)).select("filter_id", "time", "action", _periods_of_event())
-    estimates = estimated_distinct("user_id").alias("users"), estimated_distinct("post_id").alias("posts")
-    # One more row, without a filter, follows the time of all events.
-    totals = (
-        matched.unionByName(stream.select("time"), allowMissingColumns=True)
-        .groupBy(*_KEY)
-        .agg(events(), views(), likes(), *estimates, F.max("time").alias("latest"))
-    )
+    totals = _period_totals(with_filter_sets(stream, undated))
     periods = SnapshotTable(spark, f"{state}/periods", _PERIODS)
     figures = SnapshotTable(spark, f"{output}/figures", FIGURES)
     sources = SnapshotTable(spark, f"{output}/sources", SOURCES)
@@ -64,23 +57,39 @@ def start_today_dashboard(
         # Of two rows for a period, that with more events is the newer, so a replayed batch changes nothing.
         newest = F.max(F.struct(*_COUNTS, "latest")).alias("newest")
         periods.commit(periods.read().unionByName(changed).groupBy(*_KEY).agg(newest).select(*_KEY, "newest.*"))
-        by_source = periods.read().where(F.col("grain") == "source").withColumn("day", utc_day("period_start"))
         run_together(
             spark,
             lambda: figures.commit(_within_dates(_compared(periods.read()), saved)),
-            lambda: sources.commit(_within_dates(by_source, saved)),
+            lambda: sources.commit(_within_dates(_by_source(periods.read()), saved)),
         )
 
     return start(spark, totals.writeStream.outputMode("update").foreachBatch(publish), f"{state}/progress", every)
 
 
-def _periods_of_event() -> Column:
-    """A row for each grain, and one without ids for the day and source."""
-    blank = dict.fromkeys(["grain", "period_start", "source", "user_id", "post_id"])
-    ids = {name: F.col(name) for name in ("user_id", "post_id")}
-    grains = [{"grain": name, "period_start": interval_start(every=length), **ids} for name, length in _GRAINS.items()]
-    source = {"grain": "source", "period_start": interval_start(every=DAY), "source": F.col("source")}
-    return variant_rows(blank | row for row in [*grains, source])
+def _period_totals(matched: DataFrame) -> DataFrame:
+    """Totals per filter, grain and period, and without a grain per set of filters, day and source.
+
+    Only sketches need an event once for every filter. The rows without a grain count it once for a whole set, even an
+    empty one, so they also follow the time of all events.
+    """
+    grains = [{"grain": name, "period_start": interval_start(every=length)} for name, length in _GRAINS.items()]
+    sketched = per_filter(matched.select("*", variant_rows(grains))).drop("source")
+    counted = matched.select("first_id", "filters", "source", "time", interval_start(every=DAY).alias("period_start"))
+    estimates = estimated_distinct("user_id").alias("users"), estimated_distinct("post_id").alias("posts")
+    # Spark sorts the input of many sketches, which is fast only if the first column tells the keys apart.
+    return (
+        sketched.unionByName(counted, allowMissingColumns=True)
+        .groupBy(F.xxhash64(*_KEY).alias("key_hash"), *_KEY)
+        .agg(events(), views(), likes(), *estimates, F.max("time").alias("latest"))
+        .drop("key_hash")
+    )
+
+
+def _by_source(periods: DataFrame) -> DataFrame:
+    """Each filter's events per day and source, added up over the sets that hold it."""
+    members = per_filter(periods.where(F.isnull("grain")))
+    totals = members.groupBy("filter_id", "period_start", "source").agg(*sums("events"))
+    return totals.withColumn("day", utc_day("period_start"))
 
 
 def _compared(periods: DataFrame) -> DataFrame:

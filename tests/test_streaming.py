@@ -303,3 +303,14 @@ def test_an_event_that_no_filter_matches_moves_the_live_dashboards_clock(spark,
 
     days = SnapshotTable(spark, f"{job['output']}/figures", FIGURES).read().where("grain = 'day'")
     assert rows_of(days.select("filter_id", "events", "yesterday_events")) == [(63, 0, 1), (63, 1, 0)]
+
+
+@pytest.mark.parametrize("open_id", [2, 200], ids=["one set", "two sets"])
+def test_the_live_dashboard_adds_up_a_filters_sources_over_deliveries(spark, build, deliver, places, open_id):
+    filters = build.table([(1, None, None, "iOS", None, None, None), (open_id, *[None] * 6)], SAVED_FILTERS)
+    job = {**places("output", "state"), "filters": filters}
+    for events in [view(START), view(START, os="Android")], [view(START), view(START, os=None, source="ads")]:
+        finish(start_today_dashboard(spark, feed=deliver(events)["feed"], **job))
+
+    sources = SnapshotTable(spark, f"{job['output']}/sources", SOURCES).read().drop("day")
+    assert rows_of(sources) == [(1, "organic", 2), (open_id, "ads", 1), (open_id, "organic", 3)]
