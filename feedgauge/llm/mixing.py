@@ -7,7 +7,7 @@ its budget allows, and then follows that order until the budget is met to the wo
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.tables import stored, with_prefix_sums
@@ -43,12 +43,12 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     source's order. A source's ``taken`` add up to its target, rounded.
 
     A null or blank text has size 0 and nothing is taken of it; long texts count in full. Null is a source like any
-    other. Repeated rows and rows with a null id all count, and rows with one key go by size. An empty table gives no
-    rows, and other columns are ignored.
+    other. Repeated rows and rows with a null id all count; rows with one key go by size, and many of them are spread
+    over tasks like any others. An empty table gives no rows, and other columns are ignored.
     """
-    sized = stored(docs.select("doc_id", _source(), word_count("text").alias("size"), _key(recipe)))
+    sized = stored(docs.select("doc_id", _source(), word_count("text").alias("size"), _key(recipe), _place()))
     budgets = stored(_budgets(sized, recipe))
-    ordered = with_prefix_sums(sized, ["key", "size"], {"offset": F.col("size")}, by=["source"])
+    ordered = with_prefix_sums(sized, ["key", "size", "place"], {"offset": F.col("size")}, by=["source"])
     taken = F.col("epochs") * F.col("size") + _clamp(F.col("remainder") - F.col("offset"), F.col("size"))
     rows = lookup_join(ordered, budgets, ["source"], salt_by=["key"]).withColumn("taken", taken)
     working = "source", "epochs", "remainder", "key", "offset"
@@ -60,7 +60,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     The one copy at which a source's budget runs out ends after the last word taken, and its ``n_chars``, if there is
     such a column, follows. Texts without words are left out. A source's plan comes down to the key at which it is cut,
-    so no text is shuffled unless the sources are too many to broadcast.
+    so only the texts with that key are shuffled, unless the sources are too many to broadcast.
     """
     keys = plan_mix(docs, recipe).groupBy("source", "epochs", "remainder", F.col("key").alias("cut"))
     spans = keys.agg((F.col("remainder") - F.min("offset")).alias("left"), F.sum("size").alias("size"))
@@ -72,9 +72,10 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     whole = rows.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
 
     text, size = F.col("row.text"), F.col("size")
-    tied = Window.partitionBy("source").orderBy("size", text).rowsBetween(Window.unboundedPreceding, -1)
-    at_cut = rows.where(F.col("key") == F.col("cut")).withColumn("size", word_count(text))
-    wanted = at_cut.withColumn("words", _clamp(F.col("left") - F.zeroifnull(F.sum(size).over(tied)), size))
+    at_cut = rows.where(F.col("key") == F.col("cut"))
+    tied = stored(at_cut.select("row", "source", "left", word_count(text).alias("size"), _place()))
+    ordered = with_prefix_sums(tied, ["size", F.xxhash64(text), "place"], {"offset": size}, by=["source"])
+    wanted = ordered.withColumn("words", _clamp(F.col("left") - F.col("offset"), size))
     ending = F.when(F.col("words") < size, first_words(text, F.col("words"))).otherwise(text)
     last = F.col("row").withField("text", ending)
     if "n_chars" in docs.columns:
@@ -121,5 +122,10 @@ def _key(recipe: Recipe) -> Column:
     return F.xxhash64(F.lit(recipe.seed), "doc_id", F.when(F.isnull("doc_id"), F.col("text"))).alias("key")
 
 
+def _place() -> Column:
+    """Tells equal rows apart, so that a range can end among them. It must be stored before it is sorted by."""
+    return F.monotonically_increasing_id().alias("place")
+
+
 def _clamp(words: Column, most: Column) -> Column:
     return F.least(F.greatest(words, F.lit(0)), most)

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedgauge.llm import queries
 from feedgauge.llm.mixing import Recipe, mix_sources, plan_mix
@@ -67,6 +68,20 @@ def test_odd_rows_are_mixed_as_planned_however_they_are_split(build):
     assert all(originals[row.doc_id].startswith(row.text) and row.n_chars == len(row.text) for row in rows)
 
 
+def test_a_crowd_with_one_id_is_cut_exactly_and_not_in_one_task(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    docs = session.range(4000).selectExpr("7L AS doc_id", "'a b c' AS text", "'web' AS source")
+    recipe = Recipe(share=11_999 / 12_000)
+
+    plan = plan_mix(docs, recipe).select("taken", F.spark_partition_id().alias("task")).collect()
+    mixed = mix_sources(docs, recipe).select("text", F.spark_partition_id().alias("task")).collect()
+
+    assert Counter(row.taken for row in plan) == {3: 3999, 2: 1}
+    assert Counter(row.text for row in mixed) == {"a b c": 3999, "a b": 1}
+    assert all(max(Counter(row.task for row in rows).values()) < 2500 for rows in (plan, mixed))
+
+
 def test_named_weights_and_a_budget_beyond_what_the_sources_hold(build):
     docs = documents(build, [(1, "a b c", "books"), (2, "d e", None), (3, "f", "spam")])
     plan = plan_mix(docs, Recipe({"books": 1, None: 9}, share=10, max_epochs=2))
