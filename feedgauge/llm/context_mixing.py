@@ -1,23 +1,31 @@
 """Language-model scoring by online logistic context mixing, as in the PAQ family of compressors (Mahoney, 2005).
 
-A text is predicted bit by bit. Each predictor hashes a number of the preceding bytes and knows, from the whole training
-corpus, the odds of the next bit there. A mixer adds up the predictors' log odds with one of several sets of weights,
-chosen by a gate, and an adaptive map refines the sum. Mixer and map learn as they read, and begin afresh with every
-text, so a score depends on neither the order nor the partitioning of the rows.
+A text is predicted bit by bit. Each predictor looks up a number of the preceding bytes and knows, from the whole
+training corpus, the odds of the next bit there. A mixer adds up the predictors' log odds with one of several sets of
+weights, chosen by a gate, and an adaptive map refines the sum. Mixer and map learn as they read, and begin afresh with
+every text, so a score depends on neither the order nor the partitioning of the rows.
+
+Contexts are counted under their own bytes, in a table that grows with the corpus. The most frequent go to every task,
+and the others are joined to the texts that use them.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.llm.batches import Batches, bounds_of, text_slices
-from feedgauge.llm.words import GOLDEN, utf8_texts
+from feedgauge.llm.batches import Batches, bounds_of, list_values, text_slices
+from feedgauge.llm.tables import join_counted, stored
+from feedgauge.llm.words import utf8_texts
+from feedgauge.operators.joins import BROADCAST_LIMIT_SETTING
+from feedgauge.runtime import session_settings
 
 # Stands before a text in place of the eight bytes of history. Normalized text has no tabs.
 PADDING = b"\t" * 8
@@ -27,17 +35,18 @@ ODDS_STEP = 1 / 12
 PRIOR_COUNT = 0.4
 # The refining map is linear between these log odds, and flat beyond the last.
 KNOTS = (1, 3, 12)
-# The counts of a task travel in this many parts, so that many tasks can add them up.
-COUNT_PARTS = 256
+# A task adds up the counts of so many grams, each a longest context with its next byte, before it sends them on.
+GRAMS_PER_TALLY = 2_000_000
 # So many texts are read side by side.
 COHORT = 96
 
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The lengths of the contexts (`orders`), which are hashed to 2^`slot_bits` slots, and how the weights learn.
+    """The lengths of the contexts (`orders`), and how the weights learn.
 
-    They are updated after every `stride` bytes, by at most `mixer_rate` and `refiner_rate`.
+    They are updated after every `stride` bytes, by at most `mixer_rate` and `refiner_rate`. The odds that go to every
+    task fill at most 2^`slot_bits` slots of 64 bytes, which has no bearing on the scores.
     """
 
     orders: Sequence[int] = (1, 2, 3, 5)
@@ -53,48 +62,129 @@ class MixingModel:
             raise ValueError("Expected 8 slot bits or more, and a positive stride.")
 
 
-def learn_odds(training: DataFrame, model: MixingModel = MixingModel()) -> np.ndarray:
-    """The predictors' table, counted over every byte of every ``text`` in `training`.
+class Odds(NamedTuple):
+    """The predictions of some `contexts`, each of one of the `orders`. They are `complete` if training had no others.
 
-    Counting goes by half bytes. For each slot and half byte, the result packs into 32 bits the log odds against each of
-    its four bits. Its size is fixed by `model`, at 64 bytes a slot.
+    A context has 17 `slots`: one for the second half of the byte after each first half, and one for the first half. For
+    each slot and half byte, `packed` holds in 32 bits the log odds against each of its four bits. Slot 0 stands for
+    what was never seen, and so does the last row of `slots`.
     """
-    cells = 16 << model.slot_bits
+
+    orders: np.ndarray
+    contexts: np.ndarray
+    slots: np.ndarray
+    packed: np.ndarray
+    complete: bool
+
+
+def count_contexts(training: DataFrame, model: MixingModel = MixingModel()) -> DataFrame:
+    """A row for each ``order`` and ``context``, its bytes as a number, over every ``text`` in `training`.
+
+    It has the context's ``count``, the number of ``slots`` that it needs, and its ``followers``: each byte that came
+    next, plus 256 times how often it did.
+    """
+
+    def tally(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        groups = pa.Table.from_batches(held).group_by(["context", "byte"], use_threads=False)
+        return groups.aggregate([("count", "sum")]).select(["context", "byte", "count_sum"]).to_batches(2**16)
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        counts, counted = np.zeros(cells, np.uint32), 0
-        for rows in text_slices(batches, 2**18):
-            counted += _count_cells(counts, rows["text"], model)
-            if counted >= 2**31:
-                yield from _parts(counts)
-                counts, counted = np.zeros_like(counts), 0
-        yield from _parts(counts)
-
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(cells // COUNT_PARTS, np.int64)
-        for rows in batches:
-            for used, counts in zip(rows["used"].to_pylist(), rows["counts"].to_pylist()):
-                total[np.unpackbits(np.frombuffer(used, np.uint8)).view(bool)] += np.frombuffer(counts, np.uint32)
-        yield pa.record_batch({"part": [key[0].as_py()], "odds": [_packed_odds(total.reshape(-1, 16)).tobytes()]})
-
-    parts = training.select(F.col("text").cast("string")).mapInArrow(count, "part long, used binary, counts binary")
-    odds = np.zeros((COUNT_PARTS, cells // COUNT_PARTS), np.uint32)
-    for part, packed in parts.groupBy("part").applyInArrow(add_up, "part long, odds binary").collect():
-        odds[part] = np.frombuffer(packed, np.uint32)
-    return odds.ravel()
-
-
-def text_bits(column: pa.Array, odds: np.ndarray, model: MixingModel) -> tuple[np.ndarray, np.ndarray]:
-    """For each text, the bits that the model needs to write it, and its length in bytes once normalized."""
+        held = []
+        for rows in text_slices(batches, 2**22):
+            grams, contexts, following = _grams(PADDING.join([b"", *_normalized(rows["text"])]), model.orders[-1])
+            counted = pa.record_batch({"context": contexts, "byte": following, "count": np.bincount(grams)})
+            held.append(counted.filter(following != PADDING[0]))
+            if sum(map(len, held)) >= GRAMS_PER_TALLY:
+                yield from tally(held)
+                held = []
+        if held:
+            yield from tally(held)
+
+    tallies = training.select(F.col("text").cast("string")).mapInArrow(count, "context long, byte long, count_sum long")
+    grams = tallies.groupBy("context", "byte").agg(F.sum("count_sum").alias("seen"))
+    endings = [
+        F.struct(F.lit(order).alias("order"), F.col("context").bitwiseAND(_mask(order)).alias("context"))
+        for order in model.orders
+    ]
+    return (
+        grams.select(F.inline(F.array(*endings)), "byte", "seen")
+        .groupBy("order", "context", "byte")
+        .agg(F.sum("seen").alias("seen"))
+        .groupBy("order", "context")
+        .agg(
+            F.sum("seen").alias("count"),
+            (1 + F.size(F.collect_set(F.shiftright("byte", 4)))).alias("slots"),
+            F.collect_list(256 * F.col("seen") + F.col("byte")).alias("followers"),
+        )
+    )
+
+
+def split_contexts(counts: DataFrame, model: MixingModel = MixingModel()) -> tuple[Odds, DataFrame]:
+    """From stored `count_contexts`, the odds of the most frequent that fit the model's slots, and the other rows."""
+    room = 2**model.slot_bits
+    levels = counts.groupBy("count").agg(F.sum("slots").alias("slots")).orderBy(F.desc("count")).limit(room).toArrow()
+    left_out = levels["count"].to_numpy()[np.cumsum(levels["slots"].to_numpy()) > room]
+    is_common = F.col("count") > int(left_out.max(initial=0))
+    common = counts.where(is_common).select("order", "context", "followers").toArrow()
+    return _odds(common, complete=not len(left_out)), counts.where(~is_common)
+
+
+def learn_odds(training: DataFrame, model: MixingModel = MixingModel()) -> Odds:
+    """The odds of the common contexts of `training`. If they are complete, `text_bits` needs nothing else."""
+    return split_contexts(stored(count_contexts(training, model)), model)[0]
+
+
+def with_rare_contexts(texts: DataFrame, odds: Odds, rare: DataFrame, model: MixingModel) -> DataFrame:
+    """Add to each row the ``contexts`` of its ``text`` that are among the `rare` ones, which `odds` leaves out.
+
+    `texts` is read twice, and must give the same rows both times.
+    """
+    keys, entry = ["order", "context"], F.struct("order", "context", "followers")
+    if odds.complete:
+        return texts.withColumn("contexts", F.lit(None).cast(rare.select(F.array(entry)).schema[0].dataType))
+    common = texts.sparkSession.sparkContext.broadcast([odds.contexts[odds.orders == order] for order in model.orders])
+
+    def ask(batches: Batches) -> Iterator[pa.RecordBatch]:
+        indexes = dict(zip(model.orders, map(pd.Index, common.value)))
+        for rows in text_slices(batches):
+            yield from _missing_contexts(rows, indexes).to_batches()
+
+    # Texts that share a key only get each other's contexts as well, which they never look up.
+    keyed = texts.withColumn("text_key", F.xxhash64(*texts.columns))
+    uses = stored(keyed.select("text_key", "text").mapInArrow(ask, "text_key long, order int, context long"))
+    wanted = stored(uses.groupBy(*keys).agg(F.count("*").alias("uses")).join(rare, keys, "left").drop("count", "slots"))
+    # Rows with up to 256 followers are too wide to be broadcast by their number.
+    with session_settings(texts.sparkSession, {BROADCAST_LIMIT_SETTING: "0"}):
+        found = join_counted(uses, wanted, keys, "uses", salt_by="text_key").where(F.col("followers").isNotNull())
+    # Stored, so that Spark is free to split the join where many rows are equal.
+    fetched = stored(found.groupBy("text_key").agg(F.collect_set(entry).alias("contexts")))
+    return keyed.join(fetched.hint("merge"), "text_key", "left").drop("text_key")
+
+
+def text_bits(
+    column: pa.Array, odds: Odds, model: MixingModel, contexts: pa.Array | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, the bits that the model needs to write it, and its length in bytes once normalized.
+
+    Unless `odds` are complete, the texts' `contexts` from `with_rare_contexts` are required.
+    """
+    if contexts is None and not odds.complete:
+        raise ValueError("Expected the texts' rare contexts, since the odds hold only the common ones.")
+    tables = [odds] if odds.complete else [odds, _odds(_distinct_contexts(contexts), complete=False)]
     texts = _normalized(column)
     lengths = np.array([len(text) for text in texts], np.int64)
-    history = _histories(PADDING.join([b"", *texts, bytes(model.stride)]), model.stride + 1)
+    grams, longest, following = _grams(PADDING.join([b"", *texts, bytes(model.stride)]), model.orders[-1])
+    packed, known = _predictions(tables, longest, following, model)
+    strides = np.lib.stride_tricks.sliding_window_view(grams, model.stride)
     starts, nats = bounds_of(lengths + len(PADDING)), np.zeros(len(texts))
     for cohort in np.split(np.argsort(-lengths), range(COHORT, len(texts), COHORT)):
         mixer = _Mixer(len(cohort), model)
         for done in range(0, lengths[cohort[0]], model.stride):
             reading = cohort[lengths[cohort] > done]
-            losses = mixer.read(odds.take(_cells(history[starts[reading] + done], model), mode="wrap"))
+            ahead = strides[starts[reading] + done]
+            losses = mixer.read(
+                packed.take(ahead, axis=0).transpose(0, 2, 3, 1).copy(), known.take(ahead, axis=0).swapaxes(1, 2).copy()
+            )
             for row in np.flatnonzero(lengths[reading] < done + model.stride):
                 losses[row, 4 * (lengths[reading[row]] - done) :] = 0
             nats[reading] += losses.sum(axis=1)
@@ -128,11 +218,14 @@ class _Mixer:
         self.refining = _Weights(np.eye(len(KNOTS))[-1:], texts, model.refiner_rate)
         self.knots = np.repeat(np.float32(KNOTS)[:, None], 8 * model.stride, axis=1)
 
-    def read(self, packed: np.ndarray) -> np.ndarray:
-        """Take odds by text, half, order and byte. Give each text's losses in nats, four a byte, and learn."""
+    def read(self, packed: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """Take odds by text, half, order and byte, and whether the longest context is `known` by text, half and byte.
+
+        Give each text's losses in nats, four a byte, and learn.
+        """
         texts, bits = len(packed), 4 * packed.shape[3]
         inputs = packed.view(np.int8).astype(np.float32)
-        known = (np.minimum(packed[:, :, -1], 1) * np.uint32(0x01010101)).view(np.uint8).astype(np.float32)
+        known = (known * np.uint32(0x01010101)).view(np.uint8).astype(np.float32)
         by_gate = (self.mixing.values[:texts] * ODDS_STEP) @ inputs
         mixed = (by_gate[:, :, 0] + known * (by_gate[:, :, 1] - by_gate[:, :, 0])).reshape(texts, -1)
 
@@ -154,42 +247,101 @@ def _normalized(column: pa.Array) -> list[bytes]:
     return [b" ".join(text.lower().split()) + b"\n" for text in utf8_texts(column)]
 
 
-def _histories(stream: bytes, width: int) -> np.ndarray:
-    """A view with a row per position of `stream`: the eight bytes from there, and from the next ones, as numbers."""
-    return np.ndarray((len(stream) - 6 - width, width), ">u8", stream, strides=(1, 1))
-
-
-def _cells(histories: np.ndarray, model: MixingModel) -> np.ndarray:
-    """The cells, by row, half, order and byte, of the byte that leads from each of the `histories` to the next.
-
-    A context's slot holds the first half of the byte, and that half picks one of the 16 slots before it for the second.
+def _histories(stream: bytes) -> np.ndarray:
+    """A view of the eight bytes from each position of `stream`, as numbers."""
+    return np.ndarray(len(stream) - 7, ">i8", stream, strides=(1,))
+
+
+def _mask(order: int) -> int:
+    """The bits of the last `order` bytes of a history."""
+    return 256**order - 1 if order < 8 else -1
+
+
+def _numbered(values: np.ndarray, mask: int = -1, step: int = 2**20) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each masked value among the distinct ones, and those. Only `step` values are copied at a time."""
+    numbers, distinct = np.empty(len(values), np.int32), np.empty(0, np.int64)
+    for start in range(0, len(values), step):
+        part = values[start : start + step] & mask
+        places, distinct = pd.factorize(np.concatenate([distinct, part]), size_hint=len(distinct) + len(part) // 4)
+        numbers[start : start + step] = places[-len(part) :]
+    return numbers, distinct
+
+
+def _grams(stream: bytes, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of the gram that ends in each byte after the first eight, and each gram's context and last byte."""
+    histories = _histories(stream)
+    if order < 8:
+        grams, keys = _numbered(histories[1:], _mask(order + 1))
+        return grams, keys >> 8, keys & 255
+    # Nine bytes do not fit one number, so the contexts are numbered first.
+    numbers, contexts = _numbered(histories[:-1])
+    grams, keys = _numbered(numbers.astype(np.int64) << 8 | histories[1:] & 255)
+    return grams, contexts[keys >> 8], keys & 255
+
+
+def _missing_contexts(rows: pa.RecordBatch, common: dict[int, pd.Index]) -> pa.Table:
+    """Each ``text_key`` with every ``order`` and ``context`` of its text that is not `common`."""
+    texts = _normalized(rows["text"])
+    histories = _histories(PADDING.join([b"", *texts]))
+    starts = bounds_of([len(text) + len(PADDING) for text in texts])
+    contexts, places, parts = histories[:-1], np.arange(len(histories) - 1), []
+    # The end of a common context is at least as frequent, so it is common too.
+    for order in sorted(common, reverse=True):
+        contexts = contexts & _mask(order)
+        missing = np.flatnonzero(common[order].get_indexer(contexts) < 0)
+        missing = missing[histories[places[missing] + 1] & 255 != PADDING[0]]
+        contexts, places = contexts[missing], places[missing]
+        keys = rows["text_key"].take(np.searchsorted(starts, places, "right") - 1)
+        parts.append(pa.table({"text_key": keys, "order": np.full(len(keys), order, np.int32), "context": contexts}))
+    return pa.concat_tables(parts).group_by(["text_key", "order", "context"], use_threads=False).aggregate([])
+
+
+def _distinct_contexts(lists: pa.Array) -> pa.Table:
+    """The contexts in the `lists` of several texts, each once."""
+    entries = pa.Table.from_struct_array(lists.flatten())
+    keys = pd.DataFrame({key: entries[key].to_numpy() for key in ("order", "context")})
+    return entries.filter(~keys.duplicated().to_numpy())
+
+
+def _odds(counts: pa.Table, complete: bool, step: int = 2**12) -> Odds:
+    """Turn rows of `count_contexts` into odds, `step` at a time."""
+    slots, packed, taken = np.zeros((len(counts) + 1, 17), np.int32), [np.zeros(16, np.uint32)], 1
+    for start in range(0, len(counts), step):
+        followers, bounds = list_values(counts["followers"][start : start + step].combine_chunks())
+        size = len(bounds) - 1
+        row, first, second = np.repeat(np.arange(size), np.diff(bounds)), followers >> 4 & 15, followers & 15
+        part = slots[start : start + size]
+        part[row, first] = part[:, 16] = 1
+        used = np.count_nonzero(part)
+        part[part > 0] = np.arange(taken, taken + used)
+        halves = np.zeros((used, 16), np.int64)
+        halves[part[row, first] - taken, second] = followers >> 8
+        np.add.at(halves, (part[row, 16] - taken, first), followers >> 8)
+        packed.append(_packed_odds(halves).view(np.uint32).ravel())
+        taken += used
+    return Odds(counts["order"].to_numpy(), counts["context"].to_numpy(), slots, np.concatenate(packed), complete)
+
+
+def _predictions(
+    tables: Sequence[Odds], longest: np.ndarray, following: np.ndarray, model: MixingModel
+) -> tuple[np.ndarray, np.ndarray]:
+    """The packed odds by gram, half and order, and by gram and half whether the longest context is known.
+
+    No context may be in more than one of the `tables`.
     """
-    histories = histories.astype(np.uint64)
-    multipliers = GOLDEN << (64 - 8 * np.array(model.orders, np.uint64))
-    slots = histories[:, None, :-1] * multipliers[:, None]
-    slots >>= 64 - model.slot_bits
-    slots <<= 4
-    byte = histories[:, 1:].view(np.int64) & 255
-    return slots.view(np.int64)[:, None] + np.stack([byte >> 4, byte - 256], axis=1)[:, :, None]
-
-
-def _count_cells(counts: np.ndarray, column: pa.Array, model: MixingModel, step: int = 2**13) -> int:
-    """Add every byte of the texts to `counts`, and return a bound on how much any cell has grown."""
-    histories = _histories(PADDING.join([b"", *_normalized(column)]), 1).T
-    for start in range(0, histories.size - 1, step):
-        part = histories[:, start : start + step + 1].astype(np.uint64)
-        cells, padding = _cells(part, model), np.flatnonzero(part[0, 1:] & 255 == PADDING[0])
-        np.add.at(counts, cells.ravel(), np.uint32(1))
-        np.subtract.at(counts, cells[..., padding].ravel(), np.uint32(1))
-    return 2 * len(model.orders) * histories.size
-
-
-def _parts(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each part of the table as a bitmap of the cells that were ``used``, and their ``counts``."""
-    for part, values in enumerate(counts.reshape(COUNT_PARTS, -1)):
-        if (used := values > 0).any():
-            columns = {"part": part, "used": np.packbits(used).tobytes(), "counts": values[used].tobytes()}
-            yield pa.RecordBatch.from_pylist([columns])
+    packed, known = np.zeros((len(longest), 2, len(model.orders)), np.uint32), np.zeros((len(longest), 2), bool)
+    for place, order in enumerate(model.orders):
+        grams = np.arange(len(longest))
+        for odds in tables:
+            own = np.flatnonzero(odds.orders == order)
+            rows = np.append(own, -1)[pd.Index(odds.contexts[own]).get_indexer(longest[grams] & _mask(order))]
+            first, second = following[grams] >> 4, following[grams] & 15
+            for half, (slots, value) in enumerate([(odds.slots[rows, 16], first), (odds.slots[rows, first], second)]):
+                packed[grams, half, place] = odds.packed.reshape(-1, 16)[slots, value]
+                if order == model.orders[-1]:
+                    known[grams, half] = slots > 0
+            grams = grams[rows < 0]
+    return packed, known
 
 
 def _packed_odds(counts: np.ndarray) -> np.ndarray:

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.batches import Batches, list_column, text_slices
-from feedgauge.llm.context_mixing import MixingModel, learn_odds, text_bits
+from feedgauge.llm.context_mixing import (
+    MixingModel,
+    Odds,
+    count_contexts,
+    split_contexts,
+    text_bits,
+    with_rare_contexts,
+)
 from feedgauge.llm.tables import join_counted, stored
 from feedgauge.llm.words import hash_words, utf8_texts
 
@@ -29,7 +36,8 @@ def score_texts(
 
     The vocabulary is counted in full, by 64-bit hashes of the words. Those that make up one in `max_common_words`
     tokens or more, of which there cannot be more than that number, go to every task. The rare ones are looked up by a
-    join, which splits any that are frequent in `docs` all the same.
+    join, which splits any that are frequent in `docs` all the same. The contexts of the bytes are counted in full too,
+    and divided likewise. If some are rare, `docs` is read twice and must give the same rows both times.
 
     A null or blank text is just an end, and long texts count in full. Each row is scored on its own, so equal texts
     tie, and repeated rows and null ids pass through; in training, repeats count. Without training texts, every token
@@ -40,19 +48,21 @@ def score_texts(
     words, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     ends = training.count()
     common = vocabulary.where(F.col("count") >= words / max_common_words).toArrow().sort_by("word")
+    odds, rare_contexts = split_contexts(stored(count_contexts(training, model)), model)
     tables = docs.sparkSession.sparkContext.broadcast(
-        (common["word"].to_numpy(), np.log10(common["count"].to_numpy() + 1), learn_odds(training, model))
+        (common["word"].to_numpy(), np.log10(common["count"].to_numpy() + 1), tuple(odds))
     )
 
     def score(batches: Batches) -> Iterator[pa.RecordBatch]:
-        common_words, log_counts, odds = tables.value
+        common_words, log_counts, common_odds = tables.value
         index = pd.Index(common_words)
         for rows in text_slices(batches, 2**24):
-            bits, n_bytes = text_bits(rows["text"], odds, model)
+            bits, n_bytes = text_bits(rows["text"], Odds(*common_odds), model, rows["contexts"])
             counted = pa.concat_batches([_look_up(part, index, log_counts) for part in text_slices([rows])])
             yield counted.append_column("bits", pa.array(bits)).append_column("n_bytes", pa.array(n_bytes))
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = with_rare_contexts(texts, odds, rare_contexts, model)
     schema = "doc_id long, n_words long, n_rare long, common_logs double, rare array<long>, bits double, n_bytes long"
     scored = stored(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
     uses = scored.select("row", F.explode("rare").alias("word"))

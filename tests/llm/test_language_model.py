@@ -61,6 +61,28 @@ def test_the_model_equals_its_plain_form(build):
     assert lengths.tolist() == [23, 1, 5]
 
 
+@pytest.mark.parametrize("orders", [(1, 2, 3, 5), (1, 4, 7, 8)])
+def test_scores_stay_exact_with_more_contexts_than_slots(build, orders):
+    training, model = [prose(number, 60) for number in range(12)], MixingModel(orders, slot_bits=8)
+    rows = [*[(1, training[0])] * 2, (2, prose(100)), (2, "qzx wvq"), (3, None), (None, training[1])]
+    found = score_texts(documents(build, rows), documents(build, enumerate(training)).repartition(3), model).collect()
+    expected = sorted(-bit_by_bit(text, training, model) * math.log10(2) for _, text in rows)
+    assert sorted(row.score for row in found) == pytest.approx(expected, rel=1e-4)
+
+
+def test_the_common_odds_alone_are_refused_if_there_are_others(build):
+    model = MixingModel(slot_bits=8)
+    with pytest.raises(ValueError, match="rare contexts"):
+        text_bits(pa.array(["an"]), learn_odds(documents(build, [(1, prose(1))]), model), model)
+
+
+def test_a_text_scores_the_same_far_into_a_large_batch(odds):
+    texts = [prose(number) for number in range(1000, 3000)]
+    together, lengths = text_bits(pa.array(texts), odds, MixingModel())
+    assert lengths[:-3].sum() > 2**20
+    assert together[-3:] == pytest.approx(text_bits(pa.array(texts[-3:]), odds, MixingModel())[0], rel=1e-6)
+
+
 def test_the_chances_of_all_next_bytes_add_up_to_one(odds, monkeypatch):
     start = prose(1000, 30).encode()
     continued = [start + bytes([byte]) for byte in range(256)]
