@@ -19,8 +19,23 @@ from feedgauge.llm.tables import hash_sample, stored
 _TOKEN = r"[\w+/~-]"
 _ASSIGNED_VALUE = r"""(?<=["'])(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])"""
 _LONG_TOKEN = rf"{_TOKEN}{{16,}}+(?:\.{_TOKEN}{{4,}}+){{0,4}}+={{0,2}}"
-# A value in quotes that is assigned to something, or a long token with any dotted parts and Base64 padding.
-CANDIDATE = f"(?<!{_TOKEN})(?:{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
+_SECRET_WORDS = ("secret", "token", "password", "passwd", "pwd", "key", "credential", "credentials", "auth", "bearer")
+_URL_USER = r"://[^\s:/@]{0,256}"
+_URL_PASSWORD = rf"""(?<=:)(?<={_URL_USER}:)[^\s/"']+(?=@)"""
+_AFTER_SECRET_WORD = "(?i:" + "|".join(f"(?<={word})" for word in _SECRET_WORDS) + f")(?!:{_URL_PASSWORD})"
+_PLAIN_WORD = r"""["'(]?\p{L}\p{Ll}*+["'.,;:?)]*+(?!\S)"""
+_NEXT_NAME = r"""["']?[\w.-]++["']?\h*+[=:]"""
+# An assignment, or mere spaces unless prose or another name follows. Only a value in quotes may be on a later line.
+_SEPARATOR = rf"""["']?\s*+[=:][=>]?+(?:\s*+["']|\h*+)|\h++(?![=:]|{_PLAIN_WORD}|{_NEXT_NAME})["']?+"""
+_LEAD = rf"""(?=[\s"'=:])(?:{_AFTER_SECRET_WORD}(?:{_SEPARATOR})|[=:]\s*+["'](?=[^\s"']{{8}}))"""
+_QUOTED_VALUE = r"""(?<=["'])[^\s"']++(?=["'])"""
+_VALUE_END = rf"""[&,;](?:{_NEXT_NAME}|[\s"']|\z)"""
+_BARE_VALUE = rf"""(?<!["'])(?!\w++://)(?:{_LONG_TOKEN}(?=[&,;:.<>)\]}}`\\])|(?:(?!{_VALUE_END})[^\s"'])++)"""
+# A value of any length after a word for a secret, a URL's password, a value in quotes that is assigned to something, or
+# a long token with any dotted parts and Base64 padding. The one group leads up to the candidate and is not part of it.
+CANDIDATE = (
+    f"({_LEAD})(?:{_QUOTED_VALUE}|{_BARE_VALUE})|(?<!{_TOKEN})(?:{_URL_PASSWORD}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
+)
 # So many characters on either side of a candidate are its neighbourhood.
 CONTEXT = 40
 
@@ -30,7 +45,7 @@ CUES = {
     "placeholder": ("candidate", r"(?i)example|sample|dummy|your|change_?me|redacted|x{4}|[<$]\{?[A-Z_]{4}"),
     "only_hex": ("candidate", r"^[0-9A-Fa-f-]+$"),
     "assigned": ("before", r"""[=:]\s*["']?\z"""),
-    "secret_word_before": ("before", r"(?i)(secret|token|passw(or)?d|pwd|key|credentials?|auth|bearer)\W{0,8}\z"),
+    "secret_word_before": ("before", rf"(?i)({'|'.join(_SECRET_WORDS)})\s*+(?:[^\w\s]\s*+){{0,8}}\z|{_URL_USER}:\z"),
     "secret_word_near": ("before", r"(?i)secret|token|passw|pwd|api.?key|credential|authoriz"),
     "harmless_word_before": ("before", r"(?i)(commit|sha[0-9]*|md5|checksum|digest|hash|etag|uuid|[^a-z]id)\W{0,8}\z"),
     "harmless_word_after": ("after", r"(?i)example|sample|dummy|fake|placeholder"),
@@ -81,22 +96,23 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
         "doc_id",
         where,
         F.xxhash64("text").alias("text_hash"),
-        F.regexp_extract_all("text", F.lit(CANDIDATE), 0).alias("candidates"),
+        F.regexp_extract_all("text", F.lit(CANDIDATE), 0).alias("matches"),
+        F.regexp_extract_all("text", F.lit(CANDIDATE), 1).alias("leads"),
         F.split("text", CANDIDATE).alias("gaps"),
     )
 
-    def finding(candidate: Column, number: Column) -> Column:
-        gap, next_gap = F.get("gaps", number), F.get("gaps", number + 1)
+    def finding(match: Column, number: Column) -> Column:
+        gap, lead, next_gap = F.get("gaps", number), F.get("leads", number), F.get("gaps", number + 1)
         return F.struct(
             number.alias("number"),
-            candidate.alias("candidate"),
-            F.right(gap, F.lit(CONTEXT)).alias("before"),
+            F.substr(match, F.length(lead) + 1).alias("candidate"),
+            F.right(F.concat(gap, lead), F.lit(CONTEXT)).alias("before"),
             F.left(next_gap, F.lit(CONTEXT)).alias("after"),
-            (F.length(gap) + F.length(candidate)).alias("advance"),
+            (F.length(gap) + F.length(match)).alias("advance"),
         )
 
     document = ["doc_id", "path", "text_hash"]
-    findings = split.select(*document, F.inline_outer(F.transform("candidates", finding))).distinct()
+    findings = split.select(*document, F.inline_outer(F.transform("matches", finding))).distinct()
     end = F.sum("advance").over(Window.partitionBy(*document).orderBy("number"))
     start = (end - F.length("candidate")).alias("start")
     return findings.select("doc_id", "path", start, end.alias("end"), "candidate", "before", "after")

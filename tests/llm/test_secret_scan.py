@@ -67,6 +67,26 @@ def test_candidates_have_their_positions_and_neighbours(build):
         assert text[row.start - len(row.before) : row.end + len(row.after)] == row.before + row.candidate + row.after
 
 
+def test_short_and_unquoted_secrets_are_scanned(build, model):
+    # These credentials are made up for the test.
+    cases = [
+        ("DB_PASSWORD=", "Xk3pQ9z!", "\nDEBUG=1"),
+        ("password: ", "Xk3pQ9z#7", ""),
+        ("postgres://app:", "Xk3pQ9z", "@host"),
+        ("https://token:", "Xk3@Q9z", "@host/a@b"),
+        ("pwd" + " " * 50 + "=\t", "k3", ";user=app"),
+        ('{"password" :\n  "', "Xk3", '"}'),
+        ("name   =   '", "Xk3pQ9z!", "'"),
+        ("Authorization: Bearer ", "Xk3pQ9z$", " sent"),
+        ("the key PASSWORD=", "Xk3&Q9z", ", then"),
+        ("(token=", token(1), ")."),
+    ]
+    texts = [*map("".join, cases), "the token expired.", "PASSWORD=\nDEBUG=1", "http://host:8080/a@b", 'key = ""']
+    found = scan_for_secrets(documents(build, enumerate(texts)), model).select("doc_id", "start", "end")
+    spans = [(one, len(lead), len(lead + value)) for one, (lead, value, _) in enumerate(cases)]
+    assert sorted(found.collect()) == spans
+
+
 def test_odd_rows_are_scanned_without_python(build, model, capsys):
     leak, long = f'api_key = "{token(7)}"', prose(1, 100_000)
     rows = [(1, None), (2, ""), (3, "a" * 200_000), *[(4, leak, None)] * 2, (None, leak), (5, f"{long} {leak}")]
