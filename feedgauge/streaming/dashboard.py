@@ -1,21 +1,21 @@
 """The operational dashboard, live: every saved filter's figures per day and quarter hour."""
 
 from datetime import timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedgauge.functions.dates import DAY, QUARTER_HOUR, interval_start, seconds_in, utc_day
-from feedgauge.functions.measures import ctr, estimated_distinct, events, likes, sums, views
+from feedgauge.functions.dates import DAY, interval_number, interval_start, seconds_in, utc_day
+from feedgauge.functions.measures import VOLUMES, ctr, events, id_sketch, likes, sketch_union, sums, views
 from feedgauge.operators.joins import lookup_join
-from feedgauge.operators.reshape import variant_rows
 from feedgauge.operators.saved_filters import FILTERED_COLUMNS, per_filter, with_filter_sets
 from feedgauge.runtime import checkpoint, run_together
 from feedgauge.sinks.snapshots import SnapshotTable
-from feedgauge.sinks.tables import Layout
+from feedgauge.sinks.tables import FolderTable, Layout
 from feedgauge.sources.logs import Source, read_saved_filters, stream_feed
-from feedgauge.streaming.queries import start
+from feedgauge.streaming.queries import is_due, start
 
 DASHBOARD_COLUMNS = (*FILTERED_COLUMNS, "user_id", "action", "source")
 
@@ -25,14 +25,24 @@ FIGURES = Layout(
 )
 SOURCES = Layout("filter_id bigint, day date, source string, events bigint")
 
-_GRAINS = {"day": DAY, "quarter_hour": QUARTER_HOUR}
 _COMPARED_DAYS = {"yesterday_events": 1, "week_ago_events": 7}
-_KEY = ("filter_id", "grain", "period_start", "first_id", "filters", "source")
-_COUNTS = ("events", "views", "likes", "users", "posts")
+_KEY = ("filter_id", "grain", "period_start")
+_SET_KEY = ("period_start", "first_id", "filters")
+_TRAFFIC = (*_SET_KEY, "source", "events", "latest")
+_SKETCHED = {"users": "user_id", "posts": "post_id"}
+_COUNTS = (*VOLUMES, *_SKETCHED)
+# Totals per filter, grain and period, and without a grain the traffic per set of filters, day and source.
 _PERIODS = Layout(
     "filter_id bigint, grain string, period_start timestamp, first_id bigint, filters bigint, source string, "
     f"{' bigint, '.join(_COUNTS)} bigint, latest timestamp"
 )
+# A day takes turns in the slots 2 * day and 2 * day + 1, so a batch that stops halfway leaves the one in force whole.
+_QUARTERS = Layout(
+    "period_start timestamp, first_id bigint, filters bigint, events bigint, views bigint, likes bigint, "
+    "users binary, posts binary, slot bigint",
+    partition_by="slot",
+    is_large=True,
+)
 
 
 def start_today_dashboard(
@@ -42,49 +52,91 @@ def start_today_dashboard(
 
     The folder `output` gets two `SnapshotTable`s: ``figures``, and ``sources`` with the events per day and traffic
     source. Both show the periods within a filter's dates, up to the latest event; the comparisons may reach outside
-    those dates. Every event counts, however late. The state is three counts and two sketches per filter and period, of
-    which a batch emits only those that it touched, and it holds for one set of `filters`.
+    those dates. Every event counts, however late.
+
+    The state is three counts and two sketches per quarter hour and set of filters that events met, so an event is
+    counted once however many filters of a set it meets. A batch rewrites the days that it has events for, and adds
+    only those up per filter. The state holds for one table of `filters`.
     """
     saved = checkpoint(read_saved_filters(spark, filters))
     stream = stream_feed(spark, feed, DASHBOARD_COLUMNS)
     undated = saved.withColumns(dict.fromkeys(["start_date", "end_date"], F.lit(None).cast("date")))
-    totals = _period_totals(with_filter_sets(stream, undated))
+    matched = with_filter_sets(stream, undated).drop("country", "gender", "os")
+    quarters = FolderTable(spark, f"{state}/quarters", _QUARTERS)
     periods = SnapshotTable(spark, f"{state}/periods", _PERIODS)
     figures = SnapshotTable(spark, f"{output}/figures", FIGURES)
     sources = SnapshotTable(spark, f"{output}/sources", SOURCES)
 
-    def publish(changed: DataFrame, _: int) -> None:
-        # Of two rows for a period, that with more events is the newer, so a replayed batch changes nothing.
-        newest = F.max(F.struct(*_COUNTS, "latest")).alias("newest")
-        periods.commit(periods.read().unionByName(changed).groupBy(*_KEY).agg(newest).select(*_KEY, "newest.*"))
+    def add(batch: DataFrame, slots: set[int]) -> None:
+        """Merge a batch into the `slots` in force. Committing the periods puts the new slots in force with them."""
+        added = checkpoint(_quarter_totals(batch))
+        day = interval_number("period_start", DAY)
+        days = {number for (number,) in added.select(day).distinct().collect()}
+        touched = {2 * number + turn for number in days for turn in (0, 1)}
+        fresh = {2 * number + (2 * number in slots) for number in days}
+        totals = quarters.read(slots & touched).drop("slot").unionByName(added.drop("source", "latest"))
+        slot = 2 * day + (2 * day).isin(slots & touched).cast("long")
+        quarters.replace_partitions(totals.groupBy(*_SET_KEY).agg(*_merged()).withColumn("slot", slot))
+
+        stored = periods.read()
+        traffic = added.withColumn("period_start", interval_start("period_start", DAY)).select(*_TRAFFIC)
+        all_traffic = stored.where(F.isnull("grain")).select(*_TRAFFIC).unionByName(traffic)
+        rows = (
+            stored.where(F.isnotnull("grain") & ~day.isin(days)),
+            _filter_totals(quarters.read(fresh), saved),
+            all_traffic.groupBy(*_SET_KEY, "source").agg(*sums("events"), F.max("latest").alias("latest")),
+        )
+        united = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows)
+        periods.commit(united, {"slots": sorted((slots - touched) | fresh)})
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if is_due(periods, batch_id):
+            add(batch, set(periods.note()["slots"] if batch_id else ()))
         run_together(
             spark,
             lambda: figures.commit(_within_dates(_compared(periods.read()), saved)),
             lambda: sources.commit(_within_dates(_by_source(periods.read()), saved)),
         )
 
-    return start(spark, totals.writeStream.outputMode("update").foreachBatch(publish), f"{state}/progress", every)
+    return start(spark, matched.writeStream.foreachBatch(publish), f"{state}/progress", every)
 
 
-def _period_totals(matched: DataFrame) -> DataFrame:
-    """Totals per filter, grain and period, and without a grain per set of filters, day and source.
+def _quarter_totals(matched: DataFrame) -> DataFrame:
+    """Counts and sketches per quarter hour, set of filters and source.
 
-    Only sketches need an event once for every filter. The rows without a grain count it once for a whole set, even an
-    empty one, so they also follow the time of all events.
+    An empty set has its rows too, so that ``latest`` follows the time of all events.
     """
-    grains = [{"grain": name, "period_start": interval_start(every=length)} for name, length in _GRAINS.items()]
-    sketched = per_filter(matched.select("*", variant_rows(grains))).drop("source")
-    counted = matched.select("first_id", "filters", "source", "time", interval_start(every=DAY).alias("period_start"))
-    estimates = estimated_distinct("user_id").alias("users"), estimated_distinct("post_id").alias("posts")
+    sketches = [id_sketch(ids).alias(name) for name, ids in _SKETCHED.items()]
     # Spark sorts the input of many sketches, which is fast only if the first column tells the keys apart.
     return (
-        sketched.unionByName(counted, allowMissingColumns=True)
-        .groupBy(F.xxhash64(*_KEY).alias("key_hash"), *_KEY)
-        .agg(events(), views(), likes(), *estimates, F.max("time").alias("latest"))
+        matched.withColumn("period_start", interval_start())
+        .groupBy(F.xxhash64(*_SET_KEY, "source").alias("key_hash"), *_SET_KEY, "source")
+        .agg(events(), views(), likes(), *sketches, F.max("time").alias("latest"))
         .drop("key_hash")
     )
 
 
+def _merged() -> list[Column]:
+    """Aggregates: the counts and sketches of all the events behind some rows of totals."""
+    return [*sums(*VOLUMES), *(sketch_union(name).alias(name) for name in _SKETCHED)]
+
+
+def _filter_totals(quarters: DataFrame, filters: DataFrame) -> DataFrame:
+    """Totals per filter, grain and period, from those per quarter hour and set of whole days.
+
+    Outside a filter's dates only its events are read, by the comparisons, so no ids are estimated there.
+    """
+    days = quarters.withColumn("period_start", interval_start("period_start", DAY)).groupBy(*_SET_KEY).agg(*_merged())
+    sets = days.withColumn("grain", F.lit("day")).unionByName(
+        quarters.select(*days.columns, F.lit("quarter_hour").alias("grain"))
+    )
+    # A period's sets meet before they are copied for each filter, so that no copy is shuffled.
+    members = _with_shown(per_filter(sets.repartition("grain", "period_start")), filters)
+    needed = members.withColumns({name: F.when(F.col("is_shown"), F.col(name)) for name in _SKETCHED})
+    totals = needed.groupBy("period_start", "grain", "filter_id").agg(*_merged())
+    return totals.withColumns({name: F.theta_sketch_estimate(name) for name in _SKETCHED})
+
+
 def _by_source(periods: DataFrame) -> DataFrame:
     """Each filter's events per day and source, added up over the sets that hold it."""
     members = per_filter(periods.where(F.isnull("grain")))
@@ -94,7 +146,7 @@ def _by_source(periods: DataFrame) -> DataFrame:
 
 def _compared(periods: DataFrame) -> DataFrame:
     """Each period's figures, with its events also credited to the periods that are compared with it."""
-    own = periods.where(F.col("grain").isin(*_GRAINS))
+    own = periods.where(F.isnotnull("grain"))
     rows = own.select(*_KEY, *_COUNTS)
     for name, days in _COMPARED_DAYS.items():
         later = F.timestamp_seconds(F.unix_seconds("period_start") + days * seconds_in(DAY))
@@ -105,6 +157,11 @@ def _compared(periods: DataFrame) -> DataFrame:
 
 
 def _within_dates(periods: DataFrame, filters: DataFrame) -> DataFrame:
+    return _with_shown(periods, filters).where("is_shown")
+
+
+def _with_shown(periods: DataFrame, filters: DataFrame) -> DataFrame:
     day = utc_day("period_start")
-    is_shown = day.between(F.coalesce("start_date", day), F.coalesce("end_date", day))
-    return lookup_join(periods, filters.select("filter_id", "start_date", "end_date"), ["filter_id"], where=is_shown)
+    dates = filters.select("filter_id", "start_date", "end_date")
+    dated = lookup_join(periods, dates, ["filter_id"], salt_by=["period_start"])
+    return dated.withColumn("is_shown", day.between(F.coalesce("start_date", day), F.coalesce("end_date", day)))

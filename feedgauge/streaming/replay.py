@@ -6,10 +6,13 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.runtime import run_together
+from feedgauge.runtime import run_together, session_settings
 
 DELIVERIES = 3
 
+# INT96, the default, is slow both to write and to read.
+_INBOX_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def deliver(
     tables: Mapping[str, DataFrame],
@@ -32,7 +35,8 @@ def deliver(
         tables[name].where(is_due).select(needed).write.parquet(inboxes[name], mode="append")
 
     for span in _spans(positions, order, count):
-        run_together(positions.sparkSession, *[partial(copy, name, span) for name in tables])
+        with session_settings(positions.sparkSession, _INBOX_SETTINGS):
+            run_together(positions.sparkSession, *[partial(copy, name, span) for name in tables])
         yield inboxes
 
 

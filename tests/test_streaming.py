@@ -314,3 +314,38 @@ def test_the_live_dashboard_adds_up_a_filters_sources_over_deliveries(spark, bui
 
     sources = SnapshotTable(spark, f"{job['output']}/sources", SOURCES).read().drop("day")
     assert rows_of(sources) == [(1, "organic", 2), (open_id, "ads", 1), (open_id, "organic", 3)]
+
+
+def test_the_live_dashboard_keeps_an_id_once_however_many_filters_it_meets(spark, build, deliver, places, tmp_path):
+    users, filter_ids = 5000, range(40)
+    filters = build.table([(filter_id, *[None] * 6) for filter_id in filter_ids], SAVED_FILTERS)
+    feed = deliver([view(START, user) for user in range(users)])["feed"]
+
+    finish(start_today_dashboard(spark, feed=feed, filters=filters, **places("output", "state")))
+
+    figures = SnapshotTable(spark, f"{tmp_path}/output/figures", FIGURES).read()
+    assert rows_of(figures.select("events", "users", "posts")) == [(users, users, 1)] * 2 * len(filter_ids)
+    assert sum(file.stat().st_size for file in (tmp_path / "state").rglob("*") if file.is_file()) < 32 * users
+
+
+def test_the_live_dashboard_survives_a_crash_while_it_rewrites_a_day(spark, build, deliver, places, monkeypatch):
+    filters = build.table([(1, *[None] * 6), (2, None, None, "Android", None, None, None)], SAVED_FILTERS)
+    job = {**places("output", "state"), "filters": filters}
+
+    def run(*events):
+        finish(start_today_dashboard(spark, feed=deliver(events)["feed"], **job))
+
+    run(view(START - DAY, 9), view(START, 1))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
+        crash_after(patch, Table, "replace_partitions")
+        run(view(START, 1, os="Android"), view(START, 2, source="ads"))
+    run(view(START + QUARTER_HOUR, 2))
+
+    figures = SnapshotTable(spark, f"{job['output']}/figures", FIGURES).read().where("filter_id = 1")
+    assert rows_of(figures.select("grain", "events", "users", "yesterday_events")) == [
+        ("day", 1, 1, 0),
+        ("day", 4, 2, 1),
+        ("quarter_hour", 1, 1, 0),
+        ("quarter_hour", 1, 1, 0),
+        ("quarter_hour", 3, 2, 1),
+    ]
