@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedgauge.functions.bits import WORD_BITS, bit, has_bit
 from feedgauge.functions.dates import QUARTER_HOUR, seconds_in, utc_day
-from feedgauge.functions.measures import LIKE, VIEW
+from feedgauge.functions.measures import LIKE, VIEW, sums
+from feedgauge.operators.joins import broadcast_limit
 from feedgauge.operators.selection import both_logs
 from feedgauge.sources.schemas import FEED_EVENT, MESSAGE_EVENT, PROFILE_COLUMNS
 
 _MICROS = 1_000_000
+# About what a row of two longs takes in a broadcast hash table.
+_BYTES_PER_WORD = 64
 
 
 def audit_logs(feed: DataFrame, messages: DataFrame, late_after: timedelta = QUARTER_HOUR) -> DataFrame:
@@ -20,6 +24,9 @@ def audit_logs(feed: DataFrame, messages: DataFrame, late_after: timedelta = QUA
     ``unusable_rows`` are neither views nor likes, or have no receiver. ``incomplete_rows`` lack a
     profile attribute. ``repeated_rows`` are the extra copies of rows that are equal in all but
     ``ingested_at``. ``late_rows`` arrived more than `late_after` after they happened.
+
+    Repeats are found exactly, but only the rows that may have a copy are shuffled whole. Of the
+    others, only a hash is.
     """
     days = both_logs(
         _audit(feed, FEED_EVENT, F.col("action").isin(VIEW, LIKE), late_after),
@@ -30,21 +37,34 @@ def audit_logs(feed: DataFrame, messages: DataFrame, late_after: timedelta = QUA
 
 def _audit(log: DataFrame, event: StructType, usable: Column, late_after: timedelta) -> DataFrame:
     delay = F.unix_micros("ingested_at") - F.unix_micros("time")
-    distinct_events = log.groupBy(event.names).agg(
-        F.count("*").alias("copies"),
+    # A day's rows that cannot have a copy form one group, which each task sums up before the shuffle.
+    groups = _with_suspect(log, event.names).groupBy(utc_day().alias("day"), "suspect")
+    totals = groups.agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("user_id")).alias("null_user_rows"),
+        F.count_if(~usable.eqNullSafe(True)).alias("unusable_rows"),
+        F.count_if(F.greatest(*map(F.isnull, PROFILE_COLUMNS))).alias("incomplete_rows"),
+        F.when(F.isnotnull("suspect"), F.count("*") - 1).alias("repeated_rows"),
         F.count_if(delay > seconds_in(late_after) * _MICROS).alias("late_rows"),
         F.max(delay).alias("delay"),
     )
-    return distinct_events.groupBy(utc_day().alias("day")).agg(
-        F.sum("copies").alias("row_count"),
-        _rows_where(F.isnull("user_id")).alias("null_user_rows"),
-        _rows_where(~usable.eqNullSafe(True)).alias("unusable_rows"),
-        _rows_where(F.greatest(*map(F.isnull, PROFILE_COLUMNS))).alias("incomplete_rows"),
-        F.sum(F.col("copies") - 1).alias("repeated_rows"),
-        F.sum("late_rows").alias("late_rows"),
+    return totals.groupBy("day").agg(
+        *sums("row_count", "null_user_rows", "unusable_rows", "incomplete_rows", "repeated_rows", "late_rows"),
         F.floor(F.max("delay") / _MICROS).alias("max_delay_seconds"),
     )
 
 
-def _rows_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+def _with_suspect(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``suspect``: the `columns` as a struct, or null if no other row can be equal in them.
+
+    The hashes that occur more than once are marked in a bit set, which never outgrows the broadcast
+    limit. The fuller it is, the more single rows are suspected too, but no copy is ever missed.
+    """
+    words = max(broadcast_limit(rows) // _BYTES_PER_WORD, 1)
+    word = F.pmod(F.shiftright("row_hash", 32), F.lit(words)).alias("word")
+    place = F.pmod("row_hash", F.lit(WORD_BITS))
+    hashed = rows.withColumn("row_hash", F.xxhash64(*columns))
+    repeated = hashed.groupBy("row_hash").count().where(F.col("count") > 1)
+    marks = repeated.groupBy(word).agg(F.bit_or(bit(place)).alias("marks"))
+    marked = hashed.select("*", word).join(F.broadcast(marks), "word", "left")
+    return marked.select(*rows.columns, F.when(has_bit("marks", place), F.struct(*columns)).alias("suspect"))
