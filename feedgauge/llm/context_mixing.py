@@ -12,7 +12,7 @@ and the others are joined to the texts that use them.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.batches import Batches, bounds_of, list_values, text_slices
-from feedgauge.llm.tables import join_counted, stored
+from feedgauge.llm.numbering import Numbering
+from feedgauge.llm.tables import highest_count_left_out, join_counted, stored
 from feedgauge.llm.words import utf8_texts
 from feedgauge.operators.joins import BROADCAST_LIMIT_SETTING
 from feedgauge.runtime import session_settings
@@ -37,9 +38,15 @@ PRIOR_COUNT = 0.4
 KNOTS = (1, 3, 12)
 # A task adds up the counts of so many grams, each a longest context with its next byte, before it sends them on.
 GRAMS_PER_TALLY = 2_000_000
+# While it scores, a task remembers the odds of so many grams. Then it forgets them, and looks them up again as needed.
+GRAMS_REMEMBERED = 500_000
+# The grams of so many bytes are numbered at a time, however long the texts are.
+BYTES_PER_PART = 2**18
 # So many texts are read side by side.
 COHORT = 96
 
+_LOWER_CASE_AND_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
+
 
 @dataclass(frozen=True)
 class MixingModel:
@@ -84,24 +91,25 @@ def count_contexts(training: DataFrame, model: MixingModel = MixingModel()) -> D
     next, plus 256 times how often it did.
     """
 
-    def tally(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        groups = pa.Table.from_batches(held).group_by(["context", "byte"], use_threads=False)
-        return groups.aggregate([("count", "sum")]).select(["context", "byte", "count_sum"]).to_batches(2**16)
+    def tally(grams: _Grams, seen: np.ndarray) -> list[pa.RecordBatch]:
+        contexts, following = grams.since(0)
+        return pa.table({"context": contexts, "byte": following, "seen": seen[: len(grams)]}).to_batches(2**16)
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        held = []
-        for rows in text_slices(batches, 2**22):
-            grams, contexts, following = _grams(PADDING.join([b"", *_normalized(rows["text"])]), model.orders[-1])
-            counted = pa.record_batch({"context": contexts, "byte": following, "count": np.bincount(grams)})
-            held.append(counted.filter(following != PADDING[0]))
-            if sum(map(len, held)) >= GRAMS_PER_TALLY:
-                yield from tally(held)
-                held = []
-        if held:
-            yield from tally(held)
-
-    tallies = training.select(F.col("text").cast("string")).mapInArrow(count, "context long, byte long, count_sum long")
-    grams = tallies.groupBy("context", "byte").agg(F.sum("count_sum").alias("seen"))
+        grams, seen = _Grams(model.orders[-1]), np.zeros(GRAMS_PER_TALLY + BYTES_PER_PART, np.int64)
+        for rows in text_slices(batches):
+            histories, _ = _histories(rows["text"])
+            for start in range(0, len(histories) - 1, BYTES_PER_PART):
+                np.add.at(seen, grams.add(histories[start : start + BYTES_PER_PART + 1]), 1)
+                if len(grams) >= GRAMS_PER_TALLY:
+                    yield from tally(grams, seen)
+                    grams, seen = _Grams(model.orders[-1]), np.zeros(len(seen), np.int64)
+        yield from tally(grams, seen)
+
+    tallies = training.select(F.col("text").cast("string")).mapInArrow(count, "context long, byte long, seen long")
+    # A tally has each gram once, so adding up before the shuffle would only fill the executors' memory.
+    dealt = tallies.where(F.col("byte") != PADDING[0]).repartition("context", "byte")
+    grams = dealt.groupBy("context", "byte").agg(F.sum("seen").alias("seen"))
     endings = [
         F.struct(F.lit(order).alias("order"), F.col("context").bitwiseAND(_mask(order)).alias("context"))
         for order in model.orders
@@ -121,12 +129,10 @@ def count_contexts(training: DataFrame, model: MixingModel = MixingModel()) -> D
 
 def split_contexts(counts: DataFrame, model: MixingModel = MixingModel()) -> tuple[Odds, DataFrame]:
     """From stored `count_contexts`, the odds of the most frequent that fit the model's slots, and the other rows."""
-    room = 2**model.slot_bits
-    levels = counts.groupBy("count").agg(F.sum("slots").alias("slots")).orderBy(F.desc("count")).limit(room).toArrow()
-    left_out = levels["count"].to_numpy()[np.cumsum(levels["slots"].to_numpy()) > room]
-    is_common = F.col("count") > int(left_out.max(initial=0))
-    common = counts.where(is_common).select("order", "context", "followers").toArrow()
-    return _odds(common, complete=not len(left_out)), counts.where(~is_common)
+    rare_up_to = highest_count_left_out(counts, F.col("slots"), room=2**model.slot_bits)
+    is_common = F.col("count") > rare_up_to
+    common = counts.where(is_common).drop("slots").toArrow().sort_by([("count", "descending")])
+    return _odds(common, complete=not rare_up_to), counts.where(~is_common)
 
 
 def learn_odds(training: DataFrame, model: MixingModel = MixingModel()) -> Odds:
@@ -145,7 +151,7 @@ def with_rare_contexts(texts: DataFrame, odds: Odds, rare: DataFrame, model: Mix
     common = texts.sparkSession.sparkContext.broadcast([odds.contexts[odds.orders == order] for order in model.orders])
 
     def ask(batches: Batches) -> Iterator[pa.RecordBatch]:
-        indexes = dict(zip(model.orders, map(pd.Index, common.value)))
+        indexes = dict(zip(model.orders, map(Numbering, common.value)))
         for rows in text_slices(batches):
             yield from _missing_contexts(rows, indexes).to_batches()
 
@@ -171,26 +177,88 @@ def text_bits(
     if contexts is None and not odds.complete:
         raise ValueError("Expected the texts' rare contexts, since the odds hold only the common ones.")
     tables = [odds] if odds.complete else [odds, _odds(_distinct_contexts(contexts), complete=False)]
-    texts = _normalized(column)
-    lengths = np.array([len(text) for text in texts], np.int64)
-    grams, longest, following = _grams(PADDING.join([b"", *texts, bytes(model.stride)]), model.orders[-1])
-    packed, known = _predictions(tables, longest, following, model)
-    strides = np.lib.stride_tricks.sliding_window_view(grams, model.stride)
-    starts, nats = bounds_of(lengths + len(PADDING)), np.zeros(len(texts))
-    for cohort in np.split(np.argsort(-lengths), range(COHORT, len(texts), COHORT)):
-        mixer = _Mixer(len(cohort), model)
-        for done in range(0, lengths[cohort[0]], model.stride):
-            reading = cohort[lengths[cohort] > done]
-            ahead = strides[starts[reading] + done]
-            losses = mixer.read(
-                packed.take(ahead, axis=0).transpose(0, 2, 3, 1).copy(), known.take(ahead, axis=0).swapaxes(1, 2).copy()
-            )
+    histories, lengths = _histories(column, beyond=model.stride)
+    strides = np.lib.stride_tricks.sliding_window_view(histories, model.stride + 1)
+    starts, nats = bounds_of(lengths + len(PADDING)), np.zeros(len(lengths))
+    predictors = _Predictors(tables, model)
+    steps = (
+        (cohort[lengths[cohort] > done], done)
+        for cohort in np.split(np.argsort(-lengths), range(COHORT, len(lengths), COHORT))
+        for done in range(0, lengths[cohort[0]], model.stride)
+    )
+    while part := list(islice(steps, max(BYTES_PER_PART // (COHORT * model.stride), 1))):
+        packed, known = predictors.read(strides[np.concatenate([starts[reading] + done for reading, done in part])])
+        for (reading, done), (first, end) in zip(part, pairwise(bounds_of([len(reading) for reading, _ in part]))):
+            if not done:
+                mixer = _Mixer(len(reading), model)
+            losses = mixer.read(packed[first:end].copy(), known[first:end].copy())
             for row in np.flatnonzero(lengths[reading] < done + model.stride):
                 losses[row, 4 * (lengths[reading[row]] - done) :] = 0
             nats[reading] += losses.sum(axis=1)
     return nats / math.log(2), lengths
 
 
+class _Grams:
+    """Numbers the grams that a task meets, each a context of one `order` with its next byte."""
+
+    def __init__(self, order: int) -> None:
+        self.order, self.grams, self.contexts = order, Numbering(), Numbering()
+
+    def __len__(self) -> int:
+        return len(self.grams.keys)
+
+    def add(self, histories: np.ndarray) -> np.ndarray:
+        """The number of the gram that leads from each of the `histories` to the next, row after row."""
+        if self.order < 8:
+            return self.grams.add((histories[..., 1:] & _mask(self.order + 1)).ravel())
+        # Nine bytes do not fit one number, so the contexts are numbered first.
+        contexts = self.contexts.add(histories[..., :-1].astype(np.int64).ravel())
+        return self.grams.add(contexts.astype(np.int64) << 8 | (histories[..., 1:] & 255).ravel())
+
+    def since(self, first: int) -> tuple[np.ndarray, np.ndarray]:
+        """The context and the last byte of each gram from number `first` on."""
+        keys = self.grams.keys[first:]
+        return keys >> 8 if self.order < 8 else self.contexts.keys[keys >> 8], keys & 255
+
+
+class _Predictors:
+    """Looks up grams in `tables` of odds, and remembers a bounded number. No context may be in more than one table."""
+
+    def __init__(self, tables: Sequence[Odds], model: MixingModel) -> None:
+        self.orders, self.grams = model.orders, _Grams(model.orders[-1])
+        self.tables = {order: [] for order in model.orders}
+        for order, odds in product(model.orders, tables):
+            own = np.flatnonzero(odds.orders == order)
+            self.tables[order].append((odds, Numbering(odds.contexts[own]), np.append(own, -1)))
+        room = GRAMS_REMEMBERED + max(BYTES_PER_PART, COHORT * model.stride)
+        self.packed, self.known = np.zeros((room, 2, len(model.orders)), np.uint32), np.zeros((room, 2), bool)
+
+    def read(self, strides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From rows of successive histories, what `_Mixer.read` takes."""
+        if len(self.grams) > GRAMS_REMEMBERED:
+            self.grams = _Grams(self.orders[-1])
+        remembered = len(self.grams)
+        grams = self.grams.add(strides).reshape(len(strides), -1)
+        self._look_up(remembered)
+        return self.packed.take(grams, axis=0).transpose(0, 2, 3, 1), self.known.take(grams, axis=0).swapaxes(1, 2)
+
+    def _look_up(self, start: int) -> None:
+        """Note, for the grams from `start` on, the odds by half and order, and whether the longest context is known."""
+        (longest, following), new = self.grams.since(start), slice(start, len(self.grams))
+        packed, known = self.packed[new], self.known[new]
+        for place, order in enumerate(self.orders):
+            grams = slice(None)
+            for odds, contexts, own in self.tables[order]:
+                rows = own.take(contexts.find(longest[grams] & _mask(order)))
+                first, second = following[grams] >> 4, following[grams] & 15
+                for half, (slot, value) in enumerate([(16, first), (first, second)]):
+                    slots = odds.slots.take(17 * rows + slot)
+                    packed[grams, half, place] = odds.packed.take(np.int64(16) * slots + value)
+                    if order == self.orders[-1]:
+                        known[grams, half] = slots > 0
+                grams = np.arange(len(longest))[grams][rows < 0]
+
+
 class _Weights:
     """A set of weights for each text, which move down their slopes in steps that shrink as AdaGrad's do."""
 
@@ -216,7 +284,6 @@ class _Mixer:
         trust_longest_known = 0.15 / len(model.orders) + 0.85 * np.eye(len(model.orders))[-2:]
         self.mixing = _Weights(np.stack([trust_longest_known] * 2), texts, model.mixer_rate)
         self.refining = _Weights(np.eye(len(KNOTS))[-1:], texts, model.refiner_rate)
-        self.knots = np.repeat(np.float32(KNOTS)[:, None], 8 * model.stride, axis=1)
 
     def read(self, packed: np.ndarray, known: np.ndarray) -> np.ndarray:
         """Take odds by text, half, order and byte, and whether the longest context is `known` by text, half and byte.
@@ -226,30 +293,49 @@ class _Mixer:
         texts, bits = len(packed), 4 * packed.shape[3]
         inputs = packed.view(np.int8).astype(np.float32)
         known = (known * np.uint32(0x01010101)).view(np.uint8).astype(np.float32)
-        by_gate = (self.mixing.values[:texts] * ODDS_STEP) @ inputs
-        mixed = (by_gate[:, :, 0] + known * (by_gate[:, :, 1] - by_gate[:, :, 0])).reshape(texts, -1)
-
-        stretches = np.maximum(np.minimum(mixed[:, None], self.knots), -self.knots)
-        refined = (self.refining.values[:texts] @ stretches).reshape(texts, 2, bits)
-        surprise = 1 + np.exp(refined)
-        errors = 1 - 1 / surprise
+        # Each gate's and each knot's values lie in one piece, where numpy is several times faster.
+        if_unknown, if_known = gates = np.empty((2, *known.shape), np.float32)
+        by_gate = np.matmul(self.mixing.values[:texts] * ODDS_STEP, inputs, out=gates.transpose(1, 2, 0, 3))
+        if_known -= if_unknown
+        if_known *= known
+        mixed = np.add(if_unknown, if_known, out=if_known).reshape(texts, -1)
+
+        stretches = np.empty((len(KNOTS), *mixed.shape), np.float32).swapaxes(0, 1)
+        for place, knot in enumerate(np.float32(KNOTS)):
+            mixed.clip(-knot, knot, out=stretches[:, place])
+        refined = np.einsum("tk,tkb->tb", self.refining.values[:texts, 0], stretches, out=mixed)
+        surprise = np.exp(refined, out=refined).reshape(texts, 2, bits)
+        surprise += 1
+        losses = np.log(surprise[:, 0] * surprise[:, 1])
+        errors = np.subtract(1, np.reciprocal(surprise, out=surprise), out=if_unknown)
 
         self.refining.learn(errors.reshape(texts, 1, -1) @ stretches.swapaxes(1, 2))
         # This keeps every probability within the range of single precision.
         self.refining.values.clip(-2, 2, out=self.refining.values)
-        np.subtract(errors, np.multiply(errors, known, out=by_gate[:, :, 1]), out=by_gate[:, :, 0])
+        np.subtract(errors, np.multiply(errors, known, out=if_known), out=if_unknown)
         self.mixing.learn(by_gate @ inputs.swapaxes(2, 3) * ODDS_STEP)
-        return np.log(surprise[:, 0] * surprise[:, 1])
+        return losses
 
 
 def _normalized(column: pa.Array) -> list[bytes]:
     """Each text's words in lower case, with single spaces between them and a line feed for the end."""
-    return [b" ".join(text.lower().split()) + b"\n" for text in utf8_texts(column)]
+    texts = utf8_texts(column)
+    for place, text in enumerate(texts):
+        text = text.translate(_LOWER_CASE_AND_SPACES).strip()
+        while len(shorter := text.replace(b"  ", b" ")) < len(text):
+            text = shorter
+        texts[place] = text + b"\n"
+    return texts
+
 
+def _histories(column: pa.Array, beyond: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """A view of the eight bytes before each position of the normalized texts, as numbers, and each text's length.
 
-def _histories(stream: bytes) -> np.ndarray:
-    """A view of the eight bytes from each position of `stream`, as numbers."""
-    return np.ndarray(len(stream) - 7, ">i8", stream, strides=(1,))
+    Padding stands around each text, and the positions go on for `beyond` bytes after the last.
+    """
+    texts = _normalized(column)
+    stream = PADDING.join([b"", *texts, bytes(beyond)])
+    return np.ndarray(len(stream) - 7, ">i8", stream, strides=(1,)), np.array([len(text) for text in texts], np.int64)
 
 
 def _mask(order: int) -> int:
@@ -257,42 +343,21 @@ def _mask(order: int) -> int:
     return 256**order - 1 if order < 8 else -1
 
 
-def _numbered(values: np.ndarray, mask: int = -1, step: int = 2**20) -> tuple[np.ndarray, np.ndarray]:
-    """The place of each masked value among the distinct ones, and those. Only `step` values are copied at a time."""
-    numbers, distinct = np.empty(len(values), np.int32), np.empty(0, np.int64)
-    for start in range(0, len(values), step):
-        part = values[start : start + step] & mask
-        places, distinct = pd.factorize(np.concatenate([distinct, part]), size_hint=len(distinct) + len(part) // 4)
-        numbers[start : start + step] = places[-len(part) :]
-    return numbers, distinct
-
-
-def _grams(stream: bytes, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The number of the gram that ends in each byte after the first eight, and each gram's context and last byte."""
-    histories = _histories(stream)
-    if order < 8:
-        grams, keys = _numbered(histories[1:], _mask(order + 1))
-        return grams, keys >> 8, keys & 255
-    # Nine bytes do not fit one number, so the contexts are numbered first.
-    numbers, contexts = _numbered(histories[:-1])
-    grams, keys = _numbered(numbers.astype(np.int64) << 8 | histories[1:] & 255)
-    return grams, contexts[keys >> 8], keys & 255
-
-
-def _missing_contexts(rows: pa.RecordBatch, common: dict[int, pd.Index]) -> pa.Table:
+def _missing_contexts(rows: pa.RecordBatch, common: dict[int, Numbering]) -> pa.Table:
     """Each ``text_key`` with every ``order`` and ``context`` of its text that is not `common`."""
-    texts = _normalized(rows["text"])
-    histories = _histories(PADDING.join([b"", *texts]))
-    starts = bounds_of([len(text) + len(PADDING) for text in texts])
-    contexts, places, parts = histories[:-1], np.arange(len(histories) - 1), []
-    # The end of a common context is at least as frequent, so it is common too.
-    for order in sorted(common, reverse=True):
-        contexts = contexts & _mask(order)
-        missing = np.flatnonzero(common[order].get_indexer(contexts) < 0)
-        missing = missing[histories[places[missing] + 1] & 255 != PADDING[0]]
-        contexts, places = contexts[missing], places[missing]
-        keys = rows["text_key"].take(np.searchsorted(starts, places, "right") - 1)
-        parts.append(pa.table({"text_key": keys, "order": np.full(len(keys), order, np.int32), "context": contexts}))
+    histories, lengths = _histories(rows["text"])
+    starts, parts = bounds_of(lengths + len(PADDING)), []
+    for start in range(0, len(histories) - 1, BYTES_PER_PART):
+        contexts = histories[:-1][start : start + BYTES_PER_PART]
+        places = np.arange(start, start + len(contexts))
+        # The end of a common context is at least as frequent, so it is common too.
+        for order in sorted(common, reverse=True):
+            contexts = contexts & _mask(order)
+            missing = np.flatnonzero(common[order].find(contexts) < 0)
+            missing = missing[histories[places[missing] + 1] & 255 != PADDING[0]]
+            contexts, places = contexts[missing], places[missing]
+            keys = rows["text_key"].take(np.searchsorted(starts, places, "right") - 1)
+            parts.append(pa.table({"text_key": keys, "order": np.full(len(keys), order, "i4"), "context": contexts}))
     return pa.concat_tables(parts).group_by(["text_key", "order", "context"], use_threads=False).aggregate([])
 
 
@@ -322,28 +387,6 @@ def _odds(counts: pa.Table, complete: bool, step: int = 2**12) -> Odds:
     return Odds(counts["order"].to_numpy(), counts["context"].to_numpy(), slots, np.concatenate(packed), complete)
 
 
-def _predictions(
-    tables: Sequence[Odds], longest: np.ndarray, following: np.ndarray, model: MixingModel
-) -> tuple[np.ndarray, np.ndarray]:
-    """The packed odds by gram, half and order, and by gram and half whether the longest context is known.
-
-    No context may be in more than one of the `tables`.
-    """
-    packed, known = np.zeros((len(longest), 2, len(model.orders)), np.uint32), np.zeros((len(longest), 2), bool)
-    for place, order in enumerate(model.orders):
-        grams = np.arange(len(longest))
-        for odds in tables:
-            own = np.flatnonzero(odds.orders == order)
-            rows = np.append(own, -1)[pd.Index(odds.contexts[own]).get_indexer(longest[grams] & _mask(order))]
-            first, second = following[grams] >> 4, following[grams] & 15
-            for half, (slots, value) in enumerate([(odds.slots[rows, 16], first), (odds.slots[rows, first], second)]):
-                packed[grams, half, place] = odds.packed.reshape(-1, 16)[slots, value]
-                if order == model.orders[-1]:
-                    known[grams, half] = slots > 0
-            grams = grams[rows < 0]
-    return packed, known
-
-
 def _packed_odds(counts: np.ndarray) -> np.ndarray:
     """From each slot's counts of the 16 half bytes, the log odds against each one's bits, given those before."""
     odds = np.empty((*counts.shape, 4), np.int8)

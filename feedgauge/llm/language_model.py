@@ -4,7 +4,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,8 @@ from feedgauge.llm.context_mixing import (
     text_bits,
     with_rare_contexts,
 )
-from feedgauge.llm.tables import join_counted, stored
+from feedgauge.llm.numbering import Numbering
+from feedgauge.llm.tables import highest_count_left_out, join_counted, stored
 from feedgauge.llm.words import hash_words, utf8_texts
 
 # A task adds up the counts of so many words before it sends them on.
@@ -34,10 +34,10 @@ def score_texts(
     ``train_tokens``, ``base_score`` (the log10 probability under token counts raised by one, with one more for the
     unknown), ``score`` (the log10 probability under `context_mixing`), ``n_bytes`` and ``bits_per_byte``.
 
-    The vocabulary is counted in full, by 64-bit hashes of the words. Those that make up one in `max_common_words`
-    tokens or more, of which there cannot be more than that number, go to every task. The rare ones are looked up by a
-    join, which splits any that are frequent in `docs` all the same. The contexts of the bytes are counted in full too,
-    and divided likewise. If some are rare, `docs` is read twice and must give the same rows both times.
+    The vocabulary is counted in full, by 64-bit hashes of the words. The most frequent of the repeated words, fewer
+    than `max_common_words`, go to every task. The rare ones are looked up by a join, which splits any that are frequent
+    in `docs` all the same. The contexts of the bytes are counted in full too, and divided likewise. If some are rare,
+    `docs` is read twice and must give the same rows both times.
 
     A null or blank text is just an end, and long texts count in full. Each row is scored on its own, so equal texts
     tie, and repeated rows and null ids pass through; in training, repeats count. Without training texts, every token
@@ -47,7 +47,9 @@ def score_texts(
     vocabulary = stored(count_words(training))
     words, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     ends = training.count()
-    common = vocabulary.where(F.col("count") >= words / max_common_words).toArrow().sort_by("word")
+    # A word that was seen once is cheaper to look up where it stands than to send to every task.
+    rare_up_to = max(highest_count_left_out(vocabulary, F.lit(1), room=max_common_words - 1), 1)
+    common = vocabulary.where(F.col("count") > rare_up_to).toArrow().sort_by([("count", "descending")])
     odds, rare_contexts = split_contexts(stored(count_contexts(training, model)), model)
     tables = docs.sparkSession.sparkContext.broadcast(
         (common["word"].to_numpy(), np.log10(common["count"].to_numpy() + 1), tuple(odds))
@@ -55,7 +57,7 @@ def score_texts(
 
     def score(batches: Batches) -> Iterator[pa.RecordBatch]:
         common_words, log_counts, common_odds = tables.value
-        index = pd.Index(common_words)
+        index = Numbering(common_words)
         for rows in text_slices(batches, 2**24):
             bits, n_bytes = text_bits(rows["text"], Odds(*common_odds), model, rows["contexts"])
             counted = pa.concat_batches([_look_up(part, index, log_counts) for part in text_slices([rows])])
@@ -104,14 +106,15 @@ def count_words(docs: DataFrame) -> DataFrame:
             yield tally(held)
 
     tallies = docs.select(F.col("text").cast("string")).mapInArrow(count, "word long, count long")
-    return tallies.groupBy("word").agg(F.sum("count").alias("count"))
+    # A tally has each word once, so adding up before the shuffle would only fill the executors' memory.
+    return tallies.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _look_up(rows: pa.RecordBatch, common_words: pd.Index, log_counts: np.ndarray) -> pa.RecordBatch:
+def _look_up(rows: pa.RecordBatch, common_words: Numbering, log_counts: np.ndarray) -> pa.RecordBatch:
     """Each text's numbers of words, the sum of `log_counts` over its common ones, and the rare ones."""
     words = hash_words(utf8_texts(rows["text"]))
     hashes, n_words = words.hashes.view(np.int64), np.diff(words.bounds)
-    text, places = np.repeat(np.arange(len(rows)), n_words), common_words.get_indexer(hashes)
+    text, places = np.repeat(np.arange(len(rows)), n_words), common_words.find(hashes)
     is_rare = places < 0
     n_rare = np.bincount(text[is_rare], minlength=len(rows))
     common_logs = np.bincount(text[~is_rare], log_counts[places[~is_rare]], len(rows)).astype(np.float64)

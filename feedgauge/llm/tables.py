@@ -51,6 +51,15 @@ def join_counted(
     return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+def highest_count_left_out(counted: DataFrame, size: Column, room: int) -> int:
+    """Fill `room` with rows of some `size`, by descending ``count``: the first count that does not fit, or else 0.
+
+    Rows with equal counts go in together or not at all.
+    """
+    levels = counted.groupBy("count").agg(F.sum(size).alias("size")).orderBy(F.desc("count")).limit(room + 1).toArrow()
+    return int(levels["count"].to_numpy()[levels["size"].to_numpy().cumsum() > room].max(initial=0))
+
+
 def hash_sample(rows: DataFrame, size: int, by: Sequence[str], seed: int = 0) -> DataFrame:
     """At most `size` rows: those with the least hashes of the columns `by`.
 

@@ -1,6 +1,7 @@
 import random
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm.batches import text_slices, whole_groups
 from feedgauge.llm.components import connected_components
-from feedgauge.llm.tables import join_counted, stored, with_first_copy, with_prefix_sums
+from feedgauge.llm.numbering import Numbering
+from feedgauge.llm.tables import highest_count_left_out, join_counted, stored, with_first_copy, with_prefix_sums
 from feedgauge.llm.words import hash_words
 from feedgauge.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.corpus import components, words_of
@@ -89,3 +91,21 @@ def test_a_hub_moves_to_its_root_without_a_broadcast(shuffling):
     links = shuffling.createDataFrame([(leaf, 5) for leaf in range(6, 300)] + [(5, 3), (3, 1)], "id long, root long")
     found = connected_components(links.repartition(8), links_per_task=40)
     assert sorted(found.collect()) == [(one, 1) for one in [3, *range(5, 300)]]
+
+
+def test_keys_keep_their_numbers_as_more_arrive():
+    lots = np.random.default_rng(0)
+    keys = np.concatenate([np.arange(-50_000, 50_000), lots.integers(-(2**63), 2**63 - 1, 100_000)])
+    numbering, expected = Numbering(), {}
+    assert set(numbering.find(keys)) == {-1}
+    for size in (0, 10, 20_000, 20_000, 150_000):
+        part = lots.choice(keys, size)
+        assert numbering.add(part).tolist() == [expected.setdefault(key, len(expected)) for key in part.tolist()]
+    assert numbering.keys.tolist() == list(expected)
+    for one in (numbering, Numbering(numbering.keys)):
+        assert one.find(keys).tolist() == [expected.get(key, -1) for key in keys.tolist()]
+
+
+def test_equal_counts_fit_together_or_not_at_all(build):
+    counted = build.table([(9, 1), (4, 1), (4, 2), (1, 1)], "count long, width int")
+    assert [highest_count_left_out(counted, F.col("width"), room) for room in (0, 1, 3, 4, 5)] == [9, 4, 4, 1, 0]

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -83,6 +84,32 @@ def test_a_text_scores_the_same_far_into_a_large_batch(odds):
     assert together[-3:] == pytest.approx(text_bits(pa.array(texts[-3:]), odds, MixingModel())[0], rel=1e-6)
 
 
+@pytest.mark.parametrize("count", [2000, 40])
+def test_scoring_memory_does_not_follow_the_number_of_distinct_grams(odds, count):
+    # Noise that is made up for the test: nearly all of its four million grams differ.
+    noise = np.random.default_rng(0).integers(33, 127, (count, 4_000_000 // count), np.uint8)
+    texts = pa.array([row.tobytes().decode() for row in noise])
+    tracemalloc.start()
+    try:
+        together, _ = text_bits(texts, odds, MixingModel())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 128 * 2**20
+    assert together[-1:] == pytest.approx(text_bits(texts[-1:], odds, MixingModel())[0], rel=1e-6)
+
+
+@pytest.mark.parametrize("orders", [(1, 2, 3, 5), (1, 4, 7, 8)])
+def test_scores_stay_exact_if_texts_span_parts_and_grams_are_forgotten(build, monkeypatch, orders):
+    for name, value in {"BYTES_PER_PART": 50, "GRAMS_PER_TALLY": 120, "GRAMS_REMEMBERED": 90}.items():
+        monkeypatch.setattr(context_mixing, name, value)
+    training, model = [prose(number, 60) for number in range(4)], MixingModel(orders, slot_bits=8)
+    texts = [training[0], prose(100), " \x0bAn \t\r\n\x0c  BER\0 ", None]
+    found = score_texts(documents(build, enumerate(texts)), documents(build, enumerate(training)), model).collect()
+    expected = [-bit_by_bit(text, training, model) * math.log10(2) for text in texts]
+    assert [row.score for row in sorted(found)] == pytest.approx(expected, rel=1e-4)
+
+
 def test_the_chances_of_all_next_bytes_add_up_to_one(odds, monkeypatch):
     start = prose(1000, 30).encode()
     continued = [start + bytes([byte]) for byte in range(256)]
