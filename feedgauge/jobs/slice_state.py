daily_slices_late_correction: read old events less often

Symptom: Loading the slice table and correcting it once read 53.4M rows for 9.9M log rows.
Evidence: The stage profile shows three scans of each log in the first load (arrival mark, profiles, user-days). The correction scanned both whole logs again for the users with a new profile, scanned the new events once more just for their days, and derived the old profiles twice.
Fix: The first load takes its mark from the profile scan, which carries event times only if the rules need them, and keeps its user-days. A correction moves users between slices from those, gets its days with the mark, derives the old profiles once and finds outdated days in one comparison. State from earlier releases is rebuilt once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 703 -> 640 s, shuffle 0.99 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.66 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 220 -> 206 MB; at 6 GB of input CPU 2160 -> 1966 s, shuffle 6.44 -> 6.32 GB, spill 0.00 -> 0.00 GB, read 25.75 -> 15.97 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 786 -> 664 s, shuffle 1.08 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 2.63 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -10,14 +10,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.dates import stretches, utc_day
+from feedgauge.functions.dates import as_utc, stretches
 from feedgauge.functions.measures import sums
 from feedgauge.jobs.arrivals import Mark, arrivals
 from feedgauge.operators import slices
 from feedgauge.operators.joins import lookup_join
 from feedgauge.operators.reshape import negated
-from feedgauge.operators.selection import both_logs, in_days
-from feedgauge.operators.slices import MEASURES, SLICE_KEY, SliceRules
+from feedgauge.operators.selection import in_days
+from feedgauge.operators.slices import MEASURES, PROFILE, SLICE_KEY, SliceRules
 from feedgauge.runtime import checkpoint
 from feedgauge.sinks.snapshots import SnapshotTable
 from feedgauge.sinks.tables import Layout
@@ -27,7 +27,9 @@ logger = logging.getLogger(__name__)
 # Counting a slice's members tells when the last one has left it.
 _SUMS = (*MEASURES, "members")
 _REPORT = Layout(f"event_date date, dimension string, dimension_value string, {' bigint, '.join(_SUMS)} bigint")
+_USER_DAYS = Layout(f"service string, user_id bigint, event_date date, {' bigint, '.join(MEASURES)} bigint")
 _PROFILES = Layout("user_id bigint, gender int, age int, os string, time timestamp")
+_MARKED_PROFILES = Layout(f"{_PROFILES.columns}, latest bigint, rows bigint")
 
 
 def current_slices(
@@ -36,58 +38,70 @@ def current_slices(
     """The `slice_report` of all days, from the one kept in the folder `state` and the events that have come since.
 
     Only the days of those events are computed anew. If the events show a new profile, its user's other days move from
-    their old slices to their new ones. The first run, and one under other `rules`, computes everything.
+    their old slices to their new ones; the user-days are kept for that, so older events are not read again.
+    The first run, and one under other `rules`, computes everything.
     """
     logs = {"feed": feed, "messages": messages}
     report = SnapshotTable(spark, f"{state}/slices", _REPORT)
+    user_days = SnapshotTable(spark, f"{state}/user_days", _USER_DAYS)
     histories = {name: SnapshotTable(spark, f"{state}/{name}_profiles", _PROFILES) for name in logs}
-    version, note = report.version(), report.note()
-    found = {name: arrivals(log, Mark.noted(note, name), as_of) for name, log in logs.items()}
-    resumes = note.get("rules") == asdict(rules) and all(new.complete for new in found.values())
-    unread = {name: Mark.noted(note, name).beyond(log) if resumes else log for name, log in logs.items()}
-    days = [day for (day,) in both_logs(**unread).select(utc_day()).distinct().collect()] if resumes else None
-    if days == []:
-        return report.read()
-
-    for name, history in histories.items():
-        known = history.read(version if resumes else 0)
-        history.commit(slices.profile_history(known.union(unread[name].select(known.columns))), version=version + 1)
-    profiles = slices.report_profiles(*(history.read(version + 1) for history in histories.values()), rules)
-    if resumes:
+    # When a profile was shown matters only for picking the latest one.
+    shown_at = F.col("time") if rules.latest_profile else F.lit(None).cast("timestamp")
+    shown = {name: log.withColumn("time", shown_at) for name, log in logs.items()}
+    version, note, found = report.version(), report.note(), {}
+    if note.get("rules") == asdict(rules) and note.get("has_user_days"):
+        found = {name: arrivals(log, Mark.noted(note, name), as_of, with_days=True) for name, log in logs.items()}
+
+    def profiles(number: int) -> DataFrame:
+        return slices.report_profiles(*(history.read(number) for history in histories.values()), rules)
+
+    if found and all(new.complete for new in found.values()):
+        days = sorted({day for new in found.values() for day in new.days})
+        if not days:
+            return report.read()
         logger.info("Recomputing the slices of %d days.", len(days))
-        old_profiles = slices.report_profiles(*(history.read(version) for history in histories.values()), rules)
+        marks = {name: new.mark for name, new in found.items()}
+        for name, history in histories.items():
+            known, unread = history.read(version), Mark.noted(note, name).beyond(shown[name])
+            history.commit(slices.profile_history(known.union(unread.select(known.columns))), version=version + 1)
+        is_touched = F.col("event_date").isin([str(day) for day in days])
         touched = slices.reportable_user_days(*(log.where(_on(log, days)) for log in logs.values()), rules)
-        parts = [
-            _summed(touched, profiles, rules),
-            report.read().where(~F.col("event_date").isin([str(day) for day in days])),
-            *_moves(*(log.where(~_on(log, days)) for log in logs.values()), old_profiles, profiles, rules),
-        ]
-        totals = reduce(DataFrame.unionByName, parts).groupBy(*SLICE_KEY).agg(*sums(*_SUMS))
+        others = user_days.read(version).where(~is_touched)
+        user_days.commit(others.union(touched.select(others.columns)), version=version + 1)
+        changes = _changes(user_days.read(version + 1), is_touched, profiles(version), profiles(version + 1), rules)
+        totals = report.read().where(~is_touched).unionByName(changes).groupBy(*SLICE_KEY).agg(*sums(*_SUMS))
     else:
-        totals = _summed(slices.reportable_user_days(feed, messages, rules), profiles, rules)
-    marks = {name: new.mark for name, new in found.items()}
-    report.commit(totals.where(F.col("members") > 0), {"rules": asdict(rules), **marks})
+        marks = {name: _start_history(histories[name], log, version + 1, as_of) for name, log in shown.items()}
+        user_days.commit(slices.reportable_user_days(feed, messages, rules), version=version + 1)
+        totals = _summed(user_days.read(version + 1), profiles(version + 1), rules)
+    report.commit(totals.where(F.col("members") > 0), {"rules": asdict(rules), "has_user_days": True, **marks})
     return report.read()
 
 
-def _moves(feed: DataFrame, messages: DataFrame, old: DataFrame, new: DataFrame, rules: SliceRules) -> list[DataFrame]:
-    """What the slices of these events gain and lose when the `old` profiles give way to the `new` ones."""
-    users = new.subtract(old).select("user_id").distinct()
+def _start_history(history: SnapshotTable, log: DataFrame, version: int, as_of: datetime) -> Mark:
+    """Store the profiles of a whole log, and take from the same scan its mark, which also counts anonymous rows."""
+    arrival = F.col("ingested_at") if "ingested_at" in log.columns else F.lit(None).cast("timestamp")
+    is_due = F.ifnull(arrival < as_utc(as_of), F.lit(True))
+    sightings = log.groupBy("user_id", *PROFILE).agg(
+        F.max("time").alias("time"),
+        F.unix_micros(F.max(F.when(is_due, arrival))).alias("latest"),
+        F.count_if(is_due).alias("rows"),
+    )
+    marked = SnapshotTable(history.spark, history.folder, _MARKED_PROFILES)
+    marked.commit(sightings, version=version)
+    return Mark(*marked.read(version).agg(F.max("latest"), *sums("rows")).first())
+
+
+def _changes(user_days: DataFrame, is_touched: Column, old: DataFrame, new: DataFrame, rules: SliceRules) -> DataFrame:
+    """The slices of the touched days, and what other days gain and lose when `old` profiles give way to `new` ones."""
+    touched, users = user_days.where(is_touched), new.subtract(old).select("user_id").distinct()
     # A newcomer's earlier days can only hold messages that they received and did not answer.
-    users = checkpoint(users if rules.one_way_messages else users.join(old, "user_id", "left_semi"))
-    if users.isEmpty():
-        return []
-
-    def involving(rows: DataFrame, *roles: str, salt_by: str = "time") -> DataFrame:
-        for role in roles:
-            listed = users.select(F.col("user_id").alias(role), F.lit(True).alias(f"moves_{role}"))
-            rows = lookup_join(rows, listed, [role], "left", salt_by=[salt_by])
-        flags = [f"moves_{role}" for role in roles]
-        return rows.where(F.coalesce(*flags)).drop(*flags)
-
-    theirs = involving(feed, "user_id"), involving(messages, "user_id", "receiver_id")
-    user_days = checkpoint(involving(slices.reportable_user_days(*theirs, rules), "user_id", salt_by="event_date"))
-    return [_summed(user_days, new, rules), negated(_summed(user_days, old, rules), SLICE_KEY)]
+    former = checkpoint(users.join(old, "user_id", "left" if rules.one_way_messages else "inner"))
+    if former.isEmpty():
+        return _summed(touched, new, rules)
+    movers = former.select("user_id").distinct()
+    moved = checkpoint(lookup_join(user_days.where(~is_touched), movers, ["user_id"], salt_by=["event_date"]))
+    return _summed(touched.union(moved), new, rules).union(negated(_summed(moved, former, rules), SLICE_KEY))
 
 
 def _summed(user_days: DataFrame, profiles: DataFrame, rules: SliceRules) -> DataFrame:

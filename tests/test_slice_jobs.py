@@ -11,13 +11,16 @@ from feedgauge.jobs.slices import (
     load_daily_slices,
     sync_database_slices,
 )
+from feedgauge.operators.joins import BROADCAST_LIMIT_SETTING
 from feedgauge.operators.selection import on_days
 from feedgauge.operators.slices import LOSSLESS, PROFILE, STANDARD, SliceRules, profile_history, slice_report
 from feedgauge.plans.slices import daily_slices_load
 from feedgauge.plans.slices_sql import YESTERDAYS_SLICES
+from feedgauge.runtime import session_settings
+from feedgauge.sinks.snapshots import SnapshotTable
 from feedgauge.sinks.tables import Table, open_table
 from feedgauge.sources.database import Database, read_log_table, read_profile_history
-from tests.builders import like, message, view
+from tests.builders import at, like, message, view
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 DAY, NEXT_DAY = date(2023, 6, 30), date(2023, 7, 1)
@@ -160,6 +163,74 @@ def test_a_correction_rewrites_only_what_late_events_changed(spark, build, tmp_p
     assert correct_slices(spark, **complete, target=target).isEmpty()
 
 
+def test_a_first_correction_reads_each_log_twice_and_a_later_one_four_times(spark, build, tmp_path):
+    feed, messages = one_day()
+
+    def scans():
+        feed_log, feed_reads = build.counting(build.feed(feed))
+        message_log, message_reads = build.counting(build.messages(messages))
+        correct_slices(spark, feed=feed_log, messages=message_log, target=str(tmp_path))
+        return feed_reads.value / len(feed), message_reads.value / len(messages)
+
+    assert scans() == (2, 2)
+    feed.append(view("2023-07-01", 1, **{**ANN, "age": 21}))
+    # One of the four only counts, and the others have filters that skip the older parts of a stored log.
+    assert scans() == (4, 4)
+
+
+@pytest.mark.parametrize("latest_profile", [False, True], ids=["every", "latest"])
+@pytest.mark.parametrize("one_way_messages", [False, True], ids=["two-way", "one-way"])
+def test_corrections_keep_nulls_and_repeats(spark, build, tmp_path, caplog, one_way_messages, latest_profile):
+    rules, blank = SliceRules(one_way_messages, latest_profile), {"gender": None, "age": None, "os": None}
+    feed, messages = one_day("2023-06-10")
+    feed += [view("2023-06-10", None), view("2023-06-11", 5, action=None, **blank), *[like("2023-06-11", 1, os="")] * 2]
+    messages += [message("2023-06-10", *ends, **ANN) for ends in ((None, 1), (1, None), (1, 1), (1, 4), (1, 6))]
+    job = {"target": str(tmp_path), "rules": rules}
+    correct_slices(spark, feed=build.feed(feed), messages=build.messages(messages), **job)
+    feed += [view("2023-07-01", None), *[view("2023-07-01", 1, **blank)] * 2, view("2023-07-01", 5, **CAT)]
+    messages += [message("2023-07-01", 4, None, **BEA), message("2023-07-01", 6, 2, **blank)]
+    complete = {"feed": build.feed(feed), "messages": build.messages(messages)}
+
+    limit = {BROADCAST_LIMIT_SETTING: "0"} if one_way_messages != latest_profile else {}
+    with caplog.at_level("INFO", "feedgauge.jobs.slice_state"), session_settings(spark, limit):
+        correct_slices(spark, **complete, **job)
+
+    assert caplog.messages == ["Recomputing the slices of 1 days."]
+    assert_same_rows(open_table(spark, str(tmp_path), SLICES).read(), slice_report(**complete, rules=rules))
+
+
+def test_corrections_survive_odd_arrivals_and_a_crash(spark, build, tmp_path, monkeypatch):
+    events, commit = [], SnapshotTable.commit
+
+    def correct(*new, without=()):
+        events.extend(new)
+        inputs = {"feed": build.feed(events).drop(*without), "messages": build.messages()}
+        correct_slices(spark, **inputs, target=str(tmp_path), as_of=at("2023-07-01"))
+        assert_same_rows(open_table(spark, str(tmp_path), SLICES).read(), slice_report(**inputs))
+
+    def stop_at_the_report(table, rows, note=None, version=None):
+        if note:
+            raise RuntimeError("made to fail")
+        commit(table, rows, note, version)
+
+    correct(view("2023-06-10"), view("2023-06-11", None), view("2023-06-12", ingested_at="2030-01-01"))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made to fail"):
+        patch.setattr(SnapshotTable, "commit", stop_at_the_report)
+        correct(view("2023-06-20", age=21))
+    correct()
+    correct(view("2023-06-01", age=19))
+    correct(view("2023-06-21"), without=["ingested_at"])
+
+
+def test_a_correction_drops_stale_slices_only_on_days_that_have_events(spark, build, tmp_path):
+    table, inputs = open_table(spark, str(tmp_path), SLICES), logs(build, "2023-06-30")
+    stale = build.table([(day, "os", None, 1, 0, 0, 0, 0, 0) for day in (DAY, NEXT_DAY)], SLICES.schema)
+    table.append(slice_report(**inputs).union(stale))
+
+    assert correct_slices(spark, **inputs, target=str(tmp_path)).isEmpty()
+    assert_same_rows(table.read(), slice_report(**inputs).union(stale.where(F.col("event_date") == NEXT_DAY)))
+
+
 def test_slices_are_synced_between_two_databases(spark, build):
     # Both databases are embedded in this process.
     source, target = (Database(f"jdbc:derby:memory:{name};create=true") for name in ("logs", "reports"))
